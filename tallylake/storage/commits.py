@@ -1,0 +1,115 @@
+"""The numbered Parquet folders that a table consists of.
+
+Every write goes to a new folder and counts once an empty marker file names it. Nothing is
+overwritten, so a failed job leaves the table as it was and readers never see half a write.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+from enum import StrEnum
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallylake.storage import folders
+from tallylake.storage.scratch import write_measured
+
+MARKER_FOLDER = "_commits"
+COMMIT_COLUMN = "commit"
+
+
+class Kind(StrEnum):
+    """What a folder holds."""
+
+    FULL = "full"  # new content for the whole table
+    PATCH = "patch"  # new content for some keys
+    COMPACTED = "compacted"  # the whole table, unchanged
+    FOLDED = "folded"  # all patches so far in one, unchanged
+
+
+class Commit(NamedTuple):
+    """One finished write. Its fields make up the name of its marker."""
+
+    number: int
+    kind: Kind
+    token: str
+    row_count: int
+    source_version: int
+
+    @classmethod
+    def from_marker(cls, name: str) -> Commit:
+        """The commit that a marker's name describes."""
+        number, kind, token, row_count, source_version = name.split("-")
+        return cls(int(number), Kind(kind), token, int(row_count), int(source_version))
+
+    @property
+    def label(self) -> str:
+        """A unique name that sorts in commit order."""
+        return f"{self.number:010d}-{self.kind}-{self.token}"
+
+
+class ConcurrentWrite(RuntimeError):
+    """Another job wrote to the table meanwhile. A table takes one writer at a time."""
+
+
+class Commits:
+    """Lists and adds the commits under one table folder."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path
+        self._written: list[Commit] = []
+
+    def all(self) -> list[Commit]:
+        """Every commit still stored, oldest first."""
+        names = folders.list_names(self.spark, f"{self.path}/{MARKER_FOLDER}")
+        return sorted(Commit.from_marker(name) for name in names if name[0].isdigit())
+
+    def current(self) -> list[Commit]:
+        """The last commit that holds the whole table, followed by the patches that apply to it."""
+        current: list[Commit] = []
+        for commit in self.all():
+            kept = {Kind.PATCH: current, Kind.FOLDED: current[:1]}.get(commit.kind, [])
+            current = [*kept, commit]
+        return current
+
+    def superseded(self) -> list[Commit]:
+        """The commits that a new reader no longer needs."""
+        current = self.current()
+        return [commit for commit in self.all() if commit not in current and commit < current[-1]]
+
+    def last_number(self) -> int:
+        """The number of the newest commit; 0 if there is none."""
+        return max((commit.number for commit in self.all()), default=0)
+
+    def folder(self, commit: Commit) -> str:
+        """Where the commit's rows lie."""
+        return f"{self.path}/{COMMIT_COLUMN}={commit.label}"
+
+    def marker(self, commit: Commit) -> str:
+        """The file whose presence makes the commit count."""
+        return f"{self.path}/{MARKER_FOLDER}/{commit.label}-{commit.row_count}-{commit.source_version}"
+
+    def add(self, rows: DataFrame, kind: Kind, partition_by: Sequence[str], source_version: int) -> None:
+        """Write the rows as the next commit. A patch with nothing to record leaves no trace."""
+        commit = Commit(self.last_number() + 1, kind, uuid.uuid4().hex[:12], 0, source_version)
+        row_count = write_measured(rows, self.folder(commit), partition_by)["row_count"]
+        if kind is Kind.PATCH and not row_count and not source_version:
+            folders.remove_own(self.spark, self.folder(commit))
+            return
+        if self.last_number() >= commit.number:
+            raise ConcurrentWrite(f"{self.path} was changed by another job during this write")
+        commit = commit._replace(row_count=row_count)
+        folders.touch(self.spark, self.marker(commit))
+        self._written.append(commit)
+
+    def expire_own(self) -> None:
+        """Remove the superseded commits that this object wrote. Those of other runs are left alone."""
+        if not self._written:
+            return
+        for commit in set(self._written).intersection(self.superseded()):
+            folders.remove_own(self.spark, self.marker(commit))
+            folders.remove_own(self.spark, self.folder(commit))
+            self._written.remove(commit)
