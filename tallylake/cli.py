@@ -1,0 +1,157 @@
+"""The command line: options are checked here, before a Spark session is started."""
+
+import logging
+import sys
+from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime, timedelta
+from decimal import Decimal
+
+from tallylake import commands
+from tallylake.catalog import all_queries
+from tallylake.plans.models.build import TAGS
+from tallylake.session import build_session
+from tallylake.settings import THRESHOLDS
+from tallylake.storage.table import MissingTable
+from tallylake.streaming.ingest import INGEST_INTERVAL
+from tallylake.streaming.jobs import DEFAULT_INTERVAL
+from tallylake.streaming.layers import GOLD_INTERVAL, SILVER_INTERVAL
+
+AddCommand = Callable[..., ArgumentParser]
+
+_LOCATIONS = {
+    "lake": "root folder of the lake",
+    "data": "folder of Parquet extracts",
+    "bronze": "a bronze table of transaction changes",
+    "silver": "the current-state silver table",
+    "current": "the current-state silver table",
+    "changes": "the silver change log",
+    "transactions": "Parquet file or folder of transactions",
+    "accounts": "a table of accounts",
+    "extract": "the extract that the replica starts from",
+    "table": "a table of the lake",
+}
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
+    options = build_parser().parse_args(arguments)
+    if options.command == "list":
+        for name, query in sorted(all_queries().items()):
+            print(f"{name:32}{query.__doc__}")
+        return 0
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tallylake").setLevel(logging.INFO)
+    try:
+        return options.run(build_session(f"tallylake {options.command}"), options) or 0
+    except (MissingTable, ValueError) as error:
+        print(f"error: {error}", file=sys.stderr)
+        return 2
+
+
+def build_parser() -> ArgumentParser:
+    """All commands and their options."""
+    parser = ArgumentParser(prog="tallylake", description="Jobs and reports of the transaction lake.")
+    subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
+    subparsers.add_parser("list", help="List the ready-made queries.")
+
+    def add(run: Callable, *locations: str) -> ArgumentParser:
+        name = run.__name__.replace("_", "-")
+        command = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for location in locations:
+            command.add_argument(f"--{location}", required=True, metavar="PATH", help=_LOCATIONS[location])
+        return command
+
+    _add_streams(add)
+    _add_batch_jobs(add)
+    _add_reports(add)
+    return parser
+
+
+def _add_streams(add: AddCommand) -> None:
+    ingest = _with_messages(_with_trigger(add(commands.ingest, "lake"), INGEST_INTERVAL))
+    ingest.add_argument("--tables", nargs="+", choices=commands.CAPTURED, default=list(commands.CAPTURED))
+    ingest.add_argument("--silver-interval", type=seconds, default=SILVER_INTERVAL, metavar="SECONDS")
+    ingest.add_argument("--watch-fields", action="store_true", help="also report undeclared fields")
+
+    replicate = _with_messages(_with_trigger(add(commands.replicate, "lake", "extract")))
+    replicate.add_argument("--table", required=True, choices=commands.CAPTURED)
+    replicate.add_argument("--extracted-at", required=True, type=utc_time, metavar="TIME")
+
+    gold = _with_trigger(add(commands.gold, "lake"), GOLD_INTERVAL)
+    gold.add_argument("--bronze", metavar="PATH", help="read this Parquet log instead of the lake's own")
+
+    alerts = _with_trigger(add(commands.alerts, "lake", "transactions", "accounts"))
+    alerts.add_argument("--risk-threshold", type=number, default=THRESHOLDS.alert_score)
+    alerts.add_argument("--amount-threshold", type=number, default=THRESHOLDS.alert_amount)
+
+    detect = _with_trigger(add(commands.detect, "lake", "transactions"))
+    detect.add_argument("--patterns", nargs="+", choices=commands.DETECTORS, default=list(commands.DETECTORS))
+
+
+def _add_batch_jobs(add: AddCommand) -> None:
+    _with_time(_with_relational(add(commands.snapshot, "lake")))
+    add(commands.backfill, "bronze", "silver")
+    add(commands.rebuild, "lake", "bronze", "accounts")
+    add(commands.models, "lake", "data").add_argument("--tags", nargs="+", choices=TAGS, default=TAGS)
+    _with_relational(add(commands.publish, "lake"))
+    compact = add(commands.compact_bronze, "lake", "bronze")
+    compact.add_argument("--horizon", required=True, type=utc_time, metavar="TIME")
+
+
+def _add_reports(add: AddCommand) -> None:
+    query = add(commands.query, "data")
+    query.add_argument("name", choices=all_queries(), metavar="NAME", help="see the list command")
+    query.add_argument("--output", metavar="PATH", help="write the result to this new Parquet folder")
+
+    poll = add(commands.poll, "transactions", "accounts")
+    poll.add_argument("--after", required=True, type=utc_time, metavar="TIME")
+    poll.add_argument("--delivered", type=int, help="alerts at exactly that time that were already seen")
+
+    _with_time(add(commands.alarms, "transactions"))
+    add(commands.check_bronze, "bronze")
+    add(commands.check_silver, "changes", "current")
+    add(commands.superseded, "table")
+
+
+def _with_trigger(command: ArgumentParser, interval: timedelta = DEFAULT_INTERVAL) -> ArgumentParser:
+    command.add_argument("--interval", type=seconds, default=interval, metavar="SECONDS")
+    command.add_argument("--once", action="store_true", help="process what has arrived, then stop")
+    return command
+
+
+def _with_messages(command: ArgumentParser) -> ArgumentParser:
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers of the broker")
+    source.add_argument("--messages", metavar="PATH", help="Parquet file or folder of broker messages")
+    return command
+
+
+def _with_relational(command: ArgumentParser) -> ArgumentParser:
+    place = command.add_mutually_exclusive_group(required=True)
+    place.add_argument("--jdbc", nargs=2, metavar=("URL", "TABLE"), help="a relational table")
+    place.add_argument("--path", metavar="PATH", help="a table in files")
+    return command
+
+
+def _with_time(command: ArgumentParser) -> ArgumentParser:
+    now = datetime.now(UTC).replace(tzinfo=None)
+    command.add_argument("--as-of", type=utc_time, default=now, metavar="TIME", help="default: now")
+    return command
+
+
+def seconds(text: str) -> timedelta:
+    """An option's value as a length of time."""
+    return timedelta(seconds=float(text))
+
+
+def number(text: str) -> Decimal:
+    """An option's value as an exact number."""
+    return Decimal(str(float(text)))
+
+
+def utc_time(text: str) -> datetime:
+    """An option's ISO 8601 value as a time in UTC, which is also assumed if it has no offset."""
+    value = datetime.fromisoformat(text)
+    return value.astimezone(UTC).replace(tzinfo=None) if value.tzinfo else value

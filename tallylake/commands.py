@@ -1,0 +1,187 @@
+"""What each command of the command line does. A command returns its exit status, or None for success."""
+
+import os
+from argparse import Namespace
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallylake.catalog import all_queries
+from tallylake.plans.alerts.alarms import current_alarms
+from tallylake.plans.alerts.polling import Cursor, alert_page
+from tallylake.plans.bronze.compaction import compact_log
+from tallylake.plans.bronze.snapshot import load_snapshot
+from tallylake.plans.gold.reports import publish_profiles
+from tallylake.plans.gold.tables import ACCOUNT_PROFILES, GoldLayer
+from tallylake.plans.models.build import TEST_REPORT, build_models, control_totals, run_lake
+from tallylake.plans.quality import layers as layer_checks
+from tallylake.plans.silver import tables as silver
+from tallylake.schemas import ACCOUNTS, PAYMENTS, TRANSACTION_COLUMNS, TRANSACTIONS, WIDENED_TRANSACTIONS
+from tallylake.settings import THRESHOLDS
+from tallylake.sources.broker import FileMessages, KafkaMessages
+from tallylake.sources.extracts import Extracts
+from tallylake.sources.files import stream_parquet
+from tallylake.sources.relational import RelationalTable
+from tallylake.storage.commits import Commits
+from tallylake.storage.lake import Lake, open_table
+from tallylake.streaming import jobs, layers, patterns
+from tallylake.streaming.alerts import alert_job
+from tallylake.streaming.ingest import field_watch_job, replica_job, seed_replica
+
+CAPTURED = {table.name: table for table in (WIDENED_TRANSACTIONS, ACCOUNTS, PAYMENTS)}
+
+DETECTORS = {
+    "bursts": patterns.burst_detector,
+    "sessions": patterns.session_detector,
+    "country-hops": patterns.country_hop_detector,
+    "double-charges": patterns.double_charge_detector,
+}
+
+_SHOWN_ROWS = 100
+
+
+def query(spark: SparkSession, options: Namespace) -> None:
+    """Run a ready-made query over a folder of extracts."""
+    rows = all_queries()[options.name](spark, options.data)
+    if options.output:
+        rows.write.parquet(options.output)
+    else:
+        _show(rows)
+
+
+def snapshot(spark: SparkSession, options: Namespace) -> None:
+    """Start a lake from a snapshot of the transaction table, before its streams first run."""
+    lake = Lake(spark, options.lake)
+    records = load_snapshot(_relational_or(options.path, options), lake, options.as_of)
+    silver.merge_both(records, lake)
+    GoldLayer(lake).apply(records)
+
+
+def ingest(spark: SparkSession, options: Namespace) -> None:
+    """Stream change messages into bronze, and bronze into both silver tables."""
+    lake, tables = Lake(spark, options.lake), [CAPTURED[name] for name in options.tables]
+    messages = _messages(spark, options, [table.topic for table in tables])
+    chain = layers.ingest_to_silver_jobs(messages, lake, tables, options.interval, options.silver_interval)
+    chain.append(layers.current_state_job(layers.bronze_stream(lake), lake, options.silver_interval))
+    if options.watch_fields:
+        chain.append(field_watch_job(messages, lake, tables))
+    jobs.run(chain, options.once)
+
+
+def replicate(spark: SparkSession, options: Namespace) -> None:
+    """Keep a replica of a source table current, starting from an extract."""
+    lake, table = Lake(spark, options.lake), CAPTURED[options.table]
+    seed_replica(open_table(spark, options.extract), lake, table)
+    messages = _messages(spark, options, [table.topic])
+    jobs.run([replica_job(messages, lake, table, options.extracted_at, options.interval)], options.once)
+
+
+def gold(spark: SparkSession, options: Namespace) -> None:
+    """Keep the gold tables current from bronze."""
+    lake = Lake(spark, options.lake)
+    if options.bronze:
+        bronze = stream_parquet(spark, options.bronze, TRANSACTIONS.change_columns)
+    else:
+        bronze = layers.bronze_stream(lake)
+    jobs.run([layers.gold_job(bronze, lake, options.interval)], options.once)
+
+
+def alerts(spark: SparkSession, options: Namespace) -> None:
+    """Stream risky transactions into the alert table."""
+    limits = replace(THRESHOLDS, alert_score=options.risk_threshold, alert_amount=options.amount_threshold)
+    transactions = stream_parquet(spark, options.transactions, TRANSACTION_COLUMNS)
+    accounts, lake = open_table(spark, options.accounts), Lake(spark, options.lake)
+    jobs.run([alert_job(transactions, accounts, lake, options.interval, limits)], options.once)
+
+
+def detect(spark: SparkSession, options: Namespace) -> None:
+    """Stream transactions through fraud pattern detectors."""
+    lake = Lake(spark, options.lake)
+    transactions = stream_parquet(spark, options.transactions, TRANSACTION_COLUMNS)
+    detectors = [DETECTORS[name](transactions) for name in options.patterns]
+    jobs.run([detector.job(lake, options.interval) for detector in detectors], options.once)
+
+
+def poll(spark: SparkSession, options: Namespace) -> None:
+    """Show the next page of alerts, and the options that fetch the page after it."""
+    cursor = Cursor(options.after, options.delivered)
+    transactions, accounts = open_table(spark, options.transactions), open_table(spark, options.accounts)
+    with jobs.cached(alert_page(transactions, accounts, cursor)) as page:
+        _show(page)
+        cursor = cursor.after(page)
+    delivered = "" if cursor.delivered is None else f" --delivered {cursor.delivered}"
+    print(f"next page: --after {cursor.time.isoformat()}{delivered}")
+
+
+def alarms(spark: SparkSession, options: Namespace) -> int:
+    """Check that transactions are arriving and being scored. The exit status is 1 if not."""
+    state = current_alarms(open_table(spark, options.transactions), options.as_of).first()
+    print(state.asDict())
+    return int(state["no_data_alarm"] or state["null_rate_alarm"])
+
+
+def backfill(spark: SparkSession, options: Namespace) -> None:
+    """Resolve a bronze table into a current-state silver table, creating it or merging into it."""
+    silver.backfill(spark, options.bronze, options.silver)
+
+
+def models(spark: SparkSession, options: Namespace) -> None:
+    """Build and test the staging views and marts from the source extracts."""
+    bank, lake = Extracts(spark, options.data), Lake(spark, options.lake)
+    _show(control_totals(build_models(bank.transactions(), bank.accounts(), lake, options.tags)))
+    _show(lake.table(TEST_REPORT).read().where("NOT passed"))
+
+
+def rebuild(spark: SparkSession, options: Namespace) -> None:
+    """Run silver, gold and the marts in batch from a bronze table."""
+    bronze, accounts = open_table(spark, options.bronze), open_table(spark, options.accounts)
+    _show(control_totals(run_lake(bronze, accounts, Lake(spark, options.lake))))
+
+
+def publish(spark: SparkSession, options: Namespace) -> None:
+    """Bring the serving store in step with the gold account profiles."""
+    spec = ACCOUNT_PROFILES.spec
+    profiles = open_table(spark, Lake(spark, options.lake).path(spec.name), spec)
+    publish_profiles(profiles, _relational_or(options.path, options))
+
+
+def check_bronze(spark: SparkSession, options: Namespace) -> None:
+    """Show a bronze table's health, and the operation mix of its newest changes."""
+    _show(layer_checks.check_bronze(spark, options.bronze))
+    _show(layer_checks.recent_operations(open_table(spark, options.bronze)))
+
+
+def check_silver(spark: SparkSession, options: Namespace) -> None:
+    """Show the health of both silver tables, and the tier mix of the newest transactions."""
+    _show(layer_checks.check_silver(spark, {"changes": options.changes, "current": options.current}))
+    _show(layer_checks.recent_tiers(open_table(spark, options.current, silver.CURRENT)))
+
+
+def compact_bronze(spark: SparkSession, options: Namespace) -> None:
+    """Write a copy of bronze whose history before the horizon has one change per transaction."""
+    compact_log(open_table(spark, options.bronze), Lake(spark, options.lake), options.horizon)
+
+
+def superseded(spark: SparkSession, options: Namespace) -> None:
+    """List what earlier runs left in a table that a retention job may remove, in the order to do it."""
+    commits = Commits(spark, options.table)
+    for commit in commits.superseded():
+        print(commits.marker(commit), commits.folder(commit), sep="\n")
+
+
+def _show(rows: DataFrame) -> None:
+    rows.show(_SHOWN_ROWS, truncate=False)
+
+
+def _messages(spark: SparkSession, options: Namespace, topics: list[str]) -> DataFrame:
+    source = KafkaMessages(options.kafka, topics) if options.kafka else FileMessages(options.messages)
+    return source.stream(spark)
+
+
+def _relational_or(path: str | None, options: Namespace) -> RelationalTable | str:
+    """The path, or else the table of `--jdbc`, whose credentials are kept off the command line."""
+    if path:
+        return path
+    variables = {"user": "TALLYLAKE_JDBC_USER", "password": "TALLYLAKE_JDBC_PASSWORD"}
+    login = {name: os.environ[variable] for name, variable in variables.items() if variable in os.environ}
+    return RelationalTable(*options.jdbc, login)

@@ -31,17 +31,18 @@ def summable_score(score: Column) -> Column:
     return score.cast("decimal(8,3)")
 
 
-def mean_score(score: Column) -> Column:
-    """Aggregate: the mean of the non-null scores to three places.
+def rounded_mean(total: Column, count: Column, sql_type: str) -> Column:
+    """A total per item, rounded half up to a decimal type; null without items.
 
-    `avg` would round to seven places first, and rounding twice can be off by one.
+    The quotient has 16 places. Spark's `avg` keeps only four more than its input, and rounding that
+    again can be off by one.
     """
-    return F.round(F.try_divide(F.sum(summable_score(score)), F.count(score)), 3).cast(SCORE)
+    return F.try_divide(total.cast("decimal(25,3)"), count).cast(sql_type)
 
 
-def mean_money(total: Column, count: Column) -> Column:
-    """A total per item, to the cent; null without items."""
-    return F.round(F.try_divide(total, count), 2).cast(MONEY)
+def mean_score(score: Column) -> Column:
+    """Aggregate: the mean of the non-null scores to three places."""
+    return rounded_mean(F.sum(summable_score(score)), F.count(score), SCORE)
 
 
 def ratio(total: Column, count: Column) -> Column:
@@ -51,4 +52,4 @@ def ratio(total: Column, count: Column) -> Column:
 
 def percent(part: Column, whole: Column) -> Column:
     """One count as a percentage of another, to two places; null over zero."""
-    return F.round(F.try_divide(part.cast("decimal(19,0)") * 100, whole), 2).cast(PERCENT)
+    return rounded_mean(part * 100, whole, PERCENT)

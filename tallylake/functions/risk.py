@@ -1,5 +1,8 @@
 """The bank's risk vocabulary: tiers, flags, the fraud-suspect rules and the alert rule."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -58,6 +61,11 @@ def suspect_rules(limits: Thresholds = THRESHOLDS) -> dict[str, Column]:
     return {name: condition.eqNullSafe(True) for name, condition in conditions.items()}
 
 
+def is_fraud_suspect(limits: Thresholds = THRESHOLDS) -> Column:
+    """Whether a staged transaction meets any suspect rule. Never null."""
+    return reduce(or_, suspect_rules(limits).values())
+
+
 def alerts_at_any_threshold(limits: Thresholds = THRESHOLDS) -> Column:
     """The part of the alert rule that the main score threshold has no say in."""
     is_sizeable = F.col("amount") >= limits.alert_amount

@@ -1,16 +1,21 @@
 """Joins that hold up under very large inputs and very busy keys."""
 
+from __future__ import annotations
+
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tallylake.storage.scratch import Scratch
+
 # Session setting: the largest set of keys, in bytes as measured, that is sent to every executor.
 BROADCAST_BYTES_SETTING = "spark.tallylake.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024**2
 
-_BYTES_PER_VALUE = 16
+# What a value takes in a join's hash table, apart from any text in it.
+_BYTES_PER_VALUE = 48
 _RANGED_TYPES = ("int", "bigint", "date", "timestamp_ntz")
 
 
@@ -36,20 +41,35 @@ class KeySet:
 
     The set is measured once. If it is small it is broadcast, so the table is not shuffled; otherwise
     the join shuffles as usual. Its value ranges go to the table's scan, which skips files by them.
-    `values` is read more than once and should be cheap to compute.
+    `values` is read more than once and should be cheap to compute. Giving its `row_count`, where that
+    is known, can save measuring it.
     """
 
-    def __init__(self, values: DataFrame) -> None:
-        self._values = values
+    def __init__(self, values: DataFrame, row_count: int | None = None) -> None:
+        self.values = values
+        self._row_count = row_count
         self._types = dict(values.dtypes)
-        self._ranged = [name for name, sql_type in self._types.items() if sql_type in _RANGED_TYPES]
+
+    @classmethod
+    def save(cls, scratch: Scratch, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, KeySet]:
+        """Save costly rows, and return them with the set of their keys, measured in the same pass."""
+        types = dict(rows.dtypes)
+        saved = scratch.save(rows, keys=_measure({name: types[name] for name in keys}))
+        key_set = cls(saved.rows.select(*keys))
+        key_set._measures = saved.measures["keys"]
+        return saved.rows, key_set
+
+    def is_empty(self) -> bool:
+        """Whether there are no values."""
+        return not self._bytes
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows whose values are in the set."""
-        if not self._measures["bytes"]:
-            return rows.limit(0)
-        in_range = " AND ".join(self._range_condition(name) for name in self._ranged) or "TRUE"
-        return join_null_safe(rows.where(in_range), self._join_side(), list(self._types), "left_semi")
+        return join_null_safe(self._in_range(rows), self._join_side(), list(self._types), "left_semi")
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """At least the rows whose values are in the set: all others go only if that needs no shuffle."""
+        return self.keep(rows) if self._is_small() else self._in_range(rows)
 
     def drop(self, rows: DataFrame) -> DataFrame:
         """The rows whose values are not in the set."""
@@ -57,24 +77,40 @@ class KeySet:
 
     @cached_property
     def _measures(self) -> Row:
-        texts = [name for name, sql_type in self._types.items() if sql_type == "string"]
-        widths = [str(_BYTES_PER_VALUE * len(self._types))]
-        widths += [f"coalesce(octet_length(`{name}`), 0)" for name in texts]
-        ranges = [
-            f"struct(string(min(`{name}`)), string(max(`{name}`)), any(`{name}` IS NULL)) AS `range_{name}`"
-            for name in self._ranged
-        ]
-        return self._values.selectExpr(f"sum({' + '.join(widths)}) AS bytes", *ranges).first()
-
-    def _range_condition(self, name: str) -> str:
-        low, high, has_null = self._measures[f"range_{name}"]
-        sql_type = self._types[name]
-        options = [f"`{name}` IS NULL"] if has_null else []
-        if low is not None:
-            options.append(f"`{name}` BETWEEN CAST('{low}' AS {sql_type}) AND CAST('{high}' AS {sql_type})")
-        return f"({' OR '.join(options)})"
+        return self.values.select(_measure(self._types)).first()[0]
+
+    @property
+    def _bytes(self) -> int:
+        if self._row_count is None or "string" in self._types.values():
+            return self._measures["bytes"] or 0
+        return self._row_count * len(self._types) * _BYTES_PER_VALUE
+
+    def _is_small(self) -> bool:
+        limit = self.values.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+        return self._bytes <= int(limit)
 
     def _join_side(self) -> DataFrame:
-        limit = int(self._values.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        is_small = (self._measures["bytes"] or 0) <= limit
-        return F.broadcast(self._values) if is_small else self._values.distinct().hint("merge")
+        return F.broadcast(self.values) if self._is_small() else self.values.distinct()
+
+    def _in_range(self, rows: DataFrame) -> DataFrame:
+        if self.is_empty():
+            return rows.where("FALSE")
+        for name, sql_type in self._types.items():
+            if sql_type in _RANGED_TYPES:
+                low, high, has_null = self._measures[f"range_{name}"]
+                within = F.col(name).between(F.lit(low).cast(sql_type), F.lit(high).cast(sql_type))
+                rows = rows.where(within | F.isnull(name) if has_null else within)
+        return rows
+
+
+def _measure(types: dict[str, str]) -> Column:
+    """Aggregate: the size of the columns, and their ranges as text, which holds any year."""
+    widths = [str(_BYTES_PER_VALUE * len(types))]
+    widths += [f"coalesce(octet_length(`{name}`), 0)" for name in types if types[name] == "string"]
+    fields = [f"sum({' + '.join(widths)}) AS bytes"]
+    fields += [
+        f"struct(string(min(`{name}`)), string(max(`{name}`)), any(`{name}` IS NULL)) AS `range_{name}`"
+        for name in types
+        if types[name] in _RANGED_TYPES
+    ]
+    return F.expr(f"struct({', '.join(fields)})")

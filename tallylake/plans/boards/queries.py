@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.plans.boards import fraud, health
 from tallylake.plans.boards.ranges import for_each_range
+from tallylake.plans.silver.tables import CURRENT, as_source_rows, merge_current
 from tallylake.settings import TIMELINE
 from tallylake.sources.extracts import Extracts
+from tallylake.storage.lake import Lake
 
 
 def fraud_board_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +52,10 @@ def health_board_top_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     bank = Extracts(spark, data_dir)
     panel = partial(health.top_accounts, accounts=bank.accounts())
     return for_each_range(bank.transactions(), health.ranges(TIMELINE.as_of), panel)
+
+
+def lake_board_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fraud dashboard's headline figures from stored silver, where every transaction counts once."""
+    silver = Lake.fresh(spark).table(CURRENT)
+    merge_current(Extracts(spark, data_dir).changes(), silver)
+    return for_each_range(as_source_rows(silver.read()), fraud.ranges(TIMELINE.extracted_at), fraud.totals)

@@ -5,6 +5,7 @@ stored next to the means and rates, so that an update or delete can be subtracte
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +13,14 @@ from pyspark.sql import functions as F
 from tallylake.functions.numbers import percent, ratio, summable_score
 from tallylake.functions.times import MINUTE, floor_time, now
 from tallylake.operators.joins import KeySet
+from tallylake.operators.parallel import side_by_side
 from tallylake.operators.totals import Totals
 from tallylake.plans.bronze.changes import LATEST_CHANGE, latest_changes
 from tallylake.plans.silver.tables import CURRENT, current_state, enrich, is_gone
 from tallylake.schemas import CHANGE_ORDER, MONEY_TOTAL, PERCENT, SCORE_TOTAL, TIME, pick
 from tallylake.settings import THRESHOLDS, Thresholds
 from tallylake.storage.derived import Derivation, Revision, RunningTotals
+from tallylake.storage.lake import Lake
 from tallylake.storage.scratch import Scratch
 from tallylake.storage.table import SIGN, Table, TableSpec
 
@@ -33,6 +36,7 @@ CONTRIBUTIONS = TableSpec(
         "flagged": "int",
     },
     keys=LATEST_CHANGE.keys,
+    tracks_changes=True,
 )
 
 # The bronze columns that contributions are computed from.
@@ -162,11 +166,10 @@ class AccountProfiles(Derivation):
         latest = {"last_txn": F.max(F.when(has_come, time)), "last_lost": F.max(F.when(~has_come, time))}
         unreplaced_loss = F.expr("IF(last_lost <= last_txn, NULL, last_lost)")
         net = self.totals.net_of(changes, SIGN, **latest).withColumn("last_lost", unreplaced_loss)
-        net = scratch.save(net).rows
+        net, accounts = KeySet.save(scratch, net, self.spec.keys)
 
-        accounts = net.select("account_id")
         revised = self.totals.plus(
-            target.matching(KeySet(accounts)),
+            target.matching(accounts),
             net,
             last_txn=F.max("last_txn"),
             lost_latest=F.max("last_lost").eqNullSafe(F.max("last_txn")),
@@ -174,7 +177,7 @@ class AccountProfiles(Derivation):
         revised = scratch.save(revised).rows
         recomputed = self.build(source.matching(KeySet(revised.where("lost_latest").select("account_id"))))
         settled = self._with_mean(revised.where("NOT lost_latest").drop("lost_latest"))
-        return Revision(accounts, settled.unionByName(recomputed))
+        return Revision(accounts.values, settled.unionByName(recomputed))
 
     @staticmethod
     def _with_mean(sums: DataFrame) -> DataFrame:
@@ -201,3 +204,27 @@ GOLD_TABLES = (FRAUD_SUMMARY, VOLUME_BY_MINUTE, ACCOUNT_PROFILES)
 
 # Stored for upkeep and tracing, but not part of the business figures.
 UPKEEP_COLUMNS = ("risk_score_sum", "processed_at")
+
+
+class GoldLayer:
+    """The three gold tables of a lake."""
+
+    def __init__(self, lake: Lake) -> None:
+        self._spark = lake.spark
+        self._contributions = lake.table(CONTRIBUTIONS)
+        self._tables = [(gold, lake.table(gold.spec)) for gold in GOLD_TABLES]
+
+    def create_if_missing(self) -> None:
+        """Make the tables exist with their schemas, so that dashboards can start before any data."""
+        side_by_side(self._spark, [table.create_if_missing for _, table in self._tables])
+
+    def apply(self, bronze: DataFrame, limits: Thresholds = THRESHOLDS) -> None:
+        """Revise the groups that bronze changes affect. Changes may come in any order, and twice."""
+        source = self._contributions
+        merge_contributions(bronze, source, limits)
+        side_by_side(self._spark, [partial(gold.refresh, table, source) for gold, table in self._tables])
+
+    def rebuild(self, current: DataFrame) -> None:
+        """Replace the tables with the aggregates of a whole current state."""
+        live = contributions(current)
+        side_by_side(self._spark, [partial(table.replace, gold.build(live)) for gold, table in self._tables])

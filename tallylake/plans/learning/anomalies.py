@@ -5,17 +5,18 @@ signals add up to one score and the largest of them explains it.
 """
 
 from functools import reduce
-from operator import add, or_
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.functions.risk import is_after_hours, suspect_rules
+from tallylake.functions.risk import is_after_hours, is_fraud_suspect
 from tallylake.operators.frames import named
 from tallylake.operators.joins import join_null_safe
-from tallylake.storage.scratch import cut_lineage
+from tallylake.storage.scratch import Scratch, cut_lineage
 
 PEER_GROUP = ("account_type", "txn_type", "category")
+HABITS = ("abroad", "after_hours", "unknown_device")
 
 # An account's own history weighs as much as its peers once it has this many other transactions.
 PRIOR_WEIGHT = 10
@@ -29,28 +30,20 @@ def anomaly_scores(staged: DataFrame, accounts: DataFrame) -> DataFrame:
     `is_fraud_suspect` is the verdict of the fixed rules, so that high scores they miss can be listed.
     A transaction is left out of its own account's history; otherwise it would partly excuse itself.
     """
-    habits = {
-        "abroad": F.col("is_international").eqNullSafe(True),
-        "after_hours": is_after_hours(F.col("txn_hour")).eqNullSafe(True),
-        "unknown_device": F.col("device_type") == "unknown",
-    }
-    observed = {name: habit.cast("int") for name, habit in habits.items()} | {"log_amount": F.ln("amount")}
-    rows = staged.join(accounts.select("account_id", "account_type"), "account_id", "left")
-    compared = _with_peers(rows.withColumns(observed), list(habits))
-
-    totals = {f"own_{name}": F.sum(name) for name in (*habits, "peer_deviation")}
-    histories = compared.groupBy("account_id").agg(
-        *named(own_rows=F.count("*"), own_squares=F.sum(F.col("peer_deviation") ** 2), **totals)
-    )
+    rows = staged.withColumns(_observations())
+    peers, histories = _profiles(rows, accounts)
+    compared = join_null_safe(rows.join(histories, "account_id"), peers, PEER_GROUP, "inner")
     signals = {
-        "amount_for_peers": _excess_surprise(F.col("peer_deviation")),
+        "amount_for_peers": _excess_surprise(F.col("deviation")),
         "amount_for_account": _excess_surprise(_own_deviation()),
-        **{name: _habit_surprise(name) for name in habits},
+        **{name: _habit_surprise(name) for name in HABITS},
     }
     surprises = {name: F.col(f"{name}_surprise") for name in signals}
-    strongest = F.greatest(*[F.struct(*named(nats=nats, name=F.lit(name))) for name, nats in surprises.items()])
+    strongest = F.greatest(
+        *[F.struct(*named(nats=nats, name=F.lit(name))) for name, nats in surprises.items()]
+    )
     return (
-        compared.join(cut_lineage(histories), "account_id")
+        compared.withColumn("deviation", (F.col("log_amount") - F.col("peer_mean")) / F.col("peer_spread"))
         .withColumns({f"{name}_surprise": signal for name, signal in signals.items()})
         .select(
             "transaction_id",
@@ -60,30 +53,59 @@ def anomaly_scores(staged: DataFrame, accounts: DataFrame) -> DataFrame:
             *named(
                 anomaly_score=reduce(add, surprises.values()),
                 main_reason=F.when(strongest["nats"] > 0, strongest["name"]),
-                is_fraud_suspect=reduce(or_, suspect_rules().values()),
+                is_fraud_suspect=is_fraud_suspect(),
             ),
             *surprises.values(),
         )
     )
 
 
-def _with_peers(rows: DataFrame, habits: list[str]) -> DataFrame:
-    """Add each habit's rate among the peers, and the amount's distance from theirs in standard deviations."""
-    rates = {f"peer_{name}": (F.sum(name) + 0.5) / (F.count("*") + 1) for name in habits}
-    spread = F.sqrt(F.greatest(F.var_pop("log_amount"), F.lit(MIN_VARIANCE)))
-    peers = rows.groupBy(*PEER_GROUP).agg(*named(peer_mean=F.avg("log_amount"), peer_spread=spread, **rates))
-    deviation = (F.col("log_amount") - F.col("peer_mean")) / F.col("peer_spread")
-    return join_null_safe(rows, cut_lineage(peers), PEER_GROUP, "inner").withColumn("peer_deviation", deviation)
+def _observations() -> dict[str, Column]:
+    habits = (F.col("is_international"), is_after_hours(F.col("txn_hour")), F.col("device_type") == "unknown")
+    shown = {name: habit.eqNullSafe(True).cast("int") for name, habit in zip(HABITS, habits, strict=True)}
+    return {**shown, "log_amount": F.ln("amount")}
+
+
+def _profiles(rows: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What is usual in each peer group and for each account, both from one aggregation of the rows.
+
+    An account's amounts are measured as deviations from their peers', so that kinds of transaction of
+    very different size can share one history.
+    """
+    count, total, squares = F.col("count"), F.col("total"), F.col("squares")
+    moments = named(count=F.count("*"), total=F.sum("log_amount"), squares=F.sum(F.col("log_amount") ** 2))
+    tallies = (
+        rows.groupBy("account_id", "txn_type", "category")
+        .agg(*moments, *[F.sum(name).alias(name) for name in HABITS])
+        .join(accounts.select("account_id", "account_type"), "account_id", "left")
+    )
+    with Scratch(rows.sparkSession) as scratch:
+        tallies = scratch.save(tallies).rows
+        group_mean = F.sum(total) / F.sum(count)
+        variance = F.greatest(F.sum(squares) / F.sum(count) - group_mean**2, F.lit(MIN_VARIANCE))
+        rates = {f"peer_{name}": (F.sum(name) + 0.5) / (F.sum(count) + 1) for name in HABITS}
+        usual = named(peer_mean=group_mean, peer_spread=F.sqrt(variance), **rates)
+        peers = cut_lineage(tallies.groupBy(*PEER_GROUP).agg(*usual))
+
+        mean, spread = F.col("peer_mean"), F.col("peer_spread")
+        own = named(
+            own_count=F.sum(count),
+            own_deviations=F.sum((total - count * mean) / spread),
+            own_squares=F.sum((squares - 2 * mean * total + count * mean**2) / spread**2),
+            **{f"own_{name}": F.sum(name) for name in HABITS},
+        )
+        compared = join_null_safe(tallies, peers, PEER_GROUP, "inner")
+        return peers, cut_lineage(compared.groupBy("account_id", "account_type").agg(*own))
 
 
 def _blended(others_total: Column, peer_value: Column | float) -> Column:
     """The mean over the account's other transactions, drawn toward the peers' value if they are few."""
-    return (others_total + PRIOR_WEIGHT * peer_value) / (F.col("own_rows") - 1 + PRIOR_WEIGHT)
+    return (others_total + PRIOR_WEIGHT * peer_value) / (F.col("own_count") - 1 + PRIOR_WEIGHT)
 
 
 def _own_deviation() -> Column:
-    deviation = F.col("peer_deviation")
-    mean = _blended(F.col("own_peer_deviation") - deviation, 0.0)
+    deviation = F.col("deviation")
+    mean = _blended(F.col("own_deviations") - deviation, 0.0)
     variance = _blended(F.col("own_squares") - deviation**2, 1.0) - mean**2
     return (deviation - mean) / F.sqrt(F.greatest(variance, F.lit(MIN_VARIANCE)))
 

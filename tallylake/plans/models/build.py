@@ -1,18 +1,20 @@
 """The model run, over source tables or at the end of a batch run of the whole lake."""
 
 from collections.abc import Collection, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.numbers import or_zero
 from tallylake.operators.frames import named, stack
+from tallylake.operators.parallel import side_by_side
 from tallylake.operators.rules import run_rules
-from tallylake.plans.gold.tables import GOLD_TABLES, contributions
+from tallylake.plans.gold.tables import GoldLayer
 from tallylake.plans.models import marts
 from tallylake.plans.models.staging import stage_accounts, stage_transactions
 from tallylake.plans.quality.rule_books import MART_RULES, SOURCE_RULES
-from tallylake.plans.silver.tables import CURRENT, merge_current
+from tallylake.plans.silver.tables import CURRENT, as_source_rows, merge_current
 from tallylake.schemas import MONEY_TOTAL
 from tallylake.settings import THRESHOLDS, Thresholds
 from tallylake.storage.lake import Lake
@@ -69,7 +71,8 @@ def build_models(
             "mart_transaction_summary": marts.transaction_summary(staged, holders, limits),
             "mart_account_risk_profile": marts.account_risk_profile(staged, holders, limits),
         }
-        built |= {name: store_mart(lake, name, rows) for name, rows in tables.items()}
+        writes = [partial(store_mart, lake, name, rows) for name, rows in tables.items()]
+        built |= zip(tables, side_by_side(lake.spark, writes), strict=True)
         rule_book |= MART_RULES
     tested = {"bank_transactions": transactions, "bank_accounts": accounts, **built}
     lake.table(TEST_REPORT).replace(run_rules(tested, rule_book))
@@ -103,8 +106,5 @@ def run_lake(
     silver = lake.table(CURRENT)
     merge_current(bronze, silver, limits)
     current = silver.read()
-    live = contributions(current)
-    for gold in GOLD_TABLES:
-        lake.table(gold.spec).replace(gold.build(live))
-    transactions = current.withColumnRenamed("txn_timestamp", "created_at")
-    return build_models(transactions, accounts, lake, limits=limits)
+    GoldLayer(lake).rebuild(current)
+    return build_models(as_source_rows(current), accounts, lake, limits=limits)

@@ -1,13 +1,16 @@
-"""The three marts, each a function of the staged transactions and accounts."""
+"""The three marts, each a function of the staged transactions and accounts.
 
-from functools import reduce
-from operator import or_
+Transactions are tallied per account before they meet the account table, so the busiest account is
+only a few rows in that join.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.functions.numbers import mean_money, mean_score, money_total, percent, ratio
-from tallylake.functions.risk import account_tier, is_after_hours, is_large, risk_tier, suspect_rules
+from tallylake.functions.numbers import percent, ratio, rounded_mean, summable_score
+from tallylake.functions.risk import account_tier, is_after_hours, is_fraud_suspect, is_large, risk_tier
+from tallylake.operators.frames import named
+from tallylake.schemas import MONEY, MONEY_TOTAL, SCORE
 from tallylake.settings import THRESHOLDS, Thresholds
 
 
@@ -17,101 +20,101 @@ def fraud_metrics(staged: DataFrame, limits: Thresholds = THRESHOLDS) -> DataFra
         "risk_tier": risk_tier(F.col("risk_score"), limits),
         "is_large_transaction": is_large(F.col("amount"), limits),
         "is_after_hours": is_after_hours(F.col("txn_hour"), limits),
-        "is_fraud_suspect": reduce(or_, suspect_rules(limits).values()),
+        "is_fraud_suspect": is_fraud_suspect(limits),
     }
     return staged.drop("day_of_week").withColumns(verdicts)
 
 
 def transaction_summary(staged: DataFrame, accounts: DataFrame, limits: Thresholds = THRESHOLDS) -> DataFrame:
     """Daily volume, outcome and risk per type, category and account type. Unknown accounts have no type."""
-    typed = staged.join(accounts.select("account_id", "account_type"), "account_id", "left")
-    return typed.groupBy("txn_date", "txn_type", "category", "account_type").agg(
-        *_measures(
-            limits,
-            "total_transactions",
-            "total_volume",
-            "avg_transaction_amount",
-            "max_transaction_amount",
-            "completed_count",
-            "failed_count",
-            "flagged_count",
-            "international_count",
-            "failure_rate_pct",
-            "fraud_rate_pct",
-            "avg_risk_score",
-            "critical_risk_count",
-            "high_risk_count",
-        )
+    kind, sums = ("txn_date", "txn_type", "category"), _sums(limits)
+    tallies = (
+        staged.groupBy("account_id", *kind)
+        .agg(*named(**sums, max_amount=F.max("amount")))
+        .join(accounts.select("account_id", "account_type"), "account_id", "left")
+        .groupBy(*kind, "account_type")
+        .agg(*named(**{name: F.sum(name) for name in sums}, max_transaction_amount=F.max("max_amount")))
+    )
+    return _with_rates(tallies).select(
+        *kind,
+        "account_type",
+        "total_transactions",
+        "total_volume",
+        "avg_transaction_amount",
+        "max_transaction_amount",
+        "completed_count",
+        "failed_count",
+        "flagged_count",
+        "international_count",
+        "failure_rate_pct",
+        "fraud_rate_pct",
+        "avg_risk_score",
+        "critical_risk_count",
+        "high_risk_count",
     )
 
 
 def account_risk_profile(
     staged: DataFrame, accounts: DataFrame, limits: Thresholds = THRESHOLDS
 ) -> DataFrame:
-    """Each known account's activity, risk measures and tier, with its holder's details.
-
-    Transactions are aggregated before the join, so the busiest account is a single row in it.
-    """
-    activity = staged.groupBy("account_id").agg(
-        *_measures(
-            limits,
-            "total_transactions",
-            "avg_risk_score",
-            "max_risk_score",
-            "total_volume",
-            "avg_txn_amount",
-            "flagged_count",
-            "failed_count",
-            "international_count",
-            "critical_risk_count",
-            "high_risk_count",
-            "after_hours_count",
-            "last_transaction_at",
-            "first_transaction_at",
-            "account_risk_tier",
-            "fraud_velocity_pct",
-            "international_pct",
-        )
-    )
-    holders = accounts.selectExpr(
+    """Each known account's activity, risk measures and tier, with its holder's details."""
+    extremes = {
+        "max_risk_score": F.max("risk_score"),
+        "first_transaction_at": F.min("txn_timestamp"),
+        "last_transaction_at": F.max("txn_timestamp"),
+    }
+    tallies = staged.groupBy("account_id").agg(*named(**_sums(limits), **extremes))
+    return _with_rates(tallies.join(accounts, "account_id")).select(
         "account_id",
+        "total_transactions",
+        "avg_risk_score",
+        "max_risk_score",
+        "total_volume",
+        "avg_txn_amount",
+        "flagged_count",
+        "failed_count",
+        "international_count",
+        "critical_risk_count",
+        "high_risk_count",
+        "after_hours_count",
+        "last_transaction_at",
+        "first_transaction_at",
+        account_tier(F.col("avg_risk_score"), limits).alias("account_risk_tier"),
+        F.col("fraud_rate_pct").alias("fraud_velocity_pct"),
+        "international_pct",
         "full_name",
         "email",
         "account_type",
-        "status AS account_status",
-        "balance AS current_balance",
+        *named(account_status=F.col("status"), current_balance=F.col("balance")),
     )
-    return activity.join(holders, "account_id")
 
 
-def _measures(limits: Thresholds, *names: str) -> list[Column]:
-    """The named aggregates of staged transactions. Spark computes a sum or count that recurs only once."""
+def _sums(limits: Thresholds) -> dict[str, Column]:
+    """The aggregates that add up across groups. The optimizer drops those that a mart does not show."""
     score, status = F.col("risk_score"), F.col("status")
-    rows, volume, mean = F.count("*"), money_total("amount"), mean_score(score)
-    failed, flagged = F.count_if(status == "failed"), F.count_if(status == "flagged")
-    international = F.count_if("is_international")
     is_critical = score >= limits.critical_score
-    catalogue = {
-        "total_transactions": rows,
-        "total_volume": volume,
-        "avg_transaction_amount": ratio(volume, rows),
-        "avg_txn_amount": mean_money(volume, rows),
-        "max_transaction_amount": F.max("amount"),
-        "completed_count": F.count_if(status == "completed"),
-        "failed_count": failed,
-        "flagged_count": flagged,
-        "international_count": international,
-        "failure_rate_pct": percent(failed, rows),
-        "fraud_rate_pct": percent(flagged, rows),
-        "fraud_velocity_pct": percent(flagged, rows),
-        "international_pct": percent(international, rows),
-        "avg_risk_score": mean,
-        "max_risk_score": F.max(score),
-        "account_risk_tier": account_tier(mean, limits),
+    return {
+        "total_transactions": F.count("*"),
+        "total_volume": F.sum("amount"),
+        **{f"{name}_count": F.count_if(status == name) for name in ("completed", "failed", "flagged")},
+        "international_count": F.count_if("is_international"),
+        "after_hours_count": F.count_if(is_after_hours(F.col("txn_hour"), limits)),
+        "scored_count": F.count(score),
+        "score_sum": F.sum(summable_score(score)),
         "critical_risk_count": F.count_if(is_critical),
         "high_risk_count": F.count_if((score >= limits.high_score) & ~is_critical),
-        "after_hours_count": F.count_if(is_after_hours(F.col("txn_hour"), limits)),
-        "first_transaction_at": F.min("txn_timestamp"),
-        "last_transaction_at": F.max("txn_timestamp"),
     }
-    return [catalogue[name].alias(name) for name in names]
+
+
+def _with_rates(tallies: DataFrame) -> DataFrame:
+    rows, volume = F.col("total_transactions"), F.col("total_volume").cast(MONEY_TOTAL)
+    rates = {
+        "total_volume": volume,
+        "avg_transaction_amount": ratio(volume, rows),
+        "avg_txn_amount": rounded_mean(volume, rows, MONEY),
+        "avg_risk_score": rounded_mean(F.col("score_sum"), F.col("scored_count"), SCORE),
+        "failure_rate_pct": percent(F.col("failed_count"), rows),
+        "fraud_rate_pct": percent(F.col("flagged_count"), rows),
+        "international_pct": percent(F.col("international_count"), rows),
+    }
+    return tallies.withColumns(rates)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallylake.operators.rules import run_rules
 from tallylake.plans.quality import layers, sources
 from tallylake.plans.quality.rule_books import CONSTRAINTS, FOREIGN_KEYS, LOADED_AT, SOURCE_RULES
-from tallylake.plans.silver.tables import CHANGE_LOG, CURRENT, current_state, merge_change_log, merge_current
+from tallylake.plans.silver.tables import current_state, merge_both
 from tallylake.settings import TIMELINE
 from tallylake.sources.extracts import Extracts
 from tallylake.storage.lake import Lake
@@ -46,11 +46,10 @@ def bronze_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Health of both stored silver tables: duplicate ids, leftover deletes, missing values, newest row."""
-    changes, lake = Extracts(spark, data_dir).changes(), Lake.fresh(spark)
-    change_log, current = lake.table(CHANGE_LOG), lake.table(CURRENT)
-    merge_change_log(changes, change_log)
-    merge_current(changes, current)
-    return layers.check_silver(spark, {"changes": change_log.path, "current": current.path})
+    lake = Lake.fresh(spark)
+    merge_both(Extracts(spark, data_dir).changes(), lake)
+    paths = {layer: lake.path(spec.name) for layer, spec in layers.SILVER_LAYERS.items()}
+    return layers.check_silver(spark, paths)
 
 
 def bronze_recent_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tallylake.functions.times import MINUTE, moment, seconds_between
 from tallylake.operators.frames import named, stack
 from tallylake.operators.joins import KeySet
 from tallylake.operators.rules import Tables, value_counts, without_parent
-from tallylake.storage.scratch import cut_lineage
+from tallylake.storage.scratch import Scratch
 
 TableColumn = tuple[str, str]
 
@@ -57,7 +57,8 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
 
     The repeated keys are found from the key column alone, so only their rows are shuffled whole.
     """
-    repeated = KeySet(cut_lineage(value_counts(rows, key).where("row_count > 1").select("value").toDF(key)))
+    counts = value_counts(rows, key).where("row_count > 1").withColumnRenamed("value", key)
+    _, repeated = KeySet.save(Scratch(rows.sparkSession), counts, [key])
     versions = repeated.keep(rows).groupBy(*rows.columns).agg(F.count("*").alias("_rows"))
     differing = [
         F.when(F.expr(f"min(`{name}`) <> max(`{name}`) OR count(`{name}`) NOT IN (0, count(*))"), name)

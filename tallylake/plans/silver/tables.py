@@ -3,6 +3,8 @@
 `CURRENT` has one row per transaction as it stands now. `CHANGE_LOG` has one row per version.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from tallylake.functions.numbers import as_money, as_score, or_zero
 from tallylake.functions.risk import is_after_hours, is_large, is_weekend, risk_tier
 from tallylake.functions.times import now, parse_instant
 from tallylake.operators.frames import computed_once
+from tallylake.operators.parallel import side_by_side
 from tallylake.plans.bronze.changes import (
     FIRST_DELIVERY,
     LATEST_CHANGE,
@@ -19,7 +22,7 @@ from tallylake.plans.bronze.changes import (
 )
 from tallylake.schemas import MONEY, POSITION_COLUMNS, SCORE, TIME, TRANSACTION_COLUMNS, Columns
 from tallylake.settings import THRESHOLDS, Thresholds
-from tallylake.storage.lake import open_table
+from tallylake.storage.lake import Lake, open_table
 from tallylake.storage.table import Table, TableSpec
 
 _VERSION_COLUMNS: Columns = {
@@ -87,6 +90,11 @@ def current_state(bronze: DataFrame, limits: Thresholds = THRESHOLDS) -> DataFra
     return enrich(latest_changes(bronze), limits).where(~is_gone())
 
 
+def as_source_rows(silver: DataFrame) -> DataFrame:
+    """Silver rows under the source's column names, for the models, dashboards and alerts."""
+    return silver.withColumnRenamed("txn_timestamp", "created_at")
+
+
 def merge_current(bronze: DataFrame, silver: Table, limits: Thresholds = THRESHOLDS) -> None:
     """Apply bronze changes to a stored current state, creating it if need be. Stale changes do nothing."""
     silver.merge(enrich(latest_changes(bronze), limits), LATEST_CHANGE, deleted=is_gone())
@@ -101,6 +109,12 @@ def merge_change_log(bronze: DataFrame, silver: Table, limits: Thresholds = THRE
     silver.merge(versions, FIRST_DELIVERY, deleted=is_delete() | (F.col("amount") <= 0))
 
 
+def merge_both(bronze: DataFrame, lake: Lake, limits: Thresholds = THRESHOLDS) -> None:
+    """Apply bronze changes to a lake's current state and to its change log."""
+    merges = ((merge_current, CURRENT), (merge_change_log, CHANGE_LOG))
+    side_by_side(lake.spark, [partial(merge, bronze, lake.table(spec), limits) for merge, spec in merges])
+
+
 def backfill(
     spark: SparkSession, bronze_path: str, silver_path: str, limits: Thresholds = THRESHOLDS
 ) -> DataFrame:

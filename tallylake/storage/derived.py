@@ -97,7 +97,6 @@ class RunningTotals(Derivation):
         return self.finish(self.totals.of(rows))
 
     def revise(self, changes: DataFrame, source: Table, target: Table, scratch: Scratch) -> Revision:
-        net = scratch.save(self.totals.net_of(changes, SIGN).where(self.totals.moved())).rows
-        keys = net.select(*self.spec.keys)
-        stored = target.matching(KeySet(keys))
-        return Revision(keys.distinct(), self.finish(self.totals.plus(stored, net)))
+        moves = self.totals.net_of(changes, SIGN).where(self.totals.moved())
+        net, keys = KeySet.save(scratch, moves, self.spec.keys)
+        return Revision(keys.values.distinct(), self.finish(self.totals.plus(target.matching(keys), net)))

@@ -1,5 +1,6 @@
 """Append-only Parquet folders that hold each broker message once."""
 
+import secrets
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,8 +52,9 @@ class MessageLog:
         """Add the rows as they are, in files of even size."""
         self._highest_offsets = None
         partition_by = self.spec.partition_by
-        balanced = rows.hint("rebalance", *partition_by)
-        balanced.write.mode("append").partitionBy(*partition_by).parquet(self.path)
+        writer = rows.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by)
+        # Hadoop stages files by attempt number, and would publish a crashed write's files with these.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).parquet(self.path)
 
     def append_new(self, rows: DataFrame) -> None:
         """Add the rows at positions that the log lacks.

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallylake.operators.frames import empty_frame
+from tallylake.operators.frames import empty_frame, stack
 from tallylake.operators.joins import KeySet
 from tallylake.operators.precedence import Precedence
 from tallylake.schemas import Columns, ddl
@@ -37,12 +37,16 @@ class MissingTable(LookupError):
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's place in the lake and its shape. Keyed and partitioned tables declare their columns."""
+    """A table's place in the lake and its shape. Keyed and partitioned tables declare their columns.
+
+    A table that others are derived from `tracks_changes`: its merges also record the rows they replace.
+    """
 
     name: str
     columns: Columns | None = None
     keys: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    tracks_changes: bool = False
 
 
 class Table:
@@ -76,7 +80,7 @@ class Table:
         """Rows added (sign 1) and taken away (sign -1) after a version; None if patches cannot tell."""
         later = [commit for commit in self.commits.all() if commit.number > version]
         has_gaps = bool(later) and len(later) != later[-1].number - version
-        if has_gaps or any(commit.kind is Kind.FULL for commit in later):
+        if not self.spec.tracks_changes or has_gaps or any(commit.kind is Kind.FULL for commit in later):
             return None
         patches = self._scan([commit for commit in later if commit.kind is Kind.PATCH])
         return patches.where(F.col(SIGN) != TOMBSTONE).drop(COMMIT_COLUMN)
@@ -119,10 +123,10 @@ class Table:
             self._write(incoming, Kind.FULL)
             return
         with Scratch(self.spark) as scratch:
-            batch = scratch.save(incoming)
-            if batch.row_count:
-                stored = self._stored(KeySet(batch.rows.select(*self.spec.keys)).keep)
-                self._patch(_displacements(batch.rows, stored, precedence))
+            batch, keys = KeySet.save(scratch, incoming, self.spec.keys)
+            if not keys.is_empty():
+                stored = self._stored(keys.narrow)
+                self._patch(_contest(batch, stored, precedence, self.spec.tracks_changes))
 
     def compact(self) -> None:
         """Rewrite the table as one full copy, which is the cheapest form to read."""
@@ -162,8 +166,11 @@ class Table:
         current = self.commits.current()
         rows = narrow(self._scan(current[:1]))
         if len(current) > 1:
+            if not self.spec.keys:
+                raise MissingTable(f"{self.path} has been merged into and can only be read with its spec")
             patches = self._scan(current[1:])
-            patched_keys = KeySet(patches.select(*self.spec.keys))
+            patched_rows = sum(commit.row_count for commit in current[1:])
+            patched_keys = KeySet(patches.select(*self.spec.keys), patched_rows)
             rows = patched_keys.drop(rows).unionByName(narrow(self._newest(patches)))
         return rows.where(F.col(SIGN) != REPLACED).drop(COMMIT_COLUMN)
 
@@ -199,18 +206,24 @@ def _live(stored: DataFrame) -> DataFrame:
     return stored.where(F.col(SIGN) == LIVE).drop(SIGN)
 
 
-def _displacements(incoming: DataFrame, stored: DataFrame, precedence: Precedence) -> DataFrame:
-    """The incoming rows that win their key, and the live rows that they displace. Ties keep the stored."""
+def _contest(incoming: DataFrame, stored: DataFrame, precedence: Precedence, keep_losers: bool) -> DataFrame:
+    """The incoming rows that outrank the stored row of their key, if it has one.
+
+    With `keep_losers`, the live rows that they replace come along. Without, only the stored keys and
+    ranks are read.
+    """
+    if not keep_losers:
+        stored = stored.select(*precedence.keys, *precedence.order)
     is_stored, place, sign = F.col("_is_stored"), F.col("_place"), F.col(SIGN)
-    rivals = incoming.withColumn("_is_stored", F.lit(False)).unionByName(
-        stored.withColumn("_is_stored", F.lit(True))
+    rivals = stack(
+        [incoming.withColumn("_is_stored", F.lit(False)), stored.withColumn("_is_stored", F.lit(True))]
     )
-    contest = Window.partitionBy(*precedence.keys).orderBy(*precedence.best_first(), is_stored.desc())
-    wins = ~is_stored & (place == 1)
-    is_displaced = is_stored & (place > 1) & (sign == LIVE)
+    ranking = Window.partitionBy(*precedence.keys).orderBy(*precedence.best_first(), is_stored.desc())
+    has_won = ~is_stored & (place == 1)
+    has_lost = is_stored & (place > 1) & (sign == LIVE)
     return (
-        rivals.withColumn("_place", F.row_number().over(contest))
-        .where(wins | is_displaced)
+        rivals.withColumn("_place", F.row_number().over(ranking))
+        .where(has_won | has_lost if keep_losers else has_won)
         .withColumn(SIGN, F.when(is_stored, REPLACED).otherwise(sign))
         .drop("_is_stored", "_place")
     )

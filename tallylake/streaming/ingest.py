@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.times import epoch_millis, moment
 from tallylake.operators import cdc
 from tallylake.operators.frames import named, stack
+from tallylake.operators.parallel import side_by_side
 from tallylake.operators.precedence import Precedence
 from tallylake.plans.bronze import landing
 from tallylake.plans.bronze.changes import is_delete
@@ -50,10 +52,12 @@ def ingest_job(
 
     def route(batch: DataFrame) -> None:
         with cached(cdc.classify(batch, tables)) as classified:
-            for table, log in bronze:
-                log.append_new(landing.bronze_rows(classified, table))
-            quarantine.append_new(landing.quarantined_rows(classified))
-            skipped.append_new(landing.skipped_rows(classified))
+            routes = [
+                *[(log, landing.bronze_rows(classified, table)) for table, log in bronze],
+                (quarantine, landing.quarantined_rows(classified)),
+                (skipped, landing.skipped_rows(classified)),
+            ]
+            side_by_side(lake.spark, [partial(log.append_new, rows) for log, rows in routes])
 
     return per_batch("ingest", lake, messages, route, interval)
 

@@ -82,9 +82,10 @@ def run(jobs: Sequence[StreamJob], once: bool = False) -> None:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch on the executors while several sinks read it. Lost blocks are recomputed."""
+    """Compute a micro-batch once and hold it while several sinks read it. Lost blocks are recomputed."""
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -41,7 +41,7 @@ _INSERT_COLUMNS = {
 }
 _WINDOW_COLUMNS = {"window_start": TIME, "txn_count": "bigint", "total_volume": MONEY_TOTAL}
 
-INSERTS = TableSpec("windows/inserts", _INSERT_COLUMNS, CHANGE_IDENTITY)
+INSERTS = TableSpec("windows/inserts", _INSERT_COLUMNS, CHANGE_IDENTITY, tracks_changes=True)
 CLOSED_WINDOWS = TableSpec("windows/closed", _WINDOW_COLUMNS, ("window_start",))
 LATE_INSERTS = Selection(TableSpec("windows/late_inserts", _INSERT_COLUMNS, CHANGE_IDENTITY), "is_late")
 RUNNING_WINDOWS = RunningTotals(

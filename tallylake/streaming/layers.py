@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tallylake.plans.bronze.changes import valid_changes
 from tallylake.plans.bronze.landing import bronze_log
-from tallylake.plans.gold.tables import CONTRIBUTING_COLUMNS, CONTRIBUTIONS, GOLD_TABLES, merge_contributions
+from tallylake.plans.gold.tables import CONTRIBUTING_COLUMNS, GoldLayer
 from tallylake.plans.silver.tables import CHANGE_LOG, CURRENT, merge_change_log, merge_current
 from tallylake.schemas import TRANSACTIONS, CapturedTable
 from tallylake.settings import THRESHOLDS, Thresholds
@@ -50,17 +50,10 @@ def gold_job(
     bronze: DataFrame, lake: Lake, interval: timedelta = GOLD_INTERVAL, limits: Thresholds = THRESHOLDS
 ) -> StreamJob:
     """Keep the three gold tables equal to a rebuild from all changes so far, with one row per group."""
-    contributions = lake.table(CONTRIBUTIONS)
-    targets = [(gold, lake.table(gold.spec)) for gold in GOLD_TABLES]
-    for _, table in targets:
-        table.create_if_missing()
-
-    def revise(batch: DataFrame) -> None:
-        merge_contributions(batch, contributions, limits)
-        for gold, table in targets:
-            gold.refresh(table, contributions)
-
-    return per_batch("gold", lake, valid_changes(bronze).select(*CONTRIBUTING_COLUMNS), revise, interval)
+    gold = GoldLayer(lake)
+    gold.create_if_missing()
+    changes = valid_changes(bronze).select(*CONTRIBUTING_COLUMNS)
+    return per_batch("gold", lake, changes, lambda batch: gold.apply(batch, limits), interval)
 
 
 def ingest_to_silver_jobs(

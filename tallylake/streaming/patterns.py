@@ -48,9 +48,10 @@ class LocalFindings(Derivation):
         return self.find(rows).withColumn(PERIOD, slot_number(F.col(self.time), self.period))
 
     def revise(self, changes: DataFrame, source: Table, target: Table, scratch: Scratch) -> Revision:
-        affected = scratch.save(self._shifted(changes, self.reach).distinct()).rows
-        context = source.matching(KeySet(self._shifted(affected, [-step for step in self.reach])))
-        return Revision(affected, KeySet(affected).keep(self.build(scratch.save(context).rows)))
+        within_reach = self._shifted(changes, self.reach).distinct()
+        periods, affected = KeySet.save(scratch, within_reach, self.spec.keys)
+        context = source.matching(KeySet(self._shifted(periods, [-step for step in self.reach])))
+        return Revision(periods, affected.keep(self.build(scratch.save(context).rows)))
 
     def _shifted(self, rows: DataFrame, steps: Sequence[int]) -> DataFrame:
         periods = F.explode(F.array(*[F.col(PERIOD) + step for step in steps]))
@@ -70,7 +71,8 @@ class Detector:
         """The job that merges each micro-batch into the evidence and revises the findings."""
         name, derivations = self.findings.spec.name, (self.findings, *self.further)
         columns = {**dict(self.evidence.dtypes), PERIOD: "bigint"}
-        evidence = lake.table(TableSpec(f"{name}_evidence", columns, self.precedence.keys))
+        spec = TableSpec(f"{name}_evidence", columns, self.precedence.keys, tracks_changes=True)
+        evidence = lake.table(spec)
         tables = [evidence, *[lake.table(derivation.spec) for derivation in derivations]]
 
         def detect(batch: DataFrame) -> None:
@@ -201,4 +203,5 @@ def _counted_columns(transactions: DataFrame) -> DataFrame:
 
 
 def _findings_table(name: str, columns: Columns, subject: Sequence[str]) -> TableSpec:
-    return TableSpec(f"patterns/{name}", {**columns, PERIOD: "bigint"}, keys=(*subject, PERIOD))
+    keys = (*subject, PERIOD)
+    return TableSpec(f"patterns/{name}", {**columns, PERIOD: "bigint"}, keys, tracks_changes=True)

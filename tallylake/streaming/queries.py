@@ -70,6 +70,14 @@ def schema_evolved_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return evolved.distinct()
 
 
+def schema_promoted_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two fields that were ingested before anybody declared them, as typed columns without a rewrite."""
+    bank, lake = Extracts(spark, data_dir), Lake.fresh(spark)
+    ingest.ingest_job(bank.stream("change_messages"), lake, [TRANSACTIONS]).catch_up()
+    promoted = [column.name for column in WIDENED_TRANSACTIONS.added_columns]
+    return read_widened(lake, WIDENED_TRANSACTIONS).select(*POSITION_COLUMNS, "transaction_id", *promoted)
+
+
 def schema_new_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields in the change stream that no declared schema knows, and when each was first seen."""
     bank, lake = Extracts(spark, data_dir), Lake.fresh(spark)
