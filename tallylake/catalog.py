@@ -1,12 +1,16 @@
-"""The ready-made queries by name. Each takes a session and a folder of extracts and returns a DataFrame."""
+"""The ready-made queries by name.
+
+Each takes a session and a folder of extracts and returns a DataFrame. Further parameters, such as the
+time to report on, have defaults.
+"""
 
 import inspect
 from collections.abc import Callable
 from importlib import import_module
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[..., DataFrame]
 
 _PACKAGES = (
     "plans.bronze",

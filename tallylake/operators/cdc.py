@@ -7,7 +7,7 @@ with a field `op` is an envelope: `source` describes the change and the row imag
 Each message is parsed once, in the JVM, and no content can make the job fail.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.json_values import frame_json, framed_object, object_fields, typed_value
 from tallylake.functions.times import parse_instant
 from tallylake.operators.frames import computed_once, named
+from tallylake.operators.parallel import on_idle_cores
 from tallylake.schemas import OPERATIONS, TIME, AddedColumn, CapturedTable, captured_type
 
 # The fields of a flat message that describe the change rather than the row.
@@ -31,11 +32,11 @@ def classify(messages: DataFrame, tables: Sequence[CapturedTable]) -> DataFrame:
 
     `destination` is `ignored` for a topic of no listed table, `tombstone` for a null value,
     `quarantine` for a message that cannot be applied, and otherwise `bronze`. Only a quarantined message
-    has a `reason` and keeps its `msg_value`. `image` maps the row's field names to their JSON values.
+    has a `reason` and keeps its `msg_value`. `fields` holds the JSON object in which the row lies.
     """
     is_captured = F.col("topic").isin([table.topic for table in tables])
     key_name = F.coalesce(*[F.when(F.col("topic") == table.topic, table.key) for table in tables])
-    changes = _describe_changes(_open_bodies(messages, is_captured), key_name)
+    changes = _describe_changes(_open_bodies(on_idle_cores(messages, "msg_offset"), is_captured), key_name)
     fault = (
         F.when(F.col("form").isNull(), "not_json_object")
         .when(F.col("op").isNull() | ~F.col("op").isin(*OPERATIONS), "bad_operation")
@@ -59,6 +60,22 @@ def usable_changes(messages: DataFrame, tables: Sequence[CapturedTable]) -> Data
     return classify(of_tables(messages, tables), tables).where(F.col("destination") == BRONZE)
 
 
+def uniform_records(messages: DataFrame, tables: Sequence[CapturedTable]) -> DataFrame:
+    """The usable changes of all tables under one schema, with the row as JSON text."""
+    return usable_changes(messages, tables).select(
+        "topic",
+        "msg_partition",
+        "msg_offset",
+        "form",
+        "is_wrapped",
+        "op",
+        "source_ts_ms",
+        "source_table",
+        "source_db",
+        *named(is_deleted=F.col("op") == "d", row_key=F.col("row_key"), row_json=F.to_json(row_image())),
+    )
+
+
 def of_tables(messages: DataFrame, tables: Sequence[CapturedTable]) -> DataFrame:
     """The messages on the tables' topics."""
     return messages.where(F.col("topic").isin([table.topic for table in tables]))
@@ -70,19 +87,19 @@ def decode(classified: DataFrame, table: CapturedTable) -> DataFrame:
     A missing or wrongly typed field is null. Fields that the table does not declare are kept as JSON in
     `extra_fields`, from where they can be promoted to columns later.
     """
-    image = F.col("image")
+    fields = F.col("fields")
     original = {
-        name: typed_value(image[name], captured_type(sql_type))
+        name: typed_value(fields[name], captured_type(sql_type))
         for name, sql_type in table.original_columns.items()
     }
-    added = {column.name: added_value(image, column) for column in table.added_columns}
+    added = {column.name: added_value(fields, column) for column in table.added_columns}
     return (
         classified.where((F.col("destination") == BRONZE) & (F.col("topic") == table.topic))
         .select(
             *named(**original, **added, __op=F.col("op"), __source_ts_ms=F.col("source_ts_ms")),
             "msg_partition",
             "msg_offset",
-            undeclared_fields(image, table).alias("extra_fields"),
+            row_image(without=table.columns).alias("extra_fields"),
         )
         .withColumn("extra_fields", F.when(F.size("extra_fields") > 0, F.to_json("extra_fields")))
     )
@@ -96,9 +113,14 @@ def added_value(fields: Column, column: AddedColumn) -> Column:
     return F.when(F.map_contains_key(fields, column.name), value).otherwise(default)
 
 
-def undeclared_fields(image: Column, table: CapturedTable) -> Column:
-    """The part of a row image that the table's schema does not know."""
-    return F.map_filter(image, lambda name, _: ~name.isin(*table.columns))
+def row_image(without: Collection[str] = ()) -> Column:
+    """A classified message's row as a map from field name to JSON value, less the named fields."""
+
+    def fields_except(*names: str) -> Column:
+        return F.map_filter("fields", lambda name, _: ~name.isin(*names)) if names else F.col("fields")
+
+    is_flat = F.col("form") == "flat"
+    return F.when(is_flat, fields_except(*without, *FLAT_METADATA)).otherwise(fields_except(*without))
 
 
 def in_source_types(changes: DataFrame, table: CapturedTable) -> DataFrame:
@@ -128,7 +150,6 @@ def _describe_changes(bodies: DataFrame, key_name: Column) -> DataFrame:
         return typed_value(F.when(is_envelope, in_envelope).otherwise(body[flat_name]), sql_type)
 
     enveloped_image = object_fields(F.when(F.col("op") == "d", body["before"]).otherwise(body["after"]))
-    flat_image = F.map_filter(body, lambda name, _: ~name.isin(*FLAT_METADATA))
     described = computed_once(
         form=F.when(is_envelope, "envelope").when(~is_envelope, "flat"),
         is_wrapped=F.col("is_wrapped"),
@@ -136,12 +157,12 @@ def _describe_changes(bodies: DataFrame, key_name: Column) -> DataFrame:
         source_ts_ms=metadata(source["ts_ms"], "__source_ts_ms", "bigint"),
         source_table=metadata(source["table"], "__table", "string"),
         source_db=metadata(source["db"], "__db", "string"),
-        row_key=typed_value(F.col("image")[key_name], "bigint"),
-        image=F.col("image"),
+        row_key=typed_value(F.col("fields")[key_name], "bigint"),
+        fields=F.col("fields"),
     )
     return (
         bodies.withColumn("is_envelope", F.map_contains_key(body, "op"))
         .withColumns({"source": object_fields(body["source"]), "op": metadata(body["op"], "__op", "string")})
-        .withColumn("image", F.when(is_envelope, enveloped_image).otherwise(flat_image))
+        .withColumn("fields", F.when(is_envelope, enveloped_image).otherwise(body))
         .select(*_DELIVERY, described)
     )

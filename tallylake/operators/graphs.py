@@ -113,7 +113,7 @@ def directed_triangles(edges: DataFrame) -> DataFrame:
     ranked = cut_lineage(
         edges.join(degrees.toDF("source", "source_degree"), "source")
         .join(degrees.toDF("target", "target_degree"), "target")
-        .selectExpr("source", "target", "weight", "(source_degree, source) < (target_degree, target) AS rises")
+        .selectExpr(*edges.columns, "(source_degree, source) < (target_degree, target) AS rises")
     )
     leg = "struct(weight, source, target)"
     inward = ranked.where("NOT rises").selectExpr("source AS last", "target AS pivot", f"{leg} AS inward")

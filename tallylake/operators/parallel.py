@@ -1,17 +1,20 @@
-"""Independent Spark actions side by side, so that one's last tasks do not leave the cluster idle."""
+"""Ways to put idle cores to work."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+# Keeps a small micro-batch on a large cluster from turning into thousands of near-empty tasks.
+_MAX_FAN_OUT = 8
+
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Run the actions at once and return their results in order.
+    """Run independent Spark actions at once and return their results in order.
 
     A failure is raised after all have ended. The threads inherit the caller's job group, so stopping a
     stream also cancels the writes of its current batch.
@@ -19,3 +22,14 @@ def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def on_idle_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Spread rows by a many-valued key ahead of costly work, if they would keep under half the cores busy.
+
+    Large inputs come in enough splits and are not shuffled. Nor are streams, whose size is unknown.
+    """
+    if rows.isStreaming:
+        return rows
+    splits, cores = rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(min(cores, splits * _MAX_FAN_OUT), key) if 0 < splits < cores / 2 else rows

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,9 @@ from tallylake.functions.risk import raises_alert
 from tallylake.functions.times import moment
 from tallylake.schemas import TRANSACTION_COLUMNS, Columns, pick
 from tallylake.settings import THRESHOLDS, Thresholds
+from tallylake.storage.scratch import cut_lineage
+
+logger = logging.getLogger(__name__)
 
 ALERT_COLUMNS: Columns = pick(
     {**TRANSACTION_COLUMNS, "full_name": "string"},
@@ -51,6 +56,13 @@ class Cursor:
         return Cursor(last["created_at"], earlier + last["count"])
 
 
+class Page(NamedTuple):
+    """The outcome of one poll."""
+
+    alerts: DataFrame
+    next_cursor: Cursor
+
+
 def risky_transactions(transactions: DataFrame, limits: Thresholds = THRESHOLDS) -> DataFrame:
     """The transactions that meet the alert rule and have the id and time that an alert needs."""
     identified = transactions.where("transaction_id IS NOT NULL AND created_at IS NOT NULL")
@@ -62,20 +74,27 @@ def with_holder(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     return rows.join(accounts.select("account_id", "full_name"), "account_id")
 
 
-def alert_page(
+def poll(
     transactions: DataFrame,
     accounts: DataFrame,
     cursor: Cursor,
     page_size: int = 50,
     limits: Thresholds = THRESHOLDS,
-) -> DataFrame:
-    """The oldest alerts that the cursor has not passed, in an order that leaves no ties."""
+) -> Page:
+    """The oldest alerts that the cursor has not passed, in an order that leaves no ties.
+
+    The page is saved, so that it still agrees with the next cursor if the source changes meanwhile.
+    """
     time, start = F.col("created_at"), moment(cursor.time)
     pending = transactions.where(time > start if cursor.delivered is None else time >= start)
-    return (
+    oldest_first = [time, *[F.asc_nulls_last(name) for name in ALERT_COLUMNS]]
+    alerts = cut_lineage(
         with_holder(risky_transactions(pending, limits), accounts)
         .select(*ALERT_COLUMNS)
-        .orderBy("created_at", *[F.asc_nulls_last(name) for name in ALERT_COLUMNS])
+        .orderBy(*oldest_first)
         .offset(cursor.delivered or 0)
         .limit(page_size)
     )
+    next_cursor = cursor.after(alerts)
+    logger.info("the next poll starts from %s", next_cursor)
+    return Page(alerts.orderBy(*oldest_first).limit(page_size), next_cursor)

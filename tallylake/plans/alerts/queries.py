@@ -1,30 +1,38 @@
 """The alerting reports over a folder of extracts."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.plans.alerts.alarms import POLL_INTERVAL, current_alarms, past_incidents
 from tallylake.plans.alerts.backtests import rule_backtest, threshold_sweep
-from tallylake.plans.alerts.polling import Cursor, alert_page
+from tallylake.plans.alerts.polling import Cursor, poll
 from tallylake.plans.models.staging import stage_transactions
 from tallylake.settings import TIMELINE
 from tallylake.sources.extracts import Extracts
 
 
-def alert_poll_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One poll of the alerter: the 50 oldest alerts after a cursor, which `Cursor.after` then advances."""
+def alert_poll_page(
+    spark: SparkSession, data_dir: str, after: datetime = TIMELINE.alert_cursor, delivered: int | None = None
+) -> DataFrame:
+    """One poll of the alerter: the 50 oldest alerts after a cursor. The next cursor is logged."""
     bank = Extracts(spark, data_dir)
-    return alert_page(bank.transactions(), bank.accounts(), Cursor(TIMELINE.alert_cursor))
+    return poll(bank.transactions(), bank.accounts(), Cursor(after, delivered)).alerts
 
 
-def quality_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_alarms(spark: SparkSession, data_dir: str, as_of: datetime = TIMELINE.as_of) -> DataFrame:
     """Whether transactions have stopped coming, and whether too many recent ones lack a score."""
-    return current_alarms(Extracts(spark, data_dir).transactions(), TIMELINE.as_of)
+    return current_alarms(Extracts(spark, data_dir).transactions(), as_of)
 
 
-def alarm_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def alarm_history(
+    spark: SparkSession,
+    data_dir: str,
+    first_poll: datetime = TIMELINE.history_start + POLL_INTERVAL,
+    last_poll: datetime = TIMELINE.as_of,
+) -> DataFrame:
     """Every no-data and null-rate incident that polling would have found over the whole history."""
-    transactions = Extracts(spark, data_dir).transactions()
-    return past_incidents(transactions, TIMELINE.history_start + POLL_INTERVAL, TIMELINE.as_of)
+    return past_incidents(Extracts(spark, data_dir).transactions(), first_poll, last_poll)
 
 
 def suspect_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,8 @@ def daily_counts(source: DataFrame, bronze: DataFrame) -> DataFrame:
     """Distinct transactions per day in the source, in bronze and in the current state, with a verdict."""
     captured_date = parse_instant(F.col("created_at")).cast("date").alias("txn_date")
     source_date = F.col("created_at").cast("date").alias("txn_date")
-    identified, upserts = source.where("transaction_id IS NOT NULL"), valid_changes(bronze).where(~is_delete())
+    identified = source.where("transaction_id IS NOT NULL")
+    upserts = valid_changes(bronze).where(~is_delete())
     layers = {
         "source_count": identified.select("transaction_id", source_date).distinct(),
         "bronze_count": upserts.select("transaction_id", captured_date).distinct(),

@@ -1,61 +1,74 @@
 """The dashboard panels over a folder of extracts."""
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.plans.boards import fraud, health
-from tallylake.plans.boards.ranges import for_each_range
+from tallylake.plans.boards.ranges import TimeRange, for_each_range
 from tallylake.plans.silver.tables import CURRENT, as_source_rows, merge_current
 from tallylake.settings import TIMELINE
 from tallylake.sources.extracts import Extracts
 from tallylake.storage.lake import Lake
 
 
-def fraud_board_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_board_totals(spark: SparkSession, data_dir: str, as_of: datetime = TIMELINE.as_of) -> DataFrame:
     """Transactions, flagged count with its colour, fraud rate and mean score: last hour and all time."""
     transactions = Extracts(spark, data_dir).transactions()
-    return for_each_range(transactions, fraud.ranges(TIMELINE.as_of), fraud.totals)
+    return for_each_range(transactions, fraud.ranges(as_of), fraud.totals)
 
 
-def fraud_board_minute_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_board_minute_series(
+    spark: SparkSession, data_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
     """All transactions, flagged ones and the mean score, minute by minute."""
-    return fraud.minute_series(Extracts(spark, data_dir).transactions())
+    return fraud.minute_series(Extracts(spark, data_dir).transactions(), TimeRange(start, end))
 
 
-def fraud_board_high_risk_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_board_high_risk_list(
+    spark: SparkSession, data_dir: str, as_of: datetime = TIMELINE.as_of
+) -> DataFrame:
     """The 50 highest-scoring transactions with their holders' names: last hour and all time."""
     bank = Extracts(spark, data_dir)
     panel = partial(fraud.high_risk_list, accounts=bank.accounts())
-    return for_each_range(bank.transactions(), fraud.ranges(TIMELINE.as_of), panel)
+    return for_each_range(bank.transactions(), fraud.ranges(as_of), panel)
 
 
-def health_board_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def health_board_totals(spark: SparkSession, data_dir: str, as_of: datetime = TIMELINE.as_of) -> DataFrame:
     """Events in the last minute, data lag, and the numbers of active and frozen accounts."""
     bank = Extracts(spark, data_dir)
-    return health.totals(bank.transactions(), bank.accounts(), TIMELINE.as_of)
+    return health.totals(bank.transactions(), bank.accounts(), as_of)
 
 
-def health_board_minute_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def health_board_minute_series(
+    spark: SparkSession, data_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
     """Throughput, counts by status and completed volume, minute by minute."""
-    return health.minute_series(Extracts(spark, data_dir).transactions())
+    return health.minute_series(Extracts(spark, data_dir).transactions(), TimeRange(start, end))
 
 
-def health_board_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+def health_board_breakdowns(
+    spark: SparkSession, data_dir: str, as_of: datetime = TIMELINE.as_of
+) -> DataFrame:
     """Transaction counts by type, device and geography: last 30 minutes and all time."""
     transactions = Extracts(spark, data_dir).transactions()
-    return for_each_range(transactions, health.ranges(TIMELINE.as_of), health.breakdowns)
+    return for_each_range(transactions, health.ranges(as_of), health.breakdowns)
 
 
-def health_board_top_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def health_board_top_accounts(
+    spark: SparkSession, data_dir: str, as_of: datetime = TIMELINE.as_of
+) -> DataFrame:
     """The ten riskiest accounts by mean score: last 30 minutes and all time."""
     bank = Extracts(spark, data_dir)
     panel = partial(health.top_accounts, accounts=bank.accounts())
-    return for_each_range(bank.transactions(), health.ranges(TIMELINE.as_of), panel)
+    return for_each_range(bank.transactions(), health.ranges(as_of), panel)
 
 
-def lake_board_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def lake_board_totals(
+    spark: SparkSession, data_dir: str, as_of: datetime = TIMELINE.extracted_at
+) -> DataFrame:
     """The fraud dashboard's headline figures from stored silver, where every transaction counts once."""
     silver = Lake.fresh(spark).table(CURRENT)
     merge_current(Extracts(spark, data_dir).changes(), silver)
-    return for_each_range(as_source_rows(silver.read()), fraud.ranges(TIMELINE.extracted_at), fraud.totals)
+    return for_each_range(as_source_rows(silver.read()), fraud.ranges(as_of), fraud.totals)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.times import now, parse_instant
 from tallylake.operators import cdc
-from tallylake.schemas import MESSAGE_COLUMNS, CapturedTable, pick
+from tallylake.schemas import MESSAGE_COLUMNS, TRANSACTIONS, CapturedTable, pick
 from tallylake.storage.log import LogSpec, MessageLog
 
 _DELIVERY = pick(MESSAGE_COLUMNS, "topic", "msg_partition", "msg_offset", "msg_time")
@@ -17,20 +17,20 @@ SKIPPED_LOG = LogSpec("bronze/skipped_messages", {**_DELIVERY, "destination": "s
 
 
 def bronze_log(table: CapturedTable) -> LogSpec:
-    """The bronze log of a captured table, partitioned by the date on which its rows were created."""
+    """The bronze log of a captured table, partitioned by date."""
     bookkeeping = {"extra_fields": "string", "schema_version": "int", "event_date": "date"}
     return LogSpec(f"bronze/{table.name}", {**table.change_columns, **bookkeeping}, ("event_date",))
 
 
-def with_event_date(changes: DataFrame) -> DataFrame:
-    """Add the UTC date of `created_at`; null if that is unreadable."""
-    return changes.withColumn("event_date", parse_instant(F.col("created_at")).cast("date"))
+def with_event_date(changes: DataFrame, table: CapturedTable = TRANSACTIONS) -> DataFrame:
+    """Add the UTC date of the time that dates the table's rows; null if that is unreadable."""
+    return changes.withColumn("event_date", parse_instant(F.col(table.dated_by)).cast("date"))
 
 
 def bronze_rows(classified: DataFrame, table: CapturedTable) -> DataFrame:
     """One table's usable messages as bronze rows, stamped with the time and schema version of ingestion."""
     stamps = {"ingested_at": now(), "schema_version": F.lit(table.schema_version)}
-    rows = with_event_date(cdc.decode(classified, table)).withColumns(stamps)
+    rows = with_event_date(cdc.decode(classified, table), table).withColumns(stamps)
     return rows.selectExpr(*bronze_log(table).columns)
 
 

@@ -1,5 +1,7 @@
 """The bronze batch jobs over a folder of extracts."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.operators import cdc
@@ -14,20 +16,7 @@ from tallylake.storage.lake import Lake
 
 def cdc_unwrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat, enveloped and schema-wrapped messages of all captured tables as one kind of change record."""
-    return cdc.usable_changes(Extracts(spark, data_dir).messages(), CAPTURED_TABLES).selectExpr(
-        "topic",
-        "msg_partition",
-        "msg_offset",
-        "form",
-        "is_wrapped",
-        "op",
-        "source_ts_ms",
-        "source_table",
-        "source_db",
-        "op = 'd' AS is_deleted",
-        "row_key",
-        "to_json(image) AS row_json",
-    )
+    return cdc.uniform_records(Extracts(spark, data_dir).messages(), CAPTURED_TABLES)
 
 
 def cdc_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,17 +26,21 @@ def cdc_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read()
 
 
-def source_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_snapshot_load(
+    spark: SparkSession, data_dir: str, taken_at: datetime = TIMELINE.as_of
+) -> DataFrame:
     """A new bronze table, started from a snapshot of the exported transaction table."""
     export = Extracts(spark, data_dir).path("bank_transactions")
-    bronze = load_snapshot(export, Lake.fresh(spark), TIMELINE.as_of)
+    bronze = load_snapshot(export, Lake.fresh(spark), taken_at)
     return bronze.select(*TRANSACTION_COLUMNS, "__op", "__source_ts_ms", "event_date")
 
 
-def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_compaction(
+    spark: SparkSession, data_dir: str, horizon: datetime = TIMELINE.compaction_horizon
+) -> DataFrame:
     """The bronze log with its old history reduced to one change per transaction."""
     changes = Extracts(spark, data_dir).changes()
-    return compact_log(changes, Lake.fresh(spark), TIMELINE.compaction_horizon).select(
+    return compact_log(changes, Lake.fresh(spark), horizon).select(
         "msg_partition",
         "msg_offset",
         "segment",

@@ -33,7 +33,7 @@ def as_change_records(rows: DataFrame, table: CapturedTable, taken_at: datetime)
         __source_ts_ms=epoch_millis(moment(taken_at)),
         **no_position,
         ingested_at=now(),
-        event_date=F.col("created_at").cast("date"),
+        event_date=F.col(table.dated_by).cast("date"),
     )
     declared = require_columns(rows, table.columns, f"the source of {table.name}")
     return declared.where(F.col(table.key).isNotNull()).distinct().select(*change)

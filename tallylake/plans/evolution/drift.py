@@ -55,7 +55,7 @@ def compare_periods(messages: DataFrame, table: CapturedTable, changed_at: datet
     is_after = F.col("source_ts_ms") >= epoch_millis(moment(changed_at))
     sightings = (
         cdc.usable_changes(messages, [table])
-        .select(is_after.alias("is_after"), F.explode("image").alias("field_name", "value"))
+        .select(is_after.alias("is_after"), F.explode(cdc.row_image()).alias("field_name", "value"))
         .where(~F.is_variant_null("value"))
         .groupBy("field_name", "is_after", json_type(F.col("value")).alias("json_type"))
         .count()
@@ -96,10 +96,7 @@ def undeclared_field_counts(messages: DataFrame, tables: Sequence[CapturedTable]
     Works on a stream as well, where the state is one small row per field.
     """
     undeclared = F.coalesce(
-        *[
-            F.when(F.col("topic") == table.topic, cdc.undeclared_fields(F.col("image"), table))
-            for table in tables
-        ]
+        *[F.when(F.col("topic") == table.topic, cdc.row_image(without=table.columns)) for table in tables]
     )
     return (
         cdc.usable_changes(messages, tables)

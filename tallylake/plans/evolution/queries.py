@@ -1,5 +1,7 @@
 """The schema reports and backfills over a folder of extracts."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.plans.evolution.added_columns import FINGERPRINTED, fill_fingerprints
@@ -17,9 +19,11 @@ def schema_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_tables("source", source, "bronze", bronze)
 
 
-def schema_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def schema_diff(
+    spark: SparkSession, data_dir: str, changed_at: datetime = TIMELINE.schema_change
+) -> DataFrame:
     """The fields of transaction messages that a schema change added, removed or retyped."""
-    return compare_periods(Extracts(spark, data_dir).messages(), TRANSACTIONS, TIMELINE.schema_change)
+    return compare_periods(Extracts(spark, data_dir).messages(), TRANSACTIONS, changed_at)
 
 
 def device_fingerprint_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The gold batch jobs over a folder of extracts."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.plans.gold.reports import mark_changed_dates, publish_profiles, restatements, roll_up
@@ -45,29 +47,35 @@ def gold_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return roll_up(FRAUD_SUMMARY.build(live_transactions(Extracts(spark, data_dir).changes())))
 
 
-def daily_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_restatements(
+    spark: SparkSession, data_dir: str, earlier_load: datetime = TIMELINE.earlier_load
+) -> DataFrame:
     """How late changes, corrections and deletes have restated the daily totals of an earlier load."""
     changes = Extracts(spark, data_dir).changes()
-    earlier, _ = split_at(changes, "ingested_at", [TIMELINE.earlier_load])
+    earlier, _ = split_at(changes, "ingested_at", [earlier_load])
     return restatements(live_transactions(earlier), live_transactions(changes))
 
 
-def summary_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_incremental_refresh(
+    spark: SparkSession, data_dir: str, last_refresh: datetime = TIMELINE.last_summary_refresh
+) -> DataFrame:
     """The stored daily summary after a refresh that replaced only the dates which new changes affect."""
     changes, lake = Extracts(spark, data_dir).changes(), Lake.fresh(spark)
     contributions, summary = lake.table(CONTRIBUTIONS), lake.table(DAILY_SUMMARY.spec)
     states = []
-    for load in split_at(changes, "ingested_at", [TIMELINE.last_summary_refresh]):
+    for load in split_at(changes, "ingested_at", [last_refresh]):
         merge_contributions(load, contributions)
         DAILY_SUMMARY.refresh(summary, contributions)
         states.append(summary.read())
     return mark_changed_dates(*states)
 
 
-def serving_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def serving_publish(
+    spark: SparkSession, data_dir: str, earlier_load: datetime = TIMELINE.earlier_load
+) -> DataFrame:
     """The serving table after account profiles were published from an earlier load and then from all."""
     changes = Extracts(spark, data_dir).changes()
-    earlier, _ = split_at(changes, "ingested_at", [TIMELINE.earlier_load])
+    earlier, _ = split_at(changes, "ingested_at", [earlier_load])
     target = Lake.fresh(spark).path(SERVED_PROFILES.name)
     for known in (earlier, changes):
         publish_profiles(ACCOUNT_PROFILES.build(live_transactions(known)), target)

@@ -15,6 +15,7 @@ from tallylake.schemas import ACCOUNTS, MONEY_TOTAL
 from tallylake.storage.scratch import cut_lineage
 
 BLOCKED_STATUSES = ("frozen", "closed", "deleted")
+GATEWAY_ACCOUNTS = 10
 
 # At one instant the extract counts first, then change messages, and then transactions see the outcome.
 _EXTRACT, _MESSAGE, _TRANSACTION = range(3)
@@ -92,7 +93,7 @@ def blocked_activity(transactions: DataFrame, accounts: DataFrame, messages: Dat
     )
 
 
-def address_rings(transactions: DataFrame, gateway_accounts: int = 10) -> DataFrame:
+def address_rings(transactions: DataFrame, gateway_accounts: int = GATEWAY_ACCOUNTS) -> DataFrame:
     """Accounts connected, directly or through others, by network addresses that they share.
 
     An address used by more than `gateway_accounts` accounts is a carrier's gateway and says nothing

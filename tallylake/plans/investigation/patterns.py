@@ -124,9 +124,8 @@ def double_charges(charges: DataFrame, within: timedelta = REPEAT_WITHIN) -> Dat
     ).where(~is_charge)
 
     original = F.expr("IF(earliest.transaction_id <> transaction_id, earliest, handover)")
-    return probes.where(original < charge).select(
-        "transaction_id", *SAME_CHARGE, "created_at", original["transaction_id"].alias("original_transaction_id")
-    )
+    original_id = original["transaction_id"].alias("original_transaction_id")
+    return probes.where(original < charge).select("transaction_id", *SAME_CHARGE, "created_at", original_id)
 
 
 def flag_matches(transactions: DataFrame, flags: DataFrame, within: timedelta = FLAG_WITHIN) -> DataFrame:

@@ -2,7 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallylake.plans.investigation.casework import address_rings, blocked_activity, review_queue
+from tallylake.plans.investigation.casework import (
+    GATEWAY_ACCOUNTS,
+    address_rings,
+    blocked_activity,
+    review_queue,
+)
 from tallylake.plans.investigation.features import trailing_features
 from tallylake.sources.extracts import Extracts
 
@@ -19,9 +24,11 @@ def blocked_account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return blocked_activity(bank.transactions(), bank.accounts(), bank.messages())
 
 
-def shared_address_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_address_rings(
+    spark: SparkSession, data_dir: str, gateway_accounts: int = GATEWAY_ACCOUNTS
+) -> DataFrame:
     """Rings of accounts connected, directly or through others, by shared network addresses."""
-    return address_rings(Extracts(spark, data_dir).transactions())
+    return address_rings(Extracts(spark, data_dir).transactions(), gateway_accounts)
 
 
 def account_trailing_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The learned jobs over a folder of extracts."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.plans.learning.anomalies import anomaly_scores
@@ -13,10 +15,12 @@ from tallylake.sources.extracts import Extracts
 from tallylake.storage.lake import Lake
 
 
-def fraud_flag_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_flag_classifier(
+    spark: SparkSession, data_dir: str, training_end: datetime = TIMELINE.training_end
+) -> DataFrame:
     """The chance that each later transaction gets flagged, by a model learned from the earlier ones."""
     bank = Extracts(spark, data_dir)
-    return train_and_score(bank.transactions(), bank.flags(), Lake.fresh(spark), TIMELINE.training_end)
+    return train_and_score(bank.transactions(), bank.flags(), Lake.fresh(spark), training_end)
 
 
 def risk_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,9 +34,11 @@ def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_accounts(Extracts(spark, data_dir).transactions(), Lake.fresh(spark))
 
 
-def hourly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_volume_forecast(
+    spark: SparkSession, data_dir: str, day: datetime = TIMELINE.forecast_day
+) -> DataFrame:
     """A day's expected transactions per type and hour beside the actual ones, as a monitoring baseline."""
-    return hourly_forecast(Extracts(spark, data_dir).transactions(), TIMELINE.forecast_day)
+    return hourly_forecast(Extracts(spark, data_dir).transactions(), day)
 
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

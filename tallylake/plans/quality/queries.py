@@ -1,5 +1,7 @@
 """The data-quality reports over a folder of extracts."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.operators.rules import run_rules
@@ -21,9 +23,9 @@ def constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_rules(Extracts(spark, data_dir).read_all(*CONSTRAINTS), CONSTRAINTS)
 
 
-def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_freshness(spark: SparkSession, data_dir: str, as_of: datetime = TIMELINE.as_of) -> DataFrame:
     """How stale each source table is, graded against the warning and error limits."""
-    return sources.freshness(Extracts(spark, data_dir).read_all(*LOADED_AT), LOADED_AT, TIMELINE.as_of)
+    return sources.freshness(Extracts(spark, data_dir).read_all(*LOADED_AT), LOADED_AT, as_of)
 
 
 def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:

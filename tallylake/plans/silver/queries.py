@@ -1,5 +1,7 @@
 """The silver batch jobs over a folder of extracts."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.plans.silver.history import HISTORY, transition_statistics, version_history
@@ -16,9 +18,11 @@ def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill(spark, bronze_path, Lake.fresh(spark).path(CURRENT.name)).drop(*LINEAGE_COLUMNS)
 
 
-def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_incremental_merge(
+    spark: SparkSession, data_dir: str, earlier_load: datetime = TIMELINE.earlier_load
+) -> DataFrame:
     """What happens to each transaction when later changes are merged into an earlier silver table."""
-    earlier, later = split_at(Extracts(spark, data_dir).changes(), "ingested_at", [TIMELINE.earlier_load])
+    earlier, later = split_at(Extracts(spark, data_dir).changes(), "ingested_at", [earlier_load])
     silver = Lake.fresh(spark).table(CURRENT)
     merge_current(earlier, silver)
     before = silver.read()

@@ -135,12 +135,17 @@ class AddedColumn:
 
 @dataclass(frozen=True)
 class CapturedTable:
-    """A source table whose row changes arrive on a broker topic."""
+    """A source table whose row changes arrive on a broker topic.
+
+    Its bronze log is partitioned by the date of `dated_by`. That time should be recent in most changes,
+    or every micro-batch would scatter small files over the whole history.
+    """
 
     name: str
     topic: str
     key: str
     original_columns: Columns
+    dated_by: str = "created_at"
     added_columns: tuple[AddedColumn, ...] = ()
 
     @property
@@ -170,7 +175,7 @@ class CapturedTable:
 TRANSACTIONS = CapturedTable(
     "transactions", "bank.public.transactions", "transaction_id", TRANSACTION_COLUMNS
 )
-ACCOUNTS = CapturedTable("accounts", "bank.public.accounts", "account_id", ACCOUNT_COLUMNS)
+ACCOUNTS = CapturedTable("accounts", "bank.public.accounts", "account_id", ACCOUNT_COLUMNS, "updated_at")
 PAYMENTS = CapturedTable("payments", "bank.public.payments", "payment_id", PAYMENT_COLUMNS)
 CAPTURED_TABLES = (TRANSACTIONS, ACCOUNTS, PAYMENTS)
 

@@ -1,24 +1,38 @@
-"""Replay of a stored log as a stream that pauses at chosen moments."""
+"""Replay of a stored log as a stream, in order of arrival and with pauses.
 
+The files of a stored log are in no particular order, whereas a watermark needs arrival order and a
+restart needs a point to stop at.
+"""
+
+import math
 from collections.abc import Iterator, Sequence
 from datetime import datetime
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.times import moment
 from tallylake.sources.files import stream_parquet
+from tallylake.storage import folders
 from tallylake.storage.scratch import Scratch
 
+# Session setting: about how many rows `even_pauses` leaves between two pauses.
+PART_ROWS_SETTING = "spark.tallylake.replayPartRows"
+DEFAULT_PART_ROWS = 1_000_000_000
+
 
 def split_at(log: DataFrame, arrival: str, moments: Sequence[datetime]) -> list[DataFrame]:
     """The log cut into consecutive parts by its arrival time. Each moment starts a part."""
-    parts = []
-    for start, end in pairwise([None, *sorted(moments), None]):
-        part = log if start is None else log.where(F.col(arrival) >= moment(start))
-        parts.append(part if end is None else part.where(F.col(arrival) < moment(end)))
-    return parts
+    return [log.where(condition) for condition in _periods(arrival, moments)]
+
+
+def even_pauses(log: DataFrame, arrival: str) -> list[datetime]:
+    """Moments that cut the log into parts of a set size, so that a consumer's state does not grow with it."""
+    part_rows = int(log.sparkSession.conf.get(PART_ROWS_SETTING, str(DEFAULT_PART_ROWS)))
+    parts = max(math.ceil(log.count() / part_rows), 2)
+    shares = [number / parts for number in range(1, parts)]
+    return sorted(set(log.agg(F.percentile_approx(arrival, shares)).first()[0] or ()))
 
 
 def replay(
@@ -26,11 +40,29 @@ def replay(
 ) -> Iterator[DataFrame]:
     """Yield the same stream once per pause and once at the end, with more of the log in it each time.
 
-    The files of a stored log are in no particular order, whereas a watermark needs arrival order and
-    a restart needs a point to stop at. Run the consumer to completion on every stream yielded. Rows
-    within a part are unordered, so a watermarked consumer needs `whole_parts`: one micro-batch for each.
+    Run the consumer to completion on every stream yielded. Rows within a part are unordered, so a
+    watermarked consumer needs `whole_parts`: one micro-batch for each. The log is read only once.
     """
-    with Scratch(log.sparkSession) as inbox:
-        for part in split_at(log, arrival, pauses):
-            part.write.mode("append").parquet(inbox.folder)
-            yield stream_parquet(log.sparkSession, inbox.folder, dict(log.dtypes), not whole_parts)
+    spark, periods = log.sparkSession, _periods(arrival, pauses)
+    part = F.coalesce(*[F.when(condition, number) for number, condition in enumerate(periods)])
+    with Scratch(spark) as scratch:
+        waiting, inbox = f"{scratch.folder}/waiting", f"{scratch.folder}/inbox"
+        log.withColumn("replay_part", part).write.partitionBy("replay_part").parquet(waiting)
+        folders.make_folder(spark, inbox)
+        for number in range(len(periods)):
+            if folders.exists(spark, f"{waiting}/replay_part={number}"):
+                folders.move_own(spark, f"{waiting}/replay_part={number}", f"{inbox}/{number}")
+            yield stream_parquet(spark, f"{inbox}/*", dict(log.dtypes), limit_batches=not whole_parts)
+
+
+def replay_in_order(log: DataFrame, arrival: str) -> Iterator[DataFrame]:
+    """A replay for a watermarked consumer: evenly sized parts, each of them one micro-batch."""
+    return replay(log, arrival, even_pauses(log, arrival), whole_parts=True)
+
+
+def _periods(arrival: str, moments: Sequence[datetime]) -> list[Column]:
+    time, always = F.col(arrival), F.lit(True)
+    return [
+        (time >= moment(start) if start else always) & (time < moment(end) if end else always)
+        for start, end in pairwise([None, *sorted(moments), None])
+    ]

@@ -40,6 +40,13 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def move_own(spark: SparkSession, path: str, new_path: str) -> None:
+    """Rename a file or folder that the caller made in this run."""
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"cannot move {path} to {new_path}")
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a file or folder that the caller made in this run, under a random name of its own."""
     file_system, location = _locate(spark, path)

@@ -58,11 +58,11 @@ class Lake:
 def open_table(spark: SparkSession, path: str, spec: TableSpec | None = None) -> DataFrame:
     """Read whatever lies at a location: a table of this library, a Delta table or plain Parquet.
 
-    A table that is merged into needs its spec. Delta tables need the Delta Lake package.
+    With its spec, a table can be read even before it has any files. Delta tables need the Delta Lake package.
     """
     try:
         if folders.exists(spark, f"{path}/{MARKER_FOLDER}"):
-            return Table(spark, path, spec or TableSpec(path)).read()
+            return (Table(spark, path, spec) if spec else Table.at(spark, path)).read()
         is_delta = folders.exists(spark, f"{path}/_delta_log")
         return spark.read.format("delta" if is_delta else "parquet").load(path)
     except (PySparkException, Py4JJavaError) as error:

@@ -59,6 +59,14 @@ class Table:
         self.commits = Commits(spark, path)
         self._columns = spec.columns
 
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> Table:
+        """A table to read without its spec. Columns and keys are taken from its files."""
+        commits = Commits(spark, path)
+        stored = spark.read.option("basePath", path).parquet(*map(commits.folder, commits.current()))
+        columns = dict(stored.drop(SIGN, COMMIT_COLUMN).dtypes)
+        return cls(spark, path, TableSpec(path, columns, tuple(stored.schema[SIGN].metadata["keys"])))
+
     def version(self) -> int:
         """A number that rises with every write; 0 while the table does not exist."""
         return self.commits.last_number()
@@ -166,8 +174,6 @@ class Table:
         current = self.commits.current()
         rows = narrow(self._scan(current[:1]))
         if len(current) > 1:
-            if not self.spec.keys:
-                raise MissingTable(f"{self.path} has been merged into and can only be read with its spec")
             patches = self._scan(current[1:])
             patched_rows = sum(commit.row_count for commit in current[1:])
             patched_keys = KeySet(patches.select(*self.spec.keys), patched_rows)
@@ -198,7 +204,8 @@ class Table:
         if kind is not Kind.PATCH:
             # Expiring before the write leaves the copy being superseded to readers that still use it.
             self.commits.expire_own()
-        self.commits.add(rows, kind, partition_by, source_version)
+        described = rows.withMetadata(SIGN, {"keys": self.spec.keys})
+        self.commits.add(described, kind, partition_by, source_version)
         self._columns = self.spec.columns or dict(rows.drop(SIGN).dtypes)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.times import epoch_millis, moment
 from tallylake.operators import cdc
-from tallylake.operators.frames import named, stack
+from tallylake.operators.frames import stack
 from tallylake.operators.parallel import side_by_side
 from tallylake.operators.precedence import Precedence
 from tallylake.plans.bronze import landing
@@ -68,7 +68,8 @@ def routing_report(lake: Lake, tables: Sequence[CapturedTable] = CAPTURED_TABLES
     bronze = [
         lake.log(landing.bronze_log(table))
         .read()
-        .groupBy(*named(topic=F.lit(table.topic), destination=F.lit(f"bronze_{table.name}"), op=F.col("__op")))
+        .withColumns({"topic": F.lit(table.topic), "destination": F.lit(f"bronze_{table.name}")})
+        .groupBy("topic", "destination", F.col("__op").alias("op"))
         .agg(messages, F.count_distinct(table.key).alias("key_count"))
         for table in tables
     ]

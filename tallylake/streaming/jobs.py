@@ -8,6 +8,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tallylake.storage.lake import Lake
 
@@ -65,14 +66,15 @@ def run(jobs: Sequence[StreamJob], once: bool = False) -> None:
     """
     if once:
         for job in jobs:
-            job.catch_up()
+            _log_batches(job, job.catch_up(), after=-1)
         return
-    queries = []
+    queries, logged = [], {job.name: -1 for job in jobs}
     try:
         for job in jobs:
             queries.append(job.start())
         while not any(query.awaitTermination(1) for query in queries):
-            logger.debug("%d streams are running", len(queries))
+            for job, query in zip(jobs, queries, strict=True):
+                logged[job.name] = _log_batches(job, query, after=logged[job.name])
     except KeyboardInterrupt:
         logger.info("interrupted; stopping %d streams", len(queries))
     finally:
@@ -80,6 +82,26 @@ def run(jobs: Sequence[StreamJob], once: bool = False) -> None:
             query.stop()
 
 
+def report_late_rows(query: StreamingQuery) -> int:
+    """Log and return how many rows the query's recent micro-batches dropped as late."""
+    dropped = sum(map(_late_rows, query.recentProgress))
+    logger.log(logging.WARNING if dropped else logging.INFO, "%d rows were dropped as late", dropped)
+    return dropped
+
+
+def _late_rows(batch: StreamingQueryProgress) -> int:
+    return sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+
+
+def _log_batches(job: StreamJob, query: StreamingQuery, after: int) -> int:
+    """Log the micro-batches that had input since the given one, and return the number of the last."""
+    batches = [batch for batch in query.recentProgress if batch.batchId > after and batch.numInputRows]
+    for batch in batches:
+        figures = (batch.batchId, batch.numInputRows, batch.batchDuration, _late_rows(batch))
+        logger.info("%s, batch %d: %d rows in %d ms, %d dropped as late", job.name, *figures)
+    return batches[-1].batchId if batches else after
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute a micro-batch once and hold it while several sinks read it. Lost blocks are recomputed."""

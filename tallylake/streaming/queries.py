@@ -8,6 +8,7 @@ from tallylake.plans.bronze.changes import CHANGE_IDENTITY
 from tallylake.plans.bronze.landing import bronze_log, import_changes
 from tallylake.plans.evolution.added_columns import read_widened
 from tallylake.plans.gold.reports import gold_listing
+from tallylake.plans.investigation.patterns import BURST_COUNT
 from tallylake.plans.silver.tables import CHANGE_LOG, CURRENT, LINEAGE_COLUMNS
 from tallylake.schemas import (
     ACCOUNTS,
@@ -20,9 +21,9 @@ from tallylake.schemas import (
 )
 from tallylake.settings import TIMELINE
 from tallylake.sources.extracts import Extracts
-from tallylake.sources.replay import replay
+from tallylake.sources.replay import replay, replay_in_order
 from tallylake.storage.lake import Lake
-from tallylake.streaming import alerts, ingest, jobs, lateness, layers, patterns, recovery
+from tallylake.streaming import alerts, ingest, jobs, layers, patterns, recovery, watermarks, windows
 
 _STATE_COLUMNS = (
     "transaction_id",
@@ -85,14 +86,18 @@ def schema_new_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.table(ingest.UNDECLARED_FIELDS).read()
 
 
-def accounts_replica_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def accounts_replica_merge(
+    spark: SparkSession, data_dir: str, extracted_at: datetime = TIMELINE.extracted_at
+) -> DataFrame:
     """The account table as it is now: its last extract with its change stream merged in."""
-    return _replicate(Extracts(spark, data_dir), "bank_accounts", ACCOUNTS)
+    return _replicate(Extracts(spark, data_dir), "bank_accounts", ACCOUNTS, extracted_at)
 
 
-def payments_replica_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def payments_replica_merge(
+    spark: SparkSession, data_dir: str, extracted_at: datetime = TIMELINE.extracted_at
+) -> DataFrame:
     """The payment table as it is now: its last extract with its change stream merged in."""
-    return _replicate(Extracts(spark, data_dir), "bank_payments", PAYMENTS)
+    return _replicate(Extracts(spark, data_dir), "bank_payments", PAYMENTS, extracted_at)
 
 
 def silver_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,16 +114,20 @@ def ingest_to_silver_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.table(CHANGE_LOG).read().drop(*LINEAGE_COLUMNS)
 
 
-def silver_replay_safe_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_replay_safe_stream(
+    spark: SparkSession, data_dir: str, pause: datetime = TIMELINE.earlier_load
+) -> DataFrame:
     """The current state after a stop, a restart and a verified second delivery of every change."""
     bank, lake = Extracts(spark, data_dir), Lake.fresh(spark)
-    for changes in replay(bank.changes(), "ingested_at", [TIMELINE.earlier_load]):
+    for changes in replay(bank.changes(), "ingested_at", [pause]):
         layers.current_state_job(changes, lake).catch_up()
     recovery.verify_redelivery(bank.stream("txn_changes"), lake)
     return lake.table(CURRENT).read().select(*_STATE_COLUMNS)
 
 
-def outage_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+def outage_catch_up(
+    spark: SparkSession, data_dir: str, pause: datetime = TIMELINE.catch_up_pause
+) -> DataFrame:
     """The current state after the broker's backlog was appended to stored bronze, with a stop part-way."""
     bank, lake = Extracts(spark, data_dir), Lake.fresh(spark)
     import_changes(bank.changes(), lake.log(bronze_log(TRANSACTIONS)))
@@ -126,7 +135,7 @@ def outage_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     silver_job.catch_up()
 
     resumed_at = datetime.now(UTC)
-    for backlog in replay(bank.messages(), "msg_time", [TIMELINE.catch_up_pause]):
+    for backlog in replay(bank.messages(), "msg_time", [pause]):
         ingest.ingest_job(backlog, lake, [TRANSACTIONS]).catch_up()
     silver_job.catch_up()
     return recovery.with_backlog_counts(lake.table(CURRENT).read().select(*_STATE_COLUMNS), lake, resumed_at)
@@ -157,21 +166,30 @@ def change_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def watermark_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes left after replays were dropped with bounded state, allowing ten minutes of lateness."""
     bank, lake = Extracts(spark, data_dir), Lake.fresh(spark)
-    for changes in replay(bank.changes(), "ingested_at", [TIMELINE.earlier_load], whole_parts=True):
-        lateness.report_late_rows(lateness.deduplication_job(changes, lake).catch_up())
-    return lake.log(lateness.DEDUPLICATED).read().select(*CHANGE_IDENTITY)
+    for changes in replay_in_order(bank.changes(), "ingested_at"):
+        jobs.report_late_rows(watermarks.deduplication_job(changes, lake).catch_up())
+    return lake.log(watermarks.DEDUPLICATED).read().select(*CHANGE_IDENTITY)
+
+
+def gold_windowed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New transactions per minute and type from watermarked windows, for the minutes that have closed."""
+    bank, lake = Extracts(spark, data_dir), Lake.fresh(spark)
+    for changes in replay_in_order(bank.changes(), "ingested_at"):
+        watermarks.windowed_volume_job(changes, lake).catch_up()
+    return lake.log(watermarks.WINDOWED_VOLUME).read()
 
 
 def minute_windows_on_time_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute volumes of new transactions, with those over ten minutes late counted apart."""
     bank, lake = Extracts(spark, data_dir), Lake.fresh(spark)
-    lateness.minute_window_job(bank.stream("txn_changes"), lake).catch_up()
-    return lateness.minute_windows(lake)
+    windows.minute_window_job(bank.stream("txn_changes"), lake).catch_up()
+    return windows.minute_windows(lake)
 
 
-def account_velocity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_velocity_stream(spark: SparkSession, data_dir: str, min_count: int = BURST_COUNT) -> DataFrame:
     """Sliding ten-minute windows in which an account made five or more transactions."""
-    return _detect(spark, patterns.burst_detector(Extracts(spark, data_dir).stream("bank_transactions")))
+    transactions = Extracts(spark, data_dir).stream("bank_transactions")
+    return _detect(spark, patterns.burst_detector(transactions, min_count))
 
 
 def account_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,10 +216,10 @@ def flag_match_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _detect(spark, detector)
 
 
-def _replicate(bank: Extracts, extract_name: str, table: CapturedTable) -> DataFrame:
+def _replicate(bank: Extracts, extract_name: str, table: CapturedTable, extracted_at: datetime) -> DataFrame:
     lake = Lake.fresh(bank.spark)
     ingest.seed_replica(bank.read(extract_name), lake, table)
-    ingest.replica_job(bank.stream("change_messages"), lake, table, TIMELINE.extracted_at).catch_up()
+    ingest.replica_job(bank.stream("change_messages"), lake, table, extracted_at).catch_up()
     return ingest.read_replica(lake, table)
 
 

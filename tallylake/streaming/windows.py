@@ -1,14 +1,12 @@
-"""Streams that draw a line at the allowed lateness, in return for bounded state or final results."""
+"""One-minute volumes of new transactions that are written once, with late ones kept apart and counted."""
 
-import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tallylake.functions.numbers import as_money
-from tallylake.functions.times import MINUTE, floor_time, parse_instant, watermark_time, whole_seconds
+from tallylake.functions.times import MINUTE, floor_time, parse_instant
 from tallylake.operators.frames import computed_once
 from tallylake.operators.precedence import Precedence
 from tallylake.operators.totals import Totals
@@ -17,21 +15,9 @@ from tallylake.schemas import MONEY, MONEY_TOTAL, TIME, TRANSACTIONS, pick
 from tallylake.settings import ALLOWED_LATENESS
 from tallylake.storage.derived import RunningTotals, Selection
 from tallylake.storage.lake import Lake
-from tallylake.storage.log import LogSpec
 from tallylake.storage.table import TableSpec
 from tallylake.streaming.jobs import DEFAULT_INTERVAL, StreamJob, per_batch
 
-logger = logging.getLogger(__name__)
-
-DEDUPLICATED = LogSpec("bronze/transactions_deduplicated", TRANSACTIONS.change_columns)
-
-# A backlog puts a whole micro-batch of keys in the state at once, more than the heap should hold.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-}
-
 _FIRST_ARRIVAL = Precedence(CHANGE_IDENTITY, ARRIVAL_ORDER, "least")
 _INSERT_COLUMNS = {
     **pick(TRANSACTIONS.change_columns, *CHANGE_IDENTITY, *ARRIVAL_ORDER),
@@ -53,44 +39,22 @@ RUNNING_WINDOWS = RunningTotals(
 )
 
 
-def deduplication_job(
-    bronze: DataFrame,
-    lake: Lake,
-    lateness: timedelta = ALLOWED_LATENESS,
-    interval: timedelta = DEFAULT_INTERVAL,
-) -> StreamJob:
-    """Append each change once, remembering only those within `lateness` of the newest source time.
-
-    The watermark follows the source time, because `created_at` is old for any update or delete. A row
-    behind the watermark is dropped unseen, so a forgotten change can never be appended twice.
-    """
-    kept = (
+def new_transactions(bronze: DataFrame) -> DataFrame:
+    """The inserts that have a positive amount and a readable time, with both in their source types."""
+    typed = computed_once(amount=as_money(F.col("amount")), created_at=parse_instant(F.col("created_at")))
+    return (
         valid_changes(bronze)
-        .withColumn("source_time", watermark_time(F.col("__source_ts_ms")))
-        .withWatermark("source_time", f"{whole_seconds(lateness)} seconds")
-        .dropDuplicates([*CHANGE_IDENTITY, "source_time"])
-        .drop("source_time")
-    )
-    writer = kept.writeStream.format("parquet").option("path", lake.path(DEDUPLICATED.name))
-    return StreamJob("deduplication", lake, writer, interval, _STATE_ON_DISK)
-
-
-def report_late_rows(query: StreamingQuery) -> int:
-    """Log and return how many rows the query's recent micro-batches dropped as late."""
-    dropped = sum(
-        state.numRowsDroppedByWatermark
-        for progress in query.recentProgress
-        for state in progress.stateOperators
+        .where("__op = 'c'")
+        .select(*CHANGE_IDENTITY, *ARRIVAL_ORDER, "txn_type", typed)
+        .where("amount > 0 AND created_at IS NOT NULL")
     )
-    logger.log(logging.WARNING if dropped else logging.INFO, "%d rows were dropped as late", dropped)
-    return dropped
 
 
 def minute_window_job(
     bronze: DataFrame,
     lake: Lake,
-    lateness: timedelta = ALLOWED_LATENESS,
     interval: timedelta = DEFAULT_INTERVAL,
+    lateness: timedelta = ALLOWED_LATENESS,
 ) -> StreamJob:
     """Append each minute's volume of new transactions once it is final, and keep late ones apart.
 
@@ -100,9 +64,12 @@ def minute_window_job(
     """
     inserts, closed = lake.table(INSERTS), lake.table(CLOSED_WINDOWS)
     running, late = lake.table(RUNNING_WINDOWS.spec), lake.table(LATE_INSERTS.spec)
+    time = F.col("created_at")
+    is_late = F.col("ingested_at") > time + F.lit(lateness)
+    judged = {"window_start": floor_time(time, MINUTE), "is_late": is_late}
 
     def count(batch: DataFrame) -> None:
-        inserts.merge(_FIRST_ARRIVAL.winners(_timed(batch, lateness)), _FIRST_ARRIVAL)
+        inserts.merge(_FIRST_ARRIVAL.winners(batch).withColumns(judged), _FIRST_ARRIVAL)
         RUNNING_WINDOWS.refresh(running, inserts)
         LATE_INSERTS.refresh(late, inserts)
         last_final = F.greatest(
@@ -111,9 +78,7 @@ def minute_window_job(
         )
         closed.sync(running.read().where(F.col("window_start") <= last_final))
 
-    created = valid_changes(bronze).where("__op = 'c'")
-    created = created.select(*CHANGE_IDENTITY, *ARRIVAL_ORDER, "amount", "created_at")
-    return per_batch("minute_windows", lake, created, count, interval)
+    return per_batch("minute_windows", lake, new_transactions(bronze).drop("txn_type"), count, interval)
 
 
 def minute_windows(lake: Lake) -> DataFrame:
@@ -132,14 +97,3 @@ def minute_windows(lake: Lake) -> DataFrame:
             F.zeroifnull("count").alias("late_count"),
         )
     )
-
-
-def _timed(inserts: DataFrame, lateness: timedelta) -> DataFrame:
-    time = F.col("created_at")
-    typed = computed_once(amount=as_money(F.col("amount")), created_at=parse_instant(time))
-    return (
-        inserts.select(*CHANGE_IDENTITY, *ARRIVAL_ORDER, typed)
-        .where("amount > 0 AND created_at IS NOT NULL")
-        .withColumn("window_start", floor_time(time, MINUTE))
-        .withColumn("is_late", F.col("ingested_at") > time + F.lit(lateness))
-    )
