@@ -3,6 +3,7 @@
 from argparse import ArgumentParser, Namespace
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -109,13 +110,13 @@ def redeliver(spark: SparkSession, options: Namespace) -> int:
 def alerts(spark: SparkSession, options: Namespace) -> None:
     """Stream risky transactions into the alert table."""
     transactions = stream_parquet(spark, options.transactions, TRANSACTION_COLUMNS)
-    accounts, lake = open_table(spark, options.accounts), Lake(spark, options.lake)
+    accounts, lake = partial(open_table, spark, options.accounts), Lake(spark, options.lake)
     jobs.run([alert_job(transactions, accounts, lake, options.interval, _thresholds(options))], options.once)
 
 
 def change_alerts(spark: SparkSession, options: Namespace) -> None:
     """Alert on the first change in bronze that shows a transaction as risky."""
-    accounts, lake = open_table(spark, options.accounts), Lake(spark, options.lake)
+    accounts, lake = partial(open_table, spark, options.accounts), Lake(spark, options.lake)
     job = change_alert_job(_bronze(lake, options), accounts, lake, options.interval, _thresholds(options))
     jobs.run([job], options.once)
 

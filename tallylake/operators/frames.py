@@ -1,6 +1,6 @@
 """Small helpers for shaping DataFrames."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 
 from tallylake.schemas import Columns
 
+Transform = Callable[[DataFrame], DataFrame]
+
+
+def unchanged(rows: DataFrame) -> DataFrame:
+    """The transform that does nothing."""
+    return rows
+
 
 def named(**columns: Column) -> list[Column]:
     """The columns under their keyword names, for `select` and `agg`."""

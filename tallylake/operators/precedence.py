@@ -18,11 +18,6 @@ class Precedence:
     order: tuple[str, ...] = ()
     keep: Literal["greatest", "least"] = "greatest"
 
-    def best_first(self) -> list[Column]:
-        """The sort order that puts the winner first."""
-        direction = F.desc_nulls_last if self.keep == "greatest" else F.asc_nulls_last
-        return [direction(name) for name in self.order]
-
     def winners(self, rows: DataFrame) -> DataFrame:
         """One row per key.
 
@@ -31,5 +26,16 @@ class Precedence:
         """
         if not self.order:
             return rows.distinct()
-        place = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self.best_first()))
+        best_first = F.desc_nulls_last if self.keep == "greatest" else F.asc_nulls_last
+        place = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*map(best_first, self.order)))
         return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+
+    def rank(self) -> Column:
+        """A row's order as one value, for `outranks`."""
+        nulls_last = F.isnotnull if self.keep == "greatest" else F.isnull
+        return F.struct(*[part for name in self.order for part in (nulls_last(name), F.col(name))])
+
+    def outranks(self, other_rank: Column) -> Column:
+        """Whether a row counts instead of the one with the given rank, or there is no such row."""
+        is_better = self.rank() > other_rank if self.keep == "greatest" else self.rank() < other_rank
+        return other_rank.isNull() | is_better

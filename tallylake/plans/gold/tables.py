@@ -15,7 +15,7 @@ from tallylake.functions.times import MINUTE, floor_time, now
 from tallylake.operators.joins import KeySet
 from tallylake.operators.parallel import side_by_side
 from tallylake.operators.totals import Totals
-from tallylake.plans.bronze.changes import LATEST_CHANGE, latest_changes
+from tallylake.plans.bronze.changes import LATEST_CHANGE, valid_changes
 from tallylake.plans.silver.tables import CURRENT, current_state, enrich, is_gone
 from tallylake.schemas import CHANGE_ORDER, MONEY_TOTAL, PERCENT, SCORE_TOTAL, TIME, pick
 from tallylake.settings import THRESHOLDS, Thresholds
@@ -65,8 +65,12 @@ def live_transactions(bronze: DataFrame, limits: Thresholds = THRESHOLDS) -> Dat
 
 def merge_contributions(bronze: DataFrame, table: Table, limits: Thresholds = THRESHOLDS) -> None:
     """Apply bronze changes to the stored contributions."""
-    newest = _with_terms(enrich(latest_changes(bronze), limits))
-    table.merge(newest, LATEST_CHANGE, deleted=is_gone() | (F.col("amount") <= 0))
+    table.merge(
+        valid_changes(bronze),
+        LATEST_CHANGE,
+        lambda newest: _with_terms(enrich(newest, limits)),
+        deleted=is_gone() | (F.col("amount") <= 0),
+    )
 
 
 def _with_terms(enriched: DataFrame) -> DataFrame:

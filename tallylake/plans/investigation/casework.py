@@ -19,6 +19,7 @@ GATEWAY_ACCOUNTS = 10
 
 # At one instant the extract counts first, then change messages, and then transactions see the outcome.
 _EXTRACT, _MESSAGE, _TRANSACTION = range(3)
+_RECORD_ORDER = ("at", "rank", "msg_offset", "msg_partition")
 
 
 def review_queue(flags: DataFrame, transactions: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -69,28 +70,28 @@ def account_status_records(accounts: DataFrame, messages: DataFrame) -> DataFram
 def blocked_activity(transactions: DataFrame, accounts: DataFrame, messages: DataFrame) -> DataFrame:
     """Transactions made while their account was frozen, closed or deleted.
 
-    This is an as-of join: transactions and status records form one timeline per account, on which each
-    transaction takes the last record before it. Accounts that were never blocked are left out first.
+    This is an as-of join. An account's status records and the distinct instants of its transactions
+    form one timeline, on which each instant takes the last record before it. Accounts that were never
+    blocked are left out first.
     """
     is_blocked = F.col("account_status").isin(*BLOCKED_STATUSES)
     records = cut_lineage(account_status_records(accounts, messages))
-    events = transactions.where("created_at IS NOT NULL").select(
-        "transaction_id",
-        "account_id",
-        "amount",
-        "status",
-        *named(at=F.col("created_at"), rank=F.lit(_TRANSACTION)),
-    )
-    timeline = KeySet(records.where(is_blocked).select("account_id")).keep(stack([records, events]))
-    is_transaction = F.col("rank") == _TRANSACTION
-    record = F.when(~is_transaction, F.struct("account_status", F.col("at").alias("status_as_of")))
-    order = ["at", "rank", "msg_offset", "msg_partition", "transaction_id"]
-    return (
-        look_along(timeline, ["account_id"], order, in_force=last_before(record))
-        .where(is_transaction)
-        .selectExpr("transaction_id", "account_id", "amount", "status", "at AS created_at", "in_force.*")
+    ever_blocked = KeySet(records.where(is_blocked).select("account_id"))
+    suspects = ever_blocked.keep(transactions.where("created_at IS NOT NULL"))
+    instants = suspects.selectExpr("account_id", "created_at AS at", f"{_TRANSACTION} AS rank").distinct()
+
+    is_instant = F.col("rank") == _TRANSACTION
+    record = F.when(~is_instant, F.struct("account_status", F.col("at").alias("status_as_of")))
+    timeline = stack([ever_blocked.keep(records), instants])
+    blocked_instants = (
+        look_along(timeline, ["account_id"], _RECORD_ORDER, in_force=last_before(record))
+        .where(is_instant)
+        .selectExpr("account_id", "at AS created_at", "in_force.*")
         .where(is_blocked)
     )
+    return suspects.join(blocked_instants, ["account_id", "created_at"]).select(
+        "transaction_id", "account_id", "amount", "status", "created_at", "account_status", "status_as_of"
+    )
 
 
 def address_rings(transactions: DataFrame, gateway_accounts: int = GATEWAY_ACCOUNTS) -> DataFrame:

@@ -97,7 +97,7 @@ def as_source_rows(silver: DataFrame) -> DataFrame:
 
 def merge_current(bronze: DataFrame, silver: Table, limits: Thresholds = THRESHOLDS) -> None:
     """Apply bronze changes to a stored current state, creating it if need be. Stale changes do nothing."""
-    silver.merge(enrich(latest_changes(bronze), limits), LATEST_CHANGE, deleted=is_gone())
+    silver.merge(valid_changes(bronze), LATEST_CHANGE, partial(enrich, limits=limits), deleted=is_gone())
 
 
 def merge_change_log(bronze: DataFrame, silver: Table, limits: Thresholds = THRESHOLDS) -> None:
@@ -105,8 +105,8 @@ def merge_change_log(bronze: DataFrame, silver: Table, limits: Thresholds = THRE
 
     A replay is recognised however late it comes, because the table itself is the record of what was seen.
     """
-    versions = enrich(FIRST_DELIVERY.winners(valid_changes(bronze)), limits)
-    silver.merge(versions, FIRST_DELIVERY, deleted=is_delete() | (F.col("amount") <= 0))
+    is_left_out = is_delete() | (F.col("amount") <= 0)
+    silver.merge(valid_changes(bronze), FIRST_DELIVERY, partial(enrich, limits=limits), deleted=is_left_out)
 
 
 def merge_both(bronze: DataFrame, lake: Lake, limits: Thresholds = THRESHOLDS) -> None:

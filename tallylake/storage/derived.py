@@ -6,13 +6,13 @@ between the tables of one job.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.operators.frames import Transform, unchanged
 from tallylake.operators.joins import KeySet
 from tallylake.operators.totals import Totals
 from tallylake.storage.scratch import Scratch
@@ -58,7 +58,7 @@ class Derivation(ABC):
 class PerKey(Derivation):
     """Rows that follow from the source rows of the same key alone, revised by recomputing those keys."""
 
-    compute: Callable[[DataFrame], DataFrame]
+    compute: Transform
 
     def build(self, rows: DataFrame) -> DataFrame:
         return self.compute(rows)
@@ -91,7 +91,7 @@ class RunningTotals(Derivation):
     """
 
     totals: Totals
-    finish: Callable[[DataFrame], DataFrame] = lambda sums: sums
+    finish: Transform = unchanged
 
     def build(self, rows: DataFrame) -> DataFrame:
         return self.finish(self.totals.of(rows))

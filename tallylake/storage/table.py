@@ -7,18 +7,17 @@ own size, however large the table or its partitions are.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallylake.operators.frames import empty_frame, stack
+from tallylake.operators.frames import Transform, empty_frame, named, unchanged
 from tallylake.operators.joins import KeySet
 from tallylake.operators.precedence import Precedence
 from tallylake.schemas import Columns, ddl
 from tallylake.storage.commits import COMMIT_COLUMN, Commit, Commits, Kind
-from tallylake.storage.scratch import Scratch
 
 # Every stored row carries its weight in a running total: a live row adds, the row that it replaced
 # subtracts, and a tombstone only remembers that its key was deleted.
@@ -50,7 +49,7 @@ class TableSpec:
 
 
 class Table:
-    """A stored table with one writer and any number of readers. Null is a key value like any other."""
+    """A stored table with one writer and any number of readers."""
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
         self.spark = spark
@@ -103,9 +102,10 @@ class Table:
         self._write(self._signed(rows, LIVE), Kind.FULL, source_version)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame, source_version: int = 0) -> None:
-        """Clear the given keys and store the rows in their place. A key may have several rows.
+        """Clear the given keys and store the rows in their place.
 
-        `changes_since` reports a cleared key as one row of sign -1 that holds only the key.
+        A key may be null and may have several rows. `changes_since` reports a cleared key as one row of
+        sign -1 that holds only the key.
         """
         cleared = keys.select(*self.spec.keys).withColumn(SIGN, F.lit(REPLACED))
         self._patch(self._signed(rows, LIVE).unionByName(cleared, allowMissingColumns=True), source_version)
@@ -119,22 +119,27 @@ class Table:
         net = both.groupBy(*self._columns).agg(F.sum(SIGN).cast("int").alias(SIGN))
         self._patch(net.where(F.col(SIGN) != 0))
 
-    def merge(self, rows: DataFrame, precedence: Precedence, deleted: Column | None = None) -> None:
-        """Insert, update or delete by key wherever a row outranks the stored one.
+    def merge(
+        self,
+        changes: DataFrame,
+        precedence: Precedence,
+        finish: Transform = unchanged,
+        deleted: Column | None = None,
+    ) -> None:
+        """Insert, update or delete wherever a key's best change outranks its stored row.
 
-        As in SQL's MERGE, `rows` has at most one row per key. A row that meets `deleted` leaves a
+        `finish` gives the best changes the table's columns. One that then meets `deleted` leaves a
         tombstone with nothing but its key and rank, so that a stale replay cannot bring the key back.
-        Merging is idempotent, and the order of merges does not affect the outcome.
+        Merging is idempotent, and the order of merges does not affect the outcome. Keys must not be null.
         """
-        incoming = self._signed(rows, LIVE) if deleted is None else self._buried(rows, precedence, deleted)
+        best = finish(precedence.winners(changes))
+        incoming = self._signed(best, LIVE) if deleted is None else self._marked(best, precedence, deleted)
         if not any(commit.row_count for commit in self.commits.current()):
             self._write(incoming, Kind.FULL)
             return
-        with Scratch(self.spark) as scratch:
-            batch, keys = KeySet.save(scratch, incoming, self.spec.keys)
-            if not keys.is_empty():
-                stored = self._stored(keys.narrow)
-                self._patch(_contest(batch, stored, precedence, self.spec.tracks_changes))
+        keys = KeySet(changes.select(*self.spec.keys))
+        if not keys.is_empty():
+            self._patch(self._updates(incoming, self._stored(keys.narrow), precedence))
 
     def compact(self) -> None:
         """Rewrite the table as one full copy, which is the cheapest form to read."""
@@ -147,7 +152,8 @@ class Table:
         signed = rows.withColumn(SIGN, F.lit(sign))
         return signed.selectExpr(*casts, SIGN) if casts else signed
 
-    def _buried(self, rows: DataFrame, precedence: Precedence, deleted: Column) -> DataFrame:
+    def _marked(self, rows: DataFrame, precedence: Precedence, deleted: Column) -> DataFrame:
+        """The rows as live ones and tombstones."""
         signed = self._signed(rows, F.when(deleted, TOMBSTONE).otherwise(LIVE))
         kept = {*precedence.keys, *precedence.order}
         columns = [
@@ -156,6 +162,20 @@ class Table:
         ]
         return signed.selectExpr(*columns, SIGN)
 
+    def _updates(self, incoming: DataFrame, stored: DataFrame, precedence: Precedence) -> DataFrame:
+        """The incoming rows that outrank the stored ones and, if changes are tracked, those they replace.
+
+        The join reuses the partitioning by key that choosing the best changes left behind. Unless changes
+        are tracked, it reads only keys and ranks from the table.
+        """
+        taken_back = F.when(F.col(SIGN) == LIVE, F.struct(*self._columns, F.lit(REPLACED).alias(SIGN)))
+        old = stored.select(*self.spec.keys, *named(_rank=precedence.rank(), _replaced=taken_back))
+        better = incoming.join(old, list(self.spec.keys), "left").where(precedence.outranks(F.col("_rank")))
+        if not self.spec.tracks_changes:
+            return better.select(*incoming.columns)
+        new_and_old = F.array(F.struct(*incoming.columns), "_replaced")
+        return better.select(F.inline(new_and_old)).where(F.col(SIGN).isNotNull())
+
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         reader = self.spark.read.option("basePath", self.path)
         paths = [self.commits.folder(commit) for commit in commits]
@@ -169,7 +189,7 @@ class Table:
         rows = reader.schema(ddl(columns)).parquet(*paths)
         return rows.selectExpr(*columns) if self.spec.partition_by else rows
 
-    def _stored(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def _stored(self, narrow: Transform = unchanged) -> DataFrame:
         """Live rows and tombstones. `narrow` is a filter that is applied before any shuffle."""
         current = self.commits.current()
         rows = narrow(self._scan(current[:1]))
@@ -211,26 +231,3 @@ class Table:
 
 def _live(stored: DataFrame) -> DataFrame:
     return stored.where(F.col(SIGN) == LIVE).drop(SIGN)
-
-
-def _contest(incoming: DataFrame, stored: DataFrame, precedence: Precedence, keep_losers: bool) -> DataFrame:
-    """The incoming rows that outrank the stored row of their key, if it has one.
-
-    With `keep_losers`, the live rows that they replace come along. Without, only the stored keys and
-    ranks are read.
-    """
-    if not keep_losers:
-        stored = stored.select(*precedence.keys, *precedence.order)
-    is_stored, place, sign = F.col("_is_stored"), F.col("_place"), F.col(SIGN)
-    rivals = stack(
-        [incoming.withColumn("_is_stored", F.lit(False)), stored.withColumn("_is_stored", F.lit(True))]
-    )
-    ranking = Window.partitionBy(*precedence.keys).orderBy(*precedence.best_first(), is_stored.desc())
-    has_won = ~is_stored & (place == 1)
-    has_lost = is_stored & (place > 1) & (sign == LIVE)
-    return (
-        rivals.withColumn("_place", F.row_number().over(ranking))
-        .where(has_won | has_lost if keep_losers else has_won)
-        .withColumn(SIGN, F.when(is_stored, REPLACED).otherwise(sign))
-        .drop("_is_stored", "_place")
-    )

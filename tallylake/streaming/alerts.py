@@ -1,5 +1,6 @@
 """Alerting as a stream. Alerts go to tables, from which any notifier can deliver them."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -40,48 +41,52 @@ CHANGE_ALERTS = TableSpec(
     keys=("transaction_id",),
 )
 
-_HOLDER_COLUMNS = pick(ACCOUNT_COLUMNS, "account_id", "full_name")
+# Reads the account table. It is called for every micro-batch, so that new accounts are known at once.
+AccountSource = Callable[[], DataFrame]
 
 
 def alert_job(
     transactions: DataFrame,
-    accounts: DataFrame,
+    accounts: AccountSource,
     lake: Lake,
     interval: timedelta = DEFAULT_INTERVAL,
     limits: Thresholds = THRESHOLDS,
 ) -> StreamJob:
     """Store one alert for every distinct risky transaction of a known account, however late it comes."""
+    _require_holders(accounts)
     needed = {name: sql_type for name, sql_type in ALERT_COLUMNS.items() if name in TRANSACTION_COLUMNS}
     risky = risky_transactions(require_columns(transactions, needed, "the transaction stream"), limits)
-    holders = require_columns(accounts, _HOLDER_COLUMNS, "the account table")
-    table, distinct = lake.table(ALERTS), Precedence(ALERTS.keys)
+    content = F.to_json(F.array(*[F.col(name).cast("string") for name in needed]))
+    table, message = lake.table(ALERTS), alert_text(F.col("transaction_id"), F.col("risk_score"))
+
+    def describe(rows: DataFrame) -> DataFrame:
+        return with_holder(rows, accounts()).withColumn("alert_text", message)
 
     def store(batch: DataFrame) -> None:
-        content = F.to_json(F.array(*[F.col(name).cast("string") for name in needed]))
-        identity = {
-            "alert_text": alert_text(F.col("transaction_id"), F.col("risk_score")),
-            "alert_id": F.sha2(content, 256),
-        }
-        table.merge(with_holder(distinct.winners(batch), holders).withColumns(identity), distinct)
+        table.merge(batch.withColumn("alert_id", F.sha2(content, 256)), Precedence(ALERTS.keys), describe)
 
     return per_batch("alerts", lake, risky, store, interval)
 
 
 def change_alert_job(
     bronze: DataFrame,
-    accounts: DataFrame,
+    accounts: AccountSource,
     lake: Lake,
     interval: timedelta = DEFAULT_INTERVAL,
     limits: Thresholds = THRESHOLDS,
 ) -> StreamJob:
     """Alert once per transaction, on the first change that shows it as risky, be that a later update."""
+    _require_holders(accounts)
     upserts = in_source_types(valid_changes(bronze).where(~is_delete()), TRANSACTIONS)
     risky = upserts.where(raises_alert(limits))
     risky = risky.select(*[name for name in CHANGE_ALERTS.columns if name in risky.columns])
-    holders = require_columns(accounts, _HOLDER_COLUMNS, "the account table")
     table, first = lake.table(CHANGE_ALERTS), Precedence(CHANGE_ALERTS.keys, ARRIVAL_ORDER, "least")
 
     def store(batch: DataFrame) -> None:
-        table.merge(first.winners(with_holder(batch, holders)), first)
+        table.merge(with_holder(batch, accounts()), first)
 
     return per_batch("change_alerts", lake, risky, store, interval)
+
+
+def _require_holders(accounts: AccountSource) -> None:
+    require_columns(accounts(), pick(ACCOUNT_COLUMNS, "account_id", "full_name"), "the account table")

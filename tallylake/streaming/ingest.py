@@ -111,8 +111,8 @@ def replica_job(
         with cached(cdc.classify(batch, [table])) as classified:
             quarantine.append_new(landing.quarantined_rows(classified))
             recent = classified.where(F.col("source_ts_ms") >= epoch_millis(moment(extracted_at)))
-            changes = cdc.in_source_types(newest.winners(cdc.decode(recent, table)), table)
-            replica.merge(changes, newest, deleted=is_delete())
+            typed = partial(cdc.in_source_types, table=table)
+            replica.merge(cdc.decode(recent, table), newest, typed, deleted=is_delete())
 
     return per_batch(f"{table.name}_replica", lake, cdc.of_tables(messages, [table]), merge, interval)
 
@@ -134,5 +134,9 @@ def field_watch_job(
     """
     report = lake.table(UNDECLARED_FIELDS)
     newest = Precedence(UNDECLARED_FIELDS.keys, ("message_count",), "greatest")
-    counts = undeclared_field_counts(messages, tables)
-    return per_batch("field_watch", lake, counts, lambda updated: report.merge(updated, newest), interval)
+
+    def store(updated: DataFrame) -> None:
+        with cached(updated) as counts:
+            report.merge(counts, newest)
+
+    return per_batch("field_watch", lake, undeclared_field_counts(messages, tables), store, interval)

@@ -5,7 +5,7 @@ back. Each pattern reaches only so far in time, so a micro-batch recomputes just
 its rows, for just their accounts.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.times import slot_number
-from tallylake.operators.frames import stack
+from tallylake.operators.frames import Transform, stack
 from tallylake.operators.joins import KeySet
 from tallylake.operators.precedence import Precedence
 from tallylake.plans.investigation import patterns
@@ -39,7 +39,7 @@ class LocalFindings(Derivation):
     findings in p + r for each r in `reach`.
     """
 
-    find: Callable[[DataFrame], DataFrame]
+    find: Transform
     time: str
     period: timedelta
     reach: tuple[int, ...]
@@ -74,10 +74,10 @@ class Detector:
         spec = TableSpec(f"{name}_evidence", columns, self.precedence.keys, tracks_changes=True)
         evidence = lake.table(spec)
         tables = [evidence, *[lake.table(derivation.spec) for derivation in derivations]]
+        period = slot_number(F.col("created_at"), self.findings.period)
 
         def detect(batch: DataFrame) -> None:
-            period = slot_number(F.col("created_at"), self.findings.period)
-            evidence.merge(self.precedence.winners(batch).withColumn(PERIOD, period), self.precedence)
+            evidence.merge(batch, self.precedence, lambda counted: counted.withColumn(PERIOD, period))
             for derivation, (source, target) in zip(derivations, pairwise(tables), strict=True):
                 derivation.refresh(target, source)
 
@@ -175,8 +175,13 @@ def flag_match_detector(
 ) -> Detector:
     """High-risk transactions with the flags raised on them in time. Either stream may be the late one."""
     identity = ["transaction_id", "created_at"]
-    high_risk = transactions.where(F.col("risk_score") >= limits.high_score).select(*identity)
-    both = stack([high_risk, flags.select(*identity, "flag_id", "flagged_by")]).dropna(subset=identity)
+    high_risk = transactions.where(F.col("risk_score") >= limits.high_score)
+    both = stack(
+        [
+            high_risk.selectExpr(*identity, "FALSE AS is_flag", "0L AS flag_id"),
+            flags.selectExpr(*identity, "TRUE AS is_flag", "flag_id", "flagged_by"),
+        ]
+    )
     columns = {
         "transaction_id": "bigint",
         "txn_at": TIME,
@@ -186,7 +191,7 @@ def flag_match_detector(
     }
 
     def match(rows: DataFrame) -> DataFrame:
-        return patterns.flag_matches(rows.where("flag_id IS NULL"), rows.where("flag_id IS NOT NULL"), within)
+        return patterns.flag_matches(rows.where("NOT is_flag"), rows.where("is_flag"), within)
 
     findings = LocalFindings(
         _findings_table("flag_matches", columns, ["transaction_id"]),
@@ -195,7 +200,7 @@ def flag_match_detector(
         period=within,
         reach=(-1, 0),
     )
-    return Detector(both, Precedence((*identity, "flag_id")), findings)
+    return Detector(both.dropna(subset=identity), Precedence((*identity, "is_flag", "flag_id")), findings)
 
 
 def _counted_columns(transactions: DataFrame) -> DataFrame:

@@ -151,14 +151,14 @@ def gold_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored alert of every risky transaction, with the holder's name and a message."""
     bank, lake = Extracts(spark, data_dir), Lake.fresh(spark)
-    alerts.alert_job(bank.stream("bank_transactions"), bank.accounts(), lake).catch_up()
+    alerts.alert_job(bank.stream("bank_transactions"), bank.accounts, lake).catch_up()
     return lake.table(alerts.ALERTS).read().drop("alert_id")
 
 
 def change_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per transaction from the change log, also if it turned risky only in a later update."""
     bank, lake = Extracts(spark, data_dir), Lake.fresh(spark)
-    alerts.change_alert_job(bank.stream("txn_changes"), bank.accounts(), lake).catch_up()
+    alerts.change_alert_job(bank.stream("txn_changes"), bank.accounts, lake).catch_up()
     stored = lake.table(alerts.CHANGE_ALERTS).read()
     return stored.withColumnRenamed("ingested_at", "alerted_at").drop(*POSITION_COLUMNS)
 

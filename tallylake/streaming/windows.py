@@ -69,7 +69,7 @@ def minute_window_job(
     judged = {"window_start": floor_time(time, MINUTE), "is_late": is_late}
 
     def count(batch: DataFrame) -> None:
-        inserts.merge(_FIRST_ARRIVAL.winners(batch).withColumns(judged), _FIRST_ARRIVAL)
+        inserts.merge(batch, _FIRST_ARRIVAL, lambda firsts: firsts.withColumns(judged))
         RUNNING_WINDOWS.refresh(running, inserts)
         LATE_INSERTS.refresh(late, inserts)
         last_final = F.greatest(
