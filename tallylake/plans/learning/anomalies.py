@@ -23,6 +23,8 @@ PRIOR_WEIGHT = 10
 # The least variance of log amounts, so that a group of equal amounts does not make any other infinite.
 MIN_VARIANCE = 0.05
 
+_OBSERVED = ("log_amount", "log_amount_squared", *HABITS)
+
 
 def anomaly_scores(staged: DataFrame, accounts: DataFrame) -> DataFrame:
     """Every staged transaction with its `anomaly_score`, the signals in it and the `main_reason`.
@@ -32,18 +34,18 @@ def anomaly_scores(staged: DataFrame, accounts: DataFrame) -> DataFrame:
     """
     rows = staged.withColumns(_observations())
     peers, histories = _profiles(rows, accounts)
-    compared = join_null_safe(rows.join(histories, "account_id"), peers, PEER_GROUP, "inner")
     signals = {
-        "amount_for_peers": _excess_surprise(F.col("deviation")),
-        "amount_for_account": _excess_surprise(_own_deviation()),
-        **{name: _habit_surprise(name) for name in HABITS},
+        "amount_for_peers": _amount_surprise(F.col("peer_log_amount"), F.col("peer_log_amount_squared")),
+        "amount_for_account": _amount_surprise(_usual("log_amount"), _usual("log_amount_squared")),
+        "rare_category": F.col("category_rarity"),
+        **{name: F.when(F.col(name) == 1, -F.ln(_usual(name))).otherwise(0.0) for name in HABITS},
     }
     surprises = {name: F.col(f"{name}_surprise") for name in signals}
     strongest = F.greatest(
         *[F.struct(*named(nats=nats, name=F.lit(name))) for name, nats in surprises.items()]
     )
     return (
-        compared.withColumn("deviation", (F.col("log_amount") - F.col("peer_mean")) / F.col("peer_spread"))
+        join_null_safe(rows.join(histories, "account_id"), peers, PEER_GROUP, "inner")
         .withColumns({f"{name}_surprise": signal for name, signal in signals.items()})
         .select(
             "transaction_id",
@@ -63,58 +65,50 @@ def anomaly_scores(staged: DataFrame, accounts: DataFrame) -> DataFrame:
 def _observations() -> dict[str, Column]:
     habits = (F.col("is_international"), is_after_hours(F.col("txn_hour")), F.col("device_type") == "unknown")
     shown = {name: habit.eqNullSafe(True).cast("int") for name, habit in zip(HABITS, habits, strict=True)}
-    return {**shown, "log_amount": F.ln("amount")}
+    return {**shown, "log_amount": F.ln("amount"), "log_amount_squared": F.ln("amount") ** 2}
 
 
 def _profiles(rows: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """What is usual in each peer group and for each account, both from one aggregation of the rows.
-
-    An account's amounts are measured as deviations from their peers', so that kinds of transaction of
-    very different size can share one history.
-    """
-    count, total, squares = F.col("count"), F.col("total"), F.col("squares")
-    moments = named(count=F.count("*"), total=F.sum("log_amount"), squares=F.sum(F.col("log_amount") ** 2))
+    """The means of each peer group and the sums of each account, both from one aggregation of the rows."""
     tallies = (
         rows.groupBy("account_id", "txn_type", "category")
-        .agg(*moments, *[F.sum(name).alias(name) for name in HABITS])
+        .agg(F.count("*").alias("count"), *[F.sum(name).alias(name) for name in _OBSERVED])
         .join(accounts.select("account_id", "account_type"), "account_id", "left")
     )
     with Scratch(rows.sparkSession) as scratch:
         tallies = scratch.save(tallies).rows
-        group_mean = F.sum(total) / F.sum(count)
-        variance = F.greatest(F.sum(squares) / F.sum(count) - group_mean**2, F.lit(MIN_VARIANCE))
-        rates = {f"peer_{name}": (F.sum(name) + 0.5) / (F.sum(count) + 1) for name in HABITS}
-        usual = named(peer_mean=group_mean, peer_spread=F.sqrt(variance), **rates)
-        peers = cut_lineage(tallies.groupBy(*PEER_GROUP).agg(*usual))
-
-        mean, spread = F.col("peer_mean"), F.col("peer_spread")
-        own = named(
-            own_count=F.sum(count),
-            own_deviations=F.sum((total - count * mean) / spread),
-            own_squares=F.sum((squares - 2 * mean * total + count * mean**2) / spread**2),
-            **{f"own_{name}": F.sum(name) for name in HABITS},
-        )
-        compared = join_null_safe(tallies, peers, PEER_GROUP, "inner")
-        return peers, cut_lineage(compared.groupBy("account_id", "account_type").agg(*own))
+        groups = scratch.save(tallies.groupBy(*PEER_GROUP).agg(*_sums())).rows
+        histories = tallies.groupBy("account_id", "account_type").agg(*_sums("own_"))
+        return cut_lineage(_peer_profiles(groups)), cut_lineage(histories)
 
 
-def _blended(others_total: Column, peer_value: Column | float) -> Column:
-    """The mean over the account's other transactions, drawn toward the peers' value if they are few."""
-    return (others_total + PRIOR_WEIGHT * peer_value) / (F.col("own_count") - 1 + PRIOR_WEIGHT)
+def _peer_profiles(groups: DataFrame) -> DataFrame:
+    """Per peer group: its own means, those of its whole account type, and how rare its category is.
+
+    Rarity is the category's surprise beyond the average for that account type and transaction type.
+    """
+    count, kind = F.col("count"), ("account_type", "txn_type")
+    account_types = groups.groupBy("account_type").agg(
+        *[(F.sum(name) / F.sum(count)).alias(f"prior_{name}") for name in _OBSERVED]
+    )
+    kinds = groups.groupBy(*kind).agg((F.sum(count * F.ln(count)) / F.sum(count)).alias("usual_log_count"))
+    means = groups.withColumns({f"peer_{name}": F.col(name) / count for name in _OBSERVED}).drop(*_OBSERVED)
+    profiles = join_null_safe(join_null_safe(means, kinds, kind, "inner"), account_types, kind[:1], "inner")
+    rarity = F.greatest(F.col("usual_log_count") - F.ln(count), F.lit(0.0))
+    return profiles.withColumn("category_rarity", rarity)
 
 
-def _own_deviation() -> Column:
-    deviation = F.col("deviation")
-    mean = _blended(F.col("own_deviations") - deviation, 0.0)
-    variance = _blended(F.col("own_squares") - deviation**2, 1.0) - mean**2
-    return (deviation - mean) / F.sqrt(F.greatest(variance, F.lit(MIN_VARIANCE)))
+def _sums(prefix: str = "") -> list[Column]:
+    return [F.sum(name).alias(prefix + name) for name in ("count", *_OBSERVED)]
 
 
-def _excess_surprise(deviation: Column) -> Column:
-    """Half of a normal distribution's surprise, as the amount is judged twice. Low amounts give none."""
-    return F.greatest(deviation, F.lit(0.0)) ** 2 / 4
+def _usual(name: str) -> Column:
+    """The mean over the account's other transactions, drawn toward its account type's if they are few."""
+    others = F.col(f"own_{name}") - F.col(name)
+    return (others + PRIOR_WEIGHT * F.col(f"prior_{name}")) / (F.col("own_count") - 1 + PRIOR_WEIGHT)
 
 
-def _habit_surprise(name: str) -> Column:
-    rate = _blended(F.col(f"own_{name}") - F.col(name), F.col(f"peer_{name}"))
-    return F.when(F.col(name) == 1, -F.ln(rate)).otherwise(0.0)
+def _amount_surprise(mean: Column, mean_square: Column) -> Column:
+    """How unlikely an amount at least this high is, with log amounts following a logistic distribution."""
+    scale = F.sqrt(3 * F.greatest(mean_square - mean**2, F.lit(MIN_VARIANCE))) / F.pi()
+    return F.log1p(F.exp((F.col("log_amount") - mean) / scale))

@@ -49,9 +49,13 @@ def assign_segments(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def segment_accounts(transactions: DataFrame, lake: Lake, segments: int = 5) -> DataFrame:
-    """Learn segments from all accounts that have transactions, save the model and assign them."""
-    features = Scratch(lake.spark).save(account_features(transactions))
-    if not features.row_count:
+    """Learn segments from all accounts that have transactions, save the model and assign them.
+
+    If no two accounts differ there is nothing to learn, and all are in segment 0.
+    """
+    point = F.struct(*FEATURES)
+    features = Scratch(lake.spark).save(account_features(transactions), differ=F.min(point) < F.max(point))
+    if not features.measures["differ"]:
         return features.rows.withColumn("segment", F.lit(0))
     model = fit_segments(features.rows, segments)
     model.save(lake.new_model_path(MODEL_NAME))

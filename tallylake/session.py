@@ -10,6 +10,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One account can hold a third of all rows; splitting it is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM does not compile larger methods, so a stage that needs one is faster unfused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column costs several JVM calls in each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

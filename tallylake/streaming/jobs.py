@@ -1,8 +1,10 @@
 """Starting, draining and supervising streams."""
 
 import logging
+import signal
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 from datetime import timedelta
 
@@ -59,7 +61,7 @@ def per_batch(
 
 
 def run(jobs: Sequence[StreamJob], once: bool = False) -> None:
-    """Run the jobs side by side until an interrupt or until one ends, and then stop them all.
+    """Run the jobs side by side until SIGINT or SIGTERM comes or one ends, and then stop them all.
 
     A failure is raised after the others have stopped. With `once`, the jobs instead catch up one after
     the other, so that each sees what the one before it wrote.
@@ -69,17 +71,14 @@ def run(jobs: Sequence[StreamJob], once: bool = False) -> None:
             _log_batches(job, job.catch_up(), after=-1)
         return
     queries, logged = [], {job.name: -1 for job in jobs}
-    try:
+    with _stop_requests() as stop, ExitStack() as running:
         for job in jobs:
             queries.append(job.start())
-        while not any(query.awaitTermination(1) for query in queries):
+            running.callback(queries[-1].stop)
+        while not stop.is_set() and not any(query.awaitTermination(1) for query in queries):
             for job, query in zip(jobs, queries, strict=True):
                 logged[job.name] = _log_batches(job, query, after=logged[job.name])
-    except KeyboardInterrupt:
-        logger.info("interrupted; stopping %d streams", len(queries))
-    finally:
-        for query in queries:
-            query.stop()
+        logger.info("stopping %d streams", len(queries))
 
 
 def report_late_rows(query: StreamingQuery) -> int:
@@ -113,6 +112,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def _stop_requests() -> Iterator[threading.Event]:
+    """An event that is set by signals. PySpark's own handler breaks a JVM call that it interrupts."""
+    requested = threading.Event()
+    gets_signals = threading.current_thread() is threading.main_thread()
+    numbers = (signal.SIGINT, signal.SIGTERM) if gets_signals else ()
+    previous = {number: signal.signal(number, lambda *_: requested.set()) for number in numbers}
+    try:
+        yield requested
+    finally:
+        for number, handler in previous.items():
+            signal.signal(number, handler)
+
+
 @contextmanager
 def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session has not made itself. A stream copies them when it starts."""
