@@ -4,8 +4,10 @@ from pathlib import Path
 import pytest
 
 from tallylake.session import build_session
+from tallylake.sources.extracts import Extracts
 from tallylake.storage.lake import Lake
 from tests.support.awkward import write_awkward_extracts
+from tests.support.rows import write_extracts
 
 pytest.register_assert_rewrite("tests.support.compare")
 
@@ -44,6 +46,12 @@ def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))
 
 
+@pytest.fixture
+def bank(spark, tmp_path):
+    """Empty extracts, to which a test delivers files."""
+    return Extracts(spark, write_extracts(tmp_path / "bank"))
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
@@ -57,3 +65,9 @@ def medium_dir():
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return write_awkward_extracts(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(params=["medium_dir", "awkward_dir"])
+def data_dir(request):
+    """Realistic extracts, and then awkward ones."""
+    return request.getfixturevalue(request.param)

@@ -33,6 +33,7 @@ ODD_NUMBERS = [0.004, 0.005, 0.3995, 0.8995, 1.005, 9.9996, 4999.995, 1e13, 1e30
 ODD_TIMES = ["", "n/a", "2025-02-30T10:15:00Z", "2025-03-05 12:00:00", "2025-03-05T12:00:00", "2025-03-05"]
 ODD_TIMES += ["2025-03-05T24:00:00Z", "2025-03-05T12:00:00.1234567Z", "2025-03-05T12:00:00Z\n"]
 ODD_VALUES = [None, "7", 7, 7.5, True, [1], {"amount": 1}, 2**63, "AQI="]
+ODD_FIELDS = [{"Amount": 1}, {"geo": {"op": "d"}}, {"a.b c": None}, {"payload": "x"}]
 
 
 def write_awkward_extracts(folder, seed=5):
@@ -74,6 +75,9 @@ class _Bank(random.Random):
     def transaction_id(self, ids):
         return self.mostly(2**33, range(ids), 0.7)
 
+    def address(self, account_id):
+        return self.mostly(f"10.0.{account_id // 5}.{account_id + self.randrange(2)}", ["", "gw"])
+
     def account(self, account_id):
         optional = {
             "credit_limit": "500.00",
@@ -81,7 +85,10 @@ class _Bank(random.Random):
             "created_at": MOMENTS[0],
             "updated_at": self.time(),
         }
-        required = {"account_type": self.choice(["checking", "Savings"]), "email": f"{self.randrange(9)}@x.example"}
+        required = {
+            "account_type": self.choice(["checking", "Savings"]),
+            "email": f"{self.randrange(9)}@x.example",
+        }
         return rows.account(account_id, **required, **self.with_nulls(optional))
 
     def transaction(self, ids=400):
@@ -97,7 +104,7 @@ class _Bank(random.Random):
                 "category": self.choice(["café", "CAFÉ", " café", "Uncategorized"]),
                 "status": self.choice(["completed", "pending", "failed", "flagged", "Flagged", "flagged "]),
                 "risk_score": self.choice(SCORES),
-                "ip_address": self.mostly(f"10.0.{account_id // 5}.{account_id + self.randrange(2)}", ["", "gw"]),
+                "ip_address": self.address(account_id),
                 "device_type": self.choice(["web", "unknown"]),
                 "location_city": "Town",
                 "location_country": self.choice(["USA", "DEU", "usa"]),
@@ -176,11 +183,12 @@ class _Bank(random.Random):
             for name, value in self.captured(row, table).items()
             if self.random() > (0.5 if name == "txn_channel" else 0.02)
         }
-        image |= self.mostly({}, [{"Amount": 1}, {"geo": {"op": "d"}}, {"a.b c": None}, {"payload": "x"}], 0.2)
+        image |= self.mostly({}, ODD_FIELDS, 0.2)
         source_time = self.mostly(self.millis(self.time(self.choice(MOMENTS[4:]))), ODD_VALUES, 0.05)
         body = self.choice([rows.flat, rows.envelope])(image, self.operation(), source_time)
         text = json.dumps(self.mostly(body, [rows.wrapped(body)]))
-        damaged = [None, "", "[]", "null", "<error>", text[:-1], f"{text} x", text * 2, f"[{text}]", f" {text}\n"]
+        damaged = [None, "", "[]", "null", "<error>"]
+        damaged += [text[:-1], f"{text} x", text * 2, f"[{text}]", f" {text}\n"]
         return rows.message(
             self.mostly(text, damaged, 0.15),
             topic=self.mostly(table.topic, ["heartbeat.bank", table.topic.upper()], 0.05),

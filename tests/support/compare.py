@@ -5,7 +5,6 @@ from pathlib import Path
 
 import duckdb
 
-from tallylake.crosscheck import sql_for
 from tallylake.sources.extracts import EXTRACT_SCHEMAS
 
 
@@ -34,16 +33,12 @@ def assert_same_rows(actual, expected):
             assert got == wanted
 
 
-def assert_matches_sql(rows, name, data_dir):
-    """A DataFrame equals what the named SQL statement gives."""
-    assert_same_rows(rows.toArrow(), run_sql(data_dir, sql_for(name)))
-
-
 def _sort_key(row):
     return [(value is None, round(value, 6) if isinstance(value, float) else value) for value in row]
 
 
 def _same_value(got, wanted):
     if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12) or math.isnan(got) and math.isnan(wanted)
+        both_nan = math.isnan(got) and math.isnan(wanted)
+        return both_nan or math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
     return got == wanted

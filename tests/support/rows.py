@@ -2,7 +2,7 @@
 
 import json
 import os
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 from itertools import count
 from pathlib import Path
@@ -147,3 +147,19 @@ def envelope(image, op="c", source_ts_ms=1):
 
 def wrapped(body):
     return {"schema": {"type": "struct"}, "payload": body}
+
+
+def later(**duration):
+    """A time that long after noon."""
+    return NOON + timedelta(**duration)
+
+
+def millis(time):
+    """A UTC time in epoch milliseconds."""
+    return (time - datetime(1970, 1, 1)) // timedelta(milliseconds=1)
+
+
+def inserted(transaction_id, created, ingested, **fields):
+    """The insert of a transaction made at one time and ingested at another."""
+    times = {"created_at": f"{created.isoformat()}Z", "ingested_at": ingested}
+    return change(transaction_id, "c", millis(created), **times, **fields)
