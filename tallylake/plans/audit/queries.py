@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.plans.audit.delivery import delivery_figures, offset_gaps
-from tallylake.plans.audit.reconciliation import daily_counts, disagreements
+from tallylake.plans.audit.reconciliation import daily_counts, disagreements, row_outcomes
 from tallylake.schemas import POSITION_COLUMNS, TRANSACTIONS
 from tallylake.sources.extracts import Extracts
 
@@ -21,6 +21,11 @@ def reconcile_source_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return disagreements(bank.transactions(), bank.changes())
 
 
+def bronze_row_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why gold counts fewer rows than bronze holds: every ingested row by its outcome, per day."""
+    return row_outcomes(Extracts(spark, data_dir).changes())
+
+
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offsets that neither bronze nor the broker has, and that ingestion skipped without a word."""
     bank = Extracts(spark, data_dir)

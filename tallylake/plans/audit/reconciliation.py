@@ -1,4 +1,4 @@
-"""Comparison of the source with the lake, by daily counts and transaction by transaction."""
+"""Comparison of the source with the lake, and of the lake's first layer with its last."""
 
 from typing import NamedTuple
 
@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.times import parse_instant
 from tallylake.operators.cdc import in_source_types
-from tallylake.operators.frames import stack
-from tallylake.plans.bronze.changes import is_delete, latest_changes, valid_changes
+from tallylake.operators.frames import named, stack
+from tallylake.plans.bronze.changes import is_delete, is_valid_change, latest_changes, valid_changes
+from tallylake.plans.silver.tables import enrich, is_gone
 from tallylake.schemas import TRANSACTIONS
 
 COMPARED_COLUMNS = ("account_id", "status", "amount", "risk_score")
@@ -90,3 +91,21 @@ def disagreements(source: DataFrame, bronze: DataFrame) -> DataFrame:
         F.char("lake_op").alias("lake_op"),
         "lake_source_ts_ms",
     )
+
+
+def row_outcomes(bronze: DataFrame) -> DataFrame:
+    """Per ingest date, what became of the bronze rows on their way to gold. Each has exactly one outcome.
+
+    A valid row is `superseded` unless it is its transaction's newest change; so are repeats and replays.
+    """
+    day, is_positive = F.col("ingested_at").cast("date").alias("ingest_date"), F.col("amount") > 0
+    ingested = bronze.groupBy(day).agg(*named(row_count=F.count("*"), invalid=F.count_if(~is_valid_change())))
+    outcomes = {
+        "deleting": F.count_if(is_delete()),
+        "unreadable_time": F.count_if(is_gone() & ~is_delete()),
+        "amount_not_positive": F.count_if(~is_gone() & ~is_positive),
+        "in_gold": F.count_if(~is_gone() & is_positive),
+    }
+    newest = enrich(latest_changes(bronze)).groupBy(day).agg(*named(**outcomes))
+    superseded = F.col("row_count") - sum(map(F.col, outcomes), F.col("invalid"))
+    return ingested.join(newest, "ingest_date", "left").fillna(0).withColumn("superseded", superseded)

@@ -1,20 +1,5 @@
--- uses: image_fields
-WITH records AS (
-    SELECT account_id, status AS account_status, updated_at AS status_as_of, NULL AS msg_offset,
-           NULL AS msg_partition
-    FROM bank_accounts
-    WHERE updated_at IS NOT NULL
-    UNION ALL
-    SELECT row_key, if(op = 'd', 'deleted', max(text) FILTER (field_name = 'status')),
-           make_timestamp(source_ts_ms * 1000), msg_offset, msg_partition
-    FROM image_fields
-    WHERE topic = 'bank.public.accounts'
-    GROUP BY row_key, op, source_ts_ms, msg_offset, msg_partition
-), decided AS (
-    SELECT * FROM records
-    QUALIFY row_number() OVER (
-        PARTITION BY account_id, status_as_of ORDER BY msg_offset DESC NULLS LAST, msg_partition DESC) = 1
-)
+-- uses: status_records
 SELECT transaction_id, t.account_id, amount, status, created_at, account_status, status_as_of
-FROM bank_transactions t ASOF JOIN decided d ON t.account_id = d.account_id AND created_at >= status_as_of
+FROM bank_transactions t
+ASOF JOIN status_records r ON t.account_id = r.account_id AND created_at >= status_as_of
 WHERE account_status IN ('frozen', 'closed', 'deleted')

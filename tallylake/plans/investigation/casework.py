@@ -1,25 +1,23 @@
-"""Work lists for analysts: open flags, activity on blocked accounts, and rings of accounts."""
+"""Work lists for analysts: open flags, split amounts and rings of accounts."""
+
+from dataclasses import replace
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.functions.numbers import or_zero
-from tallylake.functions.times import from_epoch_millis
-from tallylake.operators import cdc
-from tallylake.operators.frames import named, stack
+from tallylake.functions.numbers import money_total, or_zero
+from tallylake.functions.risk import is_large
+from tallylake.operators.frames import named
 from tallylake.operators.graphs import connected_components
 from tallylake.operators.joins import KeySet, look_up
-from tallylake.operators.sequences import last_before, look_along
-from tallylake.plans.bronze.changes import is_delete
-from tallylake.schemas import ACCOUNTS, MONEY_TOTAL
-from tallylake.storage.scratch import cut_lineage
+from tallylake.plans.models.staging import FIRST_VERSION, timed_transactions
+from tallylake.schemas import MONEY_TOTAL
+from tallylake.settings import THRESHOLDS, Thresholds
 
-BLOCKED_STATUSES = ("frozen", "closed", "deleted")
 GATEWAY_ACCOUNTS = 10
-
-# At one instant the extract counts first, then change messages, and then transactions see the outcome.
-_EXTRACT, _MESSAGE, _TRANSACTION = range(3)
-_RECORD_ORDER = ("at", "rank", "msg_offset", "msg_partition")
+# An amount is just under a limit from this share of it.
+JUST_UNDER = Decimal("0.8")
 
 
 def review_queue(flags: DataFrame, transactions: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -49,48 +47,26 @@ def review_queue(flags: DataFrame, transactions: DataFrame, accounts: DataFrame)
     return queue.join(accounts.selectExpr("account_id", "status AS account_status"), "account_id", "left")
 
 
-def account_status_records(accounts: DataFrame, messages: DataFrame) -> DataFrame:
-    """Every known status of every account and since when it held, from the extract and from its changes."""
-    extracted = accounts.where("updated_at IS NOT NULL").select(
-        "account_id", *named(at=F.col("updated_at"), rank=F.lit(_EXTRACT), account_status=F.col("status"))
-    )
-    changed = cdc.decode(cdc.usable_changes(messages, [ACCOUNTS]), ACCOUNTS).select(
-        "account_id",
-        *named(
-            at=from_epoch_millis(F.col("__source_ts_ms")),
-            rank=F.lit(_MESSAGE),
-            account_status=F.when(is_delete(), "deleted").otherwise(F.col("status")),
-        ),
-        "msg_offset",
-        "msg_partition",
-    )
-    return stack([extracted, changed])
-
-
-def blocked_activity(transactions: DataFrame, accounts: DataFrame, messages: DataFrame) -> DataFrame:
-    """Transactions made while their account was frozen, closed or deleted.
+def split_amounts(transactions: DataFrame, limits: Thresholds = THRESHOLDS) -> DataFrame:
+    """Days on which an account made several transactions of one type just under the large-amount limit.
 
-    This is an as-of join. An account's status records and the distinct instants of its transactions
-    form one timeline, on which each instant takes the last record before it. Accounts that were never
-    blocked are left out first.
+    Splitting a sum like this keeps it away from every rule that looks at one amount at a time.
     """
-    is_blocked = F.col("account_status").isin(*BLOCKED_STATUSES)
-    records = cut_lineage(account_status_records(accounts, messages))
-    ever_blocked = KeySet(records.where(is_blocked).select("account_id"))
-    suspects = ever_blocked.keep(transactions.where("created_at IS NOT NULL"))
-    instants = suspects.selectExpr("account_id", "created_at AS at", f"{_TRANSACTION} AS rank").distinct()
-
-    is_instant = F.col("rank") == _TRANSACTION
-    record = F.when(~is_instant, F.struct("account_status", F.col("at").alias("status_as_of")))
-    timeline = stack([ever_blocked.keep(records), instants])
-    blocked_instants = (
-        look_along(timeline, ["account_id"], _RECORD_ORDER, in_force=last_before(record))
-        .where(is_instant)
-        .selectExpr("account_id", "at AS created_at", "in_force.*")
-        .where(is_blocked)
-    )
-    return suspects.join(blocked_instants, ["account_id", "created_at"]).select(
-        "transaction_id", "account_id", "amount", "status", "created_at", "account_status", "status_as_of"
+    one_version = replace(FIRST_VERSION, order=(*FIRST_VERSION.order, "txn_type"))
+    amount, time = F.col("amount"), F.col("created_at")
+    return (
+        one_version.winners(timed_transactions(transactions, limits))
+        .where((amount >= JUST_UNDER * limits.large_amount) & ~is_large(amount, limits))
+        .groupBy("account_id", time.cast("date").alias("txn_date"), "txn_type")
+        .agg(
+            *named(
+                txn_count=F.count("*"),
+                total_amount=money_total(amount),
+                first_at=F.min(time),
+                last_at=F.max(time),
+            )
+        )
+        .where("txn_count > 1")
     )
 
 

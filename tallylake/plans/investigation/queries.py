@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallylake.plans.investigation.casework import (
     GATEWAY_ACCOUNTS,
     address_rings,
-    blocked_activity,
     review_queue,
+    split_amounts,
 )
 from tallylake.plans.investigation.features import trailing_features
+from tallylake.plans.investigation.statuses import blocked_activity, status_periods, status_records
 from tallylake.sources.extracts import Extracts
 
 
@@ -18,10 +19,21 @@ def flag_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_queue(bank.flags(), bank.transactions(), bank.accounts())
 
 
+def split_amount_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which an account made several transactions just under the large-transaction limit."""
+    return split_amounts(Extracts(spark, data_dir).transactions())
+
+
+def account_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each account was active, frozen, closed or deleted."""
+    bank = Extracts(spark, data_dir)
+    return status_periods(status_records(bank.accounts(), bank.messages()))
+
+
 def blocked_account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions made while their account was frozen, closed or deleted, by its status at that moment."""
     bank = Extracts(spark, data_dir)
-    return blocked_activity(bank.transactions(), bank.accounts(), bank.messages())
+    return blocked_activity(bank.transactions(), status_records(bank.accounts(), bank.messages()))
 
 
 def shared_address_rings(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallylake.operators.rules import run_rules
 from tallylake.plans.quality import layers, sources
 from tallylake.plans.quality.rule_books import CONSTRAINTS, FOREIGN_KEYS, LOADED_AT, SOURCE_RULES
+from tallylake.plans.quality.scores import BASELINE_DAYS, score_drift
 from tallylake.plans.silver.tables import current_state, merge_both
 from tallylake.settings import TIMELINE
 from tallylake.sources.extracts import Extracts
@@ -28,6 +29,11 @@ def source_freshness(spark: SparkSession, data_dir: str, as_of: datetime = TIMEL
     return sources.freshness(Extracts(spark, data_dir).read_all(*LOADED_AT), LOADED_AT, as_of)
 
 
+def risk_score_drift(spark: SparkSession, data_dir: str, baseline_days: int = BASELINE_DAYS) -> DataFrame:
+    """How far each day's distribution of risk scores has moved from that of the week before."""
+    return score_drift(Extracts(spark, data_dir).transactions(), baseline_days)
+
+
 def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts and transactions that rows point to but that do not exist."""
     tables = Extracts(spark, data_dir).read_all(

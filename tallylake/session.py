@@ -12,6 +12,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM does not compile larger methods, so a stage that needs one is faster unfused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One micro-batch generates more classes than the default cache holds, and would compile all anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs several JVM calls in each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -93,11 +93,14 @@ def _late_rows(batch: StreamingQueryProgress) -> int:
 
 
 def _log_batches(job: StreamJob, query: StreamingQuery, after: int) -> int:
-    """Log the micro-batches that had input since the given one, and return the number of the last."""
+    """Log the micro-batches that had input since the given one, and return the number of the last.
+
+    Spark counts a row each time a sink reads it, which a merge does up to three times.
+    """
     batches = [batch for batch in query.recentProgress if batch.batchId > after and batch.numInputRows]
     for batch in batches:
         figures = (batch.batchId, batch.numInputRows, batch.batchDuration, _late_rows(batch))
-        logger.info("%s, batch %d: %d rows in %d ms, %d dropped as late", job.name, *figures)
+        logger.info("%s, batch %d: %d row reads in %d ms, %d dropped as late", job.name, *figures)
     return batches[-1].batchId if batches else after
 
 

@@ -21,7 +21,6 @@ def spark():
         "spark.driver.memory": "4g",
         # The tests run many tiny jobs, for which quick compilation matters more than fast code.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     session = build_session("tallylake tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
