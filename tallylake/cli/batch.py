@@ -4,24 +4,35 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from tallylake.cli.options import Commands, outside_table, show, utc_time, with_outside_table, with_time
+from tallylake.cli.options import (
+    Commands,
+    accounts_of,
+    show,
+    table_location,
+    transactions_of,
+    utc_time,
+    with_time,
+)
+from tallylake.plans.boards.refresh import refresh_boards
 from tallylake.plans.bronze.compaction import compact_log
 from tallylake.plans.bronze.snapshot import load_snapshot
 from tallylake.plans.gold.reports import publish_profiles
 from tallylake.plans.gold.tables import ACCOUNT_PROFILES, GoldLayer
 from tallylake.plans.models.build import TAGS, TEST_REPORT, build_models, control_totals, run_lake
 from tallylake.plans.silver import tables as silver
-from tallylake.sources.extracts import Extracts
 from tallylake.storage.lake import Lake, open_table
 
 
 def register(commands: Commands) -> None:
     """Add this module's commands."""
-    with_time(with_outside_table(commands.add(snapshot, "lake")))
+    with_time(commands.add(snapshot, "lake", "transactions"))
     commands.add(backfill, "bronze", "silver")
     commands.add(rebuild, "lake", "bronze", "accounts")
-    commands.add(models, "lake", "data").add_argument("--tags", nargs="+", choices=TAGS, default=TAGS)
-    with_outside_table(commands.add(publish, "lake"))
+    command = commands.add(models, "lake", "transactions", "accounts")
+    command.add_argument("--tags", nargs="+", choices=TAGS, default=TAGS)
+    command.add_argument("--strict", action="store_true", help="exit with status 1 if a data test failed")
+    with_time(commands.add(boards, "lake", "transactions", "accounts"))
+    commands.add(publish, "lake", "target")
     command = commands.add(compact_bronze, "lake", "bronze")
     command.add_argument("--horizon", required=True, type=utc_time, metavar="TIME")
 
@@ -29,7 +40,7 @@ def register(commands: Commands) -> None:
 def snapshot(spark: SparkSession, options: Namespace) -> None:
     """Start a lake from a snapshot of the transaction table, before its streams first run."""
     lake = Lake(spark, options.lake)
-    records = load_snapshot(outside_table(options), lake, options.as_of)
+    records = load_snapshot(table_location(options.transactions), lake, options.as_of)
     silver.merge_both(records, lake)
     GoldLayer(lake).apply(records)
 
@@ -41,22 +52,31 @@ def backfill(spark: SparkSession, options: Namespace) -> None:
 
 def rebuild(spark: SparkSession, options: Namespace) -> None:
     """Run silver, gold and the marts in batch from a bronze table."""
-    bronze, accounts = open_table(spark, options.bronze), open_table(spark, options.accounts)
+    bronze, accounts = open_table(spark, options.bronze), accounts_of(spark, options)
     show(control_totals(run_lake(bronze, accounts, Lake(spark, options.lake))))
 
 
-def models(spark: SparkSession, options: Namespace) -> None:
-    """Build and test the staging views and marts from the source extracts."""
-    bank, lake = Extracts(spark, options.data), Lake(spark, options.lake)
-    show(control_totals(build_models(bank.transactions(), bank.accounts(), lake, options.tags)))
-    show(lake.table(TEST_REPORT).read().where("NOT passed"))
+def models(spark: SparkSession, options: Namespace) -> int:
+    """Build and test the staging views and marts."""
+    lake = Lake(spark, options.lake)
+    built = build_models(transactions_of(spark, options), accounts_of(spark, options), lake, options.tags)
+    failed = lake.table(TEST_REPORT).read().where("NOT passed")
+    show(control_totals(built))
+    show(failed)
+    return int(options.strict and not failed.isEmpty())
+
+
+def boards(spark: SparkSession, options: Namespace) -> None:
+    """Store what the panels of the fraud and health dashboards show."""
+    lake = Lake(spark, options.lake)
+    refresh_boards(transactions_of(spark, options), accounts_of(spark, options), lake, options.as_of)
 
 
 def publish(spark: SparkSession, options: Namespace) -> None:
     """Bring the serving store in step with the gold account profiles."""
     spec = ACCOUNT_PROFILES.spec
     profiles = open_table(spark, Lake(spark, options.lake).path(spec.name), spec)
-    publish_profiles(profiles, outside_table(options))
+    publish_profiles(profiles, table_location(options.target))
 
 
 def compact_bronze(spark: SparkSession, options: Namespace) -> None:

@@ -11,22 +11,29 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallylake.sources.relational import RelationalTable
+from tallylake.plans.silver.tables import as_source_rows
+from tallylake.schemas import ACCOUNTS, TRANSACTIONS
+from tallylake.sources.files import require_columns
+from tallylake.sources.relational import Location, RelationalTable
+from tallylake.storage.lake import read_source
 
 # A command returns its exit status, or None for success.
 Command = Callable[[SparkSession, Namespace], int | None]
 
+_ANYWHERE = "as a path or jdbc:URL#TABLE"
 _LOCATIONS = {
     "lake": "root folder of the lake",
     "data": "folder of Parquet extracts",
     "bronze": "a bronze table of transaction changes",
     "silver": "the current-state silver table",
     "changes": "the silver change log",
-    "transactions": "Parquet file or folder of transactions",
-    "flags": "Parquet file or folder of fraud flags",
-    "accounts": "a table of accounts",
-    "extract": "the extract that the replica starts from",
     "table": "a table of the lake",
+    "transaction-files": "Parquet file or folder in which transactions arrive",
+    "flag-files": "Parquet file or folder in which fraud flags arrive",
+    "transactions": f"the source's transaction table or silver, {_ANYWHERE}",
+    "accounts": f"the source's account table or its replica, {_ANYWHERE}",
+    "extract": f"the table that the replica starts from, {_ANYWHERE}",
+    "target": f"the serving table, {_ANYWHERE}",
 }
 
 # The environment variables that keep database credentials off the command line.
@@ -57,20 +64,28 @@ def with_time(command: ArgumentParser) -> ArgumentParser:
     return command
 
 
-def with_outside_table(command: ArgumentParser) -> ArgumentParser:
-    """Add the choice between `--jdbc` and `--path`."""
-    place = command.add_mutually_exclusive_group(required=True)
-    place.add_argument("--jdbc", nargs=2, metavar=("URL", "TABLE"), help="a relational table")
-    place.add_argument("--path", metavar="PATH", help="a table in files")
-    return command
+def table_location(text: str) -> Location:
+    """A path as it is, or the relational table that `jdbc:URL#TABLE` names."""
+    if not text.startswith("jdbc:"):
+        return text
+    url, _, name = text.rpartition("#")
+    if not url or not name:
+        raise ValueError("a relational table is given as jdbc:URL#TABLE")
+    login = {field: os.environ[source] for field, source in _LOGIN_VARIABLES.items() if source in os.environ}
+    return RelationalTable(url, name, login)
+
+
+def transactions_of(spark: SparkSession, options: Namespace) -> DataFrame:
+    """The table that `--transactions` names, checked against the declared schema."""
+    rows = as_source_rows(read_source(spark, table_location(options.transactions), TRANSACTIONS.key))
+    require_columns(rows, TRANSACTIONS.columns, "the transaction table")
+    return rows
 
 
-def outside_table(options: Namespace) -> RelationalTable | str:
-    """The table that `--jdbc` or `--path` names."""
-    if options.path:
-        return options.path
-    login = {name: os.environ[source] for name, source in _LOGIN_VARIABLES.items() if source in os.environ}
-    return RelationalTable(*options.jdbc, login)
+def accounts_of(spark: SparkSession, options: Namespace) -> DataFrame:
+    """The table that `--accounts` names, checked against the declared schema."""
+    rows = read_source(spark, table_location(options.accounts), ACCOUNTS.key)
+    return require_columns(rows, ACCOUNTS.columns, "the account table")
 
 
 def show(rows: DataFrame) -> None:

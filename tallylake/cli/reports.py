@@ -8,11 +8,11 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from tallylake.catalog import Query, all_queries
-from tallylake.cli.options import Commands, show, utc_time, with_time
+from tallylake.cli.options import Commands, accounts_of, show, transactions_of, utc_time, with_time
 from tallylake.plans.alerts import polling
 from tallylake.plans.alerts.alarms import current_alarms
 from tallylake.plans.quality import layers
-from tallylake.plans.silver.tables import CURRENT, as_source_rows
+from tallylake.plans.silver.tables import CURRENT
 from tallylake.storage.commits import Commits
 from tallylake.storage.lake import open_table
 
@@ -47,9 +47,8 @@ def query(spark: SparkSession, options: Namespace) -> None:
 
 def poll(spark: SparkSession, options: Namespace) -> None:
     """Show the next page of alerts, and the options that fetch the page after it."""
-    transactions, accounts = open_table(spark, options.transactions), open_table(spark, options.accounts)
     cursor = polling.Cursor(options.after, options.delivered)
-    alerts, cursor = polling.poll(as_source_rows(transactions), accounts, cursor)
+    alerts, cursor = polling.poll(transactions_of(spark, options), accounts_of(spark, options), cursor)
     show(alerts)
     delivered = "" if cursor.delivered is None else f" --delivered {cursor.delivered}"
     print(f"next page: --after {cursor.time.isoformat()}{delivered}")
@@ -57,7 +56,7 @@ def poll(spark: SparkSession, options: Namespace) -> None:
 
 def alarms(spark: SparkSession, options: Namespace) -> int:
     """Check that transactions are arriving and being scored. The exit status is 1 if not."""
-    state = current_alarms(as_source_rows(open_table(spark, options.transactions)), options.as_of).first()
+    state = current_alarms(transactions_of(spark, options), options.as_of).first()
     print(state.asDict())
     return int(state["no_data_alarm"] or state["null_rate_alarm"])
 

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallylake.cli.options import Commands, number, seconds, utc_time
+from tallylake.cli.options import Commands, accounts_of, number, seconds, table_location, utc_time
 from tallylake.schemas import (
     ACCOUNTS,
     FLAG_COLUMNS,
@@ -19,7 +19,7 @@ from tallylake.schemas import (
 from tallylake.settings import THRESHOLDS, Thresholds
 from tallylake.sources.broker import FileMessages, KafkaMessages
 from tallylake.sources.files import stream_parquet
-from tallylake.storage.lake import Lake, open_table
+from tallylake.storage.lake import Lake, read_source
 from tallylake.streaming import jobs, layers, patterns, recovery, watermarks, windows
 from tallylake.streaming.alerts import alert_job, change_alert_job
 from tallylake.streaming.ingest import INGEST_INTERVAL, field_watch_job, replica_job, seed_replica
@@ -56,11 +56,11 @@ def register(commands: Commands) -> None:
     command.add_argument("feeds", nargs="+", choices=_FEEDS)
     _with_bronze(commands.add(redeliver, "lake"))
 
-    _with_thresholds(_with_trigger(commands.add(alerts, "lake", "transactions", "accounts")))
+    _with_thresholds(_with_trigger(commands.add(alerts, "lake", "transaction-files", "accounts")))
     _with_thresholds(_with_bronze(_with_trigger(commands.add(change_alerts, "lake", "accounts"))))
-    command = _with_trigger(commands.add(detect, "lake", "transactions"))
+    command = _with_trigger(commands.add(detect, "lake", "transaction-files"))
     command.add_argument("--patterns", nargs="+", choices=_DETECTORS, default=list(_DETECTORS))
-    _with_trigger(commands.add(match_flags, "lake", "transactions", "flags"))
+    _with_trigger(commands.add(match_flags, "lake", "transaction-files", "flag-files"))
 
 
 def ingest(spark: SparkSession, options: Namespace) -> None:
@@ -77,7 +77,7 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
 def replicate(spark: SparkSession, options: Namespace) -> None:
     """Keep a replica of a source table current, starting from an extract."""
     lake, table = Lake(spark, options.lake), _CAPTURED[options.table]
-    seed_replica(open_table(spark, options.extract), lake, table)
+    seed_replica(read_source(spark, table_location(options.extract), table.key), lake, table)
     messages = _messages(spark, options, [table.topic])
     jobs.run([replica_job(messages, lake, table, options.extracted_at, options.interval)], options.once)
 
@@ -109,14 +109,14 @@ def redeliver(spark: SparkSession, options: Namespace) -> int:
 
 def alerts(spark: SparkSession, options: Namespace) -> None:
     """Stream risky transactions into the alert table."""
-    transactions = stream_parquet(spark, options.transactions, TRANSACTION_COLUMNS)
-    accounts, lake = partial(open_table, spark, options.accounts), Lake(spark, options.lake)
+    transactions = stream_parquet(spark, options.transaction_files, TRANSACTION_COLUMNS)
+    accounts, lake = partial(accounts_of, spark, options), Lake(spark, options.lake)
     jobs.run([alert_job(transactions, accounts, lake, options.interval, _thresholds(options))], options.once)
 
 
 def change_alerts(spark: SparkSession, options: Namespace) -> None:
     """Alert on the first change in bronze that shows a transaction as risky."""
-    accounts, lake = partial(open_table, spark, options.accounts), Lake(spark, options.lake)
+    accounts, lake = partial(accounts_of, spark, options), Lake(spark, options.lake)
     job = change_alert_job(_bronze(lake, options), accounts, lake, options.interval, _thresholds(options))
     jobs.run([job], options.once)
 
@@ -124,15 +124,16 @@ def change_alerts(spark: SparkSession, options: Namespace) -> None:
 def detect(spark: SparkSession, options: Namespace) -> None:
     """Stream transactions through fraud pattern detectors."""
     lake = Lake(spark, options.lake)
-    transactions = stream_parquet(spark, options.transactions, TRANSACTION_COLUMNS)
+    transactions = stream_parquet(spark, options.transaction_files, TRANSACTION_COLUMNS)
     detectors = [_DETECTORS[name](transactions) for name in options.patterns]
     jobs.run([detector.job(lake, options.interval) for detector in detectors], options.once)
 
 
 def match_flags(spark: SparkSession, options: Namespace) -> None:
     """Match high-risk transactions with the fraud flags raised on them, as both arrive."""
-    transactions = stream_parquet(spark, options.transactions, TRANSACTION_COLUMNS)
-    detector = patterns.flag_match_detector(transactions, stream_parquet(spark, options.flags, FLAG_COLUMNS))
+    transactions = stream_parquet(spark, options.transaction_files, TRANSACTION_COLUMNS)
+    flags = stream_parquet(spark, options.flag_files, FLAG_COLUMNS)
+    detector = patterns.flag_match_detector(transactions, flags)
     jobs.run([detector.job(Lake(spark, options.lake), options.interval)], options.once)
 
 

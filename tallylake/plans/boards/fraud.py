@@ -12,6 +12,8 @@ from tallylake.plans.boards.ranges import ALL_TIME, TimeRange
 from tallylake.schemas import PERCENT, SCORE
 from tallylake.settings import THRESHOLDS, Thresholds
 
+RECENT_PERIOD = HOUR
+
 # Flagged transactions from which the headline figure turns orange and red.
 ORANGE_FROM, RED_FROM = 5, 20
 
@@ -33,7 +35,7 @@ _LISTED_COLUMNS = (
 
 def ranges(as_of: datetime) -> dict[str, TimeRange]:
     """The ranges that the dashboard offers."""
-    return {"last_hour": TimeRange.last(HOUR, as_of), "all_time": TimeRange(end=as_of)}
+    return {"last_hour": TimeRange.last(RECENT_PERIOD, as_of), "all_time": TimeRange(end=as_of)}
 
 
 def totals(transactions: DataFrame) -> DataFrame:

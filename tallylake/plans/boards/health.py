@@ -11,12 +11,13 @@ from tallylake.operators.frames import named, stack
 from tallylake.plans.boards.ranges import ALL_TIME, TimeRange
 from tallylake.schemas import MONEY
 
+RECENT_PERIOD = 30 * MINUTE
 CHARTED_STATUSES = ("completed", "pending", "failed", "flagged")
 
 
 def ranges(as_of: datetime) -> dict[str, TimeRange]:
     """The ranges that the dashboard offers."""
-    return {"last_30_minutes": TimeRange.last(30 * MINUTE, as_of), "all_time": TimeRange(end=as_of)}
+    return {"last_30_minutes": TimeRange.last(RECENT_PERIOD, as_of), "all_time": TimeRange(end=as_of)}
 
 
 def totals(transactions: DataFrame, accounts: DataFrame, as_of: datetime) -> DataFrame:

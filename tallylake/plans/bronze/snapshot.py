@@ -2,15 +2,15 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.times import epoch_millis, format_instant, moment, now
 from tallylake.operators.frames import named
 from tallylake.schemas import POSITION_COLUMNS, TIME, TRANSACTIONS, CapturedTable, captured_type
 from tallylake.sources.files import require_columns
-from tallylake.sources.relational import RelationalTable
-from tallylake.storage.lake import Lake, open_table
+from tallylake.sources.relational import Location
+from tallylake.storage.lake import Lake, read_source
 from tallylake.storage.table import TableSpec
 
 
@@ -39,13 +39,8 @@ def as_change_records(rows: DataFrame, table: CapturedTable, taken_at: datetime)
     return declared.where(F.col(table.key).isNotNull()).distinct().select(*change)
 
 
-def read_source(spark: SparkSession, source: RelationalTable | str, key: str) -> DataFrame:
-    """A source table through its connection, or from the files it was exported to."""
-    return source.read(spark, key) if isinstance(source, RelationalTable) else open_table(spark, source)
-
-
 def load_snapshot(
-    source: RelationalTable | str, lake: Lake, taken_at: datetime, table: CapturedTable = TRANSACTIONS
+    source: Location, lake: Lake, taken_at: datetime, table: CapturedTable = TRANSACTIONS
 ) -> DataFrame:
     """Store a snapshot of the source in bronze, in place of any earlier one, and read it back."""
     records = as_change_records(read_source(lake.spark, source, table.key), table, taken_at)

@@ -15,8 +15,9 @@ from tallylake.plans.gold.tables import (
     with_fraud_rates,
 )
 from tallylake.schemas import MONEY_TOTAL
+from tallylake.sources.relational import Location
 from tallylake.storage.lake import Lake
-from tallylake.storage.serving import ServingTarget, publish
+from tallylake.storage.serving import publish
 
 
 def roll_up(fraud_summary: DataFrame) -> DataFrame:
@@ -93,6 +94,6 @@ def gold_listing(lake: Lake) -> DataFrame:
     )
 
 
-def publish_profiles(profiles: DataFrame, target: ServingTarget) -> None:
+def publish_profiles(profiles: DataFrame, target: Location) -> None:
     """Bring the serving store in step with gold account profiles, except that of accountless rows."""
     publish(profiles.where("account_id IS NOT NULL"), SERVED_PROFILES, target)

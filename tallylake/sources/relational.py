@@ -20,7 +20,7 @@ class RelationalTable:
 
     def read(self, spark: SparkSession, key: str) -> DataFrame:
         """Read the table in parallel ranges of a numeric key, in the lake's types."""
-        properties = dict(self.properties)
+        properties = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.properties}
         bounds = f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {self.name}) bounds"
         low, high = spark.read.jdbc(self.url, bounds, properties=properties).first()
         rows = spark.read.jdbc(
@@ -52,6 +52,10 @@ class RelationalTable:
             connection.close()
 
 
+# A relational table, or the path of a table in files.
+Location = RelationalTable | str
+
+
 def in_lake_types(rows: DataFrame) -> DataFrame:
     """Widen 32-bit ids to 64 bits and turn zoned timestamps into UTC times."""
     integers = {name: F.col(name).cast("bigint") for name, sql_type in rows.dtypes if sql_type == "int"}

@@ -9,6 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from tallylake.sources.relational import Location, RelationalTable
 from tallylake.storage import folders
 from tallylake.storage.commits import MARKER_FOLDER
 from tallylake.storage.log import LogSpec, MessageLog
@@ -67,3 +68,8 @@ def open_table(spark: SparkSession, path: str, spec: TableSpec | None = None) ->
         return spark.read.format("delta" if is_delta else "parquet").load(path)
     except (PySparkException, Py4JJavaError) as error:
         raise MissingTable(f"cannot read a table at {path}: {str(error).splitlines()[0]}") from error
+
+
+def read_source(spark: SparkSession, source: Location, key: str) -> DataFrame:
+    """A source table through its connection, in ranges of its key, or from the files that hold it."""
+    return source.read(spark, key) if isinstance(source, RelationalTable) else open_table(spark, source)

@@ -6,14 +6,11 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallylake.sources.relational import RelationalTable
+from tallylake.sources.relational import Location, RelationalTable
 from tallylake.storage.table import Table, TableSpec
 
-# A relational table, or the path of a table folder where there is no server.
-ServingTarget = RelationalTable | str
 
-
-def publish(rows: DataFrame, spec: TableSpec, target: ServingTarget) -> None:
+def publish(rows: DataFrame, spec: TableSpec, target: Location) -> None:
     """Make the target equal to the rows: create it if missing, upsert by key and remove vanished keys.
 
     Readers see the old content or the new, never a mix, and a failed publication can simply be rerun.
@@ -24,11 +21,10 @@ def publish(rows: DataFrame, spec: TableSpec, target: ServingTarget) -> None:
         Table(rows.sparkSession, target, spec).sync(rows)
 
 
-def read_published(spark: SparkSession, spec: TableSpec, target: ServingTarget) -> DataFrame:
+def read_published(spark: SparkSession, spec: TableSpec, target: Location) -> DataFrame:
     """What the target's readers see."""
     if isinstance(target, RelationalTable):
-        zoneless = replace(target, properties={**target.properties, "preferTimestampNTZ": "true"})
-        return zoneless.read(spark, spec.keys[0])
+        return target.read(spark, spec.keys[0])
     return Table(spark, target, spec).read()
 
 

@@ -81,7 +81,8 @@ class Table:
 
     def matching(self, wanted: KeySet) -> DataFrame:
         """The rows that have one of the wanted values, found without shuffling the table if they are few."""
-        return _live(self._stored(wanted.keep))
+        is_by_key = set(wanted.values.columns) <= set(self.spec.keys)
+        return _live(self._of_keys(wanted.keep) if is_by_key else self._stored(wanted.keep))
 
     def changes_since(self, version: int) -> DataFrame | None:
         """Rows added (sign 1) and taken away (sign -1) after a version; None if patches cannot tell."""
@@ -139,7 +140,7 @@ class Table:
             return
         keys = KeySet(changes.select(*self.spec.keys))
         if not keys.is_empty():
-            self._patch(self._updates(incoming, self._stored(keys.narrow), precedence))
+            self._patch(self._updates(incoming, self._of_keys(keys.narrow), precedence))
 
     def compact(self) -> None:
         """Rewrite the table as one full copy, which is the cheapest form to read."""
@@ -200,9 +201,17 @@ class Table:
             rows = patched_keys.drop(rows).unionByName(narrow(self._newest(patches)))
         return rows.where(F.col(SIGN) != REPLACED).drop(COMMIT_COLUMN)
 
-    def _newest(self, patches: DataFrame) -> DataFrame:
+    def _of_keys(self, narrow: Transform) -> DataFrame:
+        """Like `_stored` for a filter on keys, which also spares reading what other keys were patched."""
+        current = self.commits.current()
+        rows = narrow(self._scan(current))
+        newest = self._newest(rows) if len(current) > 1 else rows
+        return newest.where(F.col(SIGN) != REPLACED).drop(COMMIT_COLUMN)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        """Each key's rows from the last commit that has any."""
         age = F.rank().over(Window.partitionBy(*self.spec.keys).orderBy(F.desc(COMMIT_COLUMN)))
-        return patches.withColumn("_age", age).where("_age = 1").drop("_age")
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
     def _patch(self, rows: DataFrame, source_version: int = 0) -> None:
         self._write(rows, Kind.PATCH if self.version() else Kind.FULL, source_version)
