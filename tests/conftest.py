@@ -1,43 +1,34 @@
+import multiprocessing
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
 
-from tallylake.session import build_session
+from tallylake.operators.joins import BROADCAST_BYTES_SETTING
+from tallylake.operators.sequences import SLICE_ROWS_SETTING
 from tallylake.sources.extracts import Extracts
+from tallylake.sources.files import BATCH_BYTES_SETTING
 from tallylake.storage.lake import Lake
 from tests.support.awkward import write_awkward_extracts
 from tests.support.rows import write_extracts
+from tests.support.sessions import run_queries, start_session, with_settings
 
 pytest.register_assert_rewrite("tests.support.compare")
 
+# Makes tiny tables take the paths of huge ones: sliced sequences, shuffled lookups, one batch per file.
+AS_IF_HUGE = {SLICE_ROWS_SETTING: 3, BROADCAST_BYTES_SETTING: 0, BATCH_BYTES_SETTING: 1}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.sql.shuffle.partitions": "2",
-        # Far from UTC and with a daylight-saving gap inside the data, which must make no difference.
-        "spark.sql.session.timeZone": "America/Los_Angeles",
-        "spark.driver.memory": "4g",
-        # The tests run many tiny jobs, for which quick compilation matters more than fast code.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-    }
-    session = build_session("tallylake tests", "local[*]", settings)
-    session.sparkContext.setLogLevel("OFF")
-    return session
+    return start_session()
 
 
 @pytest.fixture
 def configured(spark):
     """Makes a session of its own with the given settings."""
-
-    def make(settings):
-        session = spark.newSession()
-        for name, value in settings.items():
-            session.conf.set(name, str(value))
-        return session
-
-    return make
+    return partial(with_settings, spark)
 
 
 @pytest.fixture
@@ -66,7 +57,37 @@ def awkward_dir(tmp_path_factory):
     return write_awkward_extracts(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_extracts(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture(params=["medium_dir", "awkward_dir"])
 def data_dir(request):
     """Realistic extracts, and then awkward ones."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def outcome_of(request):
+    """Runs the queries of the selected tests that use `result` in a second process, beside other tests."""
+    items = [item for item in request.session.items if "result" in item.fixturenames]
+    if not items:
+        yield None
+        return
+
+    def case(name, extracts):
+        return name, request.getfixturevalue(extracts), AS_IF_HUGE if extracts == "awkward_dir" else {}
+
+    with multiprocessing.get_context("spawn").Pool(1) as pool:
+        outcomes = pool.apply_async(run_queries, [[case(**item.callspec.params) for item in items]])
+        yield lambda item: outcomes.get(timeout=3600)[items.index(item)]
+
+
+@pytest.fixture
+def result(request, outcome_of, name, extracts):
+    """What the query `name` returns for the folder of the fixture `extracts`."""
+    outcome = outcome_of(request.node)
+    if isinstance(outcome, str):
+        pytest.fail(f"{name} failed on {extracts}:\n{outcome}", pytrace=False)
+    return outcome

@@ -2,7 +2,9 @@ import pytest
 
 from tallylake import cli
 from tallylake.catalog import all_queries
+from tallylake.cli.options import table_location
 from tallylake.schemas import ACCOUNTS
+from tallylake.sources.relational import RelationalTable
 from tallylake.storage.lake import open_table
 from tests.support.compare import tuples
 from tests.support.rows import (
@@ -32,21 +34,24 @@ def stored(lake, name, *columns):
     return tuples(open_table(lake.spark, lake.path(name)), *columns)
 
 
-def test_a_lake_from_its_snapshot_to_the_serving_table(run, bank, lake):
+def test_a_lake_from_its_snapshot_to_the_serving_table(run, bank, lake, capsys):
     deliver(bank.folder, "bank_transactions", [transaction(1), transaction(2), transaction(3, account_id=2)])
     created = {"transaction_id": 4, "account_id": 3, "amount": 5, "created_at": "2025-03-07T12:00:00Z"}
     afterwards = millis(later(days=2))
     changes = [flat(created, "c", afterwards), flat({"transaction_id": 3}, "d", afterwards)]
     deliver(bank.folder, "change_messages", map(message, changes))
 
-    assert run("snapshot --lake {lake} --path {bank_transactions} --as-of 2025-03-06") == 0
+    assert run("snapshot --lake {lake} --transactions {bank_transactions} --as-of 2025-03-06") == 0
     assert run("ingest --lake {lake} --messages {change_messages} --once") == 0
     assert run("gold --lake {lake} --once") == 0
-    assert run("publish --lake {lake} --path {lake}/served") == 0
+    assert run("publish --lake {lake} --target {lake}/served") == 0
     assert run("redeliver --lake {lake}") == 0
     assert stored(lake, "silver/transactions", "transaction_id") == [(1,), (2,), (4,)]
     assert stored(lake, "served", "account_id", "total_txns") == [(1, 2), (3, 1)]
 
+    run("check-silver --changes {lake}/silver/transaction_changes --silver {lake}/silver/transactions")
+    assert "|current|3 " in capsys.readouterr().out
+
 
 def test_alerts_take_names_from_a_replica_and_thresholds_from_options(run, bank, lake):
     opened = flat({"account_id": 1, "full_name": "New Holder"}, "c", millis(NOON))
@@ -55,7 +60,7 @@ def test_alerts_take_names_from_a_replica_and_thresholds_from_options(run, bank,
 
     source = "--messages {change_messages} --extract {bank_accounts} --extracted-at 2025-03-05"
     run(f"replicate --lake {{lake}} --table accounts {source} --once")
-    inputs = "--transactions {bank_transactions} --accounts {lake}/replicas/accounts"
+    inputs = "--transaction-files {bank_transactions} --accounts {lake}/replicas/accounts"
     run(f"alerts --lake {{lake}} {inputs} --risk-threshold 0.3 --once")
     assert stored(lake, "alerts/transactions", "transaction_id", "full_name") == [(1, "New Holder")]
 
@@ -63,10 +68,12 @@ def test_alerts_take_names_from_a_replica_and_thresholds_from_options(run, bank,
 def test_feeds_and_detectors_are_chosen_by_name(run, bank, lake):
     inserts = [inserted(1, NOON, NOON), inserted(2, later(hours=1), later(hours=1))]
     deliver(bank.folder, "txn_changes", inserts)
-    deliver(bank.folder, "bank_transactions", [transaction(1), transaction(2)])
+    deliver(bank.folder, "bank_transactions", [transaction(1), transaction(2, risk_score="0.700")])
 
     run("feed windowed-volume --lake {lake} --bronze {txn_changes} --once")
-    run("detect --lake {lake} --transactions {bank_transactions} --patterns double-charges --once")
+    run("detect --lake {lake} --transaction-files {bank_transactions} --patterns double-charges --once")
+    run("match-flags --lake {lake} --transaction-files {bank_transactions} --flag-files {fraud_flags} --once")
+    assert stored(lake, "patterns/flag_matches", "transaction_id", "flag_id") == [(2, None)]
     assert stored(lake, "gold/windowed_volume", "minute_window", "txn_count") == [(NOON, 1)]
     assert stored(lake, "patterns/double_charges", "transaction_id") == [(2,)]
 
@@ -78,6 +85,39 @@ def test_alarms_over_silver_set_the_exit_status(run, bank):
     assert run("alarms --transactions {lake}/silver --as-of 2025-03-05T13:00:30") == 1
 
 
+def test_dashboards_over_a_lake_rebuilt_from_compacted_bronze(run, bank, lake):
+    deliver(bank.folder, "bank_accounts", [account(1)])
+    earlier = inserted(2, later(minutes=-45), NOON)
+    deliver(bank.folder, "txn_changes", [change(1, "c", 1), change(1, "u", 2, risk_score=0.9), earlier])
+
+    run("compact-bronze --lake {lake} --bronze {txn_changes} --horizon 2025-03-06")
+    run("rebuild --lake {lake} --bronze {lake}/bronze/transactions_compacted --accounts {bank_accounts}")
+    inputs = "--transactions {lake}/silver/transactions --accounts {bank_accounts}"
+    run(f"boards --lake {{lake}} {inputs} --as-of 2025-03-05T12:00")
+    assert stored(lake, "boards/fraud_totals", "total_transactions") == [(2,)]
+    assert stored(lake, "boards/fraud_high_risk_list", "transaction_id", "full_name") == [(1, "Holder 1")]
+    assert stored(lake, "boards/health_minute_series", "minute_start", "txn_count") == [(NOON, 1)]
+
+
+def test_failed_data_tests_set_the_exit_status_only_on_request(run, bank, capsys):
+    deliver(bank.folder, "bank_transactions", [transaction(1)])
+    line = "models --lake {lake} --transactions {bank_transactions} --accounts {bank_accounts} --tags staging"
+    assert (run(line), run(f"{line} --strict")) == (0, 1)
+    assert "relationships" in capsys.readouterr().out
+
+    run("superseded --table {lake}/reports/model_tests")
+    marker, folder = capsys.readouterr().out.split()
+    assert "/_commits/0000000001-" in marker and "/commit=0000000001-" in folder
+
+
+def test_a_database_login_comes_from_the_environment(monkeypatch):
+    # The login is made up for the test.
+    monkeypatch.setenv("TALLYLAKE_JDBC_USER", "reader")
+    monkeypatch.setenv("TALLYLAKE_JDBC_PASSWORD", "made-up")
+    url, login = "jdbc:postgresql://db.example/bank", {"user": "reader", "password": "made-up"}
+    assert table_location(f"{url}#public.accounts") == RelationalTable(url, "public.accounts", login)
+
+
 def test_a_poll_prints_the_options_for_the_next_page(run, bank, capsys):
     deliver(bank.folder, "bank_accounts", [account(1)])
     deliver(bank.folder, "bank_transactions", [transaction(1, status="flagged")])
@@ -95,6 +135,8 @@ def test_a_query_takes_parameters_and_writes_its_result(run, bank, lake):
     ("line", "complaint"),
     [
         ("check-bronze --bronze {lake}/nowhere", "cannot read a table at"),
+        ("alarms --transactions {bank_accounts}", "the transaction table does not match"),
+        ("alarms --transactions jdbc:postgresql://db.example/bank", "given as jdbc:URL#TABLE"),
         ("query stg_accounts --data {data} --set colour=3", "stg_accounts takes no parameters, not colour"),
         ("change-alerts --lake {lake} --accounts {bank_accounts} --risk-threshold 85", "between 0 and 1"),
     ],
@@ -107,7 +149,7 @@ def test_unfit_input_is_explained(run, capsys, line, complaint):
 def test_missing_settings_are_named(run, capsys):
     with pytest.raises(SystemExit):
         run("alerts --lake {lake}")
-    assert "required: --transactions, --accounts" in capsys.readouterr().err
+    assert "required: --transaction-files, --accounts" in capsys.readouterr().err
 
 
 def test_every_query_is_listed_with_its_purpose(run, capsys):

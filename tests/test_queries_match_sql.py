@@ -1,53 +1,19 @@
-"""Every ready-made query against its SQL, on the given tables and on awkward and empty ones."""
-
-from concurrent.futures import ThreadPoolExecutor
+"""Every ready-made query against its SQL, on the sample tables and on awkward and empty ones."""
 
 import pytest
 
 from tallylake.catalog import all_queries
 from tallylake.crosscheck import has_sql, sql_for
-from tallylake.operators.joins import BROADCAST_BYTES_SETTING
-from tallylake.operators.sequences import SLICE_ROWS_SETTING
-from tallylake.sources.files import BATCH_BYTES_SETTING
 from tests.support.compare import assert_same_rows, run_sql
-from tests.support.rows import write_extracts
-
-QUERIES = all_queries()
-WITH_SQL = [name for name in QUERIES if has_sql(name)]
-
-# Makes tiny tables take the paths of huge ones: sliced sequences, shuffled lookups, one batch per file.
-AS_IF_HUGE = {SLICE_ROWS_SETTING: "3", BROADCAST_BYTES_SETTING: "0", BATCH_BYTES_SETTING: "1"}
-
-
-@pytest.fixture(scope="module")
-def folders(small_dir, awkward_dir, tmp_path_factory):
-    empty_dir = write_extracts(tmp_path_factory.mktemp("empty"))
-    return {"given": small_dir, "awkward": awkward_dir, "empty": empty_dir}
-
-
-@pytest.fixture(scope="module")
-def results(request, spark, folders):
-    """The selected cases' results. They are computed a few at a time, since one leaves most cores idle."""
-    huge = spark.newSession()
-    for setting, value in AS_IF_HUGE.items():
-        huge.conf.set(setting, value)
-
-    def compute(name, extracts):
-        return QUERIES[name](huge if extracts == "awkward" else spark, folders[extracts]).toArrow()
-
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(6)
-    yield {(case["name"], case["extracts"]): pool.submit(compute, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-@pytest.mark.parametrize("extracts", ["awkward", "given", "empty"])
-def test_query_matches_sql(results, folders, name, extracts):
-    assert_same_rows(results[name, extracts].result(), run_sql(folders[extracts], sql_for(name)))
+@pytest.mark.parametrize("name", [name for name in all_queries() if has_sql(name)])
+@pytest.mark.parametrize("extracts", ["awkward_dir", "small_dir", "empty_dir"])
+def test_query_matches_sql(request, result, name, extracts):
+    assert_same_rows(result, run_sql(request.getfixturevalue(extracts), sql_for(name)))
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITH_SQL])
-@pytest.mark.parametrize("extracts", ["empty"])
-def test_query_without_sql_gives_no_rows_for_none(results, name, extracts):
-    assert results[name, extracts].result().num_rows == 0
+@pytest.mark.parametrize("name", [name for name in all_queries() if not has_sql(name)])
+@pytest.mark.parametrize("extracts", ["empty_dir"])
+def test_query_without_sql_gives_no_rows_for_none(result):
+    assert result.num_rows == 0
