@@ -16,12 +16,12 @@ from tallylake.operators.joins import join_null_safe
 
 # Session setting: the average number of rows in a slice.
 SLICE_ROWS_SETTING = "spark.tallylake.sliceRows"
-DEFAULT_SLICE_ROWS = 50_000
+DEFAULT_SLICE_ROWS = 20_000
 
 # Bounds what is broadcast. On inputs that would need more cuts, slices grow instead.
 MAX_CUTS = 200_000
 # A key that draws fewer cuts than this is not worth slicing.
-MIN_CUTS_PER_KEY = 3
+MIN_CUTS_PER_KEY = 5
 
 
 class Look(NamedTuple):

@@ -41,9 +41,22 @@ def register_view(name: str, rows: DataFrame) -> DataFrame:
     return rows
 
 
-def store_mart(lake: Lake, name: str, rows: DataFrame) -> DataFrame:
-    """Replace a mart table and read it back."""
-    return lake.store(TableSpec(f"marts/{name}"), rows)
+def build_marts(
+    staged: DataFrame,
+    holders: DataFrame,
+    lake: Lake,
+    limits: Thresholds = THRESHOLDS,
+    names: Collection[str] | None = None,
+) -> dict[str, DataFrame]:
+    """Replace the named mart tables, or all of them, and read them back."""
+    models = {
+        "mart_fraud_metrics": partial(marts.fraud_metrics, staged),
+        "mart_transaction_summary": partial(marts.transaction_summary, staged, holders),
+        "mart_account_risk_profile": partial(marts.account_risk_profile, staged, holders),
+    }
+    names = list(names or models)
+    writes = [partial(lake.store, TableSpec(f"marts/{name}"), models[name](limits)) for name in names]
+    return dict(zip(names, side_by_side(lake.spark, writes), strict=True))
 
 
 def build_models(
@@ -66,13 +79,7 @@ def build_models(
         views = {"stg_transactions": staged, "stg_accounts": holders}
         built |= {name: register_view(name, rows) for name, rows in views.items()}
     if MART in tags:
-        tables = {
-            "mart_fraud_metrics": marts.fraud_metrics(staged, limits),
-            "mart_transaction_summary": marts.transaction_summary(staged, holders, limits),
-            "mart_account_risk_profile": marts.account_risk_profile(staged, holders, limits),
-        }
-        writes = [partial(store_mart, lake, name, rows) for name, rows in tables.items()]
-        built |= zip(tables, side_by_side(lake.spark, writes), strict=True)
+        built |= build_marts(staged, holders, lake, limits)
         rule_book |= MART_RULES
     tested = {"bank_transactions": transactions, "bank_accounts": accounts, **built}
     lake.table(TEST_REPORT).replace(run_rules(tested, rule_book))

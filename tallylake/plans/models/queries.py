@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.operators.rules import run_rules
-from tallylake.plans.models import marts
-from tallylake.plans.models.build import build_models, control_totals, register_view, run_lake, store_mart
+from tallylake.plans.models.build import build_marts, build_models, control_totals, register_view, run_lake
 from tallylake.plans.models.staging import REJECTS, rejected_transactions, stage_accounts, stage_transactions
 from tallylake.plans.quality.rule_books import MART_RULES
 from tallylake.sources.extracts import Extracts
@@ -32,28 +31,22 @@ def staging_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_fraud_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart that gives every staged transaction a risk tier, flags and a rule-based fraud verdict."""
-    staged = stage_transactions(Extracts(spark, data_dir).transactions())
-    return store_mart(Lake.fresh(spark), "mart_fraud_metrics", marts.fraud_metrics(staged))
+    return _mart(Extracts(spark, data_dir), "mart_fraud_metrics")
 
 
 def mart_transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart of daily volume, outcome and risk per transaction type, category and account type."""
-    summary = marts.transaction_summary(*_staged(Extracts(spark, data_dir)))
-    return store_mart(Lake.fresh(spark), "mart_transaction_summary", summary)
+    return _mart(Extracts(spark, data_dir), "mart_transaction_summary")
 
 
 def mart_account_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart of each account's activity, risk measures and risk tier, with holder details."""
-    profiles = marts.account_risk_profile(*_staged(Extracts(spark, data_dir)))
-    return store_mart(Lake.fresh(spark), "mart_account_risk_profile", profiles)
+    return _mart(Extracts(spark, data_dir), "mart_account_risk_profile")
 
 
 def mart_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every declared test on the fraud and daily summary marts, as built."""
-    built = {
-        "mart_fraud_metrics": mart_fraud_metrics(spark, data_dir),
-        "mart_transaction_summary": mart_transaction_summary(spark, data_dir),
-    }
+    built = build_marts(*_staged(Extracts(spark, data_dir)), Lake.fresh(spark), names=MART_RULES)
     return run_rules(built, MART_RULES)
 
 
@@ -81,5 +74,9 @@ def lake_to_marts_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _mart(bank: Extracts, name: str) -> DataFrame:
+    return build_marts(*_staged(bank), Lake.fresh(bank.spark), names=[name])[name]
+
+
 def _staged(bank: Extracts) -> tuple[DataFrame, DataFrame]:
     return stage_transactions(bank.transactions()), stage_accounts(bank.accounts())

@@ -1,6 +1,7 @@
 """One-minute volumes of new transactions that are written once, with late ones kept apart and counted."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.numbers import as_money
 from tallylake.functions.times import MINUTE, floor_time, parse_instant
 from tallylake.operators.frames import computed_once
+from tallylake.operators.parallel import side_by_side
 from tallylake.operators.precedence import Precedence
 from tallylake.operators.totals import Totals
 from tallylake.plans.bronze.changes import ARRIVAL_ORDER, CHANGE_IDENTITY, valid_changes
@@ -64,14 +66,17 @@ def minute_window_job(
     """
     inserts, closed = lake.table(INSERTS), lake.table(CLOSED_WINDOWS)
     running, late = lake.table(RUNNING_WINDOWS.spec), lake.table(LATE_INSERTS.spec)
+    refreshes = [
+        partial(RUNNING_WINDOWS.refresh, running, inserts),
+        partial(LATE_INSERTS.refresh, late, inserts),
+    ]
     time = F.col("created_at")
     is_late = F.col("ingested_at") > time + F.lit(lateness)
     judged = {"window_start": floor_time(time, MINUTE), "is_late": is_late}
 
     def count(batch: DataFrame) -> None:
         inserts.merge(batch, _FIRST_ARRIVAL, lambda firsts: firsts.withColumns(judged))
-        RUNNING_WINDOWS.refresh(running, inserts)
-        LATE_INSERTS.refresh(late, inserts)
+        side_by_side(lake.spark, refreshes)
         last_final = F.greatest(
             batch.agg(F.max("ingested_at")).scalar() - F.lit(MINUTE + lateness),
             closed.read().agg(F.max("window_start")).scalar(),

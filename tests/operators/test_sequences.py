@@ -51,7 +51,7 @@ def test_slicing_does_not_change_the_result(configured, slice_rows):
 
 
 def test_no_row_is_lost_when_the_cuts_run_out(configured, monkeypatch):
-    monkeypatch.setattr(sequences, "MAX_CUTS", 8)
+    monkeypatch.setattr(sequences, "MAX_CUTS", 3 * sequences.MIN_CUTS_PER_KEY)
     rows = skewed_rows()
     assert looked_along(configured({SLICE_ROWS_SETTING: 1}), rows) == set(by_brute_force(rows))
 
