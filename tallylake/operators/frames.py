@@ -1,6 +1,7 @@
 """Small helpers for shaping DataFrames."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,3 +40,14 @@ def computed_once(**columns: Column) -> Column:
     it cannot push it below a generator.
     """
     return F.inline(F.array(F.struct(*named(**columns))))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute rows once and hold them while several actions read them. Lost blocks are recomputed."""
+    rows.persist()
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()

@@ -9,9 +9,13 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.operators.frames import cached, named, stack
 from tallylake.operators.joins import look_up
 from tallylake.storage.scratch import Scratch, cut_lineage
 
+# A node's outgoing edges are spread over tasks in lots of about this many.
+EDGES_PER_LOT = 10_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component`, the least node connected to it, for all nodes that have a neighbour.
@@ -80,23 +84,27 @@ def personalized_rank(edges: DataFrame, seeds: DataFrame, damping: float, passes
 
     `seeds` has one row per `node`, with `seed` values that add up to 1. `edges` carries each target's
     `share` of its source's score. A node without targets hands its score back to the seeds. Both
-    inputs are read in every pass and should be saved.
+    inputs are read more than once and should be saved.
+
+    The edges are shuffled once, a hub's in several lots, and each pass sends only the scores to them.
     """
-    senders = edges.selectExpr("source AS node", "TRUE AS sends").distinct()
-    start = seeds.join(senders, "node", "left").selectExpr("node", "seed", "sends", "seed AS score")
-    stranded = F.expr("coalesce(sum(IF(sends, 0, score)), 0)")
-    with Scratch(edges.sparkSession) as scratch:
-        state = scratch.save(start, stranded=stranded)
+    senders = edges.groupBy("source").agg(F.ceil(F.count("*") / EDGES_PER_LOT).alias("lots"))
+    allotted = look_up(edges, senders, "source", "inner").selectExpr(
+        "source AS node", "pmod(xxhash64(target), lots) AS lot", "target", "share"
+    )
+    start = seeds.join(senders.toDF("node", "lots"), "node", "left")
+    stranded = F.expr("coalesce(sum(IF(lots IS NULL, score, 0)), 0)")
+    with Scratch(edges.sparkSession) as scratch, cached(allotted.repartition("node", "lot")) as placed:
+        state = scratch.save(start.selectExpr("node", "seed", "lots", "seed AS score"), stranded=stranded)
         for _ in range(passes):
-            handed = edges.join(state.rows, F.expr("source = node")).selectExpr(
-                "target AS node", "score * share AS handed"
-            )
+            sent = state.rows.selectExpr("node", "explode(sequence(0L, lots - 1)) AS lot", "score")
+            handed = placed.join(sent, ["node", "lot"]).selectExpr("target AS node", "score * share AS gain")
             restart = 1 - damping + damping * state.measures["stranded"]
-            score = damping * F.zeroifnull(F.sum("handed")) + restart * F.max("seed")
+            score = damping * F.zeroifnull(F.sum("gain")) + restart * F.max("seed")
             scores = (
-                state.rows.unionByName(handed, allowMissingColumns=True)
+                stack([state.rows, handed])
                 .groupBy("node")
-                .agg(F.max("seed").alias("seed"), F.max("sends").alias("sends"), score.alias("score"))
+                .agg(*named(seed=F.max("seed"), lots=F.max("lots"), score=score))
             )
             state = scratch.save(scores, stranded=stranded)
         return cut_lineage(seeds.join(state.rows.select("node", "score"), "node"))

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.risk import alert_text, raises_alert
+from tallylake.functions.times import HOUR, now
 from tallylake.operators.cdc import in_source_types
+from tallylake.operators.frames import cached
 from tallylake.operators.precedence import Precedence
-from tallylake.plans.alerts.polling import ALERT_COLUMNS, risky_transactions, with_holder
+from tallylake.plans.alerts.polling import ALERT_COLUMNS, risky_transactions
 from tallylake.plans.bronze.changes import ARRIVAL_ORDER, is_delete, valid_changes
-from tallylake.schemas import ACCOUNT_COLUMNS, CHANGE_COLUMNS, TRANSACTION_COLUMNS, TRANSACTIONS, pick
+from tallylake.schemas import ACCOUNT_COLUMNS, CHANGE_COLUMNS, TIME, TRANSACTION_COLUMNS, TRANSACTIONS, pick
 from tallylake.settings import THRESHOLDS, Thresholds
 from tallylake.sources.files import require_columns
 from tallylake.storage.lake import Lake
@@ -41,6 +43,8 @@ CHANGE_ALERTS = TableSpec(
     keys=("transaction_id",),
 )
 
+ACCOUNT_WAIT = HOUR
+
 # Reads the account table. It is called for every micro-batch, so that new accounts are known at once.
 AccountSource = Callable[[], DataFrame]
 
@@ -53,19 +57,15 @@ def alert_job(
     limits: Thresholds = THRESHOLDS,
 ) -> StreamJob:
     """Store one alert for every distinct risky transaction of a known account, however late it comes."""
-    _require_holders(accounts)
     needed = {name: sql_type for name, sql_type in ALERT_COLUMNS.items() if name in TRANSACTION_COLUMNS}
-    risky = risky_transactions(require_columns(transactions, needed, "the transaction stream"), limits)
     content = F.to_json(F.array(*[F.col(name).cast("string") for name in needed]))
-    table, message = lake.table(ALERTS), alert_text(F.col("transaction_id"), F.col("risk_score"))
-
-    def describe(rows: DataFrame) -> DataFrame:
-        return with_holder(rows, accounts()).withColumn("alert_text", message)
-
-    def store(batch: DataFrame) -> None:
-        table.merge(batch.withColumn("alert_id", F.sha2(content, 256)), Precedence(ALERTS.keys), describe)
-
-    return per_batch("alerts", lake, risky, store, interval)
+    described = {
+        "alert_text": alert_text(F.col("transaction_id"), F.col("risk_score")),
+        "alert_id": F.sha2(content, 256),
+    }
+    declared = require_columns(transactions, needed, "the transaction stream")
+    risky = risky_transactions(declared, limits).withColumns(described)
+    return _storing_job(risky, accounts, lake, ALERTS, Precedence(ALERTS.keys), interval)
 
 
 def change_alert_job(
@@ -76,17 +76,35 @@ def change_alert_job(
     limits: Thresholds = THRESHOLDS,
 ) -> StreamJob:
     """Alert once per transaction, on the first change that shows it as risky, be that a later update."""
-    _require_holders(accounts)
     upserts = in_source_types(valid_changes(bronze).where(~is_delete()), TRANSACTIONS)
-    risky = upserts.where(raises_alert(limits))
-    risky = risky.select(*[name for name in CHANGE_ALERTS.columns if name in risky.columns])
-    table, first = lake.table(CHANGE_ALERTS), Precedence(CHANGE_ALERTS.keys, ARRIVAL_ORDER, "least")
-
-    def store(batch: DataFrame) -> None:
-        table.merge(with_holder(batch, accounts()), first)
+    needed = [name for name in CHANGE_ALERTS.columns if name in upserts.columns]
+    risky = upserts.where(raises_alert(limits)).select(*needed)
+    first = Precedence(CHANGE_ALERTS.keys, ARRIVAL_ORDER, "least")
+    return _storing_job(risky, accounts, lake, CHANGE_ALERTS, first, interval)
 
-    return per_batch("change_alerts", lake, risky, store, interval)
 
+def _storing_job(
+    risky: DataFrame,
+    accounts: AccountSource,
+    lake: Lake,
+    spec: TableSpec,
+    precedence: Precedence,
+    interval: timedelta,
+) -> StreamJob:
+    """Merge risky rows into an alert table with their holder's name.
 
-def _require_holders(accounts: AccountSource) -> None:
+    A transaction can arrive before its account does. Such a row waits in a side table and is tried again
+    with every micro-batch, until it has waited for `ACCOUNT_WAIT`.
+    """
     require_columns(accounts(), pick(ACCOUNT_COLUMNS, "account_id", "full_name"), "the account table")
+    alerts = lake.table(spec)
+    waiting = lake.table(TableSpec(f"{spec.name}_waiting", {**dict(risky.dtypes), "waits_until": TIME}))
+
+    def store(batch: DataFrame) -> None:
+        holders = accounts().select("account_id", "full_name", F.lit(True).alias("is_known"))
+        candidates = batch.withColumn("waits_until", now() + F.lit(ACCOUNT_WAIT)).unionByName(waiting.read())
+        with cached(candidates.join(holders, "account_id", "left")) as tried:
+            alerts.merge(tried.where("is_known").select(*spec.columns), precedence)
+            waiting.replace(tried.where(F.col("is_known").isNull() & (F.col("waits_until") > now())))
+
+    return per_batch(spec.name, lake, risky, store, interval)

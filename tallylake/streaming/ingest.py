@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.times import epoch_millis, moment
 from tallylake.operators import cdc
-from tallylake.operators.frames import stack
+from tallylake.operators.frames import cached, stack
 from tallylake.operators.parallel import side_by_side
 from tallylake.operators.precedence import Precedence
 from tallylake.plans.bronze import landing
@@ -19,7 +19,7 @@ from tallylake.schemas import CAPTURED_TABLES, CHANGE_COLUMNS, CHANGE_ORDER, Cap
 from tallylake.storage.lake import Lake
 from tallylake.storage.log import LogSpec
 from tallylake.storage.table import TableSpec
-from tallylake.streaming.jobs import DEFAULT_INTERVAL, StreamJob, cached, per_batch
+from tallylake.streaming.jobs import DEFAULT_INTERVAL, StreamJob, per_batch
 
 INGEST_INTERVAL = timedelta(seconds=10)
 

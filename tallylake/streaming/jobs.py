@@ -104,17 +104,6 @@ def _log_batches(job: StreamJob, query: StreamingQuery, after: int) -> int:
     return batches[-1].batchId if batches else after
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute a micro-batch once and hold it while several sinks read it. Lost blocks are recomputed."""
-    rows.persist()
-    try:
-        rows.count()
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def _stop_requests() -> Iterator[threading.Event]:
     """An event that is set by signals. PySpark's own handler breaks a JVM call that it interrupts."""

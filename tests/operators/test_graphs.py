@@ -25,7 +25,9 @@ def test_the_nearest_origin_wins_and_then_the_least(spark):
     assert reached == [(1, 0, 1), (2, 0, 2), (3, 1, 1), (4, 1, 2), (5, 2, 2), (9, 0, 9)]
 
 
-def test_rank_returns_from_dead_ends_to_the_seeds(spark):
+@pytest.mark.parametrize("edges_per_lot", [1, 100])
+def test_rank_returns_from_dead_ends_to_the_seeds(spark, monkeypatch, edges_per_lot):
+    monkeypatch.setattr(graphs, "EDGES_PER_LOT", edges_per_lot)
     edges = frame(spark, {**EDGES, "share": "double"}, [(1, 2, 0.25), (1, 3, 0.75), (2, 3, 1.0)])
     seeds = frame(spark, {"node": "bigint", "seed": "double"}, [(1, 1.0), (2, 0.0), (3, 0.0)])
     ranked = graphs.personalized_rank(edges, seeds, damping=0.5, passes=2)

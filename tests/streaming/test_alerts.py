@@ -1,3 +1,5 @@
+from datetime import timedelta
+
 import pytest
 
 from tallylake.sources.files import SchemaMismatch
@@ -26,6 +28,18 @@ def test_a_copy_alerts_once_while_versions_late_rows_and_new_accounts_all_do(ban
     ]
 
 
+@pytest.mark.parametrize(("wait", "alerted"), [(timedelta(hours=1), [(1,)]), (timedelta(0), [])])
+def test_an_alert_waits_a_while_for_its_account(bank, lake, monkeypatch, wait, alerted):
+    monkeypatch.setattr("tallylake.streaming.alerts.ACCOUNT_WAIT", wait)
+    job = alert_job(bank.stream("bank_transactions"), bank.accounts, lake)
+    deliver(bank.folder, "bank_transactions", [transaction(1, status="flagged")])
+    job.catch_up()
+    deliver(bank.folder, "bank_accounts", [account(1)])
+    deliver(bank.folder, "bank_transactions", [transaction(2)])
+    job.catch_up()
+    assert tuples(lake.table(ALERTS).read(), "transaction_id") == alerted
+
+
 def test_the_alerter_does_not_start_on_the_wrong_table(bank, lake):
     with pytest.raises(SchemaMismatch, match="the account table .* full_name is missing"):
         alert_job(bank.stream("bank_transactions"), bank.flags, lake)
