@@ -6,10 +6,10 @@ from argparse import ArgumentParser
 from collections.abc import Sequence
 
 from tallylake.catalog import all_queries
-from tallylake.cli import batch, reports, streams
+from tallylake.cli import batch, learning, reports, streams
 from tallylake.cli.options import Commands
 from tallylake.session import build_session
-from tallylake.storage.table import MissingTable
+from tallylake.storage.commits import MissingTable
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -33,6 +33,6 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tallylake", description="Jobs and reports of the transaction lake.")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
     subparsers.add_parser("list", help="List the ready-made queries.")
-    for group in (streams, batch, reports):
+    for group in (streams, batch, learning, reports):
         group.register(Commands(subparsers.add_parser))
     return parser

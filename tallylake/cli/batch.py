@@ -74,8 +74,7 @@ def boards(spark: SparkSession, options: Namespace) -> None:
 
 def publish(spark: SparkSession, options: Namespace) -> None:
     """Bring the serving store in step with the gold account profiles."""
-    spec = ACCOUNT_PROFILES.spec
-    profiles = open_table(spark, Lake(spark, options.lake).path(spec.name), spec)
+    profiles = open_table(spark, Lake(spark, options.lake).path(ACCOUNT_PROFILES.spec.name))
     publish_profiles(profiles, table_location(options.target))
 
 

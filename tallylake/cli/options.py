@@ -32,6 +32,7 @@ _LOCATIONS = {
     "flag-files": "Parquet file or folder in which fraud flags arrive",
     "transactions": f"the source's transaction table or silver, {_ANYWHERE}",
     "accounts": f"the source's account table or its replica, {_ANYWHERE}",
+    "flags": f"the source's table of fraud flags, {_ANYWHERE}",
     "extract": f"the table that the replica starts from, {_ANYWHERE}",
     "target": f"the serving table, {_ANYWHERE}",
 }

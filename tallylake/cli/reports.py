@@ -12,7 +12,6 @@ from tallylake.cli.options import Commands, accounts_of, show, transactions_of,
 from tallylake.plans.alerts import polling
 from tallylake.plans.alerts.alarms import current_alarms
 from tallylake.plans.quality import layers
-from tallylake.plans.silver.tables import CURRENT
 from tallylake.storage.commits import Commits
 from tallylake.storage.lake import open_table
 
@@ -70,7 +69,7 @@ def check_bronze(spark: SparkSession, options: Namespace) -> None:
 def check_silver(spark: SparkSession, options: Namespace) -> None:
     """Show the health of both silver tables, and the tier mix of the newest transactions."""
     show(layers.check_silver(spark, {"changes": options.changes, "current": options.silver}))
-    show(layers.recent_tiers(open_table(spark, options.silver, CURRENT)))
+    show(layers.recent_tiers(open_table(spark, options.silver)))
 
 
 def preview(spark: SparkSession, options: Namespace) -> None:
@@ -80,9 +79,8 @@ def preview(spark: SparkSession, options: Namespace) -> None:
 
 def superseded(spark: SparkSession, options: Namespace) -> None:
     """List what earlier runs left in a table that a retention job may remove, in the order to do it."""
-    commits = Commits(spark, options.table)
-    for commit in commits.superseded():
-        print(commits.marker(commit), commits.folder(commit), sep="\n")
+    for path in Commits(spark, options.table).unneeded_paths():
+        print(path)
 
 
 def _parameters(chosen: Query, assignments: Sequence[str]) -> dict[str, int | datetime]:

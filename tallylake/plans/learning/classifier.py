@@ -26,6 +26,7 @@ from tallylake.storage.table import TableSpec
 logger = logging.getLogger(__name__)
 
 MODEL_NAME = "fraud_flag_classifier"
+SCORES = TableSpec("scores/fraud_probability")
 QUALITY_REPORT = TableSpec("reports/classifier_quality")
 
 _INPUTS = ("txn_type", "merchant_category", "device_type", "is_international")
@@ -108,10 +109,7 @@ def train_and_score(transactions: DataFrame, flags: DataFrame, lake: Lake, cutof
         labelled = scratch.save(labelled_transactions(transactions, flags)).rows
         train(labelled.where(is_earlier)).save(model_path)
         held_out = score(PipelineModel.load(model_path), labelled.where(~is_earlier))
-        scores = lake.store(
-            TableSpec("scores/fraud_probability"),
-            held_out.select("transaction_id", "is_confirmed", "fraud_probability"),
-        )
+        scores = lake.store(SCORES, held_out.select("transaction_id", "is_confirmed", "fraud_probability"))
     report = lake.store(QUALITY_REPORT, quality(scores).withColumn("model_path", F.lit(model_path)))
     logger.info("held-out quality: %s", report.first().asDict())
     return scores

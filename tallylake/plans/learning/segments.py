@@ -11,8 +11,10 @@ from tallylake.operators.frames import named
 from tallylake.plans.models.staging import valid_transactions
 from tallylake.storage.lake import Lake
 from tallylake.storage.scratch import Scratch
+from tallylake.storage.table import TableSpec
 
 MODEL_NAME = "account_segments"
+SEGMENTS = TableSpec("scores/account_segments")
 FEATURES = ("log_count", "log_avg_amount", "avg_risk_score", "international_share")
 
 
@@ -54,9 +56,10 @@ def segment_accounts(transactions: DataFrame, lake: Lake, segments: int = 5) ->
     If no two accounts differ there is nothing to learn, and all are in segment 0.
     """
     point = F.struct(*FEATURES)
-    features = Scratch(lake.spark).save(account_features(transactions), differ=F.min(point) < F.max(point))
-    if not features.measures["differ"]:
-        return features.rows.withColumn("segment", F.lit(0))
-    model = fit_segments(features.rows, segments)
-    model.save(lake.new_model_path(MODEL_NAME))
-    return assign_segments(model, features.rows)
+    with Scratch(lake.spark) as scratch:
+        features = scratch.save(account_features(transactions), differ=F.min(point) < F.max(point))
+        if not features.measures["differ"]:
+            return lake.store(SEGMENTS, features.rows.withColumn("segment", F.lit(0)))
+        model = fit_segments(features.rows, segments)
+        model.save(lake.new_model_path(MODEL_NAME))
+        return lake.store(SEGMENTS, assign_segments(model, features.rows))

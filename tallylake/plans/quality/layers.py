@@ -9,11 +9,9 @@ from tallylake.functions.numbers import ratio
 from tallylake.functions.times import parse_instant
 from tallylake.operators.frames import named, stack
 from tallylake.plans.bronze.changes import is_delete
-from tallylake.plans.silver.tables import CHANGE_LOG, CURRENT
 from tallylake.schemas import CHANGE_ORDER
 from tallylake.storage.lake import open_table
 
-SILVER_LAYERS = {"changes": CHANGE_LOG, "current": CURRENT}
 PREVIEW_ROWS = 5
 RECENT_ROWS = 1000
 
@@ -36,7 +34,7 @@ def check_silver(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """Show the silver tables at the given locations, by layer name, and return a row of figures for each."""
     figures = []
     for layer, path in paths.items():
-        silver = open_table(spark, path, SILVER_LAYERS[layer])
+        silver = open_table(spark, path)
         preview(f"silver {layer} at {path}", silver)
         figures.append(silver_health(silver).select(F.lit(layer).alias("layer"), "*"))
     return stack(figures)

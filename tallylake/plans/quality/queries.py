@@ -8,7 +8,7 @@ from tallylake.operators.rules import run_rules
 from tallylake.plans.quality import layers, sources
 from tallylake.plans.quality.rule_books import CONSTRAINTS, FOREIGN_KEYS, LOADED_AT, SOURCE_RULES
 from tallylake.plans.quality.scores import BASELINE_DAYS, score_drift
-from tallylake.plans.silver.tables import current_state, merge_both
+from tallylake.plans.silver.tables import CHANGE_LOG, CURRENT, current_state, merge_both
 from tallylake.settings import TIMELINE
 from tallylake.sources.extracts import Extracts
 from tallylake.storage.lake import Lake
@@ -56,7 +56,7 @@ def silver_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Health of both stored silver tables: duplicate ids, leftover deletes, missing values, newest row."""
     lake = Lake.fresh(spark)
     merge_both(Extracts(spark, data_dir).changes(), lake)
-    paths = {layer: lake.path(spec.name) for layer, spec in layers.SILVER_LAYERS.items()}
+    paths = {"changes": lake.path(CHANGE_LOG.name), "current": lake.path(CURRENT.name)}
     return layers.check_silver(spark, paths)
 
 

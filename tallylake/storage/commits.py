@@ -6,6 +6,7 @@ overwritten, so a failed job leaves the table as it was and readers never see ha
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 from enum import StrEnum
@@ -13,10 +14,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallylake.schemas import Columns
 from tallylake.storage import folders
 from tallylake.storage.scratch import write_measured
 
 MARKER_FOLDER = "_commits"
+LAYOUT_FILE = "_layout.json"
 COMMIT_COLUMN = "commit"
 
 
@@ -50,6 +53,18 @@ class Commit(NamedTuple):
         return f"{self.number:010d}-{self.kind}-{self.token}"
 
 
+class Layout(NamedTuple):
+    """What a reader has to know about a folder and cannot tell from its Parquet files."""
+
+    columns: Columns
+    keys: Sequence[str]
+    partition_by: Sequence[str]
+
+
+class MissingTable(LookupError):
+    """There is no readable table at a location."""
+
+
 class ConcurrentWrite(RuntimeError):
     """Another job wrote to the table meanwhile. A table takes one writer at a time."""
 
@@ -80,6 +95,18 @@ class Commits:
         current = self.current()
         return [commit for commit in self.all() if commit not in current and commit < current[-1]]
 
+    def unneeded_paths(self) -> list[str]:
+        """Superseded markers, and then the folders of superseded and failed writes. Remove them in order."""
+        current = self.current()
+        if not current:
+            return []
+        names = folders.list_names(self.spark, self.path)
+        stored = {f"{self.path}/{name}" for name in names if name.startswith(f"{COMMIT_COLUMN}=")}
+        # A write that is still running has a higher number than any commit.
+        first_running = f"{self.path}/{COMMIT_COLUMN}={current[-1].number + 1:010d}"
+        unneeded = sorted(path for path in stored - set(map(self.folder, current)) if path < first_running)
+        return [self.marker(commit) for commit in self.all() if self.folder(commit) in unneeded] + unneeded
+
     def last_number(self) -> int:
         """The number of the newest commit; 0 if there is none."""
         return max((commit.number for commit in self.all()), default=0)
@@ -92,17 +119,26 @@ class Commits:
         """The file whose presence makes the commit count."""
         return f"{self.path}/{MARKER_FOLDER}/{commit.label}-{commit.row_count}-{commit.source_version}"
 
-    def add(self, rows: DataFrame, kind: Kind, partition_by: Sequence[str], source_version: int) -> None:
+    def layout(self) -> Layout:
+        """The layout that the newest commit was written with."""
+        commits = self.all()
+        if not commits:
+            raise MissingTable(f"no table has been written to {self.path}")
+        text = folders.read_text(self.spark, f"{self.folder(commits[-1])}/{LAYOUT_FILE}")
+        return Layout(**json.loads(text))
+
+    def add(self, rows: DataFrame, kind: Kind, layout: Layout, source_version: int) -> None:
         """Write the rows as the next commit. A patch with nothing to record leaves no trace."""
         commit = Commit(self.last_number() + 1, kind, uuid.uuid4().hex[:12], 0, source_version)
-        row_count = write_measured(rows, self.folder(commit), partition_by)["row_count"]
+        row_count = write_measured(rows, self.folder(commit), layout.partition_by)["row_count"]
         if kind is Kind.PATCH and not row_count and not source_version:
             folders.remove_own(self.spark, self.folder(commit))
             return
+        folders.write_text(self.spark, f"{self.folder(commit)}/{LAYOUT_FILE}", json.dumps(layout._asdict()))
         if self.last_number() >= commit.number:
             raise ConcurrentWrite(f"{self.path} was changed by another job during this write")
         commit = commit._replace(row_count=row_count)
-        folders.touch(self.spark, self.marker(commit))
+        folders.write_text(self.spark, self.marker(commit), "")
         self._written.append(commit)
 
     def expire_own(self) -> None:

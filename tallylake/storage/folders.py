@@ -1,5 +1,7 @@
 """The few file-system calls that the lake needs, through Hadoop so that they work on any shared store."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -34,10 +36,18 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file, which must not exist yet."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which must not exist yet."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
     file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def move_own(spark: SparkSession, path: str, new_path: str) -> None:

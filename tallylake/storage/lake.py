@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.sources.relational import Location, RelationalTable
 from tallylake.storage import folders
-from tallylake.storage.commits import MARKER_FOLDER
+from tallylake.storage.commits import MARKER_FOLDER, MissingTable
 from tallylake.storage.log import LogSpec, MessageLog
 from tallylake.storage.scratch import new_folder
-from tallylake.storage.table import MissingTable, Table, TableSpec
+from tallylake.storage.table import Table, TableSpec
 
 
 @dataclass(frozen=True)
@@ -56,14 +56,14 @@ class Lake:
         return table.read()
 
 
-def open_table(spark: SparkSession, path: str, spec: TableSpec | None = None) -> DataFrame:
+def open_table(spark: SparkSession, path: str) -> DataFrame:
     """Read whatever lies at a location: a table of this library, a Delta table or plain Parquet.
 
-    With its spec, a table can be read even before it has any files. Delta tables need the Delta Lake package.
+    Delta tables need the Delta Lake package.
     """
     try:
         if folders.exists(spark, f"{path}/{MARKER_FOLDER}"):
-            return (Table(spark, path, spec) if spec else Table.at(spark, path)).read()
+            return Table.at(spark, path).read()
         is_delta = folders.exists(spark, f"{path}/_delta_log")
         return spark.read.format("delta" if is_delta else "parquet").load(path)
     except (PySparkException, Py4JJavaError) as error:

@@ -17,7 +17,7 @@ from tallylake.operators.frames import Transform, empty_frame, named, unchanged
 from tallylake.operators.joins import KeySet
 from tallylake.operators.precedence import Precedence
 from tallylake.schemas import Columns, ddl
-from tallylake.storage.commits import COMMIT_COLUMN, Commit, Commits, Kind
+from tallylake.storage.commits import COMMIT_COLUMN, Commit, Commits, Kind, Layout
 
 # Every stored row carries its weight in a running total: a live row adds, the row that it replaced
 # subtracts, and a tombstone only remembers that its key was deleted.
@@ -30,10 +30,6 @@ MAX_PATCHES = 16
 COMPACTION_SHARE = 0.1
 
 
-class MissingTable(LookupError):
-    """There is no readable table at a location."""
-
-
 @dataclass(frozen=True)
 class TableSpec:
     """A table's place in the lake and its shape. Keyed and partitioned tables declare their columns.
@@ -56,15 +52,16 @@ class Table:
         self.path = path
         self.spec = spec
         self.commits = Commits(spark, path)
-        self._columns = spec.columns
 
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> Table:
-        """A table to read without its spec. Columns and keys are taken from its files."""
-        commits = Commits(spark, path)
-        stored = spark.read.option("basePath", path).parquet(*map(commits.folder, commits.current()))
-        columns = dict(stored.drop(SIGN, COMMIT_COLUMN).dtypes)
-        return cls(spark, path, TableSpec(path, columns, tuple(stored.schema[SIGN].metadata["keys"])))
+        """A table to read without knowing its spec."""
+        columns, keys, partition_by = Commits(spark, path).layout()
+        return cls(spark, path, TableSpec(path, columns, tuple(keys), tuple(partition_by)))
+
+    @property
+    def _columns(self) -> Columns:
+        return self.spec.columns or self.commits.layout().columns
 
     def version(self) -> int:
         """A number that rises with every write; 0 while the table does not exist."""
@@ -178,16 +175,11 @@ class Table:
         return better.select(F.inline(new_and_old)).where(F.col(SIGN).isNotNull())
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        reader = self.spark.read.option("basePath", self.path)
-        paths = [self.commits.folder(commit) for commit in commits]
-        if self._columns is None:
-            if not paths:
-                raise MissingTable(f"no table has been written to {self.path}")
-            return reader.parquet(*paths)
         columns = {**self._columns, SIGN: "int", COMMIT_COLUMN: "string"}
-        if not paths:
+        if not commits:
             return empty_frame(self.spark, columns)
-        rows = reader.schema(ddl(columns)).parquet(*paths)
+        reader = self.spark.read.option("basePath", self.path).schema(ddl(columns))
+        rows = reader.parquet(*map(self.commits.folder, commits))
         return rows.selectExpr(*columns) if self.spec.partition_by else rows
 
     def _stored(self, narrow: Transform = unchanged) -> DataFrame:
@@ -233,9 +225,8 @@ class Table:
         if kind is not Kind.PATCH:
             # Expiring before the write leaves the copy being superseded to readers that still use it.
             self.commits.expire_own()
-        described = rows.withMetadata(SIGN, {"keys": self.spec.keys})
-        self.commits.add(described, kind, partition_by, source_version)
-        self._columns = self.spec.columns or dict(rows.drop(SIGN).dtypes)
+        layout = Layout(dict(rows.drop(SIGN).dtypes), self.spec.keys, partition_by)
+        self.commits.add(rows, kind, layout, source_version)
 
 
 def _live(stored: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """From broker messages to bronze logs and table replicas."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -19,7 +20,7 @@ from tallylake.schemas import CAPTURED_TABLES, CHANGE_COLUMNS, CHANGE_ORDER, Cap
 from tallylake.storage.lake import Lake
 from tallylake.storage.log import LogSpec
 from tallylake.storage.table import TableSpec
-from tallylake.streaming.jobs import DEFAULT_INTERVAL, StreamJob, per_batch
+from tallylake.streaming.jobs import DEFAULT_INTERVAL, StreamJob, per_batch, state_width
 
 INGEST_INTERVAL = timedelta(seconds=10)
 
@@ -139,4 +140,5 @@ def field_watch_job(
         with cached(updated) as counts:
             report.merge(counts, newest)
 
-    return per_batch("field_watch", lake, undeclared_field_counts(messages, tables), store, interval)
+    job = per_batch("field_watch", lake, undeclared_field_counts(messages, tables), store, interval)
+    return replace(job, default_settings=state_width(lake.spark))

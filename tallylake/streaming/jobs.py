@@ -60,6 +60,16 @@ def per_batch(
     return StreamJob(name, lake, writer, interval)
 
 
+def state_width(spark: SparkSession) -> dict[str, str]:
+    """For a stateful job on one machine, the setting for one state store per core.
+
+    Spark would open 200. On a cluster the number is left alone, as a checkpoint fixes it for good.
+    """
+    context = spark.sparkContext
+    is_local = context.master.startswith("local")
+    return {"spark.sql.shuffle.partitions": str(context.defaultParallelism)} if is_local else {}
+
+
 def run(jobs: Sequence[StreamJob], once: bool = False) -> None:
     """Run the jobs side by side until SIGINT or SIGTERM comes or one ends, and then stop them all.
 

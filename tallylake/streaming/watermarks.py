@@ -18,7 +18,7 @@ from tallylake.schemas import TRANSACTIONS, pick
 from tallylake.settings import ALLOWED_LATENESS
 from tallylake.storage.lake import Lake
 from tallylake.storage.log import LogSpec
-from tallylake.streaming.jobs import DEFAULT_INTERVAL, StreamJob
+from tallylake.streaming.jobs import DEFAULT_INTERVAL, StreamJob, state_width
 from tallylake.streaming.windows import new_transactions
 
 DEDUPLICATED = LogSpec("bronze/transactions_deduplicated", TRANSACTIONS.change_columns)
@@ -83,4 +83,4 @@ def windowed_volume_job(
 
 def _appending_job(name: str, rows: DataFrame, lake: Lake, log: LogSpec, interval: timedelta) -> StreamJob:
     writer = rows.select(*log.columns).writeStream.format("parquet").option("path", lake.path(log.name))
-    return StreamJob(name, lake, writer, interval, _STATE_ON_DISK)
+    return StreamJob(name, lake, writer, interval, _STATE_ON_DISK | state_width(lake.spark))

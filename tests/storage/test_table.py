@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tallylake.operators.precedence import Precedence
 from tallylake.storage import commits
 from tallylake.storage import table as table_module
-from tallylake.storage.commits import ConcurrentWrite, Kind
+from tallylake.storage.commits import ConcurrentWrite, Kind, MissingTable
 from tallylake.storage.lake import open_table
-from tallylake.storage.table import SIGN, MissingTable, TableSpec
+from tallylake.storage.table import SIGN, TableSpec
 from tests.support.compare import tuples
 from tests.support.probes import data_files, failing, partitions
 from tests.support.rows import frame
@@ -72,6 +72,17 @@ def test_a_failed_write_leaves_the_table_readable_and_can_be_rerun(lake):
     assert tuples(items.read()) == [(1, 2, "b")]
 
 
+def test_retention_is_offered_old_and_failed_writes_but_not_a_running_one(lake):
+    items = lake.table(ITEMS)
+    for _ in range(2):
+        items.replace(frame(lake.spark, COLUMNS, [(1, 1, "a")]))
+    old, new = items.commits.all()
+    failed, running = (items.commits.folder(new._replace(number=number, token="other")) for number in (2, 3))
+    for folder in (failed, running):
+        Path(folder).mkdir()
+    assert items.commits.unneeded_paths() == [items.commits.marker(old), items.commits.folder(old), failed]
+
+
 def test_syncing_stores_only_the_difference(lake):
     items, wanted = lake.table(ITEMS), [(1, 1, "a"), (2, 1, None), (4, 1, "a"), (None, 2, "a")]
     items.sync(frame(lake.spark, COLUMNS, [(1, 1, "a"), (2, 1, "a"), (3, 1, "a"), (None, 1, "a")]))
@@ -130,6 +141,14 @@ def test_the_slower_of_two_writers_is_refused(lake, monkeypatch):
     assert tuples(lake.table(ITEMS).read()) == [(1, 1, "fast")]
 
 
+@pytest.mark.parametrize("changes", [[], [(1, 1, None)], [(1, 1, "007")]], ids=["none", "delete", "digits"])
+def test_a_partitioned_table_is_read_with_its_types_without_its_spec(lake, changes):
+    items = lake.table(replace(ITEMS, partition_by=("shelf",)))
+    merge(items, *changes)
+    opened = open_table(lake.spark, items.path)
+    assert (opened.dtypes, tuples(opened)) == (list(COLUMNS.items()), tuples(items.read()))
+
+
 def test_an_unreadable_location_is_named(lake):
     with pytest.raises(MissingTable, match="cannot read a table at .*/nowhere"):
         open_table(lake.spark, lake.path("nowhere"))

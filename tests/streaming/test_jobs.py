@@ -1,11 +1,13 @@
 import _thread
 import signal
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallylake.streaming import jobs
+from tests.support.probes import plan_of
 
 QUICKLY = timedelta(milliseconds=100)
 
@@ -32,3 +34,17 @@ def test_a_signal_stops_all_streams(bank, lake, number):
 def test_a_trigger_interval_must_be_positive(bank, lake):
     with pytest.raises(ValueError, match="must be positive"):
         job("restless", bank, lake, interval=timedelta(0))
+
+
+def test_batches_are_planned_adaptively_so_that_busy_keys_and_dates_are_split(bank, lake):
+    plans = []
+    job("planning", bank, lake, lambda batch: plans.append(plan_of(batch.distinct()))).catch_up()
+    assert "AdaptiveSparkPlan" in plans[0]
+
+
+def test_default_settings_yield_to_the_session_and_do_not_outlast_the_start(bank, lake):
+    defaults, seen = {"spark.sql.shuffle.partitions": "77", "spark.sql.files.maxRecordsPerFile": "5"}, []
+    probe = job("probe", bank, lake, lambda batch: seen.extend(map(batch.sparkSession.conf.get, defaults)))
+    replace(probe, default_settings=defaults).catch_up()
+    assert seen == [lake.spark.conf.get("spark.sql.shuffle.partitions"), "5"]
+    assert lake.spark.conf.get("spark.sql.files.maxRecordsPerFile") == "0"
