@@ -1,6 +1,6 @@
 import pytest
 
-from tallylake.plans.quality import layers, sources
+from tallylake.plans.quality import layers, scores, sources
 from tallylake.plans.silver.tables import CURRENT
 from tallylake.storage.commits import MissingTable
 from tests.support.compare import tuples
@@ -16,6 +16,18 @@ def test_freshness_is_graded_beyond_each_limit(spark):
     assert [grades[name] for name in tables] == ["pass", "pass", "warn", "warn", "error", "error"]
 
 
+def test_shifted_or_missing_scores_show_as_drift(spark):
+    usual = ["0.100"] * 40 + ["0.800"] * 10
+    days = [usual, usual, ["0.100"] * 10 + ["0.800"] * 40, [None] * 50]
+    rows = [
+        transaction(1, created_at=later(days=day), risk_score=score)
+        for day, day_scores in enumerate(days)
+        for score in day_scores
+    ]
+    drift = tuples(scores.score_drift(frame(spark, "bank_transactions", rows)), "txn_date", "drift")
+    assert [grade for _, grade in drift] == [None, "pass", "error", "error"]
+
+
 def test_copies_are_told_from_conflicting_versions(spark):
     rows = [*[transaction(key) for key in (1, 1, 2, 3, None, None)], transaction(2, amount="1", status=None)]
     repeated = sources.repeated_keys(frame(spark, "bank_transactions", rows), "transaction_id")
