@@ -56,8 +56,12 @@ def replay(
 
 
 def replay_in_order(log: DataFrame, arrival: str) -> Iterator[DataFrame]:
-    """A replay for a watermarked consumer: evenly sized parts, each of them one micro-batch."""
-    return replay(log, arrival, even_pauses(log, arrival), whole_parts=True)
+    """A replay for a watermarked consumer: evenly sized parts, each of them one micro-batch.
+
+    Rows that a retried write stored several times are sent once. A stream's deduplication does not
+    combine rows before its shuffle, and would get all copies of one in a single task.
+    """
+    return replay(log.distinct(), arrival, even_pauses(log, arrival), whole_parts=True)
 
 
 def _periods(arrival: str, moments: Sequence[datetime]) -> list[Column]:

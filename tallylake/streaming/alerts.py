@@ -102,8 +102,8 @@ def _storing_job(
 
     def store(batch: DataFrame) -> None:
         holders = accounts().select("account_id", "full_name", F.lit(True).alias("is_known"))
-        candidates = batch.withColumn("waits_until", now() + F.lit(ACCOUNT_WAIT)).unionByName(waiting.read())
-        with cached(candidates.join(holders, "account_id", "left")) as tried:
+        arrivals = batch.distinct().withColumn("waits_until", now() + F.lit(ACCOUNT_WAIT))
+        with cached(arrivals.unionByName(waiting.read()).join(holders, "account_id", "left")) as tried:
             alerts.merge(tried.where("is_known").select(*spec.columns), precedence)
             waiting.replace(tried.where(F.col("is_known").isNull() & (F.col("waits_until") > now())))
 

@@ -174,7 +174,7 @@ def watermark_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_windowed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """New transactions per minute and type from watermarked windows, for the minutes that have closed."""
     bank, lake = Extracts(spark, data_dir), Lake.fresh(spark)
-    for changes in replay_in_order(bank.changes(), "ingested_at"):
+    for changes in replay_in_order(bank.changes().select(*windows.INSERT_SOURCES), "ingested_at"):
         watermarks.windowed_volume_job(changes, lake).catch_up()
     return lake.log(watermarks.WINDOWED_VOLUME).read()
 

@@ -20,6 +20,9 @@ from tallylake.storage.lake import Lake
 from tallylake.storage.table import TableSpec
 from tallylake.streaming.jobs import DEFAULT_INTERVAL, StreamJob, per_batch
 
+# The bronze columns that `new_transactions` reads.
+INSERT_SOURCES = (*CHANGE_IDENTITY, *ARRIVAL_ORDER, "__op", "txn_type", "amount", "created_at")
+
 _FIRST_ARRIVAL = Precedence(CHANGE_IDENTITY, ARRIVAL_ORDER, "least")
 _INSERT_COLUMNS = {
     **pick(TRANSACTIONS.change_columns, *CHANGE_IDENTITY, *ARRIVAL_ORDER),

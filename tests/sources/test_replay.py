@@ -30,8 +30,8 @@ def test_a_replay_delivers_each_row_once_across_pauses(lake):
     assert batches_of(streams, lake) == [[1], [3, 5]]
 
 
-def test_a_longer_log_is_replayed_in_more_parts(configured, lake):
-    log = log_of(configured({PART_ROWS_SETTING: 10}), range(29, -1, -1))
+def test_a_longer_log_is_replayed_in_more_parts_and_without_copies(configured, lake):
+    log = log_of(configured({PART_ROWS_SETTING: 10}), [*range(27, -1, -1), 5, 5])
     batches = batches_of(replay_in_order(log, "at"), lake)
     assert len(batches) == 3
-    assert [minute for batch in batches for minute in batch] == list(range(30))
+    assert [minute for batch in batches for minute in batch] == list(range(28))
