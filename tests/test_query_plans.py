@@ -10,8 +10,10 @@ from tallylake.plans.bronze.landing import bronze_rows
 from tallylake.plans.gold.tables import FRAUD_SUMMARY, live_transactions
 from tallylake.plans.models import marts
 from tallylake.plans.models.staging import stage_transactions
+from tallylake.plans.silver.tables import CURRENT, merge_current
 from tallylake.schemas import TRANSACTIONS
 from tallylake.sources.extracts import Extracts
+from tallylake.storage.table import Table
 from tests.support.probes import plan_of
 
 # The reports that write nothing, so that the plan of their result shows all their work.
@@ -61,6 +63,16 @@ def test_old_versions_and_unused_columns_are_dropped_before_the_shuffle(large):
     assert "merchant" not in plan
 
 
+def test_a_merge_shuffles_each_side_once_and_reads_only_stored_ranks(large, tmp_path, monkeypatch):
+    silver, plans = Table(large.spark, str(tmp_path), CURRENT), []
+    merge_current(large.changes(), silver)
+    monkeypatch.setattr(silver.commits, "add", lambda rows, *_: plans.append(plan_of(rows)))
+    merge_current(large.changes(), silver)
+
+    assert plans[0].count("hashpartitioning(transaction_id") == 2
+    assert len(re.findall("ReadSchema: .*merchant", plans[0])) == 1
+
+
 def test_the_staging_filter_reaches_the_scan(large):
     plan = plan_of(stage_transactions(large.transactions()))
     assert re.search(r"PushedFilters: .*GreaterThan\(amount,0.00\), LessThan\(amount,1000000.00\)", plan)
