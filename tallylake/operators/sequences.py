@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallylake.operators.frames import cached
 from tallylake.operators.joins import join_null_safe
 
 # Session setting: the average number of rows in a slice.
@@ -22,6 +23,8 @@ DEFAULT_SLICE_ROWS = 20_000
 MAX_CUTS = 200_000
 # A key that draws fewer cuts than this is not worth slicing.
 MIN_CUTS_PER_KEY = 5
+# The cuts form a search tree of this width, so that three levels hold them all.
+CUTS_PER_NODE = 64
 
 
 class Look(NamedTuple):
@@ -68,6 +71,16 @@ def sum_before(value: Column) -> Look:
     )
 
 
+def rows_before() -> Look:
+    """The number of earlier rows. Rows that tie in the order are numbered in any way."""
+    return Look(
+        F.lit(1),
+        lambda name, window: F.zeroifnull(F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, -1))),
+        F.sum,
+        lambda inside, outside: inside + F.zeroifnull(outside),
+    )
+
+
 def _strictly_before(window: WindowSpec) -> WindowSpec:
     return window.rangeBetween(Window.unboundedPreceding, -1)
 
@@ -117,28 +130,37 @@ def _gather(looks: dict[str, Look], window: WindowSpec, prefix: str = "") -> lis
 
 
 def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
-    """Draw at most `MAX_CUTS` positions and fix them, so that a retried task sees the same ones."""
+    """Draw up to about `MAX_CUTS` positions and fix them, so that a retried task sees the same ones."""
     spark = rows.sparkSession
     slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    drawn = rows.select(*keys, F.struct(*order).alias("_position")).sample(1 / slice_rows, seed=1)
-    per_key = (
-        drawn.orderBy(F.xxhash64(*keys, "_position"))
-        .limit(MAX_CUTS)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
-        .where(F.size("_cuts") >= MIN_CUTS_PER_KEY)
-    )
-    fixed = per_key.toArrow()
+    with cached(rows.select(*keys, F.struct(*order).alias("_position")).sample(1 / slice_rows, seed=1)) as drawn:
+        per_key = (
+            drawn.sample(MAX_CUTS / max(drawn.count(), MAX_CUTS), seed=2)
+            .groupBy(*keys)
+            .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
+            .where(F.size("_cuts") >= MIN_CUTS_PER_KEY)
+        )
+        fixed = per_key.toArrow()
     if not fixed.num_rows:
         return None
     return _Cuts(spark.createDataFrame(fixed, per_key.schema), max(len(cuts) for cuts in fixed["_cuts"]))
 
 
 def _number_slices(rows: DataFrame, keys: Sequence[str], cuts: _Cuts) -> DataFrame:
-    """Give each row the number of its key's cuts at or before it, by binary search."""
-    rows = join_null_safe(rows, F.broadcast(cuts.per_key), keys, "left").withColumn("_slice", F.lit(0))
-    for power in reversed(range(cuts.most_per_key.bit_length())):
-        further = f"_slice + {2**power}"
-        step = F.expr(f"IF(get(_cuts, {further} - 1) <= _position, {further}, _slice)")
-        rows = rows.withColumn("_slice", step)
-    return rows.withColumn("_is_sliced", F.col("_cuts").isNotNull()).drop("_cuts")
+    """Give each row the number of its key's cuts at or before it, with one join per level of their tree."""
+    numbered = cuts.per_key.select(*keys, F.posexplode("_cuts").alias("_number", "_cut"))
+    strides = [1]
+    while strides[0] * CUTS_PER_NODE < cuts.most_per_key:
+        strides.insert(0, strides[0] * CUTS_PER_NODE)
+
+    rows = rows.withColumn("_slice", F.lit(0))
+    for stride in strides:
+        nodes = (
+            numbered.where(f"(_number + 1) % {stride} = 0")
+            .groupBy(*keys, F.expr(f"_number - _number % {stride * CUTS_PER_NODE} AS _slice"))
+            .agg(F.collect_list("_cut").alias("_cuts"))
+        )
+        passed = F.zeroifnull(F.array_size(F.filter("_cuts", lambda cut: cut <= F.col("_position"))))
+        rows = join_null_safe(rows.drop("_cuts"), F.broadcast(nodes), [*keys, "_slice"], "left")
+        rows = rows.withColumn("_slice", F.col("_slice") + stride * passed)
+    return rows.withColumn("_is_sliced", F.expr("_slice > 0 OR _cuts IS NOT NULL")).drop("_cuts")

@@ -15,6 +15,7 @@ from tallylake.operators.sequences import (
     sum_before,
 )
 from tests.support.compare import tuples
+from tests.support.probes import plan_of
 from tests.support.rows import frame
 
 COLUMNS = {"key": "string", "place": "bigint", "value": "bigint"}
@@ -80,3 +81,10 @@ def test_medians_are_exact(configured, slice_rows):
     values = frame(configured({SLICE_ROWS_SETTING: slice_rows}), COLUMNS, [*rows, ("nulls", 0, None)])
     medians = dict(tuples(exact_median(values, ["key"], "value")))
     assert medians == {key: statistics.median(values) for key, values in groups.items()}
+
+
+def test_a_key_with_a_hundred_thousand_cuts_has_a_small_plan_and_the_exact_result(configured):
+    rows = configured({SLICE_ROWS_SETTING: 3}).range(300_000).withColumn("key", F.col("id") * 0)
+    looked = look_along(rows, ["key"], ["id"], previous=last_before(F.col("id")), place=sequences.rows_before())
+    assert plan_of(looked).count(") BroadcastHashJoin") <= 7
+    assert looked.where("place = id AND previous <=> nullif(id - 1, -1)").count() == 300_000
