@@ -58,25 +58,39 @@ def _small_star(links: DataFrame) -> DataFrame:
 def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Breadth-first search from all `origins` (column `node`) at once, to any depth.
 
-    Gives every reachable `node` its least number of `hops` and the least `origin` at that distance.
+    Gives every reachable `node` its least number of `hops` and the least `origin` at that distance. The
+    edges are shuffled once, a hub's in several lots, and each hop sends only the frontier to them.
     """
     spark = edges.sparkSession
     results = Scratch(spark)
     frontier = results.save(origins.selectExpr("node", "0 AS hops", "node AS origin"))
     levels = [frontier.path]
     with Scratch(spark) as scratch:
-        steps = scratch.save(edges.selectExpr("source AS node", "target").distinct()).rows
-        for hops in count(1):
-            reached = spark.read.schema(frontier.rows.schema).parquet(*levels)
-            frontier = results.save(
-                steps.join(frontier.rows, "node")
-                .groupBy(F.col("target").alias("node"))
-                .agg(F.lit(hops).alias("hops"), F.min("origin").alias("origin"))
-                .join(reached, "node", "left_anti")
-            )
-            if not frontier.row_count:
-                return reached
-            levels.append(frontier.path)
+        senders, allotted = _in_lots(scratch.save(edges.select("source", "target").distinct()).rows)
+        hubs = scratch.save(senders.where("lots > 1")).rows
+        with cached(allotted) as placed:
+            for hops in count(1):
+                reached = spark.read.schema(frontier.rows.schema).parquet(*levels)
+                sent = frontier.rows.join(hubs, "node", "left").selectExpr(
+                    "node", "explode(sequence(0L, coalesce(lots, 1) - 1)) AS lot", "origin"
+                )
+                frontier = results.save(
+                    placed.join(sent, ["node", "lot"])
+                    .groupBy(F.col("target").alias("node"))
+                    .agg(F.lit(hops).alias("hops"), F.min("origin").alias("origin"))
+                    .join(reached, "node", "left_anti")
+                )
+                if not frontier.row_count:
+                    return reached
+                levels.append(frontier.path)
+
+
+def _in_lots(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each sending `node` with its number of `lots`, and the edges partitioned and sorted by node and `lot`."""
+    outgoing = edges.withColumnRenamed("source", "node")
+    senders = outgoing.groupBy("node").agg(F.ceil(F.count("*") / EDGES_PER_LOT).alias("lots"))
+    allotted = look_up(outgoing, senders, "node", "inner").withColumn("lot", F.expr("pmod(xxhash64(target), lots)"))
+    return senders, allotted.drop("lots").repartition("node", "lot").sortWithinPartitions("node", "lot")
 
 
 def personalized_rank(edges: DataFrame, seeds: DataFrame, damping: float, passes: int) -> DataFrame:
@@ -88,13 +102,10 @@ def personalized_rank(edges: DataFrame, seeds: DataFrame, damping: float, passes
 
     The edges are shuffled once, a hub's in several lots, and each pass sends only the scores to them.
     """
-    senders = edges.groupBy("source").agg(F.ceil(F.count("*") / EDGES_PER_LOT).alias("lots"))
-    allotted = look_up(edges, senders, "source", "inner").selectExpr(
-        "source AS node", "pmod(xxhash64(target), lots) AS lot", "target", "share"
-    )
-    start = seeds.join(senders.toDF("node", "lots"), "node", "left")
+    senders, allotted = _in_lots(edges)
+    start = seeds.join(senders, "node", "left")
     stranded = F.expr("coalesce(sum(IF(lots IS NULL, score, 0)), 0)")
-    with Scratch(edges.sparkSession) as scratch, cached(allotted.repartition("node", "lot")) as placed:
+    with Scratch(edges.sparkSession) as scratch, cached(allotted) as placed:
         state = scratch.save(start.selectExpr("node", "seed", "lots", "seed AS score"), stranded=stranded)
         for _ in range(passes):
             sent = state.rows.selectExpr("node", "explode(sequence(0L, lots - 1)) AS lot", "score")

@@ -2,13 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.numbers import ratio
-from tallylake.functions.times import DAY, slot_number
+from tallylake.functions.times import DAY, epoch_micros
 from tallylake.operators import graphs
 from tallylake.operators.joins import look_up
+from tallylake.operators.timelines import Timeline
 from tallylake.storage.scratch import Scratch, cut_lineage
 
 
@@ -50,38 +51,45 @@ def round_trips(payments: DataFrame, within: timedelta = DAY) -> DataFrame:
     """Three payments in a row that bring money back to its sender through two other accounts.
 
     Joining payments end to end would pair everything a busy account receives with everything it sends.
-    So the cycles among accounts are found first, and payments are fetched only along those: starting
-    on the leg that has fewest, and each time only from the periods that can still fit.
+    So the cycles among accounts are found first, and each payment on a cycle's quietest leg is tried as
+    the first, second and third of a trip. The latest payment that could close the trip limits the range
+    of time for the following leg, so every pair of payments that is formed is part of a result.
     """
-    timed = transfers(payments).where("created_at IS NOT NULL")
-    links = cut_lineage(timed.groupBy("source", "target").agg(F.count("*").alias("weight")))
-    candidates = timed.select(
-        "source",
-        "target",
-        slot_number(F.col("created_at"), within).alias("period"),
-        F.struct("created_at", "payment_id", "source", "target", "amount").alias("payment"),
-    )
-    not_before = F.expr("element_at(trip, -1).created_at") - F.lit(within)
-    not_after = F.expr("trip[0].created_at") + F.lit(within)
-    periods = F.sequence(slot_number(not_before, within), slot_number(not_after, within))
-
-    def along_leg(trips: DataFrame, number: int) -> DataFrame:
-        return trips.withColumns({end: F.expr(f"legs[{number}].{end}") for end in ("source", "target")})
-
-    cycles = graphs.directed_triangles(links).select(F.sort_array("legs").alias("legs"))
-    trips = along_leg(cycles, 0).join(candidates, ["source", "target"])
-    trips = trips.select("legs", F.array("payment").alias("trip"))
-    for number in (1, 2):
-        trips = (
-            along_leg(trips, number)
-            .withColumn("period", F.explode(periods))
-            .join(candidates, ["source", "target", "period"])
-            .where(F.col("payment.created_at").between(not_before, not_after))
-            .select("legs", F.sort_array(F.array_append("trip", F.col("payment"))).alias("trip"))
-        )
+    ends, limit = ["source", "target"], within // timedelta(microseconds=1)
+    event = F.struct(epoch_micros(F.col("created_at")).alias("at"), "payment_id", "source", "amount", "created_at")
+    timed = transfers(payments).where("created_at IS NOT NULL").select(*ends, event.alias("event"))
+
+    def along(trips: DataFrame, leg: str) -> DataFrame:
+        return trips.withColumns({end: F.col(leg)[end] for end in ends})
+
+    def by_place(*times: str) -> Column:
+        return F.array(*map(F.expr, times))[F.col("place")]
+
+    with Scratch(payments.sparkSession) as scratch:
+        links = scratch.save(timed.groupBy(ends).agg(F.count("*").alias("weight"))).rows
+        quietest = "int(array_position(legs, array_min(legs)))"
+        cycles = scratch.save(
+            graphs.directed_triangles(links).selectExpr(
+                "array_min(legs) AS own", f"legs[{quietest} % 3] AS next", f"legs[({quietest} + 1) % 3] AS closing"
+            )
+        ).rows
+        used = timed.join(cycles.selectExpr("inline(array(own, next, closing))").distinct(), ends, "left_semi")
+        timeline = Timeline(used, ends, scratch)
+
+        trips = along(cycles, "own").join(timed, ends)
+        trips = trips.selectExpr("next", "closing", "event AS p", "explode(array(0, 1, 2)) AS place")
+        closing_until = by_place(f"p.at + {limit}", "p.at - 1", "p.at - 1")
+        trips = timeline.latest(along(trips, "closing"), closing_until).withColumnRenamed("event", "last")
+        trips = timeline.between(
+            along(trips, "next"),
+            after=by_place("p.at", "p.at", f"p.at - {limit} - 1"),
+            until=by_place("last.at - 1", f"last.at + {limit}", "last.at - 1"),
+        ).withColumnRenamed("event", "q")
+        closing_after = by_place("q.at", f"q.at - {limit} - 1", "q.at")
+        trips = timeline.between(along(trips, "closing"), closing_after, closing_until)
+        trips = cut_lineage(trips.selectExpr("sort_array(array(p, q, event)) AS trip"))
     return (
         trips.selectExpr("trip[0] AS a", "trip[1] AS b", "trip[2] AS c")
-        .where("a.created_at < b.created_at AND b.created_at < c.created_at AND a.target = b.source")
         .selectExpr(
             "a.payment_id AS first_payment_id",
             "b.payment_id AS second_payment_id",

@@ -1,4 +1,9 @@
+import random
+from datetime import timedelta
 from decimal import Decimal
+from itertools import permutations
+
+import pytest
 
 from tallylake.plans.payments.flows import round_trips
 from tests.support.compare import tuples
@@ -26,3 +31,24 @@ def test_the_payments_of_a_hub_are_not_paired_with_each_other(spark):
     closing = frame(spark, "bank_payments", [payment(-1, 60_000, 7, created_at=later(hours=1))])
     trips = round_trips(closing.unionByName(spokes, allowMissingColumns=True))
     assert tuples(trips, "account_a", "account_b", "account_c") == [(7, -1, 60_000)]
+
+
+def test_dense_payments_with_tied_times_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr("tallylake.operators.timelines.EVENTS_PER_LOT", 2)
+    draw = random.Random(8)
+    legs = [(key, *draw.sample(range(4), 2), later(hours=6 * draw.randrange(9))) for key in range(110)]
+    expected = [
+        (a[0], b[0], c[0])
+        for a, b, c in permutations(legs, 3)
+        if (a[2], b[2], c[2]) == (b[1], c[1], a[1]) and a[3] < b[3] < c[3] <= a[3] + timedelta(hours=24)
+    ]
+    trips = round_trips(frame(spark, "bank_payments", [payment(*leg[:3], created_at=leg[3]) for leg in legs]))
+    assert tuples(trips, "first_payment_id", "second_payment_id", "third_payment_id") == sorted(expected)
+
+
+@pytest.mark.parametrize(("early_payments", "trip_count"), [(0, 0), (3, 18_000)])
+def test_two_busy_legs_are_paired_only_where_they_make_a_trip(spark, early_payments, trip_count):
+    """Pairing them all would make 36 million rows in one task."""
+    legs = [(1, 2)] * early_payments + [(2, 3)] * 6_000 + [(1, 2)] * 6_000 + [(3, 1)]
+    payments = [payment(key, *leg, created_at=later(seconds=key)) for key, leg in enumerate(legs)]
+    assert round_trips(frame(spark, "bank_payments", payments)).count() == trip_count
