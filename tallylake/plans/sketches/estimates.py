@@ -15,6 +15,7 @@ from tallylake.settings import THRESHOLDS, Thresholds
 DISTINCT_SKETCH_BITS = 14
 # Quantiles are off by at most one part in this many, in rank.
 QUANTILE_ACCURACY = 1000
+SKETCH_GROUPS = 1_000
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 
@@ -85,15 +86,27 @@ def heavy_hitters(rows: DataFrame, dimensions: Sequence[str], share: float = 0.0
 
     The frequent-items sketch is sized to miscount by under a tenth of that share, and the cut lies at
     three quarters of it. The error can thus neither hide such a value nor admit one half as frequent.
+    The tasks' sketches are merged in `SKETCH_GROUPS` groups first, so that no task has to merge them all.
     """
     reported, tracked = round(2 / share), round(40 / share)
+    sketches = [
+        F.expr(
+            f"struct(count({name}) AS total, approx_top_k_accumulate(string({name}), {tracked})"
+            f" FILTER (WHERE {name} IS NOT NULL) AS sketch) AS {name}"
+        )
+        for name in dimensions
+    ]
     summaries = [
-        f"struct('{name}' AS dimension, count({name}) AS total_count,"
-        f" approx_top_k(string({name}), {reported}, {tracked}) FILTER (WHERE {name} IS NOT NULL) AS items)"
+        f"struct('{name}' AS dimension, sum({name}.total) AS total_count,"
+        f" approx_top_k_estimate(approx_top_k_combine({name}.sketch, {tracked}), {reported}) AS items)"
         for name in dimensions
     ]
     return (
-        rows.selectExpr(f"array({', '.join(summaries)}) AS summaries")
+        rows.withColumn("_group", F.spark_partition_id() % SKETCH_GROUPS)
+        .groupBy("_group")
+        .agg(*sketches)
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"array({', '.join(summaries)}) AS summaries"))
         .select(F.inline("summaries"))
         .selectExpr("dimension", "inline(items) AS (item, estimated_count)", "total_count")
         .where(F.col("estimated_count") >= 0.75 * share * F.col("total_count"))
