@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -16,7 +17,10 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024**2
 
 # What a value takes in a join's hash table, apart from any text in it.
 _BYTES_PER_VALUE = 48
-_RANGED_TYPES = ("int", "bigint", "date", "timestamp_ntz")
+_INTEGER_TYPES = ("int", "bigint")
+_RANGED_TYPES = (*_INTEGER_TYPES, "date", "timestamp_ntz")
+# The most ranges of one column that a scan is given to skip by.
+MAX_RANGES = 32
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -40,7 +44,8 @@ class KeySet:
     """Values to keep in, or drop from, a much larger table.
 
     The set is measured once. If it is small it is broadcast, so the table is not shuffled; otherwise
-    the join shuffles as usual. Its value ranges go to the table's scan, which skips files by them.
+    the join shuffles as usual. Its value ranges go to the table's scan, which skips row groups and
+    pages by them, so one old key beside many new ones does not make it read all that lies between.
     `values` is read more than once and should be cheap to compute. Giving its `row_count`, where that
     is known, can save measuring it.
     """
@@ -99,9 +104,27 @@ class KeySet:
             if sql_type in _RANGED_TYPES:
                 low, high, has_null = self._measures[f"range_{name}"]
                 within = F.col(name).between(F.lit(low).cast(sql_type), F.lit(high).cast(sql_type))
+                within &= self._clusters.get(name, F.lit(True))
                 rows = rows.where(within | F.isnull(name) if has_null else within)
         return rows
 
+    @cached_property
+    def _clusters(self) -> dict[str, Column]:
+        """For a set that is small enough to broadcast, tight conditions on its integer columns."""
+        names = [name for name, sql_type in self._types.items() if sql_type in _INTEGER_TYPES]
+        if not names or not self._is_small():
+            return {}
+        values = self.values.select(*names).toArrow()
+        distinct = {name: np.unique(values[name].drop_null().to_numpy()) for name in names}
+        return {name: _within_clusters(name, distinct[name]) for name in names if len(distinct[name])}
+
+
+def _within_clusters(name: str, values: np.ndarray) -> Column:
+    """The ranges that remain when the widest gaps between sorted integers are left out."""
+    gaps = np.sort(np.argsort(-np.diff(values.astype(float)))[: MAX_RANGES - 1])
+    ranges = zip(values[np.append(0, gaps + 1)], values[np.append(gaps, -1)], strict=True)
+    return F.expr(" OR ".join(f"(`{name}` >= {low} AND `{name}` <= {high})" for low, high in ranges))
+
 
 def _measure(types: dict[str, str]) -> Column:
     """Aggregate: the size of the columns, and their ranges as text, which holds any year."""

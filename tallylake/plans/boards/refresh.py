@@ -9,11 +9,10 @@ from tallylake.operators.parallel import side_by_side
 from tallylake.plans.boards import fraud, health
 from tallylake.plans.boards.ranges import TimeRange
 from tallylake.storage.lake import Lake
-from tallylake.storage.table import TableSpec
 
 
 def refresh_boards(transactions: DataFrame, accounts: DataFrame, lake: Lake, as_of: datetime) -> None:
-    """Replace one table per panel with what it shows for its dashboard's recent period."""
+    """Publish one Parquet table per panel with what it shows for its dashboard's recent period."""
     fraud_rows = TimeRange.last(fraud.RECENT_PERIOD, as_of).select(transactions)
     health_rows = TimeRange.last(health.RECENT_PERIOD, as_of).select(transactions)
     panels = {
@@ -25,5 +24,5 @@ def refresh_boards(transactions: DataFrame, accounts: DataFrame, lake: Lake, as_
         "health_breakdowns": health.breakdowns(health_rows),
         "health_top_accounts": health.top_accounts(health_rows, accounts),
     }
-    writes = [partial(lake.table(TableSpec(f"boards/{name}")).replace, rows) for name, rows in panels.items()]
+    writes = [partial(lake.publish, f"boards/{name}", rows) for name, rows in panels.items()]
     side_by_side(lake.spark, writes)

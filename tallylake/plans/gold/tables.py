@@ -22,7 +22,7 @@ from tallylake.settings import THRESHOLDS, Thresholds
 from tallylake.storage.derived import Derivation, Revision, RunningTotals
 from tallylake.storage.lake import Lake
 from tallylake.storage.scratch import Scratch
-from tallylake.storage.table import SIGN, Table, TableSpec
+from tallylake.storage.table import IS_REMOVED, SIGN, Table, TableSpec
 
 # What each live transaction currently contributes to gold. A delete carries only its key, so the
 # incremental refresh needs this record to know what to take back.
@@ -224,11 +224,23 @@ class GoldLayer:
 
     def apply(self, bronze: DataFrame, limits: Thresholds = THRESHOLDS) -> None:
         """Revise the groups that bronze changes affect. Changes may come in any order, and twice."""
-        source = self._contributions
-        merge_contributions(bronze, source, limits)
-        side_by_side(self._spark, [partial(gold.refresh, table, source) for gold, table in self._tables])
-
-    def rebuild(self, current: DataFrame) -> None:
-        """Replace the tables with the aggregates of a whole current state."""
-        live = contributions(current)
-        side_by_side(self._spark, [partial(table.replace, gold.build(live)) for gold, table in self._tables])
+        merge_contributions(bronze, self._contributions, limits)
+        self._refresh()
+
+    def follow(self, silver_records: DataFrame) -> None:
+        """Like `apply`, for records of the silver current state, removals included."""
+        self._merge_records(silver_records)
+        self._refresh()
+
+    def rebuild(self, silver: Table) -> None:
+        """Aggregate the tables anew from the stored current state, so that streams can carry on from there."""
+        self._merge_records(silver.records())
+        live, version = self._contributions.read(), self._contributions.version()
+        side_by_side(self._spark, [partial(table.replace, gold.build(live), version) for gold, table in self._tables])
+
+    def _merge_records(self, records: DataFrame) -> None:
+        is_left_out = F.col(IS_REMOVED) | (F.col("amount") <= 0)
+        self._contributions.merge(records, LATEST_CHANGE, _with_terms, deleted=is_left_out)
+
+    def _refresh(self) -> None:
+        side_by_side(self._spark, [partial(gold.refresh, table, self._contributions) for gold, table in self._tables])

@@ -48,14 +48,14 @@ def build_marts(
     limits: Thresholds = THRESHOLDS,
     names: Collection[str] | None = None,
 ) -> dict[str, DataFrame]:
-    """Replace the named mart tables, or all of them, and read them back."""
+    """Publish the named marts, or all of them, as plain Parquet, and read them back."""
     models = {
         "mart_fraud_metrics": partial(marts.fraud_metrics, staged),
         "mart_transaction_summary": partial(marts.transaction_summary, staged, holders),
         "mart_account_risk_profile": partial(marts.account_risk_profile, staged, holders),
     }
     names = list(names or models)
-    writes = [partial(lake.store, TableSpec(f"marts/{name}"), models[name](limits)) for name in names]
+    writes = [partial(lake.publish, f"marts/{name}", models[name](limits)) for name in names]
     return dict(zip(names, side_by_side(lake.spark, writes), strict=True))
 
 
@@ -112,6 +112,5 @@ def run_lake(
     """
     silver = lake.table(CURRENT)
     merge_current(bronze, silver, limits)
-    current = silver.read()
-    GoldLayer(lake).rebuild(current)
-    return build_models(as_source_rows(current), accounts, lake, limits=limits)
+    GoldLayer(lake).rebuild(silver)
+    return build_models(as_source_rows(silver.read()), accounts, lake, limits=limits)

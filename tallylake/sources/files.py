@@ -14,13 +14,15 @@ class SchemaMismatch(ValueError):
     """A source lacks a declared column or holds it under another type."""
 
 
-def stream_parquet(spark: SparkSession, path: str, columns: Columns, limit_batches: bool = True) -> DataFrame:
+def stream_parquet(
+    spark: SparkSession, path: str, columns: Columns, limit_batches: bool = True, **options: str
+) -> DataFrame:
     """Stream a folder of Parquet files as they appear, oldest first, or a single file."""
     if is_file(spark, path):
         # The file source takes a folder or a pattern, but not the plain name of a file.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
-    reader = spark.readStream.schema(ddl(columns))
+    reader = spark.readStream.schema(ddl(columns)).options(**options)
     if limit_batches:
         batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
         reader = reader.option("maxBytesPerTrigger", batch_bytes)

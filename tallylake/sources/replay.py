@@ -4,64 +4,48 @@ The files of a stored log are in no particular order, whereas a watermark needs
 restart needs a point to stop at.
 """
 
-import math
 from collections.abc import Iterator, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.functions.times import moment
+from tallylake.functions.times import moment, slot_number
 from tallylake.sources.files import stream_parquet
 from tallylake.storage import folders
 from tallylake.storage.scratch import Scratch
 
-# Session setting: about how many rows `even_pauses` leaves between two pauses.
-PART_ROWS_SETTING = "spark.tallylake.replayPartRows"
-DEFAULT_PART_ROWS = 1_000_000_000
-
 
 def split_at(log: DataFrame, arrival: str, moments: Sequence[datetime]) -> list[DataFrame]:
     """The log cut into consecutive parts by its arrival time. Each moment starts a part."""
     return [log.where(condition) for condition in _periods(arrival, moments)]
 
 
-def even_pauses(log: DataFrame, arrival: str) -> list[datetime]:
-    """Moments that cut the log into parts of a set size, so that a consumer's state does not grow with it."""
-    part_rows = int(log.sparkSession.conf.get(PART_ROWS_SETTING, str(DEFAULT_PART_ROWS)))
-    parts = max(math.ceil(log.count() / part_rows), 2)
-    shares = [number / parts for number in range(1, parts)]
-    return sorted(set(log.agg(F.percentile_approx(arrival, shares)).first()[0] or ()))
+def replay(log: DataFrame, arrival: str, pauses: Sequence[datetime]) -> Iterator[DataFrame]:
+    """Yield the same stream at each pause that has new rows and at the end, with more of the log each time.
 
+    Run the consumer to completion on every stream yielded. The log is read only once.
+    """
+    part = F.coalesce(*[F.when(condition, number) for number, condition in enumerate(_periods(arrival, pauses))])
+    return _replay_parts(log, part, limit_batches=True)
 
-def replay(
-    log: DataFrame, arrival: str, pauses: Sequence[datetime], whole_parts: bool = False
-) -> Iterator[DataFrame]:
-    """Yield the same stream once per pause and once at the end, with more of the log in it each time.
 
-    Run the consumer to completion on every stream yielded. Rows within a part are unordered, so a
-    watermarked consumer needs `whole_parts`: one micro-batch for each. The log is read only once.
-    """
-    spark, periods = log.sparkSession, _periods(arrival, pauses)
-    part = F.coalesce(*[F.when(condition, number) for number, condition in enumerate(periods)])
+def replay_in_order(log: DataFrame, arrival: str, span: timedelta) -> Iterator[DataFrame]:
+    """A replay for a watermarked consumer: one micro-batch per span of arrival time, whatever its size."""
+    return _replay_parts(log, slot_number(F.col(arrival), span), limit_batches=False)
+
+
+def _replay_parts(log: DataFrame, part: Column, limit_batches: bool) -> Iterator[DataFrame]:
+    spark = log.sparkSession
     with Scratch(spark) as scratch:
         waiting, inbox = f"{scratch.folder}/waiting", f"{scratch.folder}/inbox"
-        log.withColumn("replay_part", part).write.partitionBy("replay_part").parquet(waiting)
+        log.withColumn("part", part).write.partitionBy("part").parquet(waiting)
+        numbers = [name.removeprefix("part=") for name in folders.list_names(spark, waiting)]
         folders.make_folder(spark, inbox)
-        for number in range(len(periods)):
-            if folders.exists(spark, f"{waiting}/replay_part={number}"):
-                folders.move_own(spark, f"{waiting}/replay_part={number}", f"{inbox}/{number}")
-            yield stream_parquet(spark, f"{inbox}/*", dict(log.dtypes), limit_batches=not whole_parts)
-
-
-def replay_in_order(log: DataFrame, arrival: str) -> Iterator[DataFrame]:
-    """A replay for a watermarked consumer: evenly sized parts, each of them one micro-batch.
-
-    Rows that a retried write stored several times are sent once. A stream's deduplication does not
-    combine rows before its shuffle, and would get all copies of one in a single task.
-    """
-    return replay(log.distinct(), arrival, even_pauses(log, arrival), whole_parts=True)
+        for number in sorted(map(int, filter(str.isdigit, numbers))):
+            folders.rename(spark, f"{waiting}/part={number}", f"{inbox}/{number}")
+            yield stream_parquet(spark, f"{inbox}/*", dict(log.dtypes), limit_batches)
 
 
 def _periods(arrival: str, moments: Sequence[datetime]) -> list[Column]:

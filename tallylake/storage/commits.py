@@ -135,10 +135,12 @@ class Commits:
             folders.remove_own(self.spark, self.folder(commit))
             return
         folders.write_text(self.spark, f"{self.folder(commit)}/{LAYOUT_FILE}", json.dumps(layout._asdict()))
-        if self.last_number() >= commit.number:
-            raise ConcurrentWrite(f"{self.path} was changed by another job during this write")
         commit = commit._replace(row_count=row_count)
         folders.write_text(self.spark, self.marker(commit), "")
+        # Looking only after the marker is written means that of two rivals at least one sees the other.
+        if any(other.number >= commit.number for other in self.all() if other != commit):
+            folders.remove_own(self.spark, self.marker(commit))
+            raise ConcurrentWrite(f"{self.path} was changed by another job during this write")
         self._written.append(commit)
 
     def expire_own(self) -> None:

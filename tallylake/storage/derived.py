@@ -19,6 +19,10 @@ from tallylake.storage.scratch import Scratch
 from tallylake.storage.table import SIGN, Table, TableSpec
 
 
+class UnrelatedSource(RuntimeError):
+    """A table holds rows that did not come from the source it is to follow, and would lose them."""
+
+
 class Revision(NamedTuple):
     """The keys of a derived table that changes affect, and the rows that those keys have now."""
 
@@ -45,7 +49,9 @@ class Derivation(ABC):
         reflected, version = target.source_version(), source.version()
         if reflected == version:
             return
-        changes = source.changes_since(reflected) if 0 < reflected < version else None
+        if reflected > version or (not reflected and any(commit.row_count for commit in target.commits.current())):
+            raise UnrelatedSource(f"{target.path} was not built from {source.path}; rebuild both in batch first")
+        changes = source.changes_since(reflected) if reflected else None
         if changes is None:
             target.replace(self.build(source.read()), version)
             return

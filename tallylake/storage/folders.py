@@ -50,8 +50,8 @@ def read_text(spark: SparkSession, path: str) -> str:
         return stream.readAllBytes().decode()
 
 
-def move_own(spark: SparkSession, path: str, new_path: str) -> None:
-    """Rename a file or folder that the caller made in this run."""
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not in use."""
     file_system, location = _locate(spark, path)
     if not file_system.rename(location, _locate(spark, new_path)[1]):
         raise OSError(f"cannot move {path} to {new_path}")

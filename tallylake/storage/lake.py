@@ -14,6 +14,7 @@ from tallylake.storage import folders
 from tallylake.storage.commits import MARKER_FOLDER, MissingTable
 from tallylake.storage.log import LogSpec, MessageLog
 from tallylake.storage.scratch import new_folder
+from tallylake.storage.serving import publish_parquet
 from tallylake.storage.table import Table, TableSpec
 
 
@@ -55,6 +56,11 @@ class Lake:
         table.replace(rows)
         return table.read()
 
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store rows as plain Parquet, for readers outside this library, and read them back."""
+        publish_parquet(rows, self.path(name))
+        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+
 
 def open_table(spark: SparkSession, path: str) -> DataFrame:
     """Read whatever lies at a location: a table of this library, a Delta table or plain Parquet.

@@ -1,9 +1,13 @@
 """Append-only Parquet folders that hold each broker message once."""
 
+import json
 import secrets
+from contextlib import suppress
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.operators.frames import empty_frame
@@ -11,6 +15,8 @@ from tallylake.schemas import Columns, ddl
 from tallylake.sources.files import stream_parquet
 from tallylake.storage import folders
 
+OFFSETS_FOLDER = "_offsets"
+
 _OffsetRanges = dict[tuple, tuple[int, int]]
 
 
@@ -35,7 +41,7 @@ class MessageLog:
         self.path = path
         self.spec = spec
         self._lane = [name for name in ("topic", "msg_partition") if name in spec.columns]
-        self._highest_offsets: dict[tuple, int] | None = None
+        self._own_offsets_file: str | None = None
 
     def read(self) -> DataFrame:
         """All rows under the declared schema. Columns that older files lack are null."""
@@ -49,8 +55,7 @@ class MessageLog:
         return stream_parquet(self.spark, self.path, self.spec.columns)
 
     def append(self, rows: DataFrame) -> None:
-        """Add the rows as they are, in files of even size."""
-        self._highest_offsets = None
+        """Add rows that came from no message and have no position, in files of even size."""
         partition_by = self.spec.partition_by
         writer = rows.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by)
         # Hadoop stages files by attempt number, and would publish a crashed write's files with these.
@@ -59,29 +64,57 @@ class MessageLog:
     def append_new(self, rows: DataFrame) -> None:
         """Add the rows at positions that the log lacks.
 
-        The highest stored offset of each broker partition is read once and then kept up to date, so a
-        batch that only moves forward, which is the normal case, does not read the log at all.
+        Before every append, the highest offset of each broker partition is noted beside the log. A batch
+        that only moves forward, which is the normal case, does not read the log at all, not even after a
+        restart. Any other reads the offsets in just the ranges that it overlaps.
         """
-        if not folders.list_names(self.spark, self.path):
-            self.append(rows)
-            return
         offered = self._offset_ranges(rows)
         if not offered:
+            if not folders.list_names(self.spark, self.path):
+                self.append(rows)
             return
-        highest = self._highest_offsets
-        if highest is None:
-            highest = {lane: high for lane, (_, high) in self._offset_ranges(self.read()).items()}
-        overlaps = [low for lane, (low, _) in offered.items() if lane in highest and low <= highest[lane]]
+        number, highest = self._highest_offsets()
+        overlaps = [
+            self._in_lane(lane) & F.col("msg_offset").between(low, high)
+            for lane, (low, high) in offered.items()
+            if lane in highest and low <= highest[lane]
+        ]
         if overlaps:
             position = [*self._lane, "msg_offset"]
-            seen = self.read().where(F.col("msg_offset") >= min(overlaps)).select(*position).distinct()
+            seen = self.read().where(_any_of(overlaps)).select(*position).distinct()
             rows = rows.join(seen, position, "left_anti").select(*rows.columns)
+        raised = {lane: max(high, highest.get(lane, high)) for lane, (_, high) in offered.items()}
+        self._note_offsets(number + 1, highest | raised)
         self.append(rows)
-        self._highest_offsets = highest | {
-            lane: max(high, highest.get(lane, high)) for lane, (_, high) in offered.items()
-        }
+
+    def _in_lane(self, lane: tuple) -> Column:
+        return reduce(and_, [F.col(name) == value for name, value in zip(self._lane, lane, strict=True)])
+
+    def _highest_offsets(self) -> tuple[int, dict[tuple, int]]:
+        """The number and content of the last note. Without a whole one, the log itself is read."""
+        folder = f"{self.path}/{OFFSETS_FOLDER}"
+        number = max(map(int, filter(str.isdigit, folders.list_names(self.spark, folder))), default=0)
+        if number:
+            with suppress(json.JSONDecodeError):
+                noted = json.loads(folders.read_text(self.spark, f"{folder}/{number}"))
+                return number, {tuple(lane): high for *lane, high in noted}
+        stored = self._offset_ranges(self.read()) if folders.list_names(self.spark, self.path) else {}
+        return number, {lane: high for lane, (_, high) in stored.items()}
+
+    def _note_offsets(self, number: int, highest: dict[tuple, int]) -> None:
+        path = f"{self.path}/{OFFSETS_FOLDER}/{number}"
+        folders.write_text(self.spark, path, json.dumps([[*lane, high] for lane, high in highest.items()]))
+        if self._own_offsets_file:
+            folders.remove_own(self.spark, self._own_offsets_file)
+        self._own_offsets_file = path
 
     def _offset_ranges(self, rows: DataFrame) -> _OffsetRanges:
         """Lowest and highest offset per broker partition: one small row each, whatever the data size."""
         ranges = rows.groupBy(*self._lane).agg(F.min("msg_offset"), F.max("msg_offset"))
-        return {tuple(lane): (low, high) for *lane, low, high in ranges.collect()}
+        return {tuple(lane): (low, high) for *lane, low, high in ranges.collect() if low is not None}
+
+
+def _any_of(conditions: list[Column]) -> Column:
+    """A balanced tree, which stays shallow for thousands of broker partitions."""
+    half = len(conditions) // 2
+    return _any_of(conditions[:half]) | _any_of(conditions[half:]) if half else conditions[0]

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from tallylake.storage.folders import remove_own
 
+# A lookup by key reads whole Parquet pages, so they are kept short.
+PAGE_ROWS = 1_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a local session may do without the setting."""
@@ -37,7 +40,7 @@ def write_measured(
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     observed = rows.observe(observation, F.expr("count(*) AS row_count"), *named)
-    observed.write.partitionBy(*partition_by).parquet(path)
+    observed.write.option("parquet.page.row.count.limit", PAGE_ROWS).partitionBy(*partition_by).parquet(path)
     return observation.get
 
 

@@ -1,13 +1,21 @@
 """Publication of a lake table to the store that dashboards read."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallylake.sources.relational import Location, RelationalTable
-from tallylake.storage.table import Table, TableSpec
+from tallylake.storage import folders
+from tallylake.storage.commits import MARKER_FOLDER
+from tallylake.storage.table import TableSpec
+
+# An empty file by which a publication is told from a folder that holds something else.
+PUBLISHED_MARKER = "_PUBLISHED"
 
 
 def publish(rows: DataFrame, spec: TableSpec, target: Location) -> None:
@@ -18,14 +26,47 @@ def publish(rows: DataFrame, spec: TableSpec, target: Location) -> None:
     if isinstance(target, RelationalTable):
         _publish_relational(rows.select(*spec.columns), spec.keys, target)
     else:
-        Table(rows.sparkSession, target, spec).sync(rows)
+        publish_parquet(rows.select([F.col(name).cast(kind) for name, kind in spec.columns.items()]), target)
+
+
+def publish_parquet(rows: DataFrame, target: str) -> None:
+    """Make the target a folder of plain Parquet files that hold just these rows."""
+    with publishing(rows.sparkSession, target) as staged:
+        rows.write.parquet(staged)
+
+
+@contextmanager
+def publishing(spark: SparkSession, target: str) -> Iterator[str]:
+    """A new folder to write, which takes the target's place if the block succeeds.
+
+    The earlier publication is kept in the hidden folder `_NAME.versions` beside the target. Between the
+    two renames the target is missing for a moment.
+    """
+    target = target.rstrip("/")
+    present = set(folders.list_names(spark, target))
+    if present and not present & {PUBLISHED_MARKER, MARKER_FOLDER}:
+        raise ValueError(f"{target} holds something other than an earlier publication")
+    parent, separator, name = target.rpartition("/")
+    version = f"{parent}{separator}_{name}.versions/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    staged, earlier = f"{version}-staged", f"{version}-replaced"
+    try:
+        yield staged
+        folders.write_text(spark, f"{staged}/{PUBLISHED_MARKER}", "")
+        if folders.exists(spark, target):
+            folders.rename(spark, target, earlier)
+        folders.rename(spark, staged, target)
+    except BaseException:
+        if folders.exists(spark, earlier) and not folders.exists(spark, target):
+            folders.rename(spark, earlier, target)
+        folders.remove_own(spark, staged)
+        raise
 
 
 def read_published(spark: SparkSession, spec: TableSpec, target: Location) -> DataFrame:
     """What the target's readers see."""
     if isinstance(target, RelationalTable):
         return target.read(spark, spec.keys[0])
-    return Table(spark, target, spec).read()
+    return spark.read.parquet(target)
 
 
 def sync_statements(target: str, staged: str, keys: Sequence[str], columns: Sequence[str]) -> list[str]:

@@ -2,7 +2,8 @@
 
 A merge writes only the rows that it changes, as a patch; a read takes the patched keys from the
 patches and all others from the last full copy. A micro-batch therefore writes in proportion to its
-own size, however large the table or its partitions are.
+own size, however large the table or its partitions are. Files are sorted by key, so it also reads only
+the Parquet pages around its own keys.
 """
 
 from __future__ import annotations
@@ -16,8 +17,10 @@ from pyspark.sql import functions as F
 from tallylake.operators.frames import Transform, empty_frame, named, unchanged
 from tallylake.operators.joins import KeySet
 from tallylake.operators.precedence import Precedence
-from tallylake.schemas import Columns, ddl
+from tallylake.schemas import Columns, ddl, pick
+from tallylake.sources.files import stream_parquet
 from tallylake.storage.commits import COMMIT_COLUMN, Commit, Commits, Kind, Layout
+from tallylake.storage.folders import make_folder
 
 # Every stored row carries its weight in a running total: a live row adds, the row that it replaced
 # subtracts, and a tombstone only remembers that its key was deleted.
@@ -29,6 +32,9 @@ LIVE, TOMBSTONE, REPLACED = 1, 0, -1
 MAX_PATCHES = 16
 COMPACTION_SHARE = 0.1
 
+# Marks a deleted key among the records of a table.
+IS_REMOVED = "is_removed"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -76,6 +82,23 @@ class Table:
         """The rows as they are now. Later writes do not show in the returned DataFrame."""
         return _live(self._stored())
 
+    def records(self) -> DataFrame:
+        """The rows of a merged table and, marked `is_removed`, the keys and ranks of those it has deleted."""
+        return _as_records(self._stored())
+
+    def stream(self) -> DataFrame:
+        """The records of every write, as a stream that may start before the first.
+
+        A record comes at least once, and again when the table is consolidated, which is how a reader
+        that fell behind the stored patches still gets it. Readers should merge the records by rank.
+        """
+        make_folder(self.spark, self.path)
+        columns = {**self._columns, SIGN: "int", COMMIT_COLUMN: "string"}
+        in_folder_names = [COMMIT_COLUMN, *self.spec.partition_by]
+        in_order = pick(columns, *[name for name in columns if name not in in_folder_names], *in_folder_names)
+        written = stream_parquet(self.spark, self.path, in_order, ignoreMissingFiles="true")
+        return _as_records(written.where(F.col(SIGN) != REPLACED).select(*self._columns, SIGN))
+
     def matching(self, wanted: KeySet) -> DataFrame:
         """The rows that have one of the wanted values, found without shuffling the table if they are few."""
         is_by_key = set(wanted.values.columns) <= set(self.spec.keys)
@@ -218,10 +241,13 @@ class Table:
 
     def _write(self, rows: DataFrame, kind: Kind, source_version: int = 0) -> None:
         partition_by = self.spec.partition_by
-        if partition_by:
+        order = [*partition_by, *self.spec.keys]
+        if self.spec.keys and kind is not Kind.PATCH:
+            # Each file gets a range of keys of its own, by which a later merge skips it.
+            rows = rows.orderBy(*order)
+        elif order:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            # Key order inside the files lets a later merge skip row groups by their statistics.
-            rows = rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *self.spec.keys)
+            rows = (rows.hint("rebalance", *partition_by) if partition_by else rows).sortWithinPartitions(*order)
         if kind is not Kind.PATCH:
             # Expiring before the write leaves the copy being superseded to readers that still use it.
             self.commits.expire_own()
@@ -231,3 +257,7 @@ class Table:
 
 def _live(stored: DataFrame) -> DataFrame:
     return stored.where(F.col(SIGN) == LIVE).drop(SIGN)
+
+
+def _as_records(stored: DataFrame) -> DataFrame:
+    return stored.withColumn(IS_REMOVED, F.col(SIGN) != LIVE).drop(SIGN)

@@ -1,6 +1,7 @@
 """The parts of the broker and database connectors that need no server."""
 
 from datetime import datetime
+from types import SimpleNamespace
 
 import pytest
 
@@ -37,6 +38,23 @@ def test_database_types_become_lake_types(spark):
     assert tuples(rows) == [(1, datetime(2025, 3, 9, 2, 30))]
 
 
+@pytest.mark.parametrize(("extremes", "bounds"), [("-5, 9000000000", (-5, 9_000_000_000)), ("NULL, NULL", (0, 0))])
+def test_a_table_is_read_in_ranges_between_its_least_and_greatest_key(spark, extremes, bounds):
+    requests = []
+
+    def jdbc(url, table, *partitioning, properties):
+        requests.append((table, *partitioning))
+        return spark.sql("SELECT 1 AS id" if partitioning else f"SELECT {extremes}")
+
+    stand_in = SimpleNamespace(read=SimpleNamespace(jdbc=jdbc))
+    rows = RelationalTable("jdbc:none", "accounts", connections=4).read(stand_in, "id")
+    assert rows.dtypes == [("id", "bigint")]
+    assert requests == [
+        ("(SELECT MIN(id) AS low, MAX(id) AS high FROM accounts) bounds",),
+        ("accounts", "id", *bounds, 4),
+    ]
+
+
 def test_a_connection_does_not_show_its_password():
     # The password is made up for the test.
     assert "made-up" not in repr(RelationalTable("jdbc:none", "profiles", {"password": "made-up"}))

@@ -1,4 +1,6 @@
-from tallylake.sources.replay import PART_ROWS_SETTING, replay, replay_in_order, split_at
+from datetime import timedelta
+
+from tallylake.sources.replay import replay, replay_in_order, split_at
 from tallylake.streaming.jobs import DEFAULT_INTERVAL, per_batch
 from tests.support.compare import tuples
 from tests.support.rows import frame, later
@@ -30,8 +32,6 @@ def test_a_replay_delivers_each_row_once_across_pauses(lake):
     assert batches_of(streams, lake) == [[1], [3, 5]]
 
 
-def test_a_longer_log_is_replayed_in_more_parts_and_without_copies(configured, lake):
-    log = log_of(configured({PART_ROWS_SETTING: 10}), [*range(27, -1, -1), 5, 5])
-    batches = batches_of(replay_in_order(log, "at"), lake)
-    assert len(batches) == 3
-    assert [minute for batch in batches for minute in batch] == list(range(28))
+def test_batches_are_spans_of_time_however_many_rows_they_hold(lake):
+    streams = replay_in_order(log_of(lake.spark, [45, *[3] * 50, 10, 9]), "at", timedelta(minutes=10))
+    assert batches_of(streams, lake) == [[*[3] * 50, 9], [10], [45]]

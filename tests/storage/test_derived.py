@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tallylake.operators.precedence import Precedence
 from tallylake.operators.totals import Totals
 from tallylake.storage.commits import Kind
-from tallylake.storage.derived import RunningTotals
+from tallylake.storage.derived import RunningTotals, UnrelatedSource
 from tallylake.storage.table import TableSpec
 from tests.support.compare import tuples
 from tests.support.rows import frame
@@ -61,3 +61,12 @@ def test_totals_that_fell_behind_the_stored_patches_are_rebuilt(warehouse):
         warehouse.move_some()
     warehouse.refresh_and_compare()
     assert [commit.kind for commit in warehouse.stock.commits.all()] == [Kind.FULL, Kind.FULL]
+
+
+def test_a_filled_table_is_not_replaced_from_a_source_that_lacks_its_history(lake):
+    warehouse = Warehouse(lake)
+    warehouse.stock.replace(frame(lake.spark, STOCK.spec.columns, [("a", 1_000)]))
+    warehouse.move_some()
+    with pytest.raises(UnrelatedSource):
+        STOCK.refresh(warehouse.stock, warehouse.items)
+    assert tuples(warehouse.stock.read()) == [("a", 1_000)]

@@ -3,7 +3,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from tallylake.schemas import POSITION_COLUMNS
-from tallylake.storage.log import LogSpec
+from tallylake.storage.log import OFFSETS_FOLDER, LogSpec
 from tests.support.compare import tuples
 from tests.support.rows import arrow_table, frame
 
@@ -28,15 +28,21 @@ def test_each_position_is_stored_once_and_gaps_can_be_filled(lake):
     assert tuples(log.read()) == [*[("a", 0, offset) for offset in (1, 2, 3, 4)], ("a", 1, 1), ("b", 0, 1)]
 
 
-def test_moving_forward_does_not_read_the_log(lake, monkeypatch):
+def test_moving_forward_does_not_read_the_log_even_after_a_restart(lake, monkeypatch):
+    offer(lake.log(MESSAGES), ("a", 0, 1), ("a", 0, 2))
     log = lake.log(MESSAGES)
-    offer(log, ("a", 0, 1))
-    offer(log, ("a", 0, 2))
     monkeypatch.setattr(log, "read", None)
     offer(log, ("a", 0, 3), ("a", 1, 0))
     assert lake.log(MESSAGES).read().count() == 4
 
 
+def test_a_half_written_note_of_offsets_lets_no_repeat_in(lake):
+    offer(lake.log(MESSAGES), ("a", 0, 1))
+    Path(lake.path(MESSAGES.name), OFFSETS_FOLDER, "2").write_text('[["a", ')
+    offer(lake.log(MESSAGES), ("a", 0, 1), ("a", 0, 2))
+    assert tuples(lake.log(MESSAGES).read()) == [("a", 0, 1), ("a", 0, 2)]
+
+
 def test_what_a_crashed_write_left_is_not_published(lake):
     log = lake.log(MESSAGES)
     staged = Path(log.path, "_temporary", "0", "task_202503050000_0001_m_000000")

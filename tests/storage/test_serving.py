@@ -14,7 +14,7 @@ AFTER = [(1, 0.1), (2, None), (3, 1 / 3), (5, 0.5)]
 
 
 def test_a_folder_follows_its_source_also_after_a_failure(spark, tmp_path):
-    target, after = str(tmp_path), frame(spark, SERVED.columns, AFTER)
+    target, after = str(tmp_path / "served"), frame(spark, SERVED.columns, AFTER)
     publish(frame(spark, SERVED.columns, BEFORE), SERVED, target)
     with pytest.raises(Exception, match="made to fail"):
         publish(failing(after), SERVED, target)
@@ -22,6 +22,13 @@ def test_a_folder_follows_its_source_also_after_a_failure(spark, tmp_path):
 
     publish(after, SERVED, target)
     assert tuples(read_published(spark, SERVED, target)) == AFTER
+    assert duckdb.sql(f"FROM '{target}/**/*.parquet' ORDER BY id").fetchall() == AFTER
+
+
+def test_a_folder_that_holds_something_else_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(ValueError, match="something other than an earlier publication"):
+        publish(frame(spark, SERVED.columns, AFTER), SERVED, str(tmp_path))
 
 
 def test_the_statements_bring_a_table_in_step_even_if_rows_were_staged_twice():

@@ -141,6 +141,21 @@ def test_the_slower_of_two_writers_is_refused(lake, monkeypatch):
     assert tuples(lake.table(ITEMS).read()) == [(1, 1, "fast")]
 
 
+def test_two_writers_that_finish_together_do_not_both_commit(lake, monkeypatch):
+    write_text = commits.folders.write_text
+
+    def overtaken(spark, path, text):
+        if commits.MARKER_FOLDER in path:
+            monkeypatch.undo()
+            merge(lake.table(ITEMS), (1, 1, "fast"))
+        write_text(spark, path, text)
+
+    monkeypatch.setattr(commits.folders, "write_text", overtaken)
+    with pytest.raises(ConcurrentWrite):
+        merge(lake.table(ITEMS), (1, 1, "slow"))
+    assert tuples(lake.table(ITEMS).read()) == [(1, 1, "fast")]
+
+
 @pytest.mark.parametrize("changes", [[], [(1, 1, None)], [(1, 1, "007")]], ids=["none", "delete", "digits"])
 def test_a_partitioned_table_is_read_with_its_types_without_its_spec(lake, changes):
     items = lake.table(replace(ITEMS, partition_by=("shelf",)))
