@@ -13,11 +13,13 @@ from tallylake.cli.options import (
     utc_time,
     with_time,
 )
+from tallylake.plans.audit import resync as healing
+from tallylake.plans.boards.publication import published_totals, refresh_dashboards
 from tallylake.plans.boards.refresh import refresh_boards
 from tallylake.plans.bronze.compaction import compact_log
 from tallylake.plans.bronze.snapshot import load_snapshot
 from tallylake.plans.gold.reports import publish_profiles
-from tallylake.plans.gold.tables import ACCOUNT_PROFILES, GoldLayer
+from tallylake.plans.gold.tables import ACCOUNT_PROFILES
 from tallylake.plans.models.build import TAGS, TEST_REPORT, build_models, control_totals, run_lake
 from tallylake.plans.silver import tables as silver
 from tallylake.storage.lake import Lake, open_table
@@ -32,6 +34,10 @@ def register(commands: Commands) -> None:
     command.add_argument("--tags", nargs="+", choices=TAGS, default=TAGS)
     command.add_argument("--strict", action="store_true", help="exit with status 1 if a data test failed")
     with_time(commands.add(boards, "lake", "transactions", "accounts"))
+    command = with_time(commands.add(dashboards, "lake", "accounts", "target"))
+    command.add_argument("--since", required=True, type=utc_time, metavar="TIME", help="start of the panels' range")
+    command = commands.add(resync, "lake", "transactions")
+    command.add_argument("--exported-at", required=True, type=utc_time, metavar="TIME")
     commands.add(publish, "lake", "target")
     command = commands.add(compact_bronze, "lake", "bronze")
     command.add_argument("--horizon", required=True, type=utc_time, metavar="TIME")
@@ -41,8 +47,13 @@ def snapshot(spark: SparkSession, options: Namespace) -> None:
     """Start a lake from a snapshot of the transaction table, before its streams first run."""
     lake = Lake(spark, options.lake)
     records = load_snapshot(table_location(options.transactions), lake, options.as_of)
-    silver.merge_both(records, lake)
-    GoldLayer(lake).apply(records)
+    healing.apply_to_layers(records, lake)
+
+
+def resync(spark: SparkSession, options: Namespace) -> None:
+    """Repair a lake from a fresh export of the transaction table, and count the repairs."""
+    repairs = healing.resync(transactions_of(spark, options), Lake(spark, options.lake), options.exported_at)
+    show(repairs.groupBy("repair").count())
 
 
 def backfill(spark: SparkSession, options: Namespace) -> None:
@@ -72,6 +83,13 @@ def boards(spark: SparkSession, options: Namespace) -> None:
     refresh_boards(transactions_of(spark, options), accounts_of(spark, options), lake, options.as_of)
 
 
+def dashboards(spark: SparkSession, options: Namespace) -> None:
+    """Publish transactions, accounts and gold as plain Parquet, with both dashboards' panels."""
+    lake, accounts = Lake(spark, options.lake), accounts_of(spark, options)
+    refresh_dashboards(lake, accounts, options.target, options.since, options.as_of)
+    show(published_totals(spark, options.target))
+
+
 def publish(spark: SparkSession, options: Namespace) -> None:
     """Bring the serving store in step with the gold account profiles."""
     profiles = open_table(spark, Lake(spark, options.lake).path(ACCOUNT_PROFILES.spec.name))

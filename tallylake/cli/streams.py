@@ -1,13 +1,16 @@
 """Commands that run streams, until they are interrupted or with `--once` until they have caught up."""
 
+import json
 from argparse import ArgumentParser, Namespace
 from dataclasses import replace
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.cli.options import Commands, accounts_of, number, seconds, table_location, utc_time
+from tallylake.declarations import declared_tables, settings_of
 from tallylake.schemas import (
     ACCOUNTS,
     FLAG_COLUMNS,
@@ -15,20 +18,23 @@ from tallylake.schemas import (
     TRANSACTION_COLUMNS,
     TRANSACTIONS,
     WIDENED_TRANSACTIONS,
+    CapturedTable,
 )
 from tallylake.settings import THRESHOLDS, Thresholds
 from tallylake.sources.broker import FileMessages, KafkaMessages
 from tallylake.sources.files import stream_parquet
 from tallylake.storage.lake import Lake, read_source
 from tallylake.streaming import jobs, layers, patterns, recovery, watermarks, windows
+from tallylake.streaming.alerter import Alerter
 from tallylake.streaming.alerts import alert_job, change_alert_job
 from tallylake.streaming.ingest import INGEST_INTERVAL, field_watch_job, replica_job, seed_replica
 
+MESSAGES_PER_BATCH = 10_000_000
+
 _CAPTURED = {table.name: table for table in (WIDENED_TRANSACTIONS, ACCOUNTS, PAYMENTS)}
 
 _FEEDS = {
     "deduplicated": watermarks.deduplication_job,
-    "windowed-volume": watermarks.windowed_volume_job,
     "minute-windows": windows.minute_window_job,
 }
 
@@ -42,8 +48,10 @@ _DETECTORS = {
 
 def register(commands: Commands) -> None:
     """Add this module's commands."""
-    command = _with_messages(_with_trigger(commands.add(ingest, "lake"), INGEST_INTERVAL))
-    command.add_argument("--tables", nargs="+", choices=_CAPTURED, default=list(_CAPTURED))
+    _with_tables(commands.add(show_settings))
+    _with_once(_with_tables(_with_messages(commands.add(live, "lake"))))
+
+    command = _with_tables(_with_messages(_with_trigger(commands.add(ingest, "lake"), INGEST_INTERVAL)))
     command.add_argument("--silver-interval", type=seconds, default=layers.SILVER_INTERVAL, metavar="SECONDS")
     command.add_argument("--watch-fields", action="store_true", help="also report undeclared fields")
 
@@ -56,6 +64,10 @@ def register(commands: Commands) -> None:
     command.add_argument("feeds", nargs="+", choices=_FEEDS)
     _with_bronze(commands.add(redeliver, "lake"))
 
+    command = _with_thresholds(_with_messages(_with_trigger(commands.add(alerter, "lake", "accounts"))))
+    now = datetime.now(UTC).replace(tzinfo=None, microsecond=0)
+    for name, default in (("first-cycle", now), ("last-cycle", datetime.max), ("extracted-at", datetime.min)):
+        command.add_argument(f"--{name}", type=utc_time, default=default, metavar="TIME")
     _with_thresholds(_with_trigger(commands.add(alerts, "lake", "transaction-files", "accounts")))
     _with_thresholds(_with_bronze(_with_trigger(commands.add(change_alerts, "lake", "accounts"))))
     command = _with_trigger(commands.add(detect, "lake", "transaction-files"))
@@ -63,9 +75,21 @@ def register(commands: Commands) -> None:
     _with_trigger(commands.add(match_flags, "lake", "transaction-files", "flag-files"))
 
 
+def show_settings(_: SparkSession, options: Namespace) -> None:
+    """Print the captured tables as JSON, to be edited and passed as --settings."""
+    print(json.dumps(settings_of(_tables(options)), indent=2))
+
+
+def live(spark: SparkSession, options: Namespace) -> None:
+    """Run the whole lake: messages to bronze, bronze to both silver tables, and silver to gold."""
+    lake, tables = Lake(spark, options.lake), _tables(options)
+    chain = layers.live_jobs(_messages(spark, options, [table.topic for table in tables]), lake, tables)
+    jobs.run([*chain, layers.change_log_job(layers.bronze_stream(lake), lake)], options.once)
+
+
 def ingest(spark: SparkSession, options: Namespace) -> None:
     """Stream change messages into bronze, and bronze into both silver tables."""
-    lake, tables = Lake(spark, options.lake), [_CAPTURED[name] for name in options.tables]
+    lake, tables = Lake(spark, options.lake), _tables(options)
     messages = _messages(spark, options, [table.topic for table in tables])
     chain = layers.ingest_to_silver_jobs(messages, lake, tables, options.interval, options.silver_interval)
     chain.append(layers.current_state_job(layers.bronze_stream(lake), lake, options.silver_interval))
@@ -107,6 +131,14 @@ def redeliver(spark: SparkSession, options: Namespace) -> int:
     return 0
 
 
+def alerter(spark: SparkSession, options: Namespace) -> None:
+    """Raise fraud alerts from change messages and check the data alarms in every cycle."""
+    accounts, lake = partial(accounts_of, spark, options), Lake(spark, options.lake)
+    messages = _messages(spark, options, [TRANSACTIONS.topic, ACCOUNTS.topic])
+    running = Alerter(lake, accounts, options.extracted_at, _thresholds(options))
+    jobs.run([running.job(messages, options.first_cycle, options.last_cycle, options.interval)], options.once)
+
+
 def alerts(spark: SparkSession, options: Namespace) -> None:
     """Stream risky transactions into the alert table."""
     transactions = stream_parquet(spark, options.transaction_files, TRANSACTION_COLUMNS)
@@ -139,20 +171,41 @@ def match_flags(spark: SparkSession, options: Namespace) -> None:
 
 def _with_trigger(command: ArgumentParser, interval: timedelta = jobs.DEFAULT_INTERVAL) -> ArgumentParser:
     command.add_argument("--interval", type=seconds, default=interval, metavar="SECONDS")
+    return _with_once(command)
+
+
+def _with_once(command: ArgumentParser) -> ArgumentParser:
     command.add_argument("--once", action="store_true", help="process what has arrived, then stop")
     return command
 
 
+def _with_tables(command: ArgumentParser) -> ArgumentParser:
+    declared = command.add_mutually_exclusive_group()
+    declared.add_argument("--tables", nargs="+", choices=_CAPTURED, default=list(_CAPTURED))
+    declared.add_argument("--settings", type=Path, metavar="FILE", help="JSON that declares the tables to capture")
+    return command
+
+
+def _tables(options: Namespace) -> list[CapturedTable]:
+    if options.settings:
+        return declared_tables(json.loads(options.settings.read_text(encoding="utf-8")))
+    return [_CAPTURED[name] for name in options.tables]
+
+
 def _with_messages(command: ArgumentParser) -> ArgumentParser:
     source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers of the broker")
     source.add_argument("--messages", metavar="PATH", help="Parquet file or folder of broker messages")
+    command.add_argument(
+        "--max-messages", type=int, default=MESSAGES_PER_BATCH, help="most Kafka messages per batch; the rest wait"
+    )
     return command
 
 
 def _messages(spark: SparkSession, options: Namespace, topics: list[str]) -> DataFrame:
-    source = KafkaMessages(options.kafka, topics) if options.kafka else FileMessages(options.messages)
-    return source.stream(spark)
+    if options.kafka:
+        return KafkaMessages(options.kafka, topics, max_messages_per_batch=options.max_messages).stream(spark)
+    return FileMessages(options.messages).stream(spark)
 
 
 def _with_bronze(command: ArgumentParser) -> ArgumentParser:

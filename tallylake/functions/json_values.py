@@ -33,6 +33,16 @@ def object_fields(value: Column) -> Column:
     return value.try_cast(_FIELDS)
 
 
+def fields_as_json(fields: Column) -> Column:
+    """An object's fields as text that reads back with the same types. Left alone, 5.0 would become 5."""
+
+    def keep_point(_: Column, value: Column) -> Column:
+        is_whole_decimal = F.schema_of_variant(value).like("DECIMAL(%,0)") & value.try_cast("bigint").isNotNull()
+        return F.when(is_whole_decimal, value.try_cast("double").cast("variant")).otherwise(value)
+
+    return F.to_json(F.transform_values(fields, keep_point))
+
+
 def json_type(value: Column) -> Column:
     """One of array, boolean, number, object and string; null for a JSON null."""
     name = F.lower(F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0))

@@ -12,7 +12,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.functions.json_values import frame_json, framed_object, object_fields, typed_value
+from tallylake.functions.json_values import fields_as_json, frame_json, framed_object, object_fields, typed_value
 from tallylake.functions.times import parse_instant
 from tallylake.operators.frames import computed_once, named
 from tallylake.operators.parallel import on_idle_cores
@@ -84,8 +84,9 @@ def of_tables(messages: DataFrame, tables: Sequence[CapturedTable]) -> DataFrame
 def decode(classified: DataFrame, table: CapturedTable) -> DataFrame:
     """One table's usable changes as typed columns, with their operation, source time and position.
 
-    A missing or wrongly typed field is null. Fields that the table does not declare are kept as JSON in
-    `extra_fields`, from where they can be promoted to columns later.
+    A missing or wrongly typed field is null. Wrongly typed values, and fields that the table does not
+    declare, are kept as JSON in `extra_fields`, from where the latter can be promoted to columns later.
+    `defaulted_columns` names the columns that took their default.
     """
     fields = F.col("fields")
     original = {
@@ -93,18 +94,37 @@ def decode(classified: DataFrame, table: CapturedTable) -> DataFrame:
         for name, sql_type in table.original_columns.items()
     }
     added = {column.name: added_value(fields, column) for column in table.added_columns}
+    defaulted = [F.when(takes_default(fields, column), column.name) for column in table.added_columns]
     return (
         classified.where((F.col("destination") == BRONZE) & (F.col("topic") == table.topic))
         .select(
-            *named(**original, **added, __op=F.col("op"), __source_ts_ms=F.col("source_ts_ms")),
+            computed_once(**original, **added, __op=F.col("op"), __source_ts_ms=F.col("source_ts_ms")),
             "msg_partition",
             "msg_offset",
-            row_image(without=table.columns).alias("extra_fields"),
+            "msg_time",
+            F.array_compact(F.array(*defaulted).cast("array<string>")).alias("defaulted_columns"),
+            row_image().alias("extra_fields"),
         )
-        .withColumn("extra_fields", F.when(F.size("extra_fields") > 0, F.to_json("extra_fields")))
+        .withColumn("extra_fields", _unread_fields(F.col("extra_fields"), table.columns))
+        .withColumn("extra_fields", F.when(F.size("extra_fields") > 0, fields_as_json(F.col("extra_fields"))))
     )
 
 
+def _unread_fields(image: Column, columns: Collection[str]) -> Column:
+    """The fields that are no column, or whose value did not get into their column."""
+
+    def is_unread(name: Column, value: Column) -> Column:
+        lost = [F.when(name == column, F.isnull(column) & ~F.is_variant_null(value)) for column in columns]
+        return F.coalesce(*lost, F.lit(True))
+
+    return F.map_filter(image, is_unread)
+
+
+def takes_default(fields: Column, column: AddedColumn) -> Column:
+    """Whether an added column has a default and its field is absent."""
+    return F.lit(column.default is not None) & ~F.map_contains_key(fields, column.name).eqNullSafe(True)
+
+
 def added_value(fields: Column, column: AddedColumn) -> Column:
     """An added column's value: its default if the field is absent, but null if it is an explicit null."""
     sql_type = captured_type(column.sql_type)

@@ -5,12 +5,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallylake.operators.frames import stack
 from tallylake.plans.boards import fraud, health
+from tallylake.plans.boards.publication import published_totals, refresh_dashboards
 from tallylake.plans.boards.ranges import TimeRange, for_each_range
 from tallylake.plans.silver.tables import CURRENT, as_source_rows, merge_current
 from tallylake.settings import TIMELINE
 from tallylake.sources.extracts import Extracts
+from tallylake.sources.replay import split_at
 from tallylake.storage.lake import Lake
+from tallylake.storage.scratch import cut_lineage
 
 
 def fraud_board_totals(spark: SparkSession, data_dir: str, as_of: datetime = TIMELINE.as_of) -> DataFrame:
@@ -72,3 +76,16 @@ def lake_board_totals(
     silver = Lake.fresh(spark).table(CURRENT)
     merge_current(Extracts(spark, data_dir).changes(), silver)
     return for_each_range(as_source_rows(silver.read()), fraud.ranges(as_of), fraud.totals)
+
+
+def dashboard_refresh_run(
+    spark: SparkSession, data_dir: str, earlier_load: datetime = TIMELINE.earlier_load, as_of: datetime = TIMELINE.as_of
+) -> DataFrame:
+    """What an outside reader finds in the published tables after each of two refreshes of the dashboards."""
+    bank, lake = Extracts(spark, data_dir), Lake.fresh(spark)
+    target, totals = lake.path("published"), []
+    for number, load in enumerate(split_at(bank.changes(), "ingested_at", [earlier_load]), start=1):
+        merge_current(load, lake.table(CURRENT))
+        refresh_dashboards(lake, bank.accounts(), target, TIMELINE.history_start, as_of)
+        totals.append(cut_lineage(published_totals(spark, target).selectExpr(f"{number} AS refresh_no", "*")))
+    return stack(totals)

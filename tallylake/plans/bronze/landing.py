@@ -18,20 +18,26 @@ SKIPPED_LOG = LogSpec("bronze/skipped_messages", {**_DELIVERY, "destination": "s
 
 def bronze_log(table: CapturedTable) -> LogSpec:
     """The bronze log of a captured table, partitioned by date."""
-    bookkeeping = {"extra_fields": "string", "schema_version": "int", "event_date": "date"}
+    bookkeeping = {
+        "extra_fields": "string",
+        "defaulted_columns": "array<string>",
+        "schema_version": "int",
+        "event_date": "date",
+    }
     return LogSpec(f"bronze/{table.name}", {**table.change_columns, **bookkeeping}, ("event_date",))
 
 
 def with_event_date(changes: DataFrame, table: CapturedTable = TRANSACTIONS) -> DataFrame:
     """Add the UTC date of the time that dates the table's rows; null if that is unreadable."""
-    return changes.withColumn("event_date", parse_instant(F.col(table.dated_by)).cast("date"))
+    time = parse_instant(F.col(table.dated_by)) if table.dated_by else F.lit(None)
+    return changes.withColumn("event_date", time.cast("date"))
 
 
 def bronze_rows(classified: DataFrame, table: CapturedTable) -> DataFrame:
     """One table's usable messages as bronze rows, stamped with the time and schema version of ingestion."""
     stamps = {"ingested_at": now(), "schema_version": F.lit(table.schema_version)}
     rows = with_event_date(cdc.decode(classified, table), table).withColumns(stamps)
-    return rows.selectExpr(*bronze_log(table).columns)
+    return rows.select(*bronze_log(table).columns)
 
 
 def quarantined_rows(classified: DataFrame) -> DataFrame:

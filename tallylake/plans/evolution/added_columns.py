@@ -1,11 +1,12 @@
 """Living with added columns: old bronze files stay as they are and are widened when they are read."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.functions.json_values import object_fields
+from tallylake.functions.json_values import json_type, object_fields
 from tallylake.functions.risk import device_fingerprint
-from tallylake.operators.cdc import added_value
+from tallylake.operators.cdc import added_value, in_source_types, takes_default
+from tallylake.operators.frames import named
 from tallylake.plans.bronze.landing import bronze_log
 from tallylake.schemas import CapturedTable
 from tallylake.storage.lake import Lake
@@ -20,17 +21,44 @@ def read_widened(lake: Lake, table: CapturedTable) -> DataFrame:
     A row that predates a column takes its value from `extra_fields`, where ingestion kept the fields it
     did not know, and otherwise the column's default. Later rows keep what they have, null included.
     """
-    written_with = F.coalesce("schema_version", F.lit(1))
-    kept_fields = object_fields(F.try_parse_json("extra_fields"))
-    promoted = {
-        column.name: F.when(written_with < version, added_value(kept_fields, column)).otherwise(
-            F.col(column.name)
-        )
-        for version, column in enumerate(table.added_columns, start=2)
-    }
+    written_with, kept_fields = F.coalesce("schema_version", F.lit(1)), _kept_fields()
+    promoted, defaulted = {}, []
+    for version, column in enumerate(table.added_columns, start=2):
+        predates, name = written_with < version, column.name
+        promoted[name] = F.when(predates, added_value(kept_fields, column)).otherwise(F.col(name))
+        took_default = F.array_contains("defaulted_columns", name) | (predates & takes_default(kept_fields, column))
+        defaulted.append(F.when(took_default, name))
+    promoted["defaulted_columns"] = F.array_compact(F.array(*defaulted).cast("array<string>"))
     return lake.log(bronze_log(table)).read().withColumns(promoted)
 
 
+def column_fit(lake: Lake, table: CapturedTable) -> DataFrame:
+    """For each declared column, how many stored rows have a value, took the default or had one rejected.
+
+    A value is rejected if it is of the wrong JSON type, an unreadable time or a number that does not fit.
+    """
+    was_sent = [F.isnotnull(name) | json_type(F.col("_kept")[name]).isNotNull() for name in table.columns]
+    stored = read_widened(lake, table).withColumn("_kept", _kept_fields()).withColumn("_sent", F.array(*was_sent))
+    counts = [
+        F.struct(
+            *named(
+                table_name=F.lit(table.name),
+                column_name=F.lit(name),
+                row_count=F.count("*"),
+                filled_count=F.count(name),
+                defaulted_count=F.count_if(F.array_contains("defaulted_columns", name)),
+                rejected_count=F.count_if(F.col("_sent")[place] & F.isnull(name)),
+            )
+        )
+        for place, name in enumerate(table.columns)
+    ]
+    return in_source_types(stored, table).agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+
+
+def _kept_fields() -> Column:
+    return object_fields(F.try_parse_json("extra_fields"))
+
+
 def fill_fingerprints(transactions: DataFrame) -> DataFrame:
     """Derive missing device fingerprints from the address, marking those rows as `was_filled`."""
     stored, address = F.col("device_fingerprint"), F.col("ip_address")

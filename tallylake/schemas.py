@@ -145,7 +145,7 @@ class CapturedTable:
     topic: str
     key: str
     original_columns: Columns
-    dated_by: str = "created_at"
+    dated_by: str | None = "created_at"
     added_columns: tuple[AddedColumn, ...] = ()
 
     @property
@@ -177,6 +177,7 @@ TRANSACTIONS = CapturedTable(
 )
 ACCOUNTS = CapturedTable("accounts", "bank.public.accounts", "account_id", ACCOUNT_COLUMNS, "updated_at")
 PAYMENTS = CapturedTable("payments", "bank.public.payments", "payment_id", PAYMENT_COLUMNS)
+FRAUD_FLAGS = CapturedTable("fraud_flags", "bank.public.fraud_flags", "flag_id", FLAG_COLUMNS)
 CAPTURED_TABLES = (TRANSACTIONS, ACCOUNTS, PAYMENTS)
 
 WIDENED_TRANSACTIONS = TRANSACTIONS.widened(

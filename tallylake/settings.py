@@ -46,6 +46,7 @@ class Timeline:
     compaction_horizon: datetime = datetime(2025, 3, 10)
     training_end: datetime = datetime(2025, 3, 10)
     last_summary_refresh: datetime = datetime(2025, 3, 12, 18)
+    backlog_start: datetime = datetime(2025, 3, 12, 22)
     extracted_at: datetime = datetime(2025, 3, 13)
     forecast_day: datetime = datetime(2025, 3, 13)
     schema_change: datetime = datetime(2025, 3, 14)

@@ -1,22 +1,25 @@
 """Alerting as a stream. Alerts go to tables, from which any notifier can deliver them."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.risk import alert_text, raises_alert
-from tallylake.functions.times import HOUR, now
 from tallylake.operators.cdc import in_source_types
 from tallylake.operators.frames import cached
+from tallylake.operators.parallel import side_by_side
 from tallylake.operators.precedence import Precedence
 from tallylake.plans.alerts.polling import ALERT_COLUMNS, risky_transactions
 from tallylake.plans.bronze.changes import ARRIVAL_ORDER, is_delete, valid_changes
-from tallylake.schemas import ACCOUNT_COLUMNS, CHANGE_COLUMNS, TIME, TRANSACTION_COLUMNS, TRANSACTIONS, pick
+from tallylake.schemas import ACCOUNT_COLUMNS, CHANGE_COLUMNS, TRANSACTION_COLUMNS, TRANSACTIONS, pick
 from tallylake.settings import THRESHOLDS, Thresholds
 from tallylake.sources.files import require_columns
 from tallylake.storage.lake import Lake
+from tallylake.storage.scratch import Scratch
 from tallylake.storage.table import TableSpec
 from tallylake.streaming.jobs import DEFAULT_INTERVAL, StreamJob, per_batch
 
@@ -43,8 +46,6 @@ CHANGE_ALERTS = TableSpec(
     keys=("transaction_id",),
 )
 
-ACCOUNT_WAIT = HOUR
-
 # Reads the account table. It is called for every micro-batch, so that new accounts are known at once.
 AccountSource = Callable[[], DataFrame]
 
@@ -93,18 +94,27 @@ def _storing_job(
 ) -> StreamJob:
     """Merge risky rows into an alert table with their holder's name.
 
-    A transaction can arrive before its account does. Such a row waits in a side table and is tried again
-    with every micro-batch, until it has waited for `ACCOUNT_WAIT`.
+    A transaction can arrive before its account does. Such a row waits in the table `NAME_waiting` for as
+    long as it takes, and is tried again in every cycle, also when no other rows arrive.
     """
     require_columns(accounts(), pick(ACCOUNT_COLUMNS, "account_id", "full_name"), "the account table")
-    alerts = lake.table(spec)
-    waiting = lake.table(TableSpec(f"{spec.name}_waiting", {**dict(risky.dtypes), "waits_until": TIME}))
+    alerts, identity = lake.table(spec), (*precedence.keys, *precedence.order)
+    waiting = lake.table(TableSpec(f"{spec.name}_waiting", dict(risky.dtypes), identity))
 
-    def store(batch: DataFrame) -> None:
-        holders = accounts().select("account_id", "full_name", F.lit(True).alias("is_known"))
-        arrivals = batch.distinct().withColumn("waits_until", now() + F.lit(ACCOUNT_WAIT))
-        with cached(arrivals.unionByName(waiting.read()).join(holders, "account_id", "left")) as tried:
-            alerts.merge(tried.where("is_known").select(*spec.columns), precedence)
-            waiting.replace(tried.where(F.col("is_known").isNull() & (F.col("waits_until") > now())))
+    def with_holder(rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(accounts().selectExpr("account_id", "full_name", "TRUE AS is_known"), "account_id", how)
 
-    return per_batch(spec.name, lake, risky, store, interval)
+    def store(batch: DataFrame) -> None:
+        with cached(with_holder(batch.distinct(), "left")) as tried:
+            known, unknown = tried.where("is_known").select(*spec.columns), tried.where("is_known IS NULL")
+            merges = [partial(alerts.merge, known, precedence), partial(waiting.merge, unknown, Precedence(identity))]
+            side_by_side(lake.spark, merges)
+
+    def retry() -> None:
+        with Scratch(lake.spark) as scratch:
+            ready = scratch.save(with_holder(waiting.read(), "inner"))
+            if ready.row_count:
+                alerts.merge(ready.rows.select(*spec.columns), precedence)
+                waiting.replace_keys(ready.rows, ready.rows.limit(0))
+
+    return replace(per_batch(spec.name, lake, risky, store, interval), conclude=retry)

@@ -1,12 +1,15 @@
 -- uses: typed_changes
-WITH on_time AS (
-    SELECT DISTINCT transaction_id, __source_ts_ms, txn_timestamp, txn_type, exact_amount
+WITH inserts AS (
+    SELECT *, ingested_at > txn_timestamp + INTERVAL 10 MINUTES AS is_late
     FROM typed_changes
-    WHERE is_valid AND __op = 'c' AND exact_amount > 0
-      AND txn_timestamp <= ingested_at AND ingested_at < txn_timestamp + INTERVAL 10 MINUTES
+    WHERE is_valid AND __op = 'c' AND exact_amount > 0 AND txn_timestamp IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY transaction_id, __source_ts_ms ORDER BY ingested_at, msg_offset, msg_partition) = 1
 )
 SELECT date_trunc('minute', txn_timestamp) AS minute_window, txn_type,
-       count(*) AS txn_count, sum(exact_amount)::DECIMAL(25, 2) AS total_volume
-FROM on_time
-WHERE date_trunc('minute', txn_timestamp) + INTERVAL 11 MINUTES <= (SELECT max(txn_timestamp) FROM on_time)
+       count(*) FILTER (NOT is_late) AS txn_count,
+       sum(if(is_late, 0, exact_amount))::DECIMAL(25, 2) AS total_volume,
+       count(*) FILTER (is_late) AS late_count,
+       sum(if(is_late, exact_amount, 0))::DECIMAL(25, 2) AS late_volume
+FROM inserts
 GROUP BY ALL

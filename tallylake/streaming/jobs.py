@@ -1,8 +1,11 @@
 """Starting, draining and supervising streams."""
 
+from __future__ import annotations
+
 import logging
 import signal
 import threading
+import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
@@ -21,29 +24,40 @@ DEFAULT_INTERVAL = timedelta(seconds=30)
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream with its sink, ready to run. Its checkpoint lies in the lake, under its name."""
+    """A stream with its sink, ready to run. Its checkpoint lies in the lake, under its name.
+
+    `conclude` is work that needs all input so far, or that is due even if none came. A job that has it
+    runs in cycles: it drains its backlog, concludes, and waits for the next interval.
+    """
 
     name: str
     lake: Lake
     writer: DataStreamWriter
     interval: timedelta = DEFAULT_INTERVAL
     default_settings: Mapping[str, str] = field(default_factory=dict)
+    conclude: Callable[[], None] | None = None
 
     def __post_init__(self) -> None:
         if self.interval <= timedelta(0):
             raise ValueError(f"the trigger interval of {self.name} must be positive")
 
-    def start(self) -> StreamingQuery:
-        """Run a micro-batch every interval, in the background."""
+    def start(self) -> StreamingQuery | Cycles:
+        """Run a micro-batch or a cycle every interval, in the background."""
+        if self.conclude:
+            return Cycles(self)
         return self._start(processingTime=f"{self.interval // timedelta(milliseconds=1)} milliseconds")
 
-    def catch_up(self) -> StreamingQuery:
+    def catch_up(self, interrupted: Callable[[], bool] = lambda: False) -> StreamingQuery:
         """Process everything that has arrived since the checkpoint, then stop."""
         query = self._start(availableNow=True)
         try:
-            query.awaitTermination()
+            while not query.awaitTermination(1):
+                if interrupted():
+                    return query
         finally:
             query.stop()
+        if self.conclude:
+            self.conclude()
         return query
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
@@ -52,6 +66,38 @@ class StreamJob:
             return writer.start()
 
 
+class Cycles:
+    """A job that catches up once per interval. A failed cycle is logged, and the next one makes up for it.
+
+    It is supervised like a streaming query, and has the same names for that.
+    """
+
+    def __init__(self, job: StreamJob) -> None:
+        self.recentProgress: list[StreamingQueryProgress] = []
+        self._stopping = threading.Event()
+        self._thread = threading.Thread(target=self._run, args=[job], name=job.name, daemon=True)
+        self._thread.start()
+
+    def awaitTermination(self, timeout: float) -> bool:
+        """Wait so many seconds at most, and say whether the job has ended."""
+        self._thread.join(timeout)
+        return not self._thread.is_alive()
+
+    def stop(self) -> None:
+        """End the job, and wait for that."""
+        self._stopping.set()
+        self._thread.join()
+
+    def _run(self, job: StreamJob) -> None:
+        started, interval = time.monotonic(), job.interval.total_seconds()
+        while not self._stopping.is_set():
+            try:
+                self.recentProgress = job.catch_up(self._stopping.is_set).recentProgress
+            except Exception:
+                logger.exception("a cycle of %s failed", job.name)
+            self._stopping.wait(interval - (time.monotonic() - started) % interval)
+
+
 def per_batch(
     name: str, lake: Lake, stream: DataFrame, apply: Callable[[DataFrame], None], interval: timedelta
 ) -> StreamJob:

@@ -56,6 +56,22 @@ def gold_job(
     return per_batch("gold", lake, changes, lambda batch: gold.apply(batch, limits), interval)
 
 
+def gold_from_silver_job(lake: Lake, interval: timedelta = GOLD_INTERVAL) -> StreamJob:
+    """Like `gold_job`, but following what is written to the silver current state, removals included."""
+    gold = GoldLayer(lake)
+    gold.create_if_missing()
+    return per_batch("gold_from_silver", lake, lake.table(CURRENT).stream(), gold.follow, interval)
+
+
+def live_jobs(messages: DataFrame, lake: Lake, tables: Sequence[CapturedTable] = (TRANSACTIONS,)) -> list[StreamJob]:
+    """All layers for `jobs.run`, each following the one before. What a backfill has stored is kept."""
+    return [
+        ingest_job(messages, lake, tables),
+        current_state_job(bronze_stream(lake), lake),
+        gold_from_silver_job(lake),
+    ]
+
+
 def ingest_to_silver_jobs(
     messages: DataFrame,
     lake: Lake,

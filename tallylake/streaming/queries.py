@@ -1,17 +1,23 @@
 """The streams over a folder of extracts: each runs into a new lake until its input is used up."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallylake.declarations import declared_tables, settings_of
+from tallylake.operators.frames import stack
+from tallylake.plans.audit.resync import apply_to_layers, resync
 from tallylake.plans.bronze.changes import CHANGE_IDENTITY
 from tallylake.plans.bronze.landing import bronze_log, import_changes
-from tallylake.plans.evolution.added_columns import read_widened
+from tallylake.plans.evolution.added_columns import column_fit, read_widened
 from tallylake.plans.gold.reports import gold_listing
+from tallylake.plans.gold.tables import GoldLayer
 from tallylake.plans.investigation.patterns import BURST_COUNT
-from tallylake.plans.silver.tables import CHANGE_LOG, CURRENT, LINEAGE_COLUMNS
+from tallylake.plans.silver.tables import CHANGE_LOG, CURRENT, LINEAGE_COLUMNS, merge_current
 from tallylake.schemas import (
     ACCOUNTS,
+    CAPTURED_TABLES,
+    FRAUD_FLAGS,
     PAYMENTS,
     POSITION_COLUMNS,
     TRANSACTION_COLUMNS,
@@ -23,7 +29,7 @@ from tallylake.settings import TIMELINE
 from tallylake.sources.extracts import Extracts
 from tallylake.sources.replay import replay, replay_in_order
 from tallylake.storage.lake import Lake
-from tallylake.streaming import alerts, ingest, jobs, layers, patterns, recovery, watermarks, windows
+from tallylake.streaming import alerter, alerts, ingest, jobs, layers, patterns, recovery, watermarks, windows
 
 _STATE_COLUMNS = (
     "transaction_id",
@@ -36,6 +42,13 @@ _STATE_COLUMNS = (
     "txn_timestamp",
 )
 
+# The settings of the columns that the source's transaction table has gained.
+_ADDED_TO_TRANSACTIONS = (
+    {"name": "device_fingerprint", "type": "string"},
+    {"name": "txn_channel", "type": "string", "default": "app"},
+    {"name": "batch_ref", "type": "bigint"},
+)
+
 
 def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The append-only, date-partitioned bronze table that raw transaction messages are streamed into."""
@@ -86,6 +99,17 @@ def schema_new_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.table(ingest.UNDECLARED_FIELDS).read()
 
 
+def declared_tables_stream(spark: SparkSession, data_dir: str, pause: datetime = TIMELINE.schema_change) -> DataFrame:
+    """How the messages fit each column of four tables declared in settings, one of which gains three."""
+    bank, lake = Extracts(spark, data_dir), Lake.fresh(spark)
+    settings = settings_of([*CAPTURED_TABLES, FRAUD_FLAGS])
+    widened = settings | {"transactions": settings["transactions"] | {"added_columns": _ADDED_TO_TRANSACTIONS}}
+    for messages in replay(bank.messages(), "msg_time", [pause]):
+        ingest.ingest_job(messages, lake, declared_tables(settings)).catch_up()
+        settings = widened
+    return stack(column_fit(lake, table) for table in declared_tables(widened))
+
+
 def accounts_replica_merge(
     spark: SparkSession, data_dir: str, extracted_at: datetime = TIMELINE.extracted_at
 ) -> DataFrame:
@@ -148,6 +172,41 @@ def gold_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold_listing(lake)
 
 
+def backfill_to_live_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold tables of a lake that was backfilled in batch and then ran all its layers as streams."""
+    bank, lake = Extracts(spark, data_dir), Lake.fresh(spark)
+    bronze, silver = lake.log(bronze_log(TRANSACTIONS)), lake.table(CURRENT)
+    import_changes(bank.changes(), bronze)
+    merge_current(bronze.read(), silver)
+    GoldLayer(lake).rebuild(silver)
+    jobs.run(layers.live_jobs(bank.stream("change_messages"), lake), once=True)
+    return gold_listing(lake)
+
+
+def lake_resync_run(spark: SparkSession, data_dir: str, exported_at: datetime = TIMELINE.as_of) -> DataFrame:
+    """The repairs that bring a lake holding all changes in line with a fresh export of the source."""
+    bank, lake = Extracts(spark, data_dir), Lake.fresh(spark)
+    bronze = lake.log(bronze_log(TRANSACTIONS))
+    import_changes(bank.changes(), bronze)
+    ingest.ingest_job(bank.stream("change_messages"), lake, [TRANSACTIONS]).catch_up()
+    apply_to_layers(bronze.read(), lake)
+    return resync(bank.transactions(), lake, exported_at)
+
+
+def alerter_cycle_stream(
+    spark: SparkSession,
+    data_dir: str,
+    first_cycle: datetime = TIMELINE.backlog_start,
+    last_cycle: datetime = TIMELINE.as_of,
+    extracted_at: datetime = TIMELINE.extracted_at,
+) -> DataFrame:
+    """Each cycle of the running alerter: its new alerts, those waiting for an account, and both alarms."""
+    bank, lake = Extracts(spark, data_dir), Lake.fresh(spark)
+    messages = bank.stream("change_messages")
+    alerter.Alerter(lake, bank.accounts, extracted_at).job(messages, first_cycle, last_cycle).catch_up()
+    return lake.table(alerter.CYCLES).read()
+
+
 def alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored alert of every risky transaction, with the holder's name and a message."""
     bank, lake = Extracts(spark, data_dir), Lake.fresh(spark)
@@ -163,20 +222,19 @@ def change_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.withColumnRenamed("ingested_at", "alerted_at").drop(*POSITION_COLUMNS)
 
 
-def watermark_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def watermark_dedup_stream(spark: SparkSession, data_dir: str, batch_hours: int = 24) -> DataFrame:
     """The changes left after replays were dropped with bounded state, allowing ten minutes of lateness."""
     bank, lake = Extracts(spark, data_dir), Lake.fresh(spark)
-    for changes in replay_in_order(bank.changes(), "ingested_at"):
+    for changes in replay_in_order(bank.changes(), "ingested_at", timedelta(hours=batch_hours)):
         jobs.report_late_rows(watermarks.deduplication_job(changes, lake).catch_up())
     return lake.log(watermarks.DEDUPLICATED).read().select(*CHANGE_IDENTITY)
 
 
 def gold_windowed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New transactions per minute and type from watermarked windows, for the minutes that have closed."""
+    """Count and volume of all new transactions per minute and type, with the late ones counted apart."""
     bank, lake = Extracts(spark, data_dir), Lake.fresh(spark)
-    for changes in replay_in_order(bank.changes().select(*windows.INSERT_SOURCES), "ingested_at"):
-        watermarks.windowed_volume_job(changes, lake).catch_up()
-    return lake.log(watermarks.WINDOWED_VOLUME).read()
+    windows.minute_window_job(bank.stream("txn_changes"), lake).catch_up()
+    return windows.windows_by_type(lake)
 
 
 def minute_windows_on_time_stream(spark: SparkSession, data_dir: str) -> DataFrame:

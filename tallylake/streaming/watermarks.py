@@ -1,7 +1,7 @@
-"""Streams on Spark's own stateful operators, which forget whatever lies behind the watermark.
+"""Deduplication on Spark's own state store, which forgets whatever lies behind the watermark.
 
-Their state and their work per micro-batch stay the same however long the history grows. The price is
-that they need their input in order of arrival and leave out rows that come too late.
+Its state and its work per micro-batch stay the same however long the history grows. The price is that
+it needs its input in order of arrival, and leaves out and counts the rows that come too late.
 """
 
 from datetime import timedelta
@@ -9,23 +9,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.functions.numbers import money_total
-from tallylake.functions.times import epoch_micros, in_utc, watermark_time, whole_seconds
-from tallylake.operators.frames import named
+from tallylake.functions.times import watermark_time, whole_seconds
 from tallylake.plans.bronze.changes import CHANGE_IDENTITY, valid_changes
-from tallylake.plans.gold.tables import VOLUME_BY_MINUTE
-from tallylake.schemas import TRANSACTIONS, pick
+from tallylake.schemas import TRANSACTIONS
 from tallylake.settings import ALLOWED_LATENESS
 from tallylake.storage.lake import Lake
 from tallylake.storage.log import LogSpec
 from tallylake.streaming.jobs import DEFAULT_INTERVAL, StreamJob, state_width
-from tallylake.streaming.windows import new_transactions
 
 DEDUPLICATED = LogSpec("bronze/transactions_deduplicated", TRANSACTIONS.change_columns)
-WINDOWED_VOLUME = LogSpec(
-    "gold/windowed_volume",
-    pick(VOLUME_BY_MINUTE.spec.columns, "minute_window", "txn_type", "txn_count", "total_volume"),
-)
 
 # A backlog puts a whole micro-batch of keys in the state at once, more than the heap should hold.
 _STATE_ON_DISK = {
@@ -53,34 +45,6 @@ def deduplication_job(
         .withWatermark("source_time", f"{whole_seconds(lateness)} seconds")
         .dropDuplicates([*CHANGE_IDENTITY, "source_time"])
     )
-    return _appending_job("deduplication", kept, lake, DEDUPLICATED, interval)
-
-
-def windowed_volume_job(
-    bronze: DataFrame,
-    lake: Lake,
-    interval: timedelta = DEFAULT_INTERVAL,
-    lateness: timedelta = ALLOWED_LATENESS,
-) -> StreamJob:
-    """Append the count and volume of new transactions per minute and type, once the minute has closed.
-
-    Only inserts ingested within `lateness` of their creation count, and none dated after its own
-    ingestion. So one wrong clock cannot push the watermark ahead, and batch boundaries do not matter.
-    """
-    created, ingested = F.col("created_at"), F.col("ingested_at")
-    volumes = (
-        new_transactions(bronze)
-        .where((created <= ingested) & (ingested < created + F.lit(lateness)))
-        .select(*CHANGE_IDENTITY, "txn_type", "amount", F.timestamp_micros(epoch_micros(created)).alias("at"))
-        .withWatermark("at", f"{whole_seconds(lateness)} seconds")
-        .dropDuplicates()
-        .groupBy(F.window("at", "1 minute"), "txn_type")
-        .agg(*named(txn_count=F.count("*"), total_volume=money_total("amount")))
-        .withColumn("minute_window", in_utc(F.col("window.start")))
-    )
-    return _appending_job("windowed_volume", volumes, lake, WINDOWED_VOLUME, interval)
-
-
-def _appending_job(name: str, rows: DataFrame, lake: Lake, log: LogSpec, interval: timedelta) -> StreamJob:
-    writer = rows.select(*log.columns).writeStream.format("parquet").option("path", lake.path(log.name))
-    return StreamJob(name, lake, writer, interval, _STATE_ON_DISK | state_width(lake.spark))
+    writer = kept.select(*DEDUPLICATED.columns).writeStream.format("parquet")
+    settings = _STATE_ON_DISK | state_width(lake.spark)
+    return StreamJob("deduplication", lake, writer.option("path", lake.path(DEDUPLICATED.name)), interval, settings)

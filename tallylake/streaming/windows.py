@@ -1,14 +1,15 @@
 """One-minute volumes of new transactions that are written once, with late ones kept apart and counted."""
 
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.functions.numbers import as_money
+from tallylake.functions.numbers import as_money, money_total
 from tallylake.functions.times import MINUTE, floor_time, parse_instant
-from tallylake.operators.frames import computed_once
+from tallylake.operators.frames import computed_once, named
 from tallylake.operators.parallel import side_by_side
 from tallylake.operators.precedence import Precedence
 from tallylake.operators.totals import Totals
@@ -20,12 +21,9 @@ from tallylake.storage.lake import Lake
 from tallylake.storage.table import TableSpec
 from tallylake.streaming.jobs import DEFAULT_INTERVAL, StreamJob, per_batch
 
-# The bronze columns that `new_transactions` reads.
-INSERT_SOURCES = (*CHANGE_IDENTITY, *ARRIVAL_ORDER, "__op", "txn_type", "amount", "created_at")
-
 _FIRST_ARRIVAL = Precedence(CHANGE_IDENTITY, ARRIVAL_ORDER, "least")
 _INSERT_COLUMNS = {
-    **pick(TRANSACTIONS.change_columns, *CHANGE_IDENTITY, *ARRIVAL_ORDER),
+    **pick(TRANSACTIONS.change_columns, *CHANGE_IDENTITY, *ARRIVAL_ORDER, "txn_type"),
     "amount": MONEY,
     "window_start": TIME,
     "is_late": "boolean",
@@ -36,12 +34,23 @@ INSERTS = TableSpec("windows/inserts", _INSERT_COLUMNS, CHANGE_IDENTITY, tracks_
 CLOSED_WINDOWS = TableSpec("windows/closed", _WINDOW_COLUMNS, ("window_start",))
 LATE_INSERTS = Selection(TableSpec("windows/late_inserts", _INSERT_COLUMNS, CHANGE_IDENTITY), "is_late")
 RUNNING_WINDOWS = RunningTotals(
-    TableSpec("windows/running", {**_WINDOW_COLUMNS, "insert_count": "bigint"}, ("window_start",)),
+    TableSpec(
+        "windows/running",
+        {**_WINDOW_COLUMNS, "txn_type": "string", "insert_count": "bigint", "late_volume": MONEY_TOTAL},
+        keys=("window_start", "txn_type"),
+    ),
     Totals(
-        ("window_start",),
-        {"insert_count": "1", "txn_count": "IF(is_late, 0, 1)", "total_volume": "IF(is_late, 0, amount)"},
+        ("window_start", "txn_type"),
+        {
+            "insert_count": "1",
+            "txn_count": "IF(is_late, 0, 1)",
+            "total_volume": "IF(is_late, 0, amount)",
+            "late_volume": "IF(is_late, amount, 0)",
+        },
     ),
 )
+# How far ingestion had come in the batches read so far.
+PROGRESS = TableSpec("windows/progress", {"ingested_at": TIME})
 
 
 def new_transactions(bronze: DataFrame) -> DataFrame:
@@ -64,44 +73,56 @@ def minute_window_job(
     """Append each minute's volume of new transactions once it is final, and keep late ones apart.
 
     Lateness is judged by a row's own `ingested_at`, not by a watermark, so it does not depend on where
-    batches end. A minute is final when ingestion has passed its end by `lateness`. Should bronze be
-    read out of ingestion order, a closed minute is corrected rather than left wrong.
+    batches end, and every insert is counted either on time or late. A minute is final when ingestion has
+    passed its end by `lateness`. Minutes are closed only when the backlog is drained, so its files may
+    be in any order, and a closed minute is never written again.
     """
-    inserts, closed = lake.table(INSERTS), lake.table(CLOSED_WINDOWS)
+    inserts, closed, progress = lake.table(INSERTS), lake.table(CLOSED_WINDOWS), lake.table(PROGRESS)
     running, late = lake.table(RUNNING_WINDOWS.spec), lake.table(LATE_INSERTS.spec)
     refreshes = [
         partial(RUNNING_WINDOWS.refresh, running, inserts),
         partial(LATE_INSERTS.refresh, late, inserts),
     ]
-    time = F.col("created_at")
+    time, start = F.col("created_at"), F.col("window_start")
     is_late = F.col("ingested_at") > time + F.lit(lateness)
     judged = {"window_start": floor_time(time, MINUTE), "is_late": is_late}
 
     def count(batch: DataFrame) -> None:
         inserts.merge(batch, _FIRST_ARRIVAL, lambda firsts: firsts.withColumns(judged))
-        side_by_side(lake.spark, refreshes)
-        last_final = F.greatest(
-            batch.agg(F.max("ingested_at")).scalar() - F.lit(MINUTE + lateness),
-            closed.read().agg(F.max("window_start")).scalar(),
-        )
-        closed.sync(running.read().where(F.col("window_start") <= last_final))
+        reached = progress.read().union(batch.select("ingested_at")).selectExpr("max(ingested_at) AS ingested_at")
+        side_by_side(lake.spark, [*refreshes, partial(progress.replace, reached)])
 
-    return per_batch("minute_windows", lake, new_transactions(bronze).drop("txn_type"), count, interval)
+    def close() -> None:
+        is_final = start + F.lit(MINUTE + lateness) <= progress.read().scalar()
+        is_new = F.ifnull(start > closed.read().agg(F.max("window_start")).scalar(), F.lit(True))
+        closed.merge(_per_minute(running.read().where(is_final & is_new)), Precedence(CLOSED_WINDOWS.keys))
+
+    return replace(per_batch("minute_windows", lake, new_transactions(bronze), count, interval), conclude=close)
 
 
 def minute_windows(lake: Lake) -> DataFrame:
-    """Closed minutes as they were written and open ones as they stand, each with its late rows counted."""
-    closed = lake.table(CLOSED_WINDOWS).read()
-    still_open = lake.table(RUNNING_WINDOWS.spec).read().join(closed, "window_start", "left_anti")
-    late = lake.table(LATE_INSERTS.spec).read().groupBy("window_start").count()
+    """Every minute as it stands, closed or open, with its late rows counted."""
+    return _per_minute(lake.table(RUNNING_WINDOWS.spec).read())
+
+
+def windows_by_type(lake: Lake) -> DataFrame:
+    """The same per transaction type, and with the volume of the late rows."""
     return (
-        closed.unionByName(still_open.select(*closed.columns))
-        .join(late, "window_start", "left")
-        .select(
-            "window_start",
-            (F.col("window_start") + F.lit(MINUTE)).alias("window_end"),
+        lake.table(RUNNING_WINDOWS.spec)
+        .read()
+        .selectExpr(
+            "window_start AS minute_window",
+            "txn_type",
             "txn_count",
             "total_volume",
-            F.zeroifnull("count").alias("late_count"),
+            "insert_count - txn_count AS late_count",
+            "late_volume",
         )
     )
+
+
+def _per_minute(running: DataFrame) -> DataFrame:
+    late_count = F.sum("insert_count") - F.sum("txn_count")
+    return running.groupBy("window_start", (F.col("window_start") + F.lit(MINUTE)).alias("window_end")).agg(
+        *named(txn_count=F.sum("txn_count"), total_volume=money_total("total_volume"), late_count=late_count)
+    )

@@ -1,11 +1,10 @@
-from datetime import timedelta
-
 import pytest
 
 from tallylake.sources.files import SchemaMismatch
+from tallylake.storage.lake import open_table
 from tallylake.streaming.alerts import ALERTS, CHANGE_ALERTS, alert_job, change_alert_job
 from tests.support.compare import tuples
-from tests.support.probes import lose_last_commit
+from tests.support.probes import data_files, lose_last_commit
 from tests.support.rows import account, change, deliver, later, transaction
 
 
@@ -28,16 +27,20 @@ def test_a_copy_alerts_once_while_versions_late_rows_and_new_accounts_all_do(ban
     ]
 
 
-@pytest.mark.parametrize(("wait", "alerted"), [(timedelta(hours=1), [(1,)]), (timedelta(0), [])])
-def test_an_alert_waits_a_while_for_its_account(bank, lake, monkeypatch, wait, alerted):
-    monkeypatch.setattr("tallylake.streaming.alerts.ACCOUNT_WAIT", wait)
+def test_an_alert_waits_for_its_account_and_is_raised_on_a_quiet_stream(bank, lake):
     job = alert_job(bank.stream("bank_transactions"), bank.accounts, lake)
-    deliver(bank.folder, "bank_transactions", [transaction(1, status="flagged")])
+    waiting = lake.path(f"{ALERTS.name}_waiting")
+    deliver(bank.folder, "bank_transactions", [transaction(key, account_id=key, status="flagged") for key in (1, 2)])
+    job.catch_up()
+    files = data_files(waiting)
+    deliver(bank.folder, "bank_transactions", [transaction(3)])
     job.catch_up()
+    assert data_files(waiting) == files
+
     deliver(bank.folder, "bank_accounts", [account(1)])
-    deliver(bank.folder, "bank_transactions", [transaction(2)])
     job.catch_up()
-    assert tuples(lake.table(ALERTS).read(), "transaction_id") == alerted
+    assert tuples(lake.table(ALERTS).read(), "transaction_id") == [(1,)]
+    assert tuples(open_table(lake.spark, waiting), "transaction_id") == [(2,)]
 
 
 def test_the_alerter_does_not_start_on_the_wrong_table(bank, lake):

@@ -1,4 +1,8 @@
+import pyarrow.parquet as pq
+
 from tallylake.schemas import OPERATIONS
+from tallylake.sources.extracts import Extracts
+from tallylake.sources.files import BATCH_BYTES_SETTING
 from tallylake.streaming import jobs, queries, watermarks, windows
 from tests.support.compare import tuples
 from tests.support.probes import data_files, records
@@ -52,3 +56,24 @@ def test_a_closed_minute_is_written_once_and_late_rows_go_aside(bank, lake):
     assert tuples(lake.table(windows.LATE_INSERTS.spec).read(), "transaction_id") == [(4,)]
     minutes = tuples(windows.minute_windows(lake), "window_start", "txn_count", "late_count")
     assert minutes == [(NOON, 2, 1), (later(minutes=20), 1, 0)]
+
+
+def test_files_out_of_ingestion_order_still_give_one_stored_row_per_minute(configured, bank, lake):
+    deliver(bank.folder, "txn_changes", [on_time(0, 1), on_time(30, 2)])
+    deliver(bank.folder, "txn_changes", [on_time(0, 3)])
+    file_by_file = Extracts(configured({BATCH_BYTES_SETTING: 1}), bank.folder).stream("txn_changes")
+    windows.minute_window_job(file_by_file, lake).catch_up()
+
+    files = data_files(lake.path(windows.CLOSED_WINDOWS.name))
+    written = [row for path in files for row in pq.ParquetFile(path).read().to_pylist()]
+    assert [(row["window_start"], row["txn_count"]) for row in written] == [(NOON, 2)]
+
+
+def test_every_insert_of_a_late_backlog_is_counted_once(spark, bank):
+    hours_later = later(hours=5)
+    changes = [inserted(1, NOON, hours_later), inserted(2, NOON, later(minutes=10)), inserted(3, hours_later, NOON)]
+    deliver(bank.folder, "txn_changes", [*changes, inserted(2, NOON, hours_later, amount=99.0)])
+    assert tuples(queries.gold_windowed_stream(spark, bank.folder)) == [
+        (NOON, "payment", 1, 10, 1, 10),
+        (hours_later, "payment", 1, 10, 0, 0),
+    ]

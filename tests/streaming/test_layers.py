@@ -1,17 +1,17 @@
 import time
 from contextlib import ExitStack
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 
 from tallylake.plans.gold.reports import gold_listing
 from tallylake.plans.gold.tables import GOLD_TABLES
-from tallylake.plans.silver.tables import CHANGE_LOG
+from tallylake.plans.silver.tables import CHANGE_LOG, CURRENT, merge_change_log, merge_current
 from tallylake.storage.lake import open_table
-from tallylake.streaming import layers, recovery
+from tallylake.streaming import jobs, layers, recovery
 from tests.support.compare import tuples
 from tests.support.probes import lose_last_commit
-from tests.support.rows import change, deliver, flat, message
+from tests.support.rows import change, deliver, flat, frame, message
 
 
 def test_running_streams_carry_a_message_through_an_empty_lake_to_silver(bank, lake):
@@ -51,3 +51,28 @@ def test_a_redelivery_exposes_and_repairs_a_missed_change(bank, lake):
     with pytest.raises(recovery.ReplayChangedState):
         recovery.verify_redelivery(bank.stream("txn_changes"), lake)
     recovery.verify_redelivery(bank.stream("txn_changes"), lake)
+
+
+def test_a_stream_follows_the_silver_change_log(lake):
+    silver, seen = lake.table(CHANGE_LOG), []
+
+    def note(batch):
+        seen.append(tuples(batch, "transaction_id", "__source_ts_ms", "txn_date", "is_removed"))
+
+    follower = jobs.per_batch("follower", lake, silver.stream(), note, jobs.DEFAULT_INTERVAL)
+    for changes in ([change(1, "c", 1)], [change(1, "c", 1), change(1, "u", 2), change(1, "d", 3)]):
+        merge_change_log(frame(lake.spark, "txn_changes", changes), silver)
+        follower.catch_up()
+    day = date(2025, 3, 5)
+    assert seen == [[(1, 1, day, False)], [(1, 2, day, False), (1, 3, None, True)]]
+
+
+def test_gold_misses_no_change_of_silver_when_it_falls_behind_the_stored_patches(lake, monkeypatch):
+    monkeypatch.setattr("tallylake.storage.table.MAX_PATCHES", 2)
+    silver, job = lake.table(CURRENT), layers.gold_from_silver_job(lake)
+    merge_current(frame(lake.spark, "txn_changes", [change(1, "c", 1, account_id=9)]), silver)
+    job.catch_up()
+    for one in [change(1, "d", 2), *[change(key, "c", 3) for key in range(2, 6)]]:
+        merge_current(frame(lake.spark, "txn_changes", [one]), silver)
+    job.catch_up()
+    assert tuples(gold_listing(lake).where("account_id IS NOT NULL"), "account_id", "txn_count") == [(1, 4)]

@@ -1,8 +1,12 @@
+import json
+
 import pytest
 
 from tallylake import cli
 from tallylake.catalog import all_queries
 from tallylake.cli.options import table_location
+from tallylake.declarations import declared_tables
+from tallylake.plans.evolution.added_columns import column_fit
 from tallylake.schemas import ACCOUNTS
 from tallylake.sources.relational import RelationalTable
 from tallylake.storage.lake import open_table
@@ -53,6 +57,42 @@ def test_a_lake_from_its_snapshot_to_the_serving_table(run, bank, lake, capsys):
     assert "|current|3 " in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    "streams", [["ingest --messages {change_messages}", "gold"], ["live --messages {change_messages}"]]
+)
+def test_streams_carry_on_from_gold_that_was_rebuilt_in_batch(run, bank, lake, streams):
+    def sent(key, op, source_ts_ms, account_id):
+        row = {"transaction_id": key, "account_id": account_id, "amount": 5, "created_at": "2025-03-05T12:00:00Z"}
+        return message(flat(row | {"txn_type": "payment"}, op, source_ts_ms))
+
+    deliver(bank.folder, "txn_changes", [*[change(key, "c", 1, account_id=key) for key in range(4)], change(3, "d", 2)])
+    deliver(bank.folder, "change_messages", [sent(1, "u", 3, 0), sent(2, "d", 3, 2), sent(3, "c", 1, 3)])
+    run("rebuild --lake {lake} --bronze {txn_changes} --accounts {bank_accounts}")
+    for command in streams:
+        assert run(f"{command} --lake {{lake}} --once") == 0
+    assert stored(lake, "gold/account_risk_profile", "account_id", "total_txns") == [(0, 2)]
+    assert stored(lake, "gold/volume_by_minute", "txn_count", "total_volume") == [(2, 15)]
+
+
+def test_a_table_and_its_later_columns_are_declared_in_a_file(run, bank, lake, tmp_path):
+    def ingest(settings):
+        rows = [{"id": 1, "fee": "high", "lot": 5}, {"id": 2, "fee": 1e9, "lot": 5.0, "kind": None}]
+        deliver(bank.folder, "change_messages", [message(flat(row), topic="cards") for row in rows])
+        (tmp_path / "tables.json").write_text(json.dumps({"cards": settings}))
+        return run(f"ingest --lake {{lake}} --messages {{change_messages}} --settings {tmp_path}/tables.json --once")
+
+    cards = {"topic": "cards", "columns": {"id": "bigint", "fee": "decimal(4,2)"}}
+    added = [{"name": "lot", "type": "bigint"}, {"name": "kind", "type": "string", "default": "debit"}]
+    assert (ingest(cards), ingest(cards | {"added_columns": added}), ingest(cards | {"key": "fee"})) == (0, 0, 2)
+    [table] = declared_tables({"cards": cards | {"added_columns": added}})
+    assert [row[1:] for row in tuples(column_fit(lake, table))] == [
+        ("fee", 4, 0, 0, 4),
+        ("id", 4, 4, 0, 0),
+        ("kind", 4, 2, 2, 0),
+        ("lot", 4, 2, 0, 2),
+    ]
+
+
 def test_alerts_take_names_from_a_replica_and_thresholds_from_options(run, bank, lake):
     opened = flat({"account_id": 1, "full_name": "New Holder"}, "c", millis(NOON))
     deliver(bank.folder, "change_messages", [message(opened, topic=ACCOUNTS.topic)])
@@ -70,11 +110,11 @@ def test_feeds_and_detectors_are_chosen_by_name(run, bank, lake):
     deliver(bank.folder, "txn_changes", inserts)
     deliver(bank.folder, "bank_transactions", [transaction(1), transaction(2, risk_score="0.700")])
 
-    run("feed windowed-volume --lake {lake} --bronze {txn_changes} --once")
+    run("feed minute-windows --lake {lake} --bronze {txn_changes} --once")
     run("detect --lake {lake} --transaction-files {bank_transactions} --patterns double-charges --once")
     run("match-flags --lake {lake} --transaction-files {bank_transactions} --flag-files {fraud_flags} --once")
     assert stored(lake, "patterns/flag_matches", "transaction_id", "flag_id") == [(2, None)]
-    assert stored(lake, "gold/windowed_volume", "minute_window", "txn_count") == [(NOON, 1)]
+    assert stored(lake, "windows/closed", "window_start", "txn_count") == [(NOON, 1)]
     assert stored(lake, "patterns/double_charges", "transaction_id") == [(2,)]
 
 
