@@ -9,7 +9,7 @@ from tallylake.catalog import all_queries
 from tallylake.cli import batch, learning, reports, streams
 from tallylake.cli.options import Commands
 from tallylake.session import build_session
-from tallylake.storage.commits import MissingTable
+from tallylake.storage.epochs import MissingTable
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

@@ -23,6 +23,7 @@ from tallylake.plans.gold.tables import ACCOUNT_PROFILES
 from tallylake.plans.models.build import TAGS, TEST_REPORT, build_models, control_totals, run_lake
 from tallylake.plans.silver import tables as silver
 from tallylake.storage.lake import Lake, open_table
+from tallylake.storage.table import Table
 
 
 def register(commands: Commands) -> None:
@@ -39,6 +40,7 @@ def register(commands: Commands) -> None:
     command = commands.add(resync, "lake", "transactions")
     command.add_argument("--exported-at", required=True, type=utc_time, metavar="TIME")
     commands.add(publish, "lake", "target")
+    commands.add(compact, "table")
     command = commands.add(compact_bronze, "lake", "bronze")
     command.add_argument("--horizon", required=True, type=utc_time, metavar="TIME")
 
@@ -96,6 +98,11 @@ def publish(spark: SparkSession, options: Namespace) -> None:
     publish_profiles(profiles, table_location(options.target))
 
 
+def compact(spark: SparkSession, options: Namespace) -> None:
+    """Fold a table's patches into a snapshot. Its stream can keep running meanwhile."""
+    Table.at(spark, options.table).compact()
+
+
 def compact_bronze(spark: SparkSession, options: Namespace) -> None:
     """Write a copy of bronze whose history before the horizon has one change per transaction."""
     compact_log(open_table(spark, options.bronze), Lake(spark, options.lake), options.horizon)

@@ -12,7 +12,7 @@ from tallylake.cli.options import Commands, accounts_of, show, transactions_of,
 from tallylake.plans.alerts import polling
 from tallylake.plans.alerts.alarms import current_alarms
 from tallylake.plans.quality import layers
-from tallylake.storage.commits import Commits
+from tallylake.storage.epochs import Epochs
 from tallylake.storage.lake import open_table
 
 
@@ -78,8 +78,8 @@ def preview(spark: SparkSession, options: Namespace) -> None:
 
 
 def superseded(spark: SparkSession, options: Namespace) -> None:
-    """List what earlier runs left in a table that a retention job may remove, in the order to do it."""
-    for path in Commits(spark, options.table).unneeded_paths():
+    """List the folders of a table that a later snapshot has replaced, for a retention job to remove."""
+    for path in Epochs(spark, options.table).superseded():
         print(path)
 
 

@@ -1,6 +1,6 @@
 """Tables that are computed from another table and follow its changes.
 
-A derived table records which version of its source it reflects, in the same commit as its rows.
+A derived table records which version of its source it reflects, in the same write as its rows.
 Refreshing applies exactly the changes since then, so it is safe to repeat and to interrupt, also
 between the tables of one job.
 """
@@ -49,7 +49,7 @@ class Derivation(ABC):
         reflected, version = target.source_version(), source.version()
         if reflected == version:
             return
-        if reflected > version or (not reflected and any(commit.row_count for commit in target.commits.current())):
+        if reflected > version or (not reflected and any(epoch.row_count for epoch in target.epochs.current())):
             raise UnrelatedSource(f"{target.path} was not built from {source.path}; rebuild both in batch first")
         changes = source.changes_since(reflected) if reflected else None
         if changes is None:
@@ -60,20 +60,6 @@ class Derivation(ABC):
             target.replace_keys(keys, rows, version)
 
 
-@dataclass(frozen=True)
-class PerKey(Derivation):
-    """Rows that follow from the source rows of the same key alone, revised by recomputing those keys."""
-
-    compute: Transform
-
-    def build(self, rows: DataFrame) -> DataFrame:
-        return self.compute(rows)
-
-    def revise(self, changes: DataFrame, source: Table, target: Table, scratch: Scratch) -> Revision:
-        keys = changes.select(*self.spec.keys)
-        return Revision(keys.distinct(), self.compute(source.matching(KeySet(keys))))
-
-
 @dataclass(frozen=True)
 class Selection(Derivation):
     """The source rows that meet a SQL condition, under the source's keys."""

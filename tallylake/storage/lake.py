@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.sources.relational import Location, RelationalTable
 from tallylake.storage import folders
-from tallylake.storage.commits import MARKER_FOLDER, MissingTable
+from tallylake.storage.epochs import Epochs, MissingTable
 from tallylake.storage.log import LogSpec, MessageLog
 from tallylake.storage.scratch import new_folder
 from tallylake.storage.serving import publish_parquet
@@ -68,7 +68,7 @@ def open_table(spark: SparkSession, path: str) -> DataFrame:
     Delta tables need the Delta Lake package.
     """
     try:
-        if folders.exists(spark, f"{path}/{MARKER_FOLDER}"):
+        if Epochs(spark, path).all():
             return Table.at(spark, path).read()
         is_delta = folders.exists(spark, f"{path}/_delta_log")
         return spark.read.format("delta" if is_delta else "parquet").load(path)

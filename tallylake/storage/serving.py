@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tallylake.sources.relational import Location, RelationalTable
 from tallylake.storage import folders
-from tallylake.storage.commits import MARKER_FOLDER
 from tallylake.storage.table import TableSpec
 
 # An empty file by which a publication is told from a folder that holds something else.
@@ -43,8 +42,8 @@ def publishing(spark: SparkSession, target: str) -> Iterator[str]:
     two renames the target is missing for a moment.
     """
     target = target.rstrip("/")
-    present = set(folders.list_names(spark, target))
-    if present and not present & {PUBLISHED_MARKER, MARKER_FOLDER}:
+    present = folders.list_names(spark, target)
+    if present and PUBLISHED_MARKER not in present:
         raise ValueError(f"{target} holds something other than an earlier publication")
     parent, separator, name = target.rpartition("/")
     version = f"{parent}{separator}_{name}.versions/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"

@@ -19,7 +19,7 @@ from tallylake.operators.joins import KeySet
 from tallylake.operators.precedence import Precedence
 from tallylake.schemas import Columns, ddl, pick
 from tallylake.sources.files import stream_parquet
-from tallylake.storage.commits import COMMIT_COLUMN, Commit, Commits, Kind, Layout
+from tallylake.storage.epochs import EPOCH_COLUMN, Epoch, Epochs, Kind, Layout
 from tallylake.storage.folders import make_folder
 
 # Every stored row carries its weight in a running total: a live row adds, the row that it replaced
@@ -27,8 +27,8 @@ from tallylake.storage.folders import make_folder
 SIGN = "_sign"
 LIVE, TOMBSTONE, REPLACED = 1, 0, -1
 
-# Patches are folded into one when there are this many, and into the full copy once they reach this
-# share of its rows.
+# Unless a compaction job got there first, the writer takes a snapshot once there are this many patches
+# and they hold this share of its rows.
 MAX_PATCHES = 16
 COMPACTION_SHARE = 0.1
 
@@ -51,32 +51,32 @@ class TableSpec:
 
 
 class Table:
-    """A stored table with one writer and any number of readers."""
+    """A stored table with any number of readers. Nothing stops a second writer, so run only one."""
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
         self.spark = spark
         self.path = path
         self.spec = spec
-        self.commits = Commits(spark, path)
+        self.epochs = Epochs(spark, path)
 
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> Table:
         """A table to read without knowing its spec."""
-        columns, keys, partition_by = Commits(spark, path).layout()
+        columns, keys, partition_by = Epochs(spark, path).layout()
         return cls(spark, path, TableSpec(path, columns, tuple(keys), tuple(partition_by)))
 
     @property
     def _columns(self) -> Columns:
-        return self.spec.columns or self.commits.layout().columns
+        return self.spec.columns or self.epochs.layout().columns
 
     def version(self) -> int:
         """A number that rises with every write; 0 while the table does not exist."""
-        return self.commits.last_number()
+        return max((epoch.number for epoch in self.epochs.all()), default=0)
 
     def source_version(self) -> int:
         """For a derived table, the version of its source that it reflects; otherwise 0."""
-        commits = self.commits.all()
-        return commits[-1].source_version if commits else 0
+        epochs = self.epochs.all()
+        return epochs[-1].source_version if epochs else 0
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not show in the returned DataFrame."""
@@ -89,12 +89,12 @@ class Table:
     def stream(self) -> DataFrame:
         """The records of every write, as a stream that may start before the first.
 
-        A record comes at least once, and again when the table is consolidated, which is how a reader
-        that fell behind the stored patches still gets it. Readers should merge the records by rank.
+        A record comes at least once, and again with every snapshot, which is how a reader still gets it
+        after old patches were removed. Readers should merge the records by rank.
         """
         make_folder(self.spark, self.path)
-        columns = {**self._columns, SIGN: "int", COMMIT_COLUMN: "string"}
-        in_folder_names = [COMMIT_COLUMN, *self.spec.partition_by]
+        columns = {**self._columns, SIGN: "int", EPOCH_COLUMN: "string"}
+        in_folder_names = [EPOCH_COLUMN, *self.spec.partition_by]
         in_order = pick(columns, *[name for name in columns if name not in in_folder_names], *in_folder_names)
         written = stream_parquet(self.spark, self.path, in_order, ignoreMissingFiles="true")
         return _as_records(written.where(F.col(SIGN) != REPLACED).select(*self._columns, SIGN))
@@ -106,12 +106,12 @@ class Table:
 
     def changes_since(self, version: int) -> DataFrame | None:
         """Rows added (sign 1) and taken away (sign -1) after a version; None if patches cannot tell."""
-        later = [commit for commit in self.commits.all() if commit.number > version]
-        has_gaps = bool(later) and len(later) != later[-1].number - version
-        if not self.spec.tracks_changes or has_gaps or any(commit.kind is Kind.FULL for commit in later):
+        later = [epoch for epoch in self.epochs.all() if epoch.number > version]
+        writes = [epoch for epoch in later if epoch.kind is Kind.PATCH]
+        if not self.spec.tracks_changes or (later and len(writes) != later[-1].number - version):
             return None
-        patches = self._scan([commit for commit in later if commit.kind is Kind.PATCH])
-        return patches.where(F.col(SIGN) != TOMBSTONE).drop(COMMIT_COLUMN)
+        patches = self._scan(writes)
+        return patches.where(F.col(SIGN) != TOMBSTONE).drop(EPOCH_COLUMN)
 
     def create_if_missing(self) -> None:
         """Make the table exist, empty, so that its readers can start before its first rows come."""
@@ -155,7 +155,7 @@ class Table:
         """
         best = finish(precedence.winners(changes))
         incoming = self._signed(best, LIVE) if deleted is None else self._marked(best, precedence, deleted)
-        if not any(commit.row_count for commit in self.commits.current()):
+        if not any(epoch.row_count for epoch in self.epochs.current()):
             self._write(incoming, Kind.FULL)
             return
         keys = KeySet(changes.select(*self.spec.keys))
@@ -163,9 +163,10 @@ class Table:
             self._patch(self._updates(incoming, self._of_keys(keys.narrow), precedence))
 
     def compact(self) -> None:
-        """Rewrite the table as one full copy, which is the cheapest form to read."""
-        if len(self.commits.current()) > 1:
-            self._write(self._stored(), Kind.COMPACTED, self.source_version())
+        """Write a snapshot, which is the cheapest form to read. This may run beside the table's writer."""
+        current = self.epochs.current()
+        if len(current) > 1:
+            self._add(self._as_of(current), current[-1]._replace(kind=Kind.SNAPSHOT))
 
     def _signed(self, rows: DataFrame, sign: int | Column) -> DataFrame:
         declared = self.spec.columns or {}
@@ -197,62 +198,59 @@ class Table:
         new_and_old = F.array(F.struct(*incoming.columns), "_replaced")
         return better.select(F.inline(new_and_old)).where(F.col(SIGN).isNotNull())
 
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        columns = {**self._columns, SIGN: "int", COMMIT_COLUMN: "string"}
-        if not commits:
+    def _scan(self, epochs: Sequence[Epoch]) -> DataFrame:
+        columns = {**self._columns, SIGN: "int", EPOCH_COLUMN: "string"}
+        if not epochs:
             return empty_frame(self.spark, columns)
         reader = self.spark.read.option("basePath", self.path).schema(ddl(columns))
-        rows = reader.parquet(*map(self.commits.folder, commits))
+        rows = reader.parquet(*map(self.epochs.folder, epochs))
         return rows.selectExpr(*columns) if self.spec.partition_by else rows
 
     def _stored(self, narrow: Transform = unchanged) -> DataFrame:
         """Live rows and tombstones. `narrow` is a filter that is applied before any shuffle."""
-        current = self.commits.current()
+        return self._as_of(self.epochs.current(), narrow)
+
+    def _as_of(self, current: Sequence[Epoch], narrow: Transform = unchanged) -> DataFrame:
         rows = narrow(self._scan(current[:1]))
         if len(current) > 1:
             patches = self._scan(current[1:])
-            patched_rows = sum(commit.row_count for commit in current[1:])
+            patched_rows = sum(epoch.row_count for epoch in current[1:])
             patched_keys = KeySet(patches.select(*self.spec.keys), patched_rows)
             rows = patched_keys.drop(rows).unionByName(narrow(self._newest(patches)))
-        return rows.where(F.col(SIGN) != REPLACED).drop(COMMIT_COLUMN)
+        return rows.where(F.col(SIGN) != REPLACED).drop(EPOCH_COLUMN)
 
     def _of_keys(self, narrow: Transform) -> DataFrame:
         """Like `_stored` for a filter on keys, which also spares reading what other keys were patched."""
-        current = self.commits.current()
+        current = self.epochs.current()
         rows = narrow(self._scan(current))
         newest = self._newest(rows) if len(current) > 1 else rows
-        return newest.where(F.col(SIGN) != REPLACED).drop(COMMIT_COLUMN)
+        return newest.where(F.col(SIGN) != REPLACED).drop(EPOCH_COLUMN)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        """Each key's rows from the last commit that has any."""
-        age = F.rank().over(Window.partitionBy(*self.spec.keys).orderBy(F.desc(COMMIT_COLUMN)))
+        """Each key's rows from the last epoch that has any."""
+        age = F.rank().over(Window.partitionBy(*self.spec.keys).orderBy(F.desc(EPOCH_COLUMN)))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
     def _patch(self, rows: DataFrame, source_version: int = 0) -> None:
         self._write(rows, Kind.PATCH if self.version() else Kind.FULL, source_version)
-        full, *patches = self.commits.current()
-        if len(patches) < MAX_PATCHES:
-            return
-        if sum(patch.row_count for patch in patches) >= COMPACTION_SHARE * full.row_count:
+        full, *patches = self.epochs.current()
+        patched_rows = sum(patch.row_count for patch in patches)
+        if len(patches) >= MAX_PATCHES and patched_rows >= COMPACTION_SHARE * full.row_count:
             self.compact()
-        else:
-            folded = self._newest(self._scan(patches)).drop(COMMIT_COLUMN)
-            self._write(folded, Kind.FOLDED, self.source_version())
 
     def _write(self, rows: DataFrame, kind: Kind, source_version: int = 0) -> None:
+        self._add(rows, Epoch(self.version() + 1, kind, source_version))
+
+    def _add(self, rows: DataFrame, epoch: Epoch) -> None:
         partition_by = self.spec.partition_by
         order = [*partition_by, *self.spec.keys]
-        if self.spec.keys and kind is not Kind.PATCH:
+        if self.spec.keys and epoch.kind is not Kind.PATCH:
             # Each file gets a range of keys of its own, by which a later merge skips it.
             rows = rows.orderBy(*order)
         elif order:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
             rows = (rows.hint("rebalance", *partition_by) if partition_by else rows).sortWithinPartitions(*order)
-        if kind is not Kind.PATCH:
-            # Expiring before the write leaves the copy being superseded to readers that still use it.
-            self.commits.expire_own()
-        layout = Layout(dict(rows.drop(SIGN).dtypes), self.spec.keys, partition_by)
-        self.commits.add(rows, kind, layout, source_version)
+        self.epochs.add(rows, epoch, Layout(dict(rows.drop(SIGN).dtypes), self.spec.keys, partition_by))
 
 
 def _live(stored: DataFrame) -> DataFrame:

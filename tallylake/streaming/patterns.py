@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.times import slot_number
-from tallylake.operators.frames import Transform, stack
+from tallylake.operators.frames import Transform, named, stack
 from tallylake.operators.joins import KeySet
 from tallylake.operators.precedence import Precedence
 from tallylake.plans.investigation import patterns
 from tallylake.plans.models.staging import FIRST_VERSION, TEXT_DEFAULTS, timed_transactions
 from tallylake.schemas import MONEY, MONEY_TOTAL, TIME, TRANSACTION_COLUMNS, Columns, pick
 from tallylake.settings import THRESHOLDS, Thresholds
-from tallylake.storage.derived import Derivation, PerKey, Revision
+from tallylake.storage.derived import Derivation, Revision
 from tallylake.storage.lake import Lake
 from tallylake.storage.scratch import Scratch
 from tallylake.storage.table import Table, TableSpec
@@ -58,6 +58,25 @@ class LocalFindings(Derivation):
         return rows.select(*self.spec.keys).withColumn(PERIOD, periods)
 
 
+@dataclass(frozen=True)
+class Sessions(Derivation):
+    """Sessions joined up from fragments. Only those around an account's changed fragments are redone."""
+
+    gap: timedelta
+
+    def build(self, rows: DataFrame) -> DataFrame:
+        return patterns.sessions(rows, self.gap)
+
+    def revise(self, changes: DataFrame, source: Table, target: Table, scratch: Scratch) -> Revision:
+        first, last = (slot_number(F.col(name), self.gap) for name in ("first_at", "last_at"))
+        reach = changes.groupBy("account_id").agg(*named(since=F.min(PERIOD) - 1, until=F.max(PERIOD) + 1))
+        stored = target.matching(KeySet(changes.select("account_id"))).join(reach, "account_id")
+        nearby = scratch.save(stored.where((last >= F.col("since")) & (first <= F.col("until")))).rows
+        covered = nearby.select("account_id", F.explode(F.sequence(first, last)))
+        periods = changes.select("account_id", PERIOD).union(covered)
+        return Revision(nearby, self.build(source.matching(KeySet(periods))))
+
+
 @dataclass(frozen=True)
 class Detector:
     """A stream of evidence, the rule by which its rows count once, and the tables that follow from it."""
@@ -125,9 +144,7 @@ def session_detector(transactions: DataFrame, gap: timedelta = patterns.SESSION_
         period=gap,
         reach=(0,),
     )
-    sessions = PerKey(
-        TableSpec("patterns/sessions", columns, ("account_id",)), partial(patterns.sessions, gap=gap)
-    )
+    sessions = Sessions(TableSpec("patterns/sessions", columns, ("account_id", "first_at")), gap)
     return Detector(_counted_columns(transactions), FIRST_VERSION, fragments, (sessions,))
 
 

@@ -2,7 +2,7 @@ from datetime import date
 from decimal import Decimal
 
 from tallylake.plans.gold import tables as gold
-from tallylake.storage.commits import Kind
+from tallylake.storage.epochs import Kind
 from tests.support.compare import tuples
 from tests.support.probes import partitions
 from tests.support.rows import NOON, change, frame
@@ -32,7 +32,7 @@ def test_revised_tables_equal_rebuilt_ones_also_after_a_stop_between_them(lake):
         table = lake.table(derivation.spec)
         stored = table.read().drop("processed_at")
         assert tuples(stored) == tuples(derivation.build(live), *stored.columns)
-        assert [commit.kind for commit in table.commits.all()] == [Kind.FULL, Kind.PATCH]
+        assert [epoch.kind for epoch in table.epochs.all()] == [Kind.FULL, Kind.PATCH]
     assert tuples(stored.where("account_id = 1"), "total_txns", "last_txn") == [(1, NOON)]
 
 
@@ -42,8 +42,8 @@ def test_a_refresh_writes_only_the_dates_that_changed(lake):
         gold.merge_contributions(frame(lake.spark, "txn_changes", batch), contributions)
         gold.DAILY_SUMMARY.refresh(summary, contributions)
 
-    _, refresh = summary.commits.all()
-    assert partitions(summary.commits.folder(refresh)) == {f"txn_date=2025-03-0{day}" for day in (6, 7, 8)}
+    _, refresh = summary.epochs.all()
+    assert partitions(summary.epochs.folder(refresh)) == {f"txn_date=2025-03-0{day}" for day in (6, 7, 8)}
     assert tuples(summary.read()) == [
         (date(2025, 3, 5), "payment", 1, Decimal(10)),
         (date(2025, 3, 8), None, 1, Decimal(10)),

@@ -2,7 +2,7 @@ import pytest
 
 from tallylake.plans.quality import layers, scores, sources
 from tallylake.plans.silver.tables import CURRENT
-from tallylake.storage.commits import MissingTable
+from tallylake.storage.epochs import MissingTable
 from tests.support.compare import tuples
 from tests.support.rows import NOON, change, frame, later, transaction
 

@@ -1,4 +1,5 @@
 import random
+import shutil
 from collections import Counter
 
 import pytest
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallylake.operators.precedence import Precedence
 from tallylake.operators.totals import Totals
-from tallylake.storage.commits import Kind
+from tallylake.storage.epochs import Kind
 from tallylake.storage.derived import RunningTotals, UnrelatedSource
 from tallylake.storage.table import TableSpec
 from tests.support.compare import tuples
@@ -59,8 +60,10 @@ def test_totals_follow_their_source_through_consolidations_without_a_rebuild(war
 def test_totals_that_fell_behind_the_stored_patches_are_rebuilt(warehouse):
     for _ in range(4):
         warehouse.move_some()
+    for folder in warehouse.items.epochs.superseded():
+        shutil.rmtree(folder)
     warehouse.refresh_and_compare()
-    assert [commit.kind for commit in warehouse.stock.commits.all()] == [Kind.FULL, Kind.FULL]
+    assert [epoch.kind for epoch in warehouse.stock.epochs.all()] == [Kind.FULL, Kind.FULL]
 
 
 def test_a_filled_table_is_not_replaced_from_a_source_that_lacks_its_history(lake):

@@ -1,16 +1,15 @@
 from dataclasses import replace
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tallylake.operators.precedence import Precedence
-from tallylake.storage import commits
+from tallylake.storage import epochs
 from tallylake.storage import table as table_module
-from tallylake.storage.commits import ConcurrentWrite, Kind, MissingTable
+from tallylake.storage.epochs import Kind, MissingTable
 from tallylake.storage.lake import open_table
-from tallylake.storage.table import SIGN, TableSpec
+from tallylake.storage.table import SIGN, Table, TableSpec
 from tests.support.compare import tuples
 from tests.support.probes import data_files, failing, partitions
 from tests.support.rows import frame
@@ -72,15 +71,16 @@ def test_a_failed_write_leaves_the_table_readable_and_can_be_rerun(lake):
     assert tuples(items.read()) == [(1, 2, "b")]
 
 
-def test_retention_is_offered_old_and_failed_writes_but_not_a_running_one(lake):
+def test_superseded_folders_stay_and_are_listed_for_retention(lake):
     items = lake.table(ITEMS)
-    for _ in range(2):
-        items.replace(frame(lake.spark, COLUMNS, [(1, 1, "a")]))
-    old, new = items.commits.all()
-    failed, running = (items.commits.folder(new._replace(number=number, token="other")) for number in (2, 3))
-    for folder in (failed, running):
-        Path(folder).mkdir()
-    assert items.commits.unneeded_paths() == [items.commits.marker(old), items.commits.folder(old), failed]
+    merge(items, (1, 1, "a"))
+    merge(items, (1, 2, "b"))
+    assert items.epochs.superseded() == []
+
+    before, written = items.read(), items.epochs.all()
+    items.compact()
+    assert items.epochs.superseded() == [items.epochs.folder(epoch) for epoch in written]
+    assert tuples(before) == tuples(items.read()) == [(1, 2, "b")]
 
 
 def test_syncing_stores_only_the_difference(lake):
@@ -101,59 +101,33 @@ def test_tracked_changes_tell_what_came_and_what_went(lake):
     assert items.changes_since(0) is None
 
 
-@pytest.mark.parametrize(("size", "kinds"), [(3, [Kind.COMPACTED]), (100, [Kind.FULL, Kind.FOLDED])])
-def test_patches_are_consolidated_and_deletes_remembered(lake, monkeypatch, size, kinds):
+@pytest.mark.parametrize(("size", "kinds"), [(3, [Kind.SNAPSHOT]), (100, [Kind.FULL, Kind.PATCH, Kind.PATCH])])
+def test_the_writer_takes_a_snapshot_only_when_that_pays_and_remembers_deletes(lake, monkeypatch, size, kinds):
     monkeypatch.setattr(table_module, "MAX_PATCHES", 2)
     items = lake.table(ITEMS)
     merge(items, *[(number, 1, "a") for number in range(size)])
     merge(items, (0, 2, "b"), (1, 3, None))
     merge(items, (0, 3, "c"))
-    assert [commit.kind for commit in items.commits.current()] == kinds
+    assert [commit.kind for commit in items.epochs.current()] == kinds
 
     merge(items, (1, 2, "stale"))
     assert tuples(items.read()) == [(0, 3, "c"), *[(number, 1, "a") for number in range(2, size)]]
 
 
-def test_a_writer_removes_only_its_own_superseded_files(lake):
-    rows = frame(lake.spark, COLUMNS, [(1, 1, "a")])
-    lake.table(ITEMS).replace(rows)
-    earlier_run = data_files(lake.path(ITEMS.name))
-    items = lake.table(ITEMS)
-    for _ in range(3):
-        items.replace(rows)
-
-    assert earlier_run.items() <= data_files(items.path).items()
-    assert [commit.number for commit in items.commits.all()] == [1, 3, 4]
-    assert len(list(Path(items.path).glob("commit=*"))) == 3
-
-
-def test_the_slower_of_two_writers_is_refused(lake, monkeypatch):
-    write_measured = commits.write_measured
+def test_a_merge_during_a_compaction_is_not_lost(lake, monkeypatch):
+    items, write_measured = lake.table(ITEMS), epochs.write_measured
+    merge(items, (1, 1, "a"))
+    merge(items, (2, 1, "a"))
 
     def overtaken(*arguments):
         monkeypatch.undo()
-        merge(lake.table(ITEMS), (1, 1, "fast"))
+        merge(items, (1, 2, "meanwhile"))
         return write_measured(*arguments)
 
-    monkeypatch.setattr(commits, "write_measured", overtaken)
-    with pytest.raises(ConcurrentWrite):
-        merge(lake.table(ITEMS), (1, 1, "slow"))
-    assert tuples(lake.table(ITEMS).read()) == [(1, 1, "fast")]
-
-
-def test_two_writers_that_finish_together_do_not_both_commit(lake, monkeypatch):
-    write_text = commits.folders.write_text
-
-    def overtaken(spark, path, text):
-        if commits.MARKER_FOLDER in path:
-            monkeypatch.undo()
-            merge(lake.table(ITEMS), (1, 1, "fast"))
-        write_text(spark, path, text)
-
-    monkeypatch.setattr(commits.folders, "write_text", overtaken)
-    with pytest.raises(ConcurrentWrite):
-        merge(lake.table(ITEMS), (1, 1, "slow"))
-    assert tuples(lake.table(ITEMS).read()) == [(1, 1, "fast")]
+    monkeypatch.setattr(epochs, "write_measured", overtaken)
+    Table.at(lake.spark, items.path).compact()
+    assert [epoch.kind for epoch in items.epochs.current()] == [Kind.SNAPSHOT, Kind.PATCH]
+    assert tuples(items.read()) == [(1, 2, "meanwhile"), (2, 1, "a")]
 
 
 @pytest.mark.parametrize("changes", [[], [(1, 1, None)], [(1, 1, "007")]], ids=["none", "delete", "digits"])

@@ -1,3 +1,4 @@
+import shutil
 import time
 from contextlib import ExitStack
 from datetime import date, timedelta
@@ -74,5 +75,7 @@ def test_gold_misses_no_change_of_silver_when_it_falls_behind_the_stored_patches
     job.catch_up()
     for one in [change(1, "d", 2), *[change(key, "c", 3) for key in range(2, 6)]]:
         merge_current(frame(lake.spark, "txn_changes", [one]), silver)
+    for folder in silver.epochs.superseded():
+        shutil.rmtree(folder)
     job.catch_up()
     assert tuples(gold_listing(lake).where("account_id IS NOT NULL"), "account_id", "txn_count") == [(1, 4)]

@@ -146,8 +146,8 @@ def test_failed_data_tests_set_the_exit_status_only_on_request(run, bank, capsys
     assert "relationships" in capsys.readouterr().out
 
     run("superseded --table {lake}/reports/model_tests")
-    marker, folder = capsys.readouterr().out.split()
-    assert "/_commits/0000000001-" in marker and "/commit=0000000001-" in folder
+    [folder] = capsys.readouterr().out.split()
+    assert "/epoch=0000000001-" in folder
 
 
 def test_a_database_login_comes_from_the_environment(monkeypatch):

@@ -66,7 +66,7 @@ def test_old_versions_and_unused_columns_are_dropped_before_the_shuffle(large):
 def test_a_merge_shuffles_each_side_once_and_reads_only_stored_ranks(large, tmp_path, monkeypatch):
     silver, plans = Table(large.spark, str(tmp_path), CURRENT), []
     merge_current(large.changes(), silver)
-    monkeypatch.setattr(silver.commits, "add", lambda rows, *_: plans.append(plan_of(rows)))
+    monkeypatch.setattr(silver.epochs, "add", lambda rows, *_: plans.append(plan_of(rows)))
     merge_current(large.changes(), silver)
 
     assert plans[0].count("hashpartitioning(transaction_id") == 2
