@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallylake.llm.arrays import offsets_of, sums
 from tallylake.llm.batches import MEGABYTE, Batches, in_portions, list_column
-from tallylake.llm.steps import Steps, ids_and_texts, lasting, whole_text
+from tallylake.llm.steps import Steps, ids_and_readable_texts, lasting
 from tallylake.llm.word_classes import BOUNDARY, Clustering, cluster_words
 from tallylake.llm.words import Words, hash_each, split_words
 
@@ -78,7 +78,7 @@ def train_class_model(
     """
     if n_classes < 2:
         raise ValueError("there must be a class for words besides that of the end token")
-    texts = docs.select(whole_text())
+    texts = ids_and_readable_texts(docs).select("text")
     counted = Steps(docs.sparkSession).save(
         texts.mapInArrow(_count_words, "word string, pool int, n long")
         .groupBy("word", "pool")
@@ -199,7 +199,7 @@ def _score_frequent(docs: DataFrame, model: ClassModel) -> DataFrame:
                 }
             )
 
-    return ids_and_texts(docs).mapInArrow(
+    return ids_and_readable_texts(docs).mapInArrow(
         score,
         "doc_id long, n_tokens long, n_known long, counts_score double, steps_score double, "
         "other_words array<string>",

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallylake.llm.batches import Batches, in_portions, list_column
 from tallylake.llm.minhash import band_keys, shingle_sets, super_minhash
-from tallylake.llm.steps import Steps, ids_and_texts, lasting
+from tallylake.llm.steps import Steps, ids_and_texts, lasting, unused_name
 from tallylake.llm.union_find import find_roots
 from tallylake.operators.joins import look_up
 
@@ -83,10 +83,15 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each group of `group_near_duplicates`, with all its columns, and all rows without an id."""
+    """One row of each group of `group_near_duplicates`, with all its columns, and all rows without an id.
+
+    Of several rows with the id that stays, it is the one whose text sorts first.
+    """
     dropped = group_near_duplicates(docs, similarity).where("NOT kept").select("doc_id")
-    named = docs.where("doc_id IS NOT NULL").join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return docs.where("doc_id IS NULL").unionByName(named)
+    named = docs.where("doc_id IS NOT NULL").join(dropped, "doc_id", "left_anti")
+    place, by_text = unused_name(docs, "place"), Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text"))
+    once = named.withColumn(place, F.row_number().over(by_text)).where(F.col(place) == 1).drop(place)
+    return docs.where("doc_id IS NULL").unionByName(once)
 
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallylake.llm import arrays
 from tallylake.llm.batches import MEGABYTE, Batches, binary_column, flat_bytes, in_portions
 from tallylake.llm.encoding import Encoder
-from tallylake.llm.steps import ids_and_texts
+from tallylake.llm.steps import ids_and_readable_texts
 from tallylake.llm.tiers import balance_steps, pack_tiers
 from tallylake.llm.tokenizer_files import share_definition
 
@@ -57,7 +57,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, layout: La
     A null or empty text is its end id alone, and a long one is spread over many pools. Repeated rows are
     packed once each. Null ids are passed on, other columns are ignored, and no rows give no rows.
     """
-    texts = ids_and_texts(docs)
+    texts = ids_and_readable_texts(docs)
     size = texts.agg(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)).first()[0] or 1
     # Repeated rows are numbered, so that they too are spread over the pools.
     pool = F.pmod(F.xxhash64("identity", "repeat", "start"), F.lit(ceil(size / layout.pool_bytes)))

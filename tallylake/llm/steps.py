@@ -20,6 +20,11 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), whole_text())
 
 
+def ids_and_readable_texts(docs: DataFrame) -> DataFrame:
+    """The same for operators that decode the text. Bytes that are not UTF-8 become U+FFFD."""
+    return ids_and_texts(docs).withColumn("text", F.make_valid_utf8("text"))
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tallylake.llm.arrays import offsets_of
 from tallylake.llm.batches import Batches, byte_lengths, in_portions, list_column
 from tallylake.llm.prefix_counts import PrefixCounter, require_byte_level
-from tallylake.llm.steps import ids_and_texts
+from tallylake.llm.steps import ids_and_readable_texts
 from tallylake.llm.tokenizer_files import share_definition
 
 
@@ -50,4 +50,4 @@ def count_tokens(
             yield pa.record_batch(columns)
 
     schema = "doc_id long, n_bytes long, n_tokens long, fitting_chars array<long>"
-    return ids_and_texts(docs).mapInArrow(count, schema + ", prefix_counts array<int>" * keep_prefix_counts)
+    return ids_and_readable_texts(docs).mapInArrow(count, schema + ", prefix_counts array<int>" * keep_prefix_counts)
