@@ -9,7 +9,9 @@ from tallylake.llm.arrays import offsets_of, ranges, sums
 from tallylake.llm.words import split_words
 
 CACHED_WORDS = 1_000_000
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 512
+# Latin letters, and perhaps one mark that the tokenizer takes for a word of its own.
+_SIMPLE_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
 
 
 class Encoder:
@@ -24,6 +26,9 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._drops_white_space = self._ids(" a \t\n\v\f\rb ") == self._ids("a") + self._ids("b")
+        suffix, vocabulary = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -50,15 +55,30 @@ class Encoder:
         if len(self._words) > CACHED_WORDS:
             self._forget()
         places = pc.index_in(vocabulary, self._words).fill_null(-1).to_numpy().copy()
-        new = vocabulary.filter(places < 0).cast(pa.string())
-        places[places < 0] = len(self._words) + np.arange(len(new))
+        new = np.flatnonzero(places < 0)
+        is_simple = pc.match_substring_regex(vocabulary.take(new), _SIMPLE_WORD).to_numpy(zero_copy_only=False)
 
         ids, lengths = [self._word_ids], [self._lengths]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            some = new[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, np.uint32))
-            lengths.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-        self._words = pa.concat_arrays([self._words, new])
+        for chosen, encode in ((new[is_simple], self._encode_simple), (new[~is_simple], self._encode_any)):
+            words = vocabulary.take(chosen).cast(pa.string())
+            places[chosen] = len(self._words) + np.arange(len(words))
+            self._words = pa.concat_arrays([self._words, words])
+            for first in range(0, len(words), _WORDS_PER_CALL):
+                some_ids, some_lengths = encode(words[first : first + _WORDS_PER_CALL])
+                ids.append(some_ids)
+                lengths.append(some_lengths)
         self._word_ids, self._lengths = np.concatenate(ids), np.concatenate(lengths)
         return places
+
+    def _encode_any(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words end to end, and how many each has."""
+        encoded = self._tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoded.ids, np.uint32), np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
+
+    def _encode_simple(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The same at half the cost, if the tokens that end a word show where each one stops."""
+        text = " ".join(words.to_numpy(zero_copy_only=False))
+        ids = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        expected = np.cumsum(2 - pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False))
+        return (ids, np.diff(ends[expected - 1], prepend=0)) if len(ends) == expected[-1] else self._encode_any(words)
