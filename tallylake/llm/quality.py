@@ -19,7 +19,7 @@ from tallylake.llm.batches import flat_lists
 from tallylake.llm.signals import text_signals
 from tallylake.llm.steps import lasting, unused_name, whole_text
 
-# Bounds the combinations of votes, 3 to this power, whose counts the driver holds.
+# Bounds the combinations of votes, 3 to this power, whose counts are collected.
 MAX_RULES = 12
 
 # What is believed of a rule's accuracy on good and on bad documents before any votes are seen, and how

@@ -2,8 +2,8 @@
 
 A word is taken out of its class and put into the one that raises the likelihood most (Martin, Liermann
 and Ney, 1998). Blocks of words do so in parallel, each against its own copy of the class counts, which
-are recounted after every pass (Uszkoreit and Brants, 2008). The word bigrams stay in Spark; the driver
-holds one class per word and the counts of class pairs.
+are recounted after every pass (Uszkoreit and Brants, 2008). The word bigrams stay in Spark; only one
+class per word and the counts of class pairs are collected.
 """
 
 from collections.abc import Iterator
