@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.numbers import percent, ratio, summable_score
-from tallylake.functions.times import MINUTE, floor_time, now
+from tallylake.functions.times import MINUTE, floor_time, now, slot_number
 from tallylake.operators.joins import KeySet
 from tallylake.operators.parallel import side_by_side
 from tallylake.operators.totals import Totals
@@ -24,6 +24,9 @@ from tallylake.storage.lake import Lake
 from tallylake.storage.scratch import Scratch
 from tallylake.storage.table import IS_REMOVED, SIGN, Table, TableSpec
 
+# Minutes are looked up by number, because Parquet scans cannot skip by a time without a zone.
+_MINUTE_COLUMNS = {"minute_window": TIME, "minute_number": "bigint"}
+
 # What each live transaction currently contributes to gold. A delete carries only its key, so the
 # incremental refresh needs this record to know what to take back.
 CONTRIBUTIONS = TableSpec(
@@ -31,7 +34,7 @@ CONTRIBUTIONS = TableSpec(
     {
         **pick(CURRENT.columns, "transaction_id", *CHANGE_ORDER, "account_id", "txn_type", "risk_tier"),
         **pick(CURRENT.columns, "amount", "txn_timestamp", "txn_date"),
-        "minute_window": TIME,
+        **_MINUTE_COLUMNS,
         "score": "decimal(8,3)",
         "flagged": "int",
     },
@@ -76,6 +79,7 @@ def merge_contributions(bronze: DataFrame, table: Table, limits: Thresholds = TH
 def _with_terms(enriched: DataFrame) -> DataFrame:
     terms = {
         "minute_window": floor_time(F.col("txn_timestamp"), MINUTE),
+        "minute_number": slot_number(F.col("txn_timestamp"), MINUTE),
         "score": summable_score(F.col("risk_score")),
         "flagged": F.col("status").eqNullSafe("flagged").cast("int"),
     }
@@ -100,7 +104,7 @@ FRAUD_SUMMARY = RunningTotals(
     TableSpec(
         "gold/fraud_summary",
         {
-            "minute_window": TIME,
+            **_MINUTE_COLUMNS,
             "risk_tier": "string",
             "transaction_count": "bigint",
             "total_amount": MONEY_TOTAL,
@@ -110,10 +114,10 @@ FRAUD_SUMMARY = RunningTotals(
             "risk_score_sum": SCORE_TOTAL,
             "processed_at": TIME,
         },
-        keys=("minute_window", "risk_tier"),
+        keys=("minute_number", "risk_tier"),
     ),
     Totals(
-        ("minute_window", "risk_tier"),
+        (*_MINUTE_COLUMNS, "risk_tier"),
         {
             "transaction_count": "1",
             "total_amount": "amount",
@@ -128,15 +132,15 @@ VOLUME_BY_MINUTE = RunningTotals(
     TableSpec(
         "gold/volume_by_minute",
         {
-            "minute_window": TIME,
+            **_MINUTE_COLUMNS,
             "txn_type": "string",
             "txn_count": "bigint",
             "total_volume": MONEY_TOTAL,
             "processed_at": TIME,
         },
-        keys=("minute_window", "txn_type"),
+        keys=("minute_number", "txn_type"),
     ),
-    Totals(("minute_window", "txn_type"), {"txn_count": "1", "total_volume": "amount"}),
+    Totals((*_MINUTE_COLUMNS, "txn_type"), {"txn_count": "1", "total_volume": "amount"}),
     finish=_stamped,
 )
 
@@ -207,7 +211,7 @@ ACCOUNT_PROFILES = AccountProfiles(
 GOLD_TABLES = (FRAUD_SUMMARY, VOLUME_BY_MINUTE, ACCOUNT_PROFILES)
 
 # Stored for upkeep and tracing, but not part of the business figures.
-UPKEEP_COLUMNS = ("risk_score_sum", "processed_at")
+UPKEEP_COLUMNS = ("minute_number", "risk_score_sum", "processed_at")
 
 
 class GoldLayer:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.numbers import as_money, money_total
-from tallylake.functions.times import MINUTE, floor_time, parse_instant
+from tallylake.functions.times import MINUTE, floor_time, parse_instant, slot_number
 from tallylake.operators.frames import computed_once, named
 from tallylake.operators.parallel import side_by_side
 from tallylake.operators.precedence import Precedence
@@ -26,6 +26,7 @@ _INSERT_COLUMNS = {
     **pick(TRANSACTIONS.change_columns, *CHANGE_IDENTITY, *ARRIVAL_ORDER, "txn_type"),
     "amount": MONEY,
     "window_start": TIME,
+    "minute_number": "bigint",
     "is_late": "boolean",
 }
 _WINDOW_COLUMNS = {"window_start": TIME, "txn_count": "bigint", "total_volume": MONEY_TOTAL}
@@ -36,11 +37,16 @@ LATE_INSERTS = Selection(TableSpec("windows/late_inserts", _INSERT_COLUMNS, CHAN
 RUNNING_WINDOWS = RunningTotals(
     TableSpec(
         "windows/running",
-        {**_WINDOW_COLUMNS, "txn_type": "string", "insert_count": "bigint", "late_volume": MONEY_TOTAL},
-        keys=("window_start", "txn_type"),
+        {
+            **_WINDOW_COLUMNS,
+            **pick(_INSERT_COLUMNS, "minute_number", "txn_type"),
+            "insert_count": "bigint",
+            "late_volume": MONEY_TOTAL,
+        },
+        keys=("minute_number", "txn_type"),
     ),
     Totals(
-        ("window_start", "txn_type"),
+        ("minute_number", "window_start", "txn_type"),
         {
             "insert_count": "1",
             "txn_count": "IF(is_late, 0, 1)",
@@ -85,7 +91,7 @@ def minute_window_job(
     ]
     time, start = F.col("created_at"), F.col("window_start")
     is_late = F.col("ingested_at") > time + F.lit(lateness)
-    judged = {"window_start": floor_time(time, MINUTE), "is_late": is_late}
+    judged = {"window_start": floor_time(time, MINUTE), "minute_number": slot_number(time, MINUTE), "is_late": is_late}
 
     def count(batch: DataFrame) -> None:
         inserts.merge(batch, _FIRST_ARRIVAL, lambda firsts: firsts.withColumns(judged))

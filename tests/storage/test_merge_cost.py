@@ -15,7 +15,7 @@ SMALL, LARGE = 12_000, 120_000
 
 def changes(spark, ids, version):
     def made(key):
-        return {"account_id": key % 50, "created_at": f"{later(milliseconds=key).isoformat()}Z"}
+        return {"account_id": key % 50, "created_at": f"{later(seconds=10 * key).isoformat()}Z"}
 
     return frame(spark, "txn_changes", [change(key, "u", version, amount=float(version), **made(key)) for key in ids])
 
