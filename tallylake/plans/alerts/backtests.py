@@ -25,20 +25,33 @@ def with_confirmation(transactions: DataFrame, flags: DataFrame) -> DataFrame:
 def rule_backtest(staged: DataFrame, flags: DataFrame, limits: Thresholds = THRESHOLDS) -> DataFrame:
     """Hits, precision and recall of each suspect rule and of `any_rule`, from one pass.
 
-    `sole_hits` are those that exactly one rule makes, and that would be lost with it.
+    `sole_hits` are those that exactly one rule makes, and that would be lost with it. Hits are counted per
+    id before they meet the flags, so an id with very many rows is one row in the join.
     """
     rules = suspect_rules(limits)
-    rules_met = reduce(add, [F.col(name).cast("int") for name in rules])
-    judged = with_confirmation(staged.select("transaction_id", *named(**rules)), flags).withColumns(
-        {"any_rule": rules_met > 0, "is_sole": rules_met == 1}
+    names, rules_met = [*rules, "any_rule"], reduce(add, [F.col(name).cast("int") for name in rules])
+    per_id = (
+        staged.select("transaction_id", *named(**rules))
+        .withColumn("any_rule", rules_met > 0)
+        .groupBy("transaction_id")
+        .agg(
+            F.count("*").alias("row_count"),
+            *[F.count_if(name).alias(f"{name}_hits") for name in names],
+            *[F.count_if(F.col(name) & (rules_met == 1)).alias(f"{name}_alone") for name in names],
+        )
     )
+
+    def total(count: str, condition: str = "TRUE") -> str:
+        return f"zeroifnull(sum({count}) FILTER (WHERE {condition}))"
+
     tallies = [
-        f"struct('{name}' AS rule, count_if({name}) AS hits,"
-        f" count_if({name} AND is_confirmed) AS confirmed_hits, count_if({name} AND is_sole) AS sole_hits)"
-        for name in (*rules, "any_rule")
+        f"struct('{name}' AS rule, {total(f'{name}_hits')} AS hits,"
+        f" {total(f'{name}_hits', 'is_confirmed')} AS confirmed_hits, {total(f'{name}_alone')} AS sole_hits)"
+        for name in names
     ]
     return (
-        judged.selectExpr(f"array({', '.join(tallies)}) AS tallies", "count_if(is_confirmed) AS confirmed")
+        with_confirmation(per_id, flags)
+        .selectExpr(f"array({', '.join(tallies)}) AS tallies", f"{total('row_count', 'is_confirmed')} AS confirmed")
         .select(F.inline("tallies"), "confirmed")
         .withColumns(_precision_and_recall("confirmed_hits", "hits", "confirmed"))
         .drop("confirmed")
@@ -60,7 +73,7 @@ def threshold_sweep(
     rows = transactions.where("transaction_id IS NOT NULL AND created_at IS NOT NULL").select(
         "transaction_id", "account_id", highest_step.alias("highest_step")
     )
-    per_step = _count_by_highest_step(with_confirmation(rows, flags), accounts)
+    per_step = _count_by_highest_step(with_confirmation(rows.groupBy(rows.columns).count(), flags), accounts)
 
     def alerting(count: str) -> Column:
         return F.zeroifnull(F.sum(F.when(F.col("highest_step") >= F.col("step"), F.col(count))))
@@ -87,7 +100,7 @@ def _count_by_highest_step(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     """Rows and confirmed rows of known accounts per step. An account counts at its own highest step."""
     return (
         rows.groupBy("account_id", "highest_step")
-        .agg(*named(rows=F.count("*"), confirmed=F.count_if("is_confirmed")))
+        .agg(*named(rows=F.sum("count"), confirmed=F.expr("sum(IF(is_confirmed, count, 0))")))
         .join(accounts.select("account_id"), "account_id")
         .withColumn("account_step", F.max("highest_step").over(Window.partitionBy("account_id")))
         .groupBy("highest_step")
