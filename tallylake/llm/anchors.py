@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.llm import arrays
-from tallylake.llm.batches import Batches, binary_column, flat_bytes, flat_lists, in_portions, whole_groups
+from tallylake.llm.batches import Batches, binary_column, flat_bytes, flat_lists, in_portions, list_column, whole_groups
 from tallylake.llm.steps import Steps, ids_and_texts, lasting
+from tallylake.operators.frames import stack
 from tallylake.operators.joins import look_up
 
 # An anchor with more distinct segments than this is split further.
@@ -32,6 +33,8 @@ SEGMENTS_PER_SHARD = 4_000
 # Small enough for the arrays of hashes to stay in the processor's cache.
 _PORTION_BYTES = 2**16
 
+SPANS = "array<struct<start: long, end: long>>"
+
 _OWNER = ["owner", "variant"]
 _SEGMENT = ["anchor", "digest"]
 
@@ -69,7 +72,7 @@ class RepeatSearch:
 
 
 def mark_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
-    """`doc_id`, `text` and its `repeats`, a list of spans `(start, end)` in any order, or null."""
+    """`doc_id`, `text` and its `repeats`: the maximal spans that repeated windows cover, or null."""
     # The variant tells apart documents that have the same id, or none.
     keyed = ids_and_texts(docs).selectExpr(
         "coalesce(doc_id, xxhash64(text)) AS owner", "bigint(hash(doc_id, text)) AS variant", "*"
@@ -77,31 +80,30 @@ def mark_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
     bodies = keyed.selectExpr(*_OWNER, "1L AS copies", "text AS body")
     grams = sorted({max(1, search.length * fifths // 5) for fifths in (1, 4, 5)})
     with Steps(docs.sparkSession) as steps:
-        spans = _spans(search, steps, bodies, search.read_symbols, grams)
-        repeats = lasting(spans.groupBy(_OWNER).agg(F.expr("collect_set((start, end)) AS repeats")))
+        repeats = lasting(_repeats(search, steps, bodies, search.read_symbols, grams))
     return keyed.join(repeats, _OWNER, "left").select("doc_id", "text", "repeats")
 
 
-def _spans(
+def _repeats(
     search: RepeatSearch, steps: Steps, bodies: DataFrame, read: ReadSymbols, grams: Sequence[int]
 ) -> DataFrame:
-    """The `start` and `end` of stretches of the bodies that are covered by repeated windows."""
+    """The `repeats` of each body that has any. Bodies are texts, or the segments of crowded anchors."""
     gram, *longer_grams = grams
     places = _cut(search, bodies, read, gram)
     shared = places.groupBy("anchor").agg(F.sum("copies").alias("total")).where("total > 1")
     places = steps.save(look_up(places, shared.select("anchor"), "anchor", "left_semi")).rows
-    segments = steps.save(_fetch_distinct(search, bodies, read, places)).rows
 
-    sizes = segments.groupBy("anchor").count()
-    crowded = sizes.where(F.lit(bool(longer_grams)) & (sizes["count"] > search.max_segments_per_anchor))
-    crowded = steps.save(crowded.select("anchor"))
-    if crowded.row_count:
-        found = _search(search, segments.join(crowded.rows, "anchor", "left_anti"), gram)
-        as_bodies = segments.join(crowded.rows, "anchor", "left_semi").toDF(*bodies.columns)
-        found = found.union(_spans(search, steps, as_bodies, search.read_segments, longer_grams))
-    else:
-        found = _search(search, segments, gram)
-    return places.join(found, _SEGMENT).selectExpr(*_OWNER, "at + start AS start", "at + end AS end")
+    is_crowded = F.lit(bool(longer_grams)) & (F.col("rivals") > search.max_segments_per_anchor)
+    distinct = steps.save(_distinct_segments(places), crowded=F.count_if(is_crowded))
+    segments = steps.save(_fetch(bodies, read, distinct.rows)).rows
+    found = [steps.save(_search(search, segments.where(~is_crowded), gram)).rows]
+    if distinct.measures["crowded"]:
+        as_bodies = segments.where(is_crowded).drop("rivals").toDF(*bodies.columns)
+        deeper = _repeats(search, steps, as_bodies, search.read_segments, longer_grams)
+        found.append(steps.save(deeper).rows.toDF(*_SEGMENT, "repeats"))
+
+    placed = places.join(stack(found), _SEGMENT).groupBy(_OWNER).agg(F.expr("collect_list((at, repeats)) AS parts"))
+    return placed.mapInArrow(_merge_parts, f"owner long, variant long, repeats {SPANS}")
 
 
 def _cut(search: RepeatSearch, bodies: DataFrame, read: ReadSymbols, gram: int) -> DataFrame:
@@ -125,8 +127,20 @@ def _cut(search: RepeatSearch, bodies: DataFrame, read: ReadSymbols, gram: int)
     return bodies.mapInArrow(cut, ", ".join(f"{name} long" for name in names))
 
 
-def _fetch_distinct(search: RepeatSearch, bodies: DataFrame, read: ReadSymbols, places: DataFrame) -> DataFrame:
-    """Each distinct segment with its number of copies and its symbols."""
+def _distinct_segments(places: DataFrame) -> DataFrame:
+    """One place of each segment, its `copies`, and the number of `rivals` that it must be searched with."""
+    distinct = (
+        places.groupBy(_SEGMENT)
+        .agg(F.sum("copies").alias("copies"), F.min(F.struct(*_OWNER, "at", "size")).alias("first"))
+        .select(*_SEGMENT, "copies", "first.*")
+    )
+    rivals = distinct.groupBy("anchor").agg(F.expr("count(*) AS rivals"))
+    return look_up(distinct, rivals, "anchor", "inner")
+
+
+def _fetch(bodies: DataFrame, read: ReadSymbols, segments: DataFrame) -> DataFrame:
+    """The segments with their symbols."""
+    carried = [*_SEGMENT, "copies", "rivals"]
 
     def fetch(batches: Batches) -> Batches:
         for batch in in_portions(batches, "body"):
@@ -135,22 +149,15 @@ def _fetch_distinct(search: RepeatSearch, bodies: DataFrame, read: ReadSymbols,
             starts = offsets[arrays.owners(per_body)] + wanted.field("at").to_numpy()
             sizes = wanted.field("size").to_numpy()
             body = binary_column(symbols[arrays.ranges(starts, sizes)], arrays.offsets_of(sizes))
-            fields = {name: wanted.field(name) for name in [*_SEGMENT, "copies"]}
-            yield pa.record_batch(fields | {"body": body})
+            yield pa.record_batch({name: wanted.field(name) for name in carried} | {"body": body})
 
-    requests = (
-        places.groupBy(_SEGMENT)
-        .agg(F.sum("copies").alias("copies"), F.min(F.struct(*_OWNER, "at", "size")).alias("first"))
-        .select(*_SEGMENT, "copies", "first.*")
-        .groupBy(_OWNER)
-        .agg(F.collect_list(F.struct(*_SEGMENT, "copies", "at", "size")).alias("wanted"))
-    )
+    requests = segments.groupBy(_OWNER).agg(F.collect_list(F.struct(*carried, "at", "size")).alias("wanted"))
     asked = bodies.join(requests, _OWNER).select("body", "wanted")
-    return asked.mapInArrow(fetch, "anchor long, digest long, copies long, body binary")
+    return asked.mapInArrow(fetch, "anchor long, digest long, copies long, rivals long, body binary")
 
 
 def _search(search: RepeatSearch, segments: DataFrame, gram: int) -> DataFrame:
-    """The maximal repeated stretches of each segment."""
+    """The `repeats` of each segment that has any."""
 
     def find(batches: Batches) -> Batches:
         for batch in whole_groups(batches, "anchor", SEGMENTS_PER_SHARD):
@@ -158,13 +165,30 @@ def _search(search: RepeatSearch, segments: DataFrame, gram: int) -> DataFrame:
             anchors, copies = batch["anchor"].to_numpy().view(np.uint64), batch["copies"].to_numpy()
             windows = search.find_repeats(Shard(symbols, offsets, anchors, copies, gram), search.length)
             rows = np.repeat(np.arange(len(batch)), np.diff(np.searchsorted(windows, offsets)))
-            within = windows - offsets[rows]
-            rows, starts, ends = merge_within(rows, within, within + search.length)
-            keys = {name: batch[name].take(rows) for name in _SEGMENT}
-            yield pa.record_batch(keys | {"start": starts, "end": ends})
+            starts = windows - offsets[rows]
+            yield _with_merged_spans(batch.select(_SEGMENT), rows, starts, starts + search.length)
 
     shards = segments.repartition("anchor").sortWithinPartitions("anchor")
-    return shards.mapInArrow(find, "anchor long, digest long, start long, end long")
+    return shards.mapInArrow(find, f"anchor long, digest long, repeats {SPANS}")
+
+
+def _merge_parts(batches: Batches) -> Batches:
+    for batch in batches:
+        parts, per_body = flat_lists(batch["parts"])
+        spans, per_part = flat_lists(parts.field("repeats"))
+        at = np.repeat(parts.field("at").to_numpy(), np.diff(per_part))
+        starts, ends = at + spans.field("start").to_numpy(), at + spans.field("end").to_numpy()
+        yield _with_merged_spans(batch.select(_OWNER), arrays.owners(per_part[per_body]), starts, ends)
+
+
+def _with_merged_spans(keys: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+    """The rows that have spans, each with the maximal spans that they cover, in ascending order."""
+    base = rows.astype(np.int64) << 32
+    order = np.argsort(base + starts, kind="stable")
+    starts, ends = arrays.merge_spans((base + starts)[order], (base + ends)[order])
+    rows, counts = np.unique(starts >> 32, return_counts=True)
+    spans = pa.StructArray.from_arrays([starts & 0xFFFFFFFF, ends & 0xFFFFFFFF], ["start", "end"])
+    return keys.take(rows).append_column("repeats", list_column(spans, arrays.offsets_of(counts)))
 
 
 def winnow(symbols: np.ndarray, offsets: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, ...]:
@@ -188,14 +212,6 @@ def winnow(symbols: np.ndarray, offsets: np.ndarray, length: int, gram: int) ->
     return minima[starts], rows[run], starts, np.minimum(starts + length, stops[run]) + length - 1
 
 
-def merge_within(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The row, start and end of the maximal spans that each row's spans cover, in ascending order."""
-    base = rows.astype(np.int64) << 32
-    order = np.argsort(base + starts, kind="stable")
-    starts, ends = arrays.merge_spans((base + starts)[order], (base + ends)[order])
-    return starts >> 32, starts & 0xFFFFFFFF, ends & 0xFFFFFFFF
-
-
 class Removal(NamedTuple):
     """What remains of a batch of sequences once their repeats are gone."""
 
@@ -208,14 +224,8 @@ class Removal(NamedTuple):
 def remove_repeats(repeats: pa.Array, offsets: np.ndarray) -> Removal:
     """Apply the `repeats` column of `mark_repeats` to sequences with these offsets."""
     found, per_row = flat_lists(repeats)
-    rows, starts, ends = merge_within(
-        arrays.owners(per_row), found.field("start").to_numpy(), found.field("end").to_numpy()
-    )
-    per_row = np.searchsorted(rows, np.arange(len(offsets)))
-    spans = pa.ListArray.from_arrays(
-        pa.array(per_row, pa.int32()), pa.StructArray.from_arrays([starts, ends], ["start", "end"])
-    )
+    rows, starts, ends = arrays.owners(per_row), found.field("start").to_numpy(), found.field("end").to_numpy()
     removed = arrays.sums(ends - starts, per_row)
     is_kept = np.ones(offsets[-1], bool)
     is_kept[arrays.ranges(offsets[rows] + starts, ends - starts)] = False
-    return Removal(spans, removed, is_kept, arrays.offsets_of(np.diff(offsets) - removed))
+    return Removal(list_column(found, per_row), removed, is_kept, arrays.offsets_of(np.diff(offsets) - removed))

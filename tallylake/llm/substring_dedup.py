@@ -7,11 +7,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tallylake.llm import arrays
-from tallylake.llm.anchors import MAX_SEGMENTS_PER_ANCHOR, RepeatSearch, Shard, mark_repeats, remove_repeats
+from tallylake.llm.anchors import MAX_SEGMENTS_PER_ANCHOR, SPANS, RepeatSearch, Shard, mark_repeats, remove_repeats
 from tallylake.llm.batches import Batches, in_portions, list_column
 from tallylake.llm.words import flat_words, split_words
 
-_RESULT = "doc_id long, n_words long, n_removed long, spans array<struct<start: long, end: long>>, kept string"
+_RESULT = f"doc_id long, n_words long, n_removed long, spans {SPANS}, kept string"
 _UNMATCHED = -1
 
 

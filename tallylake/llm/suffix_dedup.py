@@ -4,11 +4,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallylake.llm.anchors import MAX_SEGMENTS_PER_ANCHOR, RepeatSearch, Shard, mark_repeats, remove_repeats
+from tallylake.llm.anchors import MAX_SEGMENTS_PER_ANCHOR, SPANS, RepeatSearch, Shard, mark_repeats, remove_repeats
 from tallylake.llm.batches import Batches, binary_column, flat_bytes, in_portions
 from tallylake.llm.suffix_array import permuted_common_prefixes, suffix_array
 
-_RESULT = "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
+_RESULT = f"doc_id long, n_bytes long, n_removed long, spans {SPANS}, kept binary"
 
 
 def remove_repeated_bytes(
