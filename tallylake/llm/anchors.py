@@ -5,8 +5,8 @@ shorter grams in it (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). Equal w
 so a search within the shards misses no repeat. Consecutive windows with one anchor travel as a segment.
 
 1. Only the anchors and digests of the segments are shuffled, and anchors that occur once are dropped.
-2. Identical segments are counted, and only one of them is fetched from its document.
-3. The distinct segments are sharded by anchor and searched by the caller's method.
+2. Identical segments are counted as one. If all segments of an anchor have copies, there is nothing to find.
+3. The distinct segments of all other anchors are fetched, sharded and searched by the caller's method.
 4. The segments of a crowded anchor, such as one inside a common footer, are anchored again with longer
    grams. At last the gram is the whole window, and an anchor has one distinct segment. No shard is large.
 """
@@ -95,8 +95,11 @@ def _repeats(
 
     is_crowded = F.lit(bool(longer_grams)) & (F.col("rivals") > search.max_segments_per_anchor)
     distinct = steps.save(_distinct_segments(places), crowded=F.count_if(is_crowded))
-    segments = steps.save(_fetch(bodies, read, distinct.rows)).rows
-    found = [steps.save(_search(search, segments.where(~is_crowded), gram)).rows]
+    segments = steps.save(_fetch(bodies, read, distinct.rows.where("rivals > 0"))).rows
+    found = [
+        distinct.rows.where("rivals = 0").selectExpr(*_SEGMENT, "array(struct(0L AS start, size AS end)) AS repeats"),
+        steps.save(_search(search, segments.where(~is_crowded), gram)).rows,
+    ]
     if distinct.measures["crowded"]:
         as_bodies = segments.where(is_crowded).drop("rivals").toDF(*bodies.columns)
         deeper = _repeats(search, steps, as_bodies, search.read_segments, longer_grams)
@@ -134,7 +137,7 @@ def _distinct_segments(places: DataFrame) -> DataFrame:
         .agg(F.sum("copies").alias("copies"), F.min(F.struct(*_OWNER, "at", "size")).alias("first"))
         .select(*_SEGMENT, "copies", "first.*")
     )
-    rivals = distinct.groupBy("anchor").agg(F.expr("count(*) AS rivals"))
+    rivals = distinct.groupBy("anchor").agg(F.expr("IF(min(copies) > 1, 0, count(*)) AS rivals"))
     return look_up(distinct, rivals, "anchor", "inner")
 
 
