@@ -105,7 +105,7 @@ def _repeats(
         deeper = _repeats(search, steps, as_bodies, search.read_segments, longer_grams)
         found.append(steps.save(deeper).rows.toDF(*_SEGMENT, "repeats"))
 
-    placed = places.join(stack(found), _SEGMENT).groupBy(_OWNER).agg(F.expr("collect_list((at, repeats)) AS parts"))
+    placed = places.join(stack(found), _SEGMENT).groupBy(_OWNER).agg(F.expr("collect_set((at, repeats)) AS parts"))
     return placed.mapInArrow(_merge_parts, f"owner long, variant long, repeats {SPANS}")
 
 
@@ -142,7 +142,7 @@ def _distinct_segments(places: DataFrame) -> DataFrame:
 
 
 def _fetch(bodies: DataFrame, read: ReadSymbols, segments: DataFrame) -> DataFrame:
-    """The segments with their symbols."""
+    """The segments with their symbols, once each even if the row that holds them is repeated."""
     carried = [*_SEGMENT, "copies", "rivals"]
 
     def fetch(batches: Batches) -> Batches:
@@ -156,7 +156,7 @@ def _fetch(bodies: DataFrame, read: ReadSymbols, segments: DataFrame) -> DataFra
 
     requests = segments.groupBy(_OWNER).agg(F.collect_list(F.struct(*carried, "at", "size")).alias("wanted"))
     asked = bodies.join(requests, _OWNER).select("body", "wanted")
-    return asked.mapInArrow(fetch, "anchor long, digest long, copies long, rivals long, body binary")
+    return asked.mapInArrow(fetch, "anchor long, digest long, copies long, rivals long, body binary").distinct()
 
 
 def _search(search: RepeatSearch, segments: DataFrame, gram: int) -> DataFrame:

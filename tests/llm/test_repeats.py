@@ -104,11 +104,12 @@ def test_a_repeat_needs_the_full_length_within_one_document(spark):
     assert rows_of(result.where("n_removed > 0"), "doc_id", "kept") == [(1, b"<>"), (2, b"()")]
 
 
-def test_no_shard_holds_a_large_group_even_if_all_documents_share_a_line(spark):
+def test_no_shard_holds_a_large_group_despite_a_common_footer_and_repeated_rows(spark):
     def bounded_search(shard, length):
         assert np.unique(shard.anchors, return_counts=True)[1].max() <= 10
         return repeated_suffixes(shard, length)
 
     rows = [(number, f"{prose(number, 40)} {prose('footer', 50)} {prose(-number, 40)}") for number in range(200)]
+    rows += [(-1, prose("repeated", 200))] * 100 + [(-2, edited(prose("repeated", 200), 1, 2))]
     marked = mark_repeats(documents(spark, rows), RepeatSearch(200, np.uint8, flat_bytes, bounded_search, 10))
-    assert marked.where("repeats IS NOT NULL").count() == 200
+    assert marked.where("repeats IS NOT NULL").count() == len(rows)
