@@ -10,15 +10,15 @@ from tallylake.llm.words import split_words
 
 CACHED_WORDS = 1_000_000
 _WORDS_PER_CALL = 512
-# Latin letters, and perhaps one mark that the tokenizer takes for a word of its own.
-_SIMPLE_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
+_LATIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+"
 
 
 class Encoder:
     """Encodes as the tokenizer with this JSON definition does, without adding special tokens.
 
     A tokenizer that drops white space encodes a text as it does its words, one after the other. Then
-    only words that are new to this encoder are sent to it.
+    only words that are new to this encoder are sent to it, and if it also ignores case and splits off
+    punctuation, only new stems.
     """
 
     def __init__(self, definition: str) -> None:
@@ -26,6 +26,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._drops_white_space = self._ids(" a \t\n\v\f\rb ") == self._ids("a") + self._ids("b")
+        self._takes_stems = self._ids("This, THAT.") == self._ids("this , that .")
         suffix, vocabulary = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
@@ -38,10 +39,20 @@ class Encoder:
             return np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
 
         words = split_words(texts)
-        known = self._learn(words.vocabulary)[words.codes]
-        lengths = self._lengths[known]
-        ids = self._word_ids[ranges(offsets_of(self._lengths)[known], lengths)]
-        return ids, offsets_of(sums(lengths, words.offsets))
+        parts = pa.concat_arrays(self._stems_and_marks(words.vocabulary)).dictionary_encode()
+        known = self._learn(parts.dictionary)[parts.indices.to_numpy()].reshape(2, -1).T.ravel()
+        entry_ids = self._word_ids[ranges(offsets_of(self._lengths)[known], self._lengths[known])]
+        entry_offsets = offsets_of(self._lengths[known])[::2]
+
+        lengths = np.diff(entry_offsets)[words.codes]
+        return entry_ids[ranges(entry_offsets[words.codes], lengths)], offsets_of(sums(lengths, words.offsets))
+
+    def _stems_and_marks(self, words: pa.Array) -> list[pa.Array]:
+        """Two parts, the second often empty, that are encoded as each word is."""
+        splits = pc.and_(pc.match_substring_regex(words, f"{_LATIN_WORD}[.,]?$"), self._takes_stems)
+        stems = pc.if_else(splits, pc.ascii_lower(pc.ascii_rtrim(words, ".,")), words)
+        has_mark = pc.less(pc.binary_length(stems), pc.binary_length(words))
+        return [stems, pc.if_else(has_mark, pc.utf8_slice_codeunits(words, -1), "")]
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -56,7 +67,7 @@ class Encoder:
             self._forget()
         places = pc.index_in(vocabulary, self._words).fill_null(-1).to_numpy().copy()
         new = np.flatnonzero(places < 0)
-        is_simple = pc.match_substring_regex(vocabulary.take(new), _SIMPLE_WORD).to_numpy(zero_copy_only=False)
+        is_simple = pc.match_substring_regex(vocabulary.take(new), f"{_LATIN_WORD}$").to_numpy(zero_copy_only=False)
 
         ids, lengths = [self._word_ids], [self._lengths]
         for chosen, encode in ((new[is_simple], self._encode_simple), (new[~is_simple], self._encode_any)):
@@ -76,9 +87,8 @@ class Encoder:
         return np.array(encoded.ids, np.uint32), np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
 
     def _encode_simple(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The same at half the cost, if the tokens that end a word show where each one stops."""
+        """The same for words of letters at half the cost, if the tokens that end a word show where each one stops."""
         text = " ".join(words.to_numpy(zero_copy_only=False))
         ids = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
         ends = np.flatnonzero(self._ends_word[ids]) + 1
-        expected = np.cumsum(2 - pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False))
-        return (ids, np.diff(ends[expected - 1], prepend=0)) if len(ends) == expected[-1] else self._encode_any(words)
+        return (ids, np.diff(ends, prepend=0)) if len(ends) == len(words) else self._encode_any(words)

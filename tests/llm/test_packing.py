@@ -1,12 +1,15 @@
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from tallylake.llm.encoding import Encoder
 from tallylake.llm.packing import Layout, assemble_sequences, pack_documents
 from tallylake.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER, packed_pieces
 from tallylake.llm.tiers import pack_tiers
@@ -99,3 +102,18 @@ def test_many_copies_of_one_row_are_spread_over_the_pools(spark):
 
 def test_an_empty_table_has_no_pieces(spark):
     assert pack_documents(documents(spark, []), tokenizer_path(PACKING_TOKENIZER), 1).count() == 0
+
+
+@pytest.fixture(scope="module")
+def encoders():
+    definition = Path(tokenizer_path(PACKING_TOKENIZER)).read_text(encoding="utf-8")
+    return Encoder(definition), Tokenizer.from_str(definition)
+
+
+@settings(deadline=None, max_examples=500)
+@given(texts=st.lists(st.text("aBsÉßÿ.,'7 \n", max_size=20) | st.text(max_size=8), min_size=1, max_size=4))
+def test_encoding_word_by_word_equals_encoding_whole_texts(encoders, texts):
+    encoder, tokenizer = encoders
+    ids, offsets = encoder.encode(pa.array(texts))
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == expected
