@@ -1,5 +1,10 @@
 """One old update and one new insert must not read more when the stored table is ten times as large."""
 
+import json
+import multiprocessing
+import time
+from itertools import product
+
 import pytest
 
 from tallylake.plans.gold.tables import GoldLayer
@@ -7,8 +12,8 @@ from tallylake.plans.silver.tables import CURRENT, merge_current
 from tallylake.sources.extracts import Extracts
 from tallylake.storage.lake import Lake
 from tallylake.streaming.patterns import burst_detector
-from tests.support.probes import rows_scanned
 from tests.support.rows import change, deliver, frame, later, transaction, write_extracts
+from tests.support.sessions import start_session
 
 SMALL, LARGE = 12_000, 120_000
 
@@ -35,12 +40,36 @@ def into_detector(lake, ids, version):
     burst_detector(bank.stream("bank_transactions")).job(lake).catch_up()
 
 
-@pytest.mark.parametrize("apply", [into_silver, into_gold, into_detector])
-def test_the_rows_read_follow_the_batch_and_not_the_table(spark, tmp_path, apply):
-    def cost(size):
-        lake = Lake(spark, str(tmp_path / str(size)))
+TARGETS = (into_silver, into_gold, into_detector)
+
+
+def measure(folder):
+    """The rows that the small batch reads, by target and size, from the event log of a new session."""
+    logging = {"enabled": "true", "dir": folder.as_uri(), "compress": "false", "rolling.enabled": "false"}
+    spark, periods = start_session({f"spark.eventLog.{name}": value for name, value in logging.items()}), {}
+    for apply, size in product(TARGETS, (SMALL, LARGE)):
+        lake = Lake(spark, str(folder / f"{apply.__name__}-{size}"))
         apply(lake, range(size), version=1)
-        return rows_scanned(spark, lambda: apply(lake, [7, size], version=2))
+        start = time.time()
+        apply(lake, [7, size], version=2)
+        periods[apply, size] = start, time.time()
+    spark.stop()
+
+    events = map(json.loads, next(folder.glob("local-*")).read_text().splitlines())
+    reads = [
+        (event["Task Info"]["Launch Time"] / 1000, event["Task Metrics"]["Input Metrics"]["Records Read"])
+        for event in events
+        if "Task Metrics" in event
+    ]
+    return {case: sum(rows for at, rows in reads if start <= at <= end) for case, (start, end) in periods.items()}
+
+
+@pytest.fixture(scope="module")
+def rows_read(tmp_path_factory):
+    with multiprocessing.get_context("spawn").Pool(1) as pool:
+        return pool.apply_async(measure, [tmp_path_factory.mktemp("costs")]).get(timeout=900)
+
 
-    small, large = cost(SMALL), cost(LARGE)
-    assert 0 < large <= 1.5 * small < SMALL
+@pytest.mark.parametrize("apply", TARGETS)
+def test_the_rows_read_follow_the_batch_and_not_the_table(rows_read, apply):
+    assert 0 < rows_read[apply, LARGE] <= 1.5 * rows_read[apply, SMALL] < SMALL

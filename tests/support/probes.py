@@ -58,13 +58,3 @@ def lose_last_commit(job):
 def failing(rows):
     """The same rows, except that computing them fails in the executors."""
     return rows.coalesce(1).where(F.assert_true(F.spark_partition_id() < 0, "made to fail").isNull())
-
-
-def rows_scanned(spark, action):
-    """The rows that Spark's tasks read from files during an action."""
-    context = spark.sparkContext._jsc.sc()
-    first_stage = context.dagScheduler().nextStageId()
-    action()
-    context.listenerBus().waitUntilEmpty()
-    stages = range(first_stage, context.dagScheduler().nextStageId())
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)

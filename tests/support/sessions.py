@@ -20,8 +20,8 @@ SETTINGS = {
 }
 
 
-def start_session():
-    session = build_session("tallylake tests", "local[*]", SETTINGS)
+def start_session(settings=()):
+    session = build_session("tallylake tests", "local[*]", SETTINGS | dict(settings))
     session.sparkContext.setLogLevel("OFF")
     return session
 
