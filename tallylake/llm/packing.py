@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallylake.llm import arrays
 from tallylake.llm.batches import MEGABYTE, Batches, binary_column, flat_bytes, in_portions
 from tallylake.llm.encoding import Encoder
-from tallylake.llm.steps import ids_and_readable_texts
+from tallylake.llm.steps import dealt_in_turn, ids_and_readable_texts
 from tallylake.llm.tiers import balance_steps, pack_tiers
 from tallylake.llm.tokenizer_files import share_definition
 
@@ -66,7 +66,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, layout: La
     def pack(rows: pa.Table) -> pa.Table:
         return _pack_pool(rows, layout)
 
-    return chunks.drop("repeat").groupBy("pool").applyInArrow(pack, _PIECES)
+    return dealt_in_turn(chunks.drop("repeat"), "pool").applyInArrow(pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

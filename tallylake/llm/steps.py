@@ -1,6 +1,6 @@
-"""What the operators share on the driver: their view of a corpus, and saved steps."""
+"""What the operators share in building their jobs: their view of a corpus, and saved steps."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallylake.storage.scratch import Saved, Scratch
@@ -33,6 +33,12 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def dealt_in_turn(rows: DataFrame, number: str) -> GroupedData:
+    """Group by a column of consecutive integers. Hashing them would give some tasks several times their share."""
+    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.withColumn(number, F.col(number).cast("int")).repartitionById(width, number).groupBy(number)
+
+
 class Steps(Scratch):
     """Scratch space in the cluster's shared folder for jobs that shuffle whole texts several times."""
 
