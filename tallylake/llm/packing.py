@@ -7,8 +7,10 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tallylake.llm import arrays
 from tallylake.llm.batches import MEGABYTE, Batches, binary_column, flat_bytes, in_portions
@@ -17,7 +19,6 @@ from tallylake.llm.steps import dealt_in_turn, ids_and_readable_texts
 from tallylake.llm.tiers import balance_steps, pack_tiers
 from tallylake.llm.tokenizer_files import share_definition
 
-_ID_TYPE = np.dtype("<u4")
 # What a row counts for in a pool besides its text, so that a pool of empty texts is bounded too.
 _ROW_BYTES = 64
 
@@ -61,10 +62,13 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, layout: La
     size = texts.agg(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)).first()[0] or 1
     # Repeated rows are numbered, so that they too are spread over the pools.
     pool = F.pmod(F.xxhash64("identity", "repeat", "start"), F.lit(ceil(size / layout.pool_bytes)))
-    chunks = _tokenize(texts, tokenizer_file, end_id, layout.tiers[-1]).withColumn("pool", pool)
+    definition = share_definition(docs.sparkSession, tokenizer_file)
+    # The ids are shuffled in the narrowest type that holds them.
+    id_type = np.min_scalar_type(max(end_id, *Tokenizer.from_str(definition.value).get_vocab().values()))
+    chunks = _tokenize(texts, definition, end_id, id_type, layout.tiers[-1]).withColumn("pool", pool)
 
     def pack(rows: pa.Table) -> pa.Table:
-        return _pack_pool(rows, layout)
+        return _pack_pool(rows, id_type, layout)
 
     return dealt_in_turn(chunks.drop("repeat"), "pool").applyInArrow(pack, _PIECES)
 
@@ -77,9 +81,8 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     return pieces.groupBy(keys).agg(ordered).select(*keys, F.col("pieces.offset").alias("offsets"), ids.alias("ids"))
 
 
-def _tokenize(texts: DataFrame, tokenizer_file: str, end_id: int, longest: int) -> DataFrame:
+def _tokenize(texts: DataFrame, definition: Broadcast, end_id: int, id_type: np.dtype, longest: int) -> DataFrame:
     """The ids of each document in chunks of at most `longest`."""
-    definition = share_definition(texts.sparkSession, tokenizer_file)
 
     def tokenize(batches: Batches) -> Batches:
         encoder, seen = None, Counter()
@@ -91,7 +94,7 @@ def _tokenize(texts: DataFrame, tokenizer_file: str, end_id: int, longest: int)
         for batch in in_portions(batches, "text", 4 * MEGABYTE):
             encoder = encoder or Encoder(definition.value)
             ids, offsets = encoder.encode(batch["text"])
-            ids, sizes = np.insert(ids, offsets[1:], end_id).astype(_ID_TYPE, copy=False), np.diff(offsets) + 1
+            ids, sizes = np.insert(ids.astype(id_type), offsets[1:], end_id), np.diff(offsets) + 1
             rows = np.repeat(np.arange(len(batch)), -(-sizes // longest))
             starts = arrays.ranks_in_runs(rows) * longest
             yield pa.record_batch(
@@ -110,10 +113,10 @@ def _tokenize(texts: DataFrame, tokenizer_file: str, end_id: int, longest: int)
     )
 
 
-def _pack_pool(chunks: pa.Table, layout: Layout) -> pa.Table:
+def _pack_pool(chunks: pa.Table, id_type: np.dtype, layout: Layout) -> pa.Table:
     chunks = chunks.sort_by([(name, "ascending") for name in ("doc_id", "identity", "start")])
     data, byte_offsets = flat_bytes(chunks["ids"].combine_chunks())
-    ids, offsets = data.view(_ID_TYPE), byte_offsets // _ID_TYPE.itemsize
+    ids, offsets = data.view(id_type).astype("<u4"), byte_offsets // id_type.itemsize
     windows = pack_tiers(np.diff(offsets).tolist(), layout.tiers, layout.max_gap)
 
     placed = []
