@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.llm.arrays import offsets_of, sums
@@ -28,7 +28,7 @@ SMOOTHING = 0.5
 ENDING_POOLS = 512
 ENDING_LETTERS = 3
 
-# At most so many words, of so many bytes, reach the driver and are broadcast: under 20 MB.
+# At most so many words, of so many bytes, are collected and broadcast: under 20 MB.
 BROADCAST_WORDS = 2**18
 BROADCAST_WORD_BYTES = 64
 
@@ -73,8 +73,8 @@ def train_class_model(
     """Count the words and word pairs of all texts, and assign classes by exchange clustering.
 
     A null or blank text is just an end token, long texts count whole, and repeated rows count again.
-    Words of equal frequency rank alphabetically. Without rows, the model is only its smoothing.
-    `broadcast_words` has no effect on the scores.
+    Words that tie at the limit of `clustered_words` are all pooled. Without rows, the model is only its
+    smoothing. `broadcast_words` has no effect on the scores.
     """
     if n_classes < 2:
         raise ValueError("there must be a class for words besides that of the end token")
@@ -85,14 +85,10 @@ def train_class_model(
         .agg(F.sum("n").alias("n"))
     )
     vocabulary = counted.rows.select("word", "n")
-    frequent = (
-        vocabulary.where(F.octet_length("word") <= BROADCAST_WORD_BYTES)
-        .orderBy(F.desc("n"), "word")
-        .limit(max(broadcast_words, clustered_words))
-        .toArrow()
-        .combine_chunks()
-    )
-    clustered = pa.array(frequent["word"][:clustered_words].to_pylist(), pa.string())
+    frequent = _most_frequent(vocabulary, max(broadcast_words, clustered_words))
+    counts = np.append(frequent["n"].to_numpy(), 0)
+    n_clustered = np.count_nonzero(counts > counts[min(clustered_words, len(frequent))])
+    clustered = pa.array(frequent["word"][:n_clustered].to_pylist(), pa.string())
     n_units = 1 + len(clustered) + ENDING_POOLS
     clustering = cluster_words(_count_pairs(texts, clustered), n_units, n_classes, max_passes)
 
@@ -134,6 +130,15 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     return scored.withColumn("perplexity", F.pow(F.lit(10), -F.col("score") / F.col("n_tokens")))
 
 
+def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
+    """At most `limit` words by falling count. The cut is found first, so no task sends words in vain."""
+    short = vocabulary.where(F.octet_length("word") <= BROADCAST_WORD_BYTES)
+    as_frequent = F.sum("count").over(Window.orderBy(F.desc("n"))).alias("words")
+    beyond = short.groupBy("n").count().select("n", as_frequent).where(F.col("words") > limit)
+    cut = beyond.agg(F.max("n")).first()[0] or 0
+    return short.where(F.col("n") > cut).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+
+
 def _tokens(batch: pa.RecordBatch) -> Words:
     return split_words(pc.ascii_lower(batch["text"]))
 
