@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tallylake.llm.steps import Steps, lasting, unused_name, whole_text
 from tallylake.llm.words import word_count
-from tallylake.operators.frames import named
 
 # Expected copies are whole multiples of one over this, so that their sums are exact in any order.
 _UNITS_PER_COPY = 2**40
@@ -103,8 +102,9 @@ def source_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
 def _sample(rows: DataFrame, size: Column, recipe: Recipe, name: str) -> DataFrame:
     """Add a struct of `source_size`, `target` and `copies` under the given name."""
     shuffled, lot = F.xxhash64(F.lit(recipe.seed), "doc_id"), unused_name(rows, f"{name}_lot")
-    source, part = F.col("source").cast("string"), F.pmod(shuffled, F.lit(_LOTS))
-    placed = rows.withColumn(lot, F.struct(*named(source=source, size=size, part=part)))
+    # With the very type that it has when read back, the lot lets the window reuse the join's partitioning.
+    members = F.struct("source", size, F.pmod(shuffled, F.lit(_LOTS)))
+    placed = rows.withColumn(lot, members.cast("struct<source: string, size: long, part: long>"))
     starts = _lot_starts(placed.select(f"{lot}.*"), recipe).toDF(lot, name)
 
     draw, place = F.col(name), F.row_number().over(Window.partitionBy(lot).orderBy(shuffled))

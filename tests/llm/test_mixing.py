@@ -1,12 +1,14 @@
 import math
+import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 
 import pytest
 
 from tallylake.llm.mixing import Recipe, mix_sources, plan_mix, weights_by_name
-from tallylake.llm.queries import MIX
+from tallylake.llm.queries import MIX, read_documents
 from tests.llm.corpora import documents, in_order, odd_rows, rows_of, sample_rows, words_of
+from tests.support.probes import plan_of
 
 
 def exact_targets(sizes):
@@ -64,5 +66,10 @@ def test_another_seed_draws_other_documents_and_an_unlisted_source_gets_nothing(
     assert first != second
 
 
+def test_the_rows_are_shuffled_once(configured, small_dir):
+    docs = read_documents(configured({"spark.sql.autoBroadcastJoinThreshold": -1}), small_dir)
+    assert len(re.findall(r"Exchange\nInput.*text#", plan_of(mix_sources(docs, MIX)))) == 1
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     assert plan_mix(documents(spark, []), MIX).count() == mix_sources(documents(spark, []), MIX).count() == 0
