@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.llm.batches import Batches
-from tallylake.llm.steps import Steps
+from tallylake.llm.steps import Steps, dealt_in_turn
 
 # Word 0 stands for the boundary between texts, and has class 0 to itself.
 BOUNDARY = 0
@@ -93,11 +93,8 @@ def _neighbours_by_block(bigrams: DataFrame, n_blocks: int) -> DataFrame:
         return pa.table({name: pa.ListArray.from_arrays([0, len(entries)], lists[name]) for name in lists})
 
     both_ways = bigrams.selectExpr("stack(2, left, 0, right, right, 1, left) AS (word, side, neighbour)", "n")
-    return (
-        both_ways.withColumn("block", F.col("word") % n_blocks)
-        .groupBy("block")
-        .applyInArrow(pack, "word array<int>, side array<int>, neighbour array<int>, n array<long>")
-    )
+    blocks = dealt_in_turn(both_ways.withColumn("block", F.col("word") % n_blocks), "block")
+    return blocks.applyInArrow(pack, "word array<int>, side array<int>, neighbour array<int>, n array<long>")
 
 
 def _block_contexts(
