@@ -86,11 +86,12 @@ class Epochs:
         return Layout(**json.loads(folders.read_text(self.spark, f"{self.folder(stored[-1])}/{LAYOUT_FILE}")))
 
     def add(self, rows: DataFrame, epoch: Epoch, layout: Layout) -> None:
-        """Write the rows as that epoch. A patch with nothing to record leaves no trace."""
+        """Write the rows as that epoch. A write with nothing to record leaves no trace."""
+        keeps_content = epoch.kind is Kind.PATCH or [stored.row_count for stored in self.current()] == [0]
         staged = f"{self.path}/_staged-{uuid.uuid4().hex}"
         try:
             row_count = write_measured(rows, staged, layout.partition_by)["row_count"]
-            if row_count or epoch.source_version or epoch.kind is not Kind.PATCH:
+            if row_count or epoch.source_version or not keeps_content:
                 folders.write_text(self.spark, f"{staged}/{LAYOUT_FILE}", json.dumps(layout._asdict()))
                 folders.rename(self.spark, staged, self.folder(epoch._replace(row_count=row_count)))
         finally:

@@ -28,9 +28,10 @@ SIGN = "_sign"
 LIVE, TOMBSTONE, REPLACED = 1, 0, -1
 
 # Unless a compaction job got there first, the writer takes a snapshot once there are this many patches
-# and they hold this share of its rows.
+# and reading them costs this share of reading the full copy. Opening one costs as much as so many rows.
 MAX_PATCHES = 16
 COMPACTION_SHARE = 0.1
+OPENING_COST_ROWS = 100_000
 
 # Marks a deleted key among the records of a table.
 IS_REMOVED = "is_removed"
@@ -234,8 +235,8 @@ class Table:
     def _patch(self, rows: DataFrame, source_version: int = 0) -> None:
         self._write(rows, Kind.PATCH if self.version() else Kind.FULL, source_version)
         full, *patches = self.epochs.current()
-        patched_rows = sum(patch.row_count for patch in patches)
-        if len(patches) >= MAX_PATCHES and patched_rows >= COMPACTION_SHARE * full.row_count:
+        cost = sum(OPENING_COST_ROWS + patch.row_count for patch in patches)
+        if len(patches) >= MAX_PATCHES and cost >= COMPACTION_SHARE * full.row_count:
             self.compact()
 
     def _write(self, rows: DataFrame, kind: Kind, source_version: int = 0) -> None:

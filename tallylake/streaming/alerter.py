@@ -150,7 +150,7 @@ class Alerter:
     def _conclude(self, due: _DueCycles) -> None:
         """Every write can be repeated, and rows stop waiting only once their cycles are stored."""
         waiting = self._waiting.read()
-        earliest = Precedence(RAISED_ALERTS.keys, ("cycle_at", *POSITION_ORDER), "least")
+        earliest = Precedence(RAISED_ALERTS.keys, ("cycle_at", *POSITION_ORDER, "full_name"), "least")
         self._alerts.merge(self._with_known_holder(waiting, due), earliest)
 
         with Scratch(self._lake.spark) as scratch:

@@ -46,6 +46,13 @@ def test_stale_and_repeated_changes_write_nothing(lake):
     assert tuples(items.read()) == [(1, 5, "a"), (2, 6, "c")]
 
 
+def test_empty_batches_leave_an_empty_table_as_it_is(lake):
+    items = lake.table(ITEMS)
+    for _ in range(3):
+        merge(items)
+    assert items.version() == 1
+
+
 def test_a_row_moves_between_partitions_without_rewriting_them(lake):
     items = lake.table(replace(ITEMS, partition_by=("shelf",)))
     merge(items, *[(number, 1, "a") for number in range(100)])
@@ -104,6 +111,7 @@ def test_tracked_changes_tell_what_came_and_what_went(lake):
 @pytest.mark.parametrize(("size", "kinds"), [(3, [Kind.SNAPSHOT]), (100, [Kind.FULL, Kind.PATCH, Kind.PATCH])])
 def test_the_writer_takes_a_snapshot_only_when_that_pays_and_remembers_deletes(lake, monkeypatch, size, kinds):
     monkeypatch.setattr(table_module, "MAX_PATCHES", 2)
+    monkeypatch.setattr(table_module, "OPENING_COST_ROWS", 0)
     items = lake.table(ITEMS)
     merge(items, *[(number, 1, "a") for number in range(size)])
     merge(items, (0, 2, "b"), (1, 3, None))

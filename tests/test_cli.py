@@ -7,7 +7,7 @@ from tallylake.catalog import all_queries
 from tallylake.cli.options import table_location
 from tallylake.declarations import declared_tables
 from tallylake.plans.evolution.added_columns import column_fit
-from tallylake.schemas import ACCOUNTS
+from tallylake.schemas import ACCOUNTS, WIDENED_TRANSACTIONS
 from tallylake.sources.relational import RelationalTable
 from tallylake.storage.lake import open_table
 from tests.support.compare import tuples
@@ -93,6 +93,27 @@ def test_a_table_and_its_later_columns_are_declared_in_a_file(run, bank, lake, t
     ]
 
 
+def test_a_lake_is_repaired_compacted_and_published(run, bank, lake):
+    deliver(bank.folder, "bank_transactions", [transaction(1)])
+    run("snapshot --lake {lake} --transactions {bank_transactions} --as-of 2025-03-06")
+    deliver(bank.folder, "bank_transactions", [transaction(2)])
+    assert run("resync --lake {lake} --transactions {bank_transactions} --exported-at 2025-03-07") == 0
+    assert run("compact --table {lake}/silver/transactions") == 0
+    assert run("dashboards --lake {lake} --accounts {bank_accounts} --target {lake}/out --since 2025-03-05") == 0
+    assert stored(lake, "reports/resync_repairs", "transaction_id", "repair") == [(2, "insert")]
+    assert stored(lake, "out/panels/fraud_totals", "total_transactions") == [(2,)]
+
+
+def test_the_alerter_stores_an_alarm_when_no_message_comes(run, lake):
+    assert run("alerter --lake {lake} --messages {change_messages} --accounts {bank_accounts} --once") == 0
+    assert set(stored(lake, "alerter/alarms", "alarm")) == {("no_data",)}
+
+
+def test_the_printed_settings_declare_the_built_in_tables(run, capsys):
+    run("show-settings --tables accounts transactions")
+    assert declared_tables(json.loads(capsys.readouterr().out)) == [ACCOUNTS, WIDENED_TRANSACTIONS]
+
+
 def test_alerts_take_names_from_a_replica_and_thresholds_from_options(run, bank, lake):
     opened = flat({"account_id": 1, "full_name": "New Holder"}, "c", millis(NOON))
     deliver(bank.folder, "change_messages", [message(opened, topic=ACCOUNTS.topic)])
