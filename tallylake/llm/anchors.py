@@ -28,7 +28,7 @@ from tallylake.operators.frames import stack
 from tallylake.operators.joins import look_up
 
 # An anchor with more distinct segments than this is split further.
-MAX_SEGMENTS_PER_ANCHOR = 500
+MAX_SEGMENTS_PER_ANCHOR = 100
 SEGMENTS_PER_SHARD = 4_000
 # Small enough for the arrays of hashes to stay in the processor's cache.
 _PORTION_BYTES = 2**16
