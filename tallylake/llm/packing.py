@@ -91,7 +91,7 @@ def _tokenize(texts: DataFrame, definition: Broadcast, end_id: int, id_type: np.
             seen[identity] += 1
             return seen[identity]
 
-        for batch in in_portions(batches, "text", 4 * MEGABYTE):
+        for batch in in_portions(batches, "text", 2 * MEGABYTE):
             encoder = encoder or Encoder(definition.value)
             ids, offsets = encoder.encode(batch["text"])
             ids, sizes = np.insert(ids.astype(id_type), offsets[1:], end_id), np.diff(offsets) + 1

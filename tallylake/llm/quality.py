@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallylake.llm.batches import flat_lists
 from tallylake.llm.signals import text_signals
-from tallylake.llm.steps import lasting, unused_name, whole_text
+from tallylake.llm.steps import lasting, unused_name, use_small_batches, whole_text
 
 # Bounds the combinations of votes, 3 to this power, whose counts are collected.
 MAX_RULES = 12
@@ -114,6 +114,7 @@ def judge_quality(docs: DataFrame, standard: Standard = Standard()) -> DataFrame
     measured whole. Repeated rows vote once each and are judged alike, and a probability exactly at the
     limit is enough. Null ids are passed on, other columns are ignored, and no rows give no rows.
     """
+    use_small_batches(docs.sparkSession)
     measured = lasting(docs.select("doc_id", text_signals(whole_text()).alias("signals")))
     signals = F.col("signals")
     model = fit_label_model(measured, standard.rules)
@@ -129,6 +130,7 @@ def judge_quality(docs: DataFrame, standard: Standard = Standard()) -> DataFrame
 
 def keep_good(docs: DataFrame, standard: Standard = Standard()) -> DataFrame:
     """The rows that `judge_quality` keeps, with all their columns. Reads twice and shuffles no text."""
+    use_small_batches(docs.sparkSession)
     signals, name = text_signals(whole_text()), unused_name(docs, "signals")
     model = fit_label_model(docs.select(signals.alias("signals")), standard.rules)
     return docs.withColumn(name, signals).where(standard.keeps(F.col(name), model)).drop(name)

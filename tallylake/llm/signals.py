@@ -42,7 +42,7 @@ def text_signals(text: Column) -> Column:
     """A struct of all `SIGNALS` of a whole text. They are 0 for a null or blank one."""
 
     def measure(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_measure(texts[rows]) for rows in portions(texts, 4 * MEGABYTE)])
+        return pa.concat_arrays([_measure(texts[rows]) for rows in portions(texts, 2 * MEGABYTE)])
 
     return F.arrow_udf(measure, ", ".join(f"{name} long" for name in SIGNALS))(text)
 

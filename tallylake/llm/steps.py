@@ -1,6 +1,6 @@
 """What the operators share in building their jobs: their view of a corpus, and saved steps."""
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.storage.scratch import Saved, Scratch
@@ -9,6 +9,15 @@ from tallylake.storage.scratch import Saved, Scratch
 # garbage collection. The shuffles of a job then do not add up on the executors' disks.
 _WHILE_SAVING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Spark's own limit is 64 MiB, and both the JVM and the Python worker keep several buffers of that size.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python in small batches, unless it has chosen a size itself."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
 
 def whole_text() -> Column:
     """The `text` column, with null as the empty text."""
@@ -16,7 +25,8 @@ def whole_text() -> Column:
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
-    """Just `doc_id` and a `text` that is never null, so that no other column can get in the way."""
+    """What Python tasks get: `doc_id` and a `text` that is never null, so no other column is in the way."""
+    use_small_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), whole_text())
 
 
