@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.operators.frames import cached, named, stack
-from tallylake.operators.joins import look_up
+from tallylake.operators.joins import KeySet, look_up
 from tallylake.storage.scratch import Scratch, cut_lineage
 
 # A node's outgoing edges are spread over tasks in lots of about this many.
@@ -64,7 +64,7 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     spark = edges.sparkSession
     results = Scratch(spark)
     frontier = results.save(origins.selectExpr("node", "0 AS hops", "node AS origin"))
-    levels = [frontier.path]
+    levels, reached_count = [frontier.path], frontier.row_count
     with Scratch(spark) as scratch:
         senders, allotted = _in_lots(scratch.save(edges.select("source", "target").distinct()).rows)
         hubs = scratch.save(senders.where("lots > 1")).rows
@@ -74,15 +74,24 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
                 sent = frontier.rows.join(hubs, "node", "left").selectExpr(
                     "node", "explode(sequence(0L, coalesce(lots, 1) - 1)) AS lot", "origin"
                 )
-                frontier = results.save(
+                found = (
                     placed.join(sent, ["node", "lot"])
                     .groupBy(F.col("target").alias("node"))
                     .agg(F.lit(hops).alias("hops"), F.min("origin").alias("origin"))
-                    .join(reached, "node", "left_anti")
                 )
+                frontier = results.save(_not_yet_reached(found, reached, reached_count, scratch))
                 if not frontier.row_count:
                     return reached
                 levels.append(frontier.path)
+                reached_count += frontier.row_count
+
+
+def _not_yet_reached(found: DataFrame, reached: DataFrame, reached_count: int, scratch: Scratch) -> DataFrame:
+    """The new nodes, sorted. A small level is looked up in large earlier ones, which are not shuffled."""
+    if not KeySet(reached.select("node"), reached_count).is_small():
+        found, wanted = KeySet.save(scratch, found, ["node"])
+        reached = wanted.narrow(reached)
+    return found.join(reached, "node", "left_anti").sortWithinPartitions("node")
 
 
 def _in_lots(edges: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from functools import cached_property
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tallylake.storage.scratch import Scratch
@@ -15,6 +15,10 @@ from tallylake.storage.scratch import Scratch
 BROADCAST_BYTES_SETTING = "spark.tallylake.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024**2
 
+# Session setting: about so many rows of a busy key are joined in one task.
+LOT_ROWS_SETTING = "spark.tallylake.lotRows"
+DEFAULT_LOT_ROWS = 1_000_000
+
 # What a value takes in a join's hash table, apart from any text in it.
 _BYTES_PER_VALUE = 48
 _INTEGER_TYPES = ("int", "bigint")
@@ -40,6 +44,56 @@ def look_up(rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str =
     return rows.join(per_key.hint("rebalance"), on, how)
 
 
+def first_per_key(rows: DataFrame, key: str, order: Sequence[Column], count: int) -> DataFrame:
+    """Each key's first rows: all that can reach a list of `count` rows, whichever keys a later join drops.
+
+    For lists of up to 1,000 rows Spark also ranks before the shuffle, so no task sends more of one key.
+    """
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
+
+
+class BusyKeys:
+    """The values of an id column that have too many rows for one task, and a join that spreads them.
+
+    The rows are counted once, in that column alone. No more keys can exceed a task's even share than
+    there are shuffle partitions, so at most that many are collected and broadcast.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, lot_rows: int | None = None) -> None:
+        spark = rows.sparkSession
+        lot_rows = lot_rows or int(spark.conf.get(LOT_ROWS_SETTING, str(DEFAULT_LOT_ROWS)))
+        width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        counts = rows.groupBy(key).agg(F.ceil(F.count("*") / lot_rows).alias("_lots")).where("_lots > 1")
+        busiest = counts.orderBy(F.desc("_lots")).limit(width)
+        self.key = key
+        self._lots = busiest.withColumn("_lots", F.least("_lots", F.lit(width))).toArrow()
+
+    def join(self, rows: DataFrame, per_key: DataFrame, how: str = "inner") -> DataFrame:
+        """The same rows as an inner or left join on the key.
+
+        A busy key's rows are dealt into lots by a hash of all their columns, which a retried task repeats
+        exactly, and its few rows in `per_key` are copied into every lot.
+        """
+        if how not in ("inner", "left"):
+            raise ValueError(f"only inner and left joins can be spread, not {how}")
+        if not len(self._lots):
+            return rows.join(per_key, self.key, how)
+        busy, lots = F.broadcast(rows.sparkSession.createDataFrame(self._lots)), F.ifnull("_lots", F.lit(1))
+
+        def allotted(side: DataFrame, lot: Column) -> DataFrame:
+            return join_null_safe(side, busy, [self.key], "left").withColumn("_lot", lot).drop("_lots")
+
+        dealt = allotted(rows, F.pmod(F.xxhash64(*rows.columns), lots))
+        copied = allotted(per_key, F.explode(F.sequence(F.lit(0), lots - 1)))
+        return dealt.join(copied, [self.key, "_lot"], how).drop("_lot")
+
+
+def join_in_lots(rows: DataFrame, per_key: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join many rows to a side with few rows per id, spreading busy ids over tasks. `rows` is read twice."""
+    return BusyKeys(rows, on).join(rows, per_key, how)
+
+
 class KeySet:
     """Values to keep in, or drop from, a much larger table.
 
@@ -68,13 +122,18 @@ class KeySet:
         """Whether there are no values."""
         return not self._bytes
 
+    def is_small(self) -> bool:
+        """Whether the set may be broadcast."""
+        limit = self.values.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+        return self._bytes <= int(limit)
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows whose values are in the set."""
         return join_null_safe(self._in_range(rows), self._join_side(), list(self._types), "left_semi")
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """At least the rows whose values are in the set: all others go only if that needs no shuffle."""
-        return self.keep(rows) if self._is_small() else self._in_range(rows)
+        return self.keep(rows) if self.is_small() else self._in_range(rows)
 
     def drop(self, rows: DataFrame) -> DataFrame:
         """The rows whose values are not in the set."""
@@ -90,12 +149,8 @@ class KeySet:
             return self._measures["bytes"] or 0
         return self._row_count * len(self._types) * _BYTES_PER_VALUE
 
-    def _is_small(self) -> bool:
-        limit = self.values.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        return self._bytes <= int(limit)
-
     def _join_side(self) -> DataFrame:
-        return F.broadcast(self.values) if self._is_small() else self.values.distinct()
+        return F.broadcast(self.values) if self.is_small() else self.values.distinct()
 
     def _in_range(self, rows: DataFrame) -> DataFrame:
         if self.is_empty():
@@ -112,7 +167,7 @@ class KeySet:
     def _clusters(self) -> dict[str, Column]:
         """For a set that is small enough to broadcast, tight conditions on its integer columns."""
         names = [name for name, sql_type in self._types.items() if sql_type in _INTEGER_TYPES]
-        if not names or not self._is_small():
+        if not names or not self.is_small():
             return {}
         values = self.values.select(*names).toArrow()
         distinct = {name: np.unique(values[name].drop_null().to_numpy()) for name in names}

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tallylake.operators.joins import BROADCAST_BYTES_SETTING
+from tallylake.operators.joins import BROADCAST_BYTES_SETTING, LOT_ROWS_SETTING
 from tallylake.operators.sequences import SLICE_ROWS_SETTING
 from tallylake.sources.extracts import Extracts
 from tallylake.sources.files import BATCH_BYTES_SETTING
@@ -16,8 +16,8 @@ from tests.support.sessions import run_queries, start_session, with_settings
 
 pytest.register_assert_rewrite("tests.support.compare")
 
-# Makes tiny tables take the paths of huge ones: sliced sequences, shuffled lookups, one batch per file.
-AS_IF_HUGE = {SLICE_ROWS_SETTING: 3, BROADCAST_BYTES_SETTING: 0, BATCH_BYTES_SETTING: 1}
+# Makes tiny tables take the paths of huge ones: sliced sequences, shuffled and spread lookups, one batch per file.
+AS_IF_HUGE = {SLICE_ROWS_SETTING: 3, BROADCAST_BYTES_SETTING: 0, LOT_ROWS_SETTING: 2, BATCH_BYTES_SETTING: 1}
 
 
 @pytest.fixture(scope="session")

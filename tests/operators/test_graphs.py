@@ -4,6 +4,7 @@ from itertools import pairwise, permutations
 import pytest
 
 from tallylake.operators import graphs
+from tallylake.operators.joins import BROADCAST_BYTES_SETTING
 from tests.support.compare import tuples
 from tests.support.rows import frame
 
@@ -18,7 +19,9 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     assert tuples(graphs.connected_components(edges)) == sorted(expected.items())
 
 
-def test_the_nearest_origin_wins_and_then_the_least(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, 100, 10**6])
+def test_the_nearest_origin_wins_and_then_the_least(configured, broadcast_bytes):
+    spark = configured({BROADCAST_BYTES_SETTING: broadcast_bytes})
     edges = frame(spark, EDGES, [(1, 3), (2, 3), (2, 4), (3, 4), (4, 5), (5, 1), (1, 2), (8, 1)])
     origins = frame(spark, {"node": "bigint"}, [(1,), (2,), (9,)])
     reached = tuples(graphs.nearest_origins(edges, origins))

@@ -1,6 +1,7 @@
 import pytest
+from pyspark.sql import functions as F
 
-from tallylake.operators.joins import BROADCAST_BYTES_SETTING, KeySet
+from tallylake.operators.joins import BROADCAST_BYTES_SETTING, LOT_ROWS_SETTING, KeySet, first_per_key, join_in_lots
 from tallylake.sources.extracts import Extracts
 from tests.support.compare import tuples
 from tests.support.probes import plan_of
@@ -39,3 +40,30 @@ def test_the_range_of_the_keys_reaches_the_scan(spark, small_dir):
     keys = KeySet(frame(spark, {"account_id": "bigint"}, [(1010,), (1020,)]))
     plan = plan_of(keys.keep(Extracts(spark, small_dir).accounts()))
     assert "GreaterThanOrEqual(account_id,1010), LessThanOrEqual(account_id,1020)" in plan
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("lot_rows", [1, 100])
+def test_a_join_in_lots_equals_the_plain_join(configured, how, lot_rows):
+    session = configured({LOT_ROWS_SETTING: lot_rows, "spark.sql.shuffle.partitions": 3})
+    rows = frame(session, COLUMNS, ROWS + [(key, str(n)) for key in (1, 2, 8, 9, None) for n in range(9)])
+    names = frame(session, {"id": "bigint", "name": "string"}, [(1, "x"), (1, "y"), (2, None), (3, "z"), (None, "n")])
+    spread, plain = join_in_lots(rows, names, "id", how), rows.join(names, "id", how)
+    assert spread.dtypes == plain.dtypes
+    assert sorted(spread.collect(), key=repr) == sorted(plain.collect(), key=repr)
+
+
+@pytest.mark.parametrize("busy", ["7", "NULL"])
+def test_a_busy_key_is_spread_without_adaptive_execution(configured, busy):
+    settings = {LOT_ROWS_SETTING: 100, "spark.sql.shuffle.partitions": 24, "spark.sql.adaptive.enabled": False}
+    session = configured(settings | NO_AUTOMATIC_BROADCAST)
+    rows = session.range(9_000).selectExpr("id AS number", f"IF(id % 3 = 0, {busy}, id) AS id")
+    per_task = join_in_lots(rows, session.range(9_000), "id", "left").groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] < 1_000
+
+
+def test_each_keys_first_rows_are_picked_before_the_shuffle(spark):
+    rows = spark.range(0, 100, numPartitions=4).selectExpr("IF(id < 99, 1, NULL) AS key", "id")
+    first = first_per_key(rows, "key", [F.desc("id")], 2)
+    assert "Partial" in plan_of(first)
+    assert sorted(row.id for row in first.collect()) == [97, 98, 99]
