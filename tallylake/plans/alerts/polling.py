@@ -7,11 +7,12 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.risk import raises_alert
 from tallylake.functions.times import moment
+from tallylake.operators.joins import first_per_key
 from tallylake.schemas import TRANSACTION_COLUMNS, Columns, pick
 from tallylake.settings import THRESHOLDS, Thresholds
 from tallylake.storage.scratch import cut_lineage
@@ -87,14 +88,14 @@ def poll(
     """
     time, start = F.col("created_at"), moment(cursor.time)
     pending = transactions.where(time > start if cursor.delivered is None else time >= start)
-    oldest_first = [time, *[F.asc_nulls_last(name) for name in ALERT_COLUMNS]]
-    alerts = cut_lineage(
-        with_holder(risky_transactions(pending, limits), accounts)
-        .select(*ALERT_COLUMNS)
-        .orderBy(*oldest_first)
-        .offset(cursor.delivered or 0)
-        .limit(page_size)
-    )
+    risky, skipped = risky_transactions(pending, limits), cursor.delivered or 0
+    contenders = first_per_key(risky, "account_id", _oldest_first(risky), skipped + page_size)
+    held = with_holder(contenders, accounts).select(*ALERT_COLUMNS)
+    alerts = cut_lineage(held.orderBy(*_oldest_first(held)).offset(skipped).limit(page_size))
     next_cursor = cursor.after(alerts)
     logger.info("the next poll starts from %s", next_cursor)
-    return Page(alerts.orderBy(*oldest_first).limit(page_size), next_cursor)
+    return Page(alerts.orderBy(*_oldest_first(alerts)).limit(page_size), next_cursor)
+
+
+def _oldest_first(rows: DataFrame) -> list[Column]:
+    return [F.col("created_at"), *[F.asc_nulls_last(name) for name in ALERT_COLUMNS if name in rows.columns]]

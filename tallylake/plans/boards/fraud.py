@@ -2,12 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.numbers import mean_score, or_zero, percent
 from tallylake.functions.times import HOUR, MINUTE, floor_time
 from tallylake.operators.frames import named
+from tallylake.operators.joins import first_per_key
 from tallylake.plans.boards.ranges import ALL_TIME, TimeRange
 from tallylake.schemas import PERCENT, SCORE
 from tallylake.settings import THRESHOLDS, Thresholds
@@ -73,10 +74,11 @@ def high_risk_list(
     transactions: DataFrame, accounts: DataFrame, length: int = 50, limits: Thresholds = THRESHOLDS
 ) -> DataFrame:
     """The highest-scoring transactions of known accounts. All columns break ties, so the list is stable."""
-    return (
-        transactions.where(F.col("risk_score") >= limits.high_score)
-        .join(accounts.select("account_id", "full_name"), "account_id")
-        .select(*_LISTED_COLUMNS)
-        .orderBy(F.desc("risk_score"), *[F.asc_nulls_last(name) for name in _LISTED_COLUMNS])
-        .limit(length)
-    )
+
+    def highest_first(rows: DataFrame) -> list[Column]:
+        return [F.desc("risk_score"), *[F.asc_nulls_last(name) for name in _LISTED_COLUMNS if name in rows.columns]]
+
+    high = transactions.where(F.col("risk_score") >= limits.high_score)
+    contenders = first_per_key(high, "account_id", highest_first(high), length)
+    listed = contenders.join(accounts.select("account_id", "full_name"), "account_id").select(*_LISTED_COLUMNS)
+    return listed.orderBy(*highest_first(listed)).limit(length)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.risk import is_after_hours, is_fraud_suspect
 from tallylake.operators.frames import named
-from tallylake.operators.joins import join_null_safe
+from tallylake.operators.joins import join_in_lots, join_null_safe
 from tallylake.storage.scratch import Scratch, cut_lineage
 
 PEER_GROUP = ("account_type", "txn_type", "category")
@@ -45,7 +45,7 @@ def anomaly_scores(staged: DataFrame, accounts: DataFrame) -> DataFrame:
         *[F.struct(*named(nats=nats, name=F.lit(name))) for name, nats in surprises.items()]
     )
     return (
-        join_null_safe(rows.join(histories, "account_id"), peers, PEER_GROUP, "inner")
+        join_null_safe(join_in_lots(rows, histories, "account_id"), peers, PEER_GROUP, "inner")
         .withColumns({f"{name}_surprise": signal for name, signal in signals.items()})
         .select(
             "transaction_id",

@@ -19,7 +19,7 @@ from tallylake.functions.risk import alert_text, raises_alert
 from tallylake.functions.times import exact_seconds, moment, whole_seconds
 from tallylake.operators import cdc
 from tallylake.operators.frames import cached, named
-from tallylake.operators.joins import KeySet, look_up
+from tallylake.operators.joins import KeySet, join_in_lots, look_up
 from tallylake.operators.parallel import side_by_side
 from tallylake.operators.precedence import Precedence
 from tallylake.plans.alerts.alarms import ALARM_LIMITS, POLL_INTERVAL, AlarmLimits
@@ -168,7 +168,7 @@ class Alerter:
         cycle = due.first_from(F.greatest("msg_time", "known_at"))
         text = alert_text(F.col("transaction_id"), F.coalesce(F.col("risk_score").cast("string"), F.lit("none")))
         return (
-            waiting.join(holders.withColumnRenamed("msg_time", "known_at"), "account_id")
+            join_in_lots(waiting, holders.withColumnRenamed("msg_time", "known_at"), "account_id")
             .where(cycle < due.count)
             .withColumns({"cycle_at": due.time_of(cycle), "alert_text": text})
         )

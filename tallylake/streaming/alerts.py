@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.risk import alert_text, raises_alert
 from tallylake.operators.cdc import in_source_types
 from tallylake.operators.frames import cached
+from tallylake.operators.joins import KeySet, join_in_lots
 from tallylake.operators.parallel import side_by_side
 from tallylake.operators.precedence import Precedence
 from tallylake.plans.alerts.polling import ALERT_COLUMNS, risky_transactions
@@ -96,16 +97,23 @@ def _storing_job(
 
     A transaction can arrive before its account does. Such a row waits in the table `NAME_waiting` for as
     long as it takes, and is tried again in every cycle, also when no other rows arrive.
+
+    A small batch picks its own accounts out of the table, which is not shuffled. In a large one, the rows
+    of busy accounts are spread over tasks.
     """
     require_columns(accounts(), pick(ACCOUNT_COLUMNS, "account_id", "full_name"), "the account table")
     alerts, identity = lake.table(spec), (*precedence.keys, *precedence.order)
     waiting = lake.table(TableSpec(f"{spec.name}_waiting", dict(risky.dtypes), identity))
 
     def with_holder(rows: DataFrame, how: str) -> DataFrame:
-        return rows.join(accounts().selectExpr("account_id", "full_name", "TRUE AS is_known"), "account_id", how)
+        wanted = KeySet(rows.select("account_id"))
+        holders = wanted.narrow(accounts().selectExpr("account_id", "full_name", "TRUE AS is_known"))
+        if wanted.is_small():
+            return rows.join(holders, "account_id", how)
+        return join_in_lots(rows, holders, "account_id", how)
 
     def store(batch: DataFrame) -> None:
-        with cached(with_holder(batch.distinct(), "left")) as tried:
+        with cached(batch.distinct()) as distinct, cached(with_holder(distinct, "left")) as tried:
             known, unknown = tried.where("is_known").select(*spec.columns), tried.where("is_known IS NULL")
             merges = [partial(alerts.merge, known, precedence), partial(waiting.merge, unknown, Precedence(identity))]
             side_by_side(lake.spark, merges)
