@@ -66,6 +66,12 @@ def has_valid_octets(candidate: Column) -> Column:
     return F.forall(F.split(candidate, r"\."), lambda part: F.ifnull(part.try_cast("int") <= 255, F.lit(False)))
 
 
+def has_ipv6_groups(candidate: Column) -> Column:
+    """Whether there are eight groups, or three to seven and one `::` that stands for the others."""
+    groups, gaps = F.regexp_count(candidate, F.lit("[^:]+")), F.regexp_count(candidate, F.lit("::"))
+    return F.when(gaps == 0, groups == 8).otherwise((gaps == 1) & groups.between(3, 7))
+
+
 def is_issuable_ssn(candidate: Column) -> Column:
     """Whether a United States social security number avoids the ranges that are never issued."""
     return ~candidate.rlike("^(000|666|9)|-00-|-0000$")
@@ -84,8 +90,23 @@ class Recognizer:
 
 
 _CARD_WORDS = ("card", "credit", "debit", "visa", "mastercard", "amex", "karte", "carte", "tarjeta")
+_HOST_WORDS = ("ip", "address", "host", "client", "login")
 _PHONE_WORDS = ("phone", "telephone", "tel", "call", "mobile", "fax", "telefon", "téléphone", "teléfono")
 
+# The countries whose account numbers fill their last group of four, by the number's length. Nothing else
+# tells such a number's end from a word in capitals or an amount that follows it.
+_FULL_GROUP_IBANS = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    32: "LC",
+}
+_IBAN_SHAPES = [
+    *[f"(?:{codes})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{length // 4 - 1}}}" for length, codes in _FULL_GROUP_IBANS.items()],
+    "[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
+]
+
 # These score so high that no context rules them out. Possessive repeats and look-behinds leave the matches
 # as they are, but keep a long run of letters or digits from costing quadratic time or the whole stack.
 BASE_RECOGNIZERS = (
@@ -96,13 +117,7 @@ BASE_RECOGNIZERS = (
         ("email", "mail", "contact", "courriel", "correo"),
         needs="@",
     ),
-    Recognizer(
-        "ip",
-        r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-        0.75,
-        ("ip", "address", "host", "client", "login"),
-        has_valid_octets,
-    ),
+    Recognizer("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", 0.75, _HOST_WORDS, has_valid_octets),
     Recognizer("card", r"[0-9](?:[ -]?[0-9])++", 0.8, _CARD_WORDS, partial(passes_luhn, least=16, most=19)),
     Recognizer(
         "phone", r"\+[0-9][ ().0-9-]+[0-9]", 0.75, _PHONE_WORDS, partial(has_digits, least=8, most=15), needs="+"
@@ -113,11 +128,20 @@ BASE_RECOGNIZERS = (
 FURTHER_RECOGNIZERS = (
     Recognizer(
         "iban",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+        rf"(?=[A-Z][A-Z][0-9])(?<![A-Za-z0-9])(?:{'|'.join(_IBAN_SHAPES)})(?![A-Za-z0-9])",
         0.8,
         ("iban", "account", "bank", "konto", "compte", "cuenta"),
         passes_mod97,
     ),
+    # Global and local addresses begin with 2, 3 or f.
+    Recognizer(
+        "ipv6",
+        r"[23fF](?<!\w.)(?<!\p{XDigit}{3}:.)(?<!::.)\p{XDigit}{3}(?:::?\p{XDigit}{1,4}+){2,7}+(?!:{0,2}\w)",
+        0.6,
+        _HOST_WORDS,
+        has_ipv6_groups,
+        needs=":",
+    ),
     # Sixteen digits beside another number, such as an expiry date, with which they fail as one run.
     Recognizer(
         "adjoined_card",

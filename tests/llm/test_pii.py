@@ -86,6 +86,18 @@ def test_checksums_and_context_decide_on_further_kinds(spark):
     assert [[kind for kind, _, _ in spans] for _, spans in found] == list(cases.values())
 
 
+def test_an_account_number_ends_before_capitals_and_amounts(spark):
+    texts = ["BE68 5390 0754 7034 BIC X", "ES9121000418450200051332 EUR 5", "AT61 1904 3002 3457 3201 2500 EUR"]
+    assert redacted(spark, *texts) == ["[IBAN] BIC X", "[IBAN] EUR 5", "[IBAN] 2500 EUR"]
+
+
+def test_long_network_addresses_are_told_from_times_and_code(spark):
+    addresses = ["2001:db8::8a2e:370:7334", "2001:0DB8:0:0:0:0:0:1", "fe80::1ff:fe23:4567:890a"]
+    assert redacted(spark, *[f"host:{address}." for address in addresses]) == ["host:[IPV6]."] * 3
+    others = ["2025:12:30:45", "face::add", "2001::1::2", "2001:1:2:3:4:5:6:7:8", "x2001:db8::1", "2001:db8::12345"]
+    assert redacted(spark, *others, "2001:" * 60_000) == [*others, "2001:" * 60_000]
+
+
 def test_context_raises_and_lowers_the_score(spark):
     rows = [*enumerate(["version 10.2.3.4", "at 10.2.3.4", "client 10.2.3.4"])]
     found = find_personal_data(documents(spark, rows)).sort("doc_id").collect()
