@@ -3,7 +3,7 @@
 No bucket is collected or expanded into its pairs, and none is capped:
 
 1. Documents with equal shingle sets are replaced by the one with the least id.
-2. In each bucket of equal bands, every member is verified against one leader.
+2. In each bucket of equal bands, every member is verified against one leader, in lots if there are many.
 3. If some fail, the bucket may hide links between its other members. These documents are bucketed again
    by their rarest shingles, of which any two similar sets must share one (Xiao et al., "Efficient
    Similarity Joins for Near Duplicate Detection", 2008). That parts those that only share boilerplate.
@@ -23,10 +23,12 @@ from tallylake.llm.batches import Batches, in_portions, list_column
 from tallylake.llm.minhash import band_keys, shingle_sets, super_minhash
 from tallylake.llm.steps import Steps, ids_and_texts, lasting, unused_name
 from tallylake.llm.union_find import find_roots
-from tallylake.operators.joins import look_up
+from tallylake.operators.joins import BusyKeys, look_up
 
 _PORTION_BYTES = 2**18
 _PAIR = ["leader", "doc_id"]
+# A pair carries a whole shingle set, so a busy leader's lots are far smaller than those of plain rows.
+_PAIRS_PER_LOT = 5_000
 
 
 @dataclass(frozen=True)
@@ -158,14 +160,10 @@ class _Linker:
         """The distinct pairs, and whether their full sets are `linked`."""
         overlap = F.size(F.array_intersect("shingles", "leader_shingles")).cast("long")
         linked = self.similarity.reached(overlap, F.col("size") + F.col("leader_size"))
-        # The leader comes last: by then its rows are heavy, so adaptive execution splits a busy one.
-        return self._save(
-            pairs.select(_PAIR)
-            .distinct()
-            .join(self.sets, "doc_id")
-            .join(self.sets.toDF("leader", "leader_size", "leader_shingles"), "leader")
-            .select(*_PAIR, linked.alias("linked"))
-        )
+        distinct = self._save(pairs.select(_PAIR).distinct())
+        leaders = self.sets.toDF("leader", "leader_size", "leader_shingles")
+        compared = BusyKeys(distinct, "leader", _PAIRS_PER_LOT).join(distinct.join(self.sets, "doc_id"), leaders)
+        return self._save(compared.select(*_PAIR, linked.alias("linked")))
 
     def _unsettled(self, failed: DataFrame) -> DataFrame:
         """The followers in buckets where one failed the leader and has not been compared with the rest."""

@@ -62,6 +62,12 @@ def test_links_that_avoid_every_leader_are_found(spark):
     check(spark, rows + [(500 + number, edited(text, 500 + number, 2)) for number, text in rows[::3]])
 
 
+def test_a_busy_leader_is_verified_in_lots_with_the_same_result(configured, monkeypatch):
+    monkeypatch.setattr(near_dedup, "_PAIRS_PER_LOT", 3)
+    spark = configured({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 4})
+    check(spark, [(number, edited(prose("base", 150), number, number % 7)) for number in range(60)])
+
+
 def test_large_groups_and_shared_boilerplate_cost_few_verifications(spark, monkeypatch):
     verified, verify = [], near_dedup._Linker._verify
 
