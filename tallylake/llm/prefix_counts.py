@@ -28,19 +28,22 @@ _PIECE = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}
 _SPLITS_DIFFERENTLY = re.compile(r"[\s'](?:(?<=')[rvl]|(?<!')\s(?=[\S\x1c-\x1f]))")
 _BEYOND_LATIN = re.compile(r"[^\x00-\u0377]")
 
-CACHED_PIECES = 500_000
+# A piece counts once more for every so many characters, so that long ones cannot fill the memory.
+CACHED_PIECES, CHARS_PER_PIECE = 500_000, 32
 CACHED_PAIRS = 500_000
 
 
 class _Cache(dict):
     """Computes missing values, and starts afresh when it is full."""
 
-    def __init__(self, compute: Callable, capacity: int) -> None:
-        self.compute, self.capacity = compute, capacity
+    def __init__(self, compute: Callable, capacity: int, weigh: Callable = lambda key: 1) -> None:
+        self.compute, self.capacity, self.weigh, self.weight = compute, capacity, weigh, 0
 
     def __missing__(self, key):
-        if len(self) >= self.capacity:
+        if self.weight >= self.capacity:
             self.clear()
+            self.weight = 0
+        self.weight += self.weigh(key)
         value = self[key] = self.compute(key)
         return value
 
@@ -85,7 +88,7 @@ class PrefixCounter:
 
         specials = sorted((token["content"] for token in parsed["added_tokens"]), key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
-        self._piece_steps = _Cache(self._solve, CACHED_PIECES)
+        self._piece_steps = _Cache(self._solve, CACHED_PIECES, lambda piece: 1 + len(piece) // CHARS_PER_PIECE)
         self._can_follow = _Cache(self._stay_apart, CACHED_PAIRS)
 
     def counts(self, text: str) -> np.ndarray:

@@ -1,16 +1,18 @@
 """Exact token counts of documents, and where to cut them to fit token budgets."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallylake.llm.arrays import offsets_of
 from tallylake.llm.batches import Batches, byte_lengths, in_portions, list_column
 from tallylake.llm.prefix_counts import PrefixCounter, require_byte_level
-from tallylake.llm.steps import ids_and_readable_texts
+from tallylake.llm.steps import ids_and_readable_texts, use_small_batches
 from tallylake.llm.tokenizer_files import share_definition
 
 
@@ -28,17 +30,14 @@ def count_tokens(
     token. A null text is empty and has no tokens, and long texts are counted whole. Repeated rows give
     repeated results, null ids are passed on, other columns are ignored, and no rows give no rows.
     """
-    if min(budgets, default=0) < 0:
-        raise ValueError("a budget cannot be negative")
-    definition = share_definition(docs.sparkSession, tokenizer_file)
-    require_byte_level(json.loads(definition.value))
+    definition = _checked_definition(docs.sparkSession, tokenizer_file, budgets)
 
     def count(batches: Batches) -> Batches:
         counter = None
         for batch in in_portions(batches, "text"):
             counter = counter or PrefixCounter(definition.value)
             tables = [counter.counts(text) for text in batch["text"].to_pylist()]
-            fitting = [[np.flatnonzero(table <= budget)[-1] for budget in budgets] for table in tables]
+            fitting = [[_longest_within(table, budget) for budget in budgets] for table in tables]
             columns = {
                 "doc_id": batch["doc_id"],
                 "n_bytes": byte_lengths(batch["text"]),
@@ -51,3 +50,41 @@ def count_tokens(
 
     schema = "doc_id long, n_bytes long, n_tokens long, fitting_chars array<long>"
     return ids_and_readable_texts(docs).mapInArrow(count, schema + ", prefix_counts array<int>" * keep_prefix_counts)
+
+
+def truncate_to_budget(docs: DataFrame, tokenizer_file: str, budget: int) -> DataFrame:
+    """All rows and columns, with each text cut to its longest prefix of at most `budget` tokens.
+
+    Unlike decoding the first tokens, this never ends inside a character, and the result still fits when
+    it is encoded again. Null and empty texts, and all others that fit, stay as they are.
+    """
+    definition = _checked_definition(docs.sparkSession, tokenizer_file, [budget])
+    use_small_batches(docs.sparkSession)
+
+    def truncate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        counter = PrefixCounter(definition.value)
+        for texts in batches:
+            cut = [text and text[: _longest_within(counter.counts(text), budget)] for text in texts.to_pylist()]
+            yield pa.array(cut, pa.string())
+
+    return docs.withColumn("text", F.arrow_udf(truncate, "string")(F.make_valid_utf8(F.col("text").cast("string"))))
+
+
+def fitting_chars(prefix_counts: Column, budget: Column) -> Column:
+    """The length of the longest prefix within a budget, from stored `prefix_counts` and without Python.
+
+    The budget may differ from row to row, such as what a prompt leaves. Null if it is null or negative.
+    """
+    return F.array_max(F.transform(prefix_counts, lambda count, chars: F.when(count <= budget, chars)))
+
+
+def _checked_definition(spark: SparkSession, tokenizer_file: str, budgets: Sequence[int]) -> Broadcast:
+    if min(budgets, default=0) < 0:
+        raise ValueError("a budget cannot be negative")
+    definition = share_definition(spark, tokenizer_file)
+    require_byte_level(json.loads(definition.value))
+    return definition
+
+
+def _longest_within(counts: np.ndarray, budget: int) -> int:
+    return np.flatnonzero(counts <= budget)[-1]

@@ -3,11 +3,13 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tallylake.llm import prefix_counts
 from tallylake.llm.prefix_counts import PrefixCounter
 from tallylake.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER, document_token_counts
-from tallylake.llm.token_counts import count_tokens
+from tallylake.llm.token_counts import count_tokens, fitting_chars, truncate_to_budget
 from tallylake.llm.tokenizer_files import tokenizer_path
 from tests.llm.corpora import documents, in_order, odd_rows, prose, rows_of, sample_rows
 
@@ -58,6 +60,32 @@ def test_budgets_are_answered_with_the_longest_prefix_that_fits(spark, tokens_in
     assert row.fitting_chars == [max(end for end, n in enumerate(counts) if n <= budget) for budget in budgets]
 
 
+@pytest.mark.parametrize("rows", [odd_rows() + [(20, "😀" * 9)], []])
+def test_truncation_keeps_the_longest_prefix_that_fits_and_all_columns(spark, tokens_in, rows):
+    def cut(text):
+        return text and max((text[:end] for end in range(300) if tokens_in(text[:end]) <= 7), key=len)
+
+    docs = documents(spark, rows)
+    truncated = truncate_to_budget(docs, tokenizer_path(COUNTING_TOKENIZER), 7)
+    assert truncated.dtypes == docs.dtypes
+    assert rows_of(truncated, "doc_id", "text") == in_order((doc_id, cut(text)) for doc_id, text in rows)
+
+
+def test_stored_counts_answer_a_budget_per_row(spark):
+    docs = documents(spark, [(budget, "one two three") for budget in (None, -1, 0, 2, 9)])
+    stored = count_tokens(docs, tokenizer_path(COUNTING_TOKENIZER), keep_prefix_counts=True)
+    answers = rows_of(stored, "doc_id", fitting_chars(F.col("prefix_counts"), F.col("doc_id")))
+    assert dict(answers) == {None: None, -1: None, 0: 0, 2: 7, 9: 13}
+
+
+def test_long_pieces_do_not_pile_up_in_the_cache(monkeypatch, tokens_in):
+    monkeypatch.setattr(prefix_counts, "CACHED_PIECES", 100)
+    counter = PrefixCounter(Path(tokenizer_path(COUNTING_TOKENIZER)).read_text(encoding="utf-8"))
+    for length in range(1_000, 1_030):
+        assert counter.counts("語" * length)[-1] == tokens_in("語" * length)
+        assert sum(map(len, counter._piece_steps)) < 5_000
+
+
 def test_another_kind_of_tokenizer_is_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
         count_tokens(documents(spark, []), tokenizer_path(PACKING_TOKENIZER))
