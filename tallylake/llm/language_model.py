@@ -10,12 +10,13 @@ endings, and the pools are clustered like words. Every word has its own emission
 words are broadcast, and the rest of the vocabulary, however large, is joined.
 """
 
+import json
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake.llm.arrays import offsets_of, sums
@@ -23,6 +24,7 @@ from tallylake.llm.batches import MEGABYTE, Batches, in_portions, list_column
 from tallylake.llm.steps import Steps, ids_and_readable_texts, lasting
 from tallylake.llm.word_classes import BOUNDARY, Clustering, cluster_words
 from tallylake.llm.words import Words, hash_each, split_words
+from tallylake.storage.folders import read_text, write_text
 
 SMOOTHING = 0.5
 ENDING_POOLS = 512
@@ -33,11 +35,12 @@ BROADCAST_WORDS = 2**18
 BROADCAST_WORD_BYTES = 64
 
 _PORTION_BYTES = 8 * MEGABYTE
+_BY_FALLING_COUNT = [("n", "descending"), ("word", "ascending")]
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A trained model. Its vocabulary lies in the shared folder."""
+    """A trained model. Its vocabulary lies in the shared folder, so `save` one that is to outlive that."""
 
     vocabulary: DataFrame  # every `word` with its count `n`
     frequent: pa.Table  # its top rows
@@ -62,6 +65,29 @@ class ClassModel:
         transitions = (counts + SMOOTHING) / (counts + SMOOTHING).sum(axis=1, keepdims=True)
         return np.log10(transitions / (counts.sum(axis=0) + SMOOTHING * (self.class_words + 1)))
 
+    def save(self, folder: str) -> None:
+        """Write the model to a new folder. The classes come last, so a half-written model cannot be loaded."""
+        spark = self.vocabulary.sparkSession
+        self.vocabulary.write.parquet(f"{folder}/vocabulary")
+        spark.createDataFrame(self.frequent).write.parquet(f"{folder}/frequent")
+        tables = {**self.clustering._asdict(), "class_words": self.class_words}
+        stored = {"n_clustered": self.n_clustered, "n_texts": self.n_texts}
+        stored |= {name: table.tolist() for name, table in tables.items()}
+        write_text(spark, f"{folder}/classes.json", json.dumps(stored))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ClassModel":
+        """The model that `save` wrote."""
+        stored = json.loads(read_text(spark, f"{folder}/classes.json"))
+        return cls(
+            spark.read.parquet(f"{folder}/vocabulary"),
+            spark.read.parquet(f"{folder}/frequent").toArrow().sort_by(_BY_FALLING_COUNT),
+            stored["n_clustered"],
+            stored["n_texts"],
+            Clustering(np.array(stored["classes"]), np.array(stored["transitions"])),
+            np.array(stored["class_words"]),
+        )
+
 
 def train_class_model(
     docs: DataFrame,
@@ -136,7 +162,7 @@ def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
     as_frequent = F.sum("count").over(Window.orderBy(F.desc("n"))).alias("words")
     beyond = short.groupBy("n").count().select("n", as_frequent).where(F.col("words") > limit)
     cut = beyond.agg(F.max("n")).first()[0] or 0
-    return short.where(F.col("n") > cut).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    return short.where(F.col("n") > cut).toArrow().sort_by(_BY_FALLING_COUNT)
 
 
 def _tokens(batch: pa.RecordBatch) -> Words:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from tallylake.llm.language_model import ENDING_POOLS, score_texts, train_class_model
+from tallylake.llm.language_model import ENDING_POOLS, ClassModel, score_texts, train_class_model
 from tallylake.llm.queries import language_model_scores
 from tallylake.llm.word_classes import Clustering, exchange
 from tests.llm.corpora import documents, lower_words_of, odd_rows, rows_of, sample_rows
@@ -108,3 +108,12 @@ def test_a_model_without_training_texts_knows_nothing(spark):
     [row] = score_texts(documents(spark, [(1, "two words")]), model).collect()
     assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, pytest.approx(0))
     assert row.score < 0
+
+
+@pytest.mark.parametrize("rows", [odd_rows(), []])
+def test_a_saved_model_scores_as_the_trained_one_does(spark, tmp_path, rows):
+    model = train_class_model(documents(spark, rows), 6, clustered_words=20, max_passes=1, broadcast_words=30)
+    model.save(str(tmp_path / "model"))
+    loaded, docs = ClassModel.load(spark, str(tmp_path / "model")), documents(spark, odd_rows()[:6])
+    expected = [pytest.approx(row) for row in rows_of(score_texts(docs, model), "*")]
+    assert rows_of(score_texts(docs, loaded), "*") == expected
