@@ -6,6 +6,7 @@ Programming", 2016). A document is then judged by its posterior probability of b
 that misfires is outvoted, where a filter that needs all rules to pass would lose the document.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from math import log
@@ -84,6 +85,20 @@ class LabelModel:
         evidence = [accuracy.evidence(rule.vote(signals)) for rule, accuracy in self.accuracies.items()]
         return 1 / (1 + F.exp(-sum(evidence, F.lit(_log_odds(self.good_share)))))
 
+    def to_json(self) -> str:
+        """The rules and what was learned about them, to be read by people or by `from_json`."""
+        rules = [rule._asdict() | accuracy._asdict() for rule, accuracy in self.accuracies.items()]
+        return json.dumps({"good_share": self.good_share, "rules": rules}, indent=2)
+
+    @classmethod
+    def from_json(cls, text: str) -> "LabelModel":
+        """The model that `to_json` described."""
+        stored, accuracies = json.loads(text), {}
+        for entry in stored["rules"]:
+            rule = Rule(entry["name"], entry["count"], entry["per"], tuple(entry["good"]), tuple(entry["tolerated"]))
+            accuracies[rule] = Accuracy(entry["on_good"], entry["on_bad"])
+        return cls(stored["good_share"], accuracies)
+
 
 @dataclass(frozen=True)
 class Standard:
@@ -128,12 +143,21 @@ def judge_quality(docs: DataFrame, standard: Standard = Standard()) -> DataFrame
     )
 
 
-def keep_good(docs: DataFrame, standard: Standard = Standard()) -> DataFrame:
-    """The rows that `judge_quality` keeps, with all their columns. Reads twice and shuffles no text."""
+def keep_good(docs: DataFrame, standard: Standard = Standard(), model: LabelModel | None = None) -> DataFrame:
+    """The rows that `judge_quality` keeps, with all their columns. Reads twice and shuffles no text.
+
+    With a `model` from `learn_rules`, its rules are applied as they are. The rows are then read once and
+    may be a stream, and a small or one-sided delivery is held to the standard of the whole corpus.
+    """
+    use_small_batches(docs.sparkSession)
+    model, name = model or learn_rules(docs, standard.rules), unused_name(docs, "signals")
+    return docs.withColumn(name, text_signals(whole_text())).where(standard.keeps(F.col(name), model)).drop(name)
+
+
+def learn_rules(docs: DataFrame, rules: Sequence[Rule] = RULES) -> LabelModel:
+    """Fit the model to the votes on all documents. Without any, it holds the prior beliefs."""
     use_small_batches(docs.sparkSession)
-    signals, name = text_signals(whole_text()), unused_name(docs, "signals")
-    model = fit_label_model(docs.select(signals.alias("signals")), standard.rules)
-    return docs.withColumn(name, signals).where(standard.keeps(F.col(name), model)).drop(name)
+    return fit_label_model(docs.select(text_signals(whole_text()).alias("signals")), rules)
 
 
 def fit_label_model(measured: DataFrame, rules: Sequence[Rule] = RULES) -> LabelModel:

@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tallylake.llm.quality import RULES, estimate_accuracies, judge_quality, keep_good
+from tallylake.llm.quality import RULES, LabelModel, estimate_accuracies, judge_quality, keep_good, learn_rules
 from tallylake.llm.queries import quality_verdicts
 from tests.llm.corpora import documents, in_order, odd_rows, prose, rows_of, sample_rows, words_of
 
@@ -65,3 +65,16 @@ def test_the_filter_keeps_the_same_rows_with_all_their_columns(spark, rows):
     kept = keep_good(docs)
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id") == rows_of(judge_quality(docs).where("kept"), "doc_id")
+
+
+def test_a_stored_model_filters_a_stream_as_the_batch_does(spark, small_dir, tmp_path):
+    docs, source, target = documents(spark, sample_rows(small_dir)), str(tmp_path / "in"), str(tmp_path / "out")
+    docs.write.parquet(source)
+    learned = learn_rules(docs)
+    model = LabelModel.from_json(learned.to_json())
+    assert model == learned
+
+    arriving = spark.readStream.schema(docs.schema).option("maxFilesPerTrigger", 1).parquet(source)
+    writer = keep_good(arriving, model=model).writeStream.trigger(availableNow=True)
+    assert writer.start(target, "parquet", checkpointLocation=str(tmp_path / "progress")).awaitTermination(120)
+    assert rows_of(spark.read.parquet(target), "doc_id") == rows_of(keep_good(docs), "doc_id")
