@@ -1,5 +1,8 @@
 """What the operators share in building their jobs: their view of a corpus, and saved steps."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +10,7 @@ from tallylake.storage.scratch import Saved, Scratch
 
 # A saved step is never computed again, so its shuffle files can go at once instead of at some later
 # garbage collection. The shuffles of a job then do not add up on the executors' disks.
-_WHILE_SAVING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Spark's own limit is 64 MiB, and both the JVM and the Python worker keep several buffers of that size.
 _BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
@@ -49,21 +52,24 @@ def dealt_in_turn(rows: DataFrame, number: str) -> GroupedData:
     return rows.withColumn(number, F.col(number).cast("int")).repartitionById(width, number).groupBy(number)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a finished write gives up its shuffle files."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 class Steps(Scratch):
     """Scratch space in the cluster's shared folder for jobs that shuffle whole texts several times."""
 
     def save(self, rows: DataFrame, **measures: Column) -> Saved:
         """Compute the rows once, free their shuffle files and read them back."""
-        before = {name: self.spark.conf.get(name) for name in _WHILE_SAVING}
-        try:
-            self._configure(_WHILE_SAVING)
+        with freeing_shuffles(self.spark):
             return super().save(rows, **measures)
-        finally:
-            self._configure(before)
-
-    def _configure(self, settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            self.spark.conf.set(name, value)
 
 
 def lasting(rows: DataFrame) -> DataFrame:
