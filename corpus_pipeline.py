@@ -3,8 +3,13 @@
 Each stage takes all that the one before it kept. All but the last return the columns of their input.
 Nulls, empty and very long texts, repeated rows and extra columns are treated as each stage's operator
 describes, and an empty table passes through every stage.
+
+As a command, `corpus_pipeline.py --data FOLDER --output FOLDER` can be interrupted and started again.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +18,13 @@ from tallylake.llm.near_dedup import drop_near_duplicates
 from tallylake.llm.pii import redact_personal_data
 from tallylake.llm.quality import keep_good
 from tallylake.llm.queries import MIX, packing_manifest, read_documents
-from tallylake.llm.steps import Steps
-from tallylake.storage.folders import remove_own
+from tallylake.llm.steps import Steps, freeing_shuffles
+from tallylake.session import build_session
+from tallylake.storage import folders
+from tallylake.storage.serving import publishing
+
+# A file beside each stored stage that names the folder which the run started from.
+INPUT_NOTE = "_INPUT"
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,6 +70,41 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         saved = steps.save(stage(spark, docs, sf_dir))
         if previous:
-            remove_own(spark, previous)
+            folders.remove_own(spark, previous)
         docs, previous = saved.rows, saved.path
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> dict[str, DataFrame]:
+    """Store each stage's result as `output/<stage>`, and return them all by name.
+
+    A stage's folder appears only once it is whole, and a later run goes on after those that are there.
+    Results of another input folder are refused. Changed documents or settings need a new `output`.
+    """
+    docs, results = read_documents(spark, sf_dir), {}
+    for name, stage in STAGES:
+        target = f"{output}/{name}"
+        if not folders.exists(spark, f"{target}/{INPUT_NOTE}"):
+            with publishing(spark, target) as staged:
+                rows = stage(spark, docs, sf_dir)
+                with freeing_shuffles(spark):
+                    rows.write.parquet(staged)
+                folders.write_text(spark, f"{staged}/{INPUT_NOTE}", sf_dir)
+        elif folders.read_text(spark, f"{target}/{INPUT_NOTE}") != sf_dir:
+            raise ValueError(f"{target} was not made from {sf_dir}")
+        results[name] = docs = spark.read.parquet(target)
+    return results
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage left."""
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data", required=True, metavar="FOLDER", help="holds documents.parquet")
+    parser.add_argument("--output", required=True, metavar="FOLDER", help="gets one Parquet folder per stage")
+    options = parser.parse_args(arguments)
+    for name, rows in run_into(build_session("tallylake corpus"), options.data, options.output).items():
+        print(f"{name}: {rows.count()} rows")
+
+
+if __name__ == "__main__":
+    main()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpora import documents, edited, odd_rows, prose, rows_of, words_of
+from tests.support.probes import data_files, failing
 
 # The address and the corrupted text are made up for the test.
 PLANTED = [
@@ -44,3 +45,23 @@ def test_a_stage_takes_odd_rows_and_no_rows(spark, name, distinct_ids):
     stage = dict(corpus_pipeline.STAGES)[name]
     assert len({row.doc_id for row in stage(spark, documents(spark, odd_rows()), "").collect()}) == distinct_ids
     assert stage(spark, documents(spark, []), "").collect() == []
+
+
+def test_a_failed_run_goes_on_after_its_last_whole_stage(spark, tmp_path, monkeypatch, capsys):
+    data, other, output = (str(tmp_path / name) for name in ("data", "other", "output"))
+    documents(spark, CLEAN + PLANTED).write.parquet(f"{data}/documents.parquet")
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="made to fail"):
+        broken = ("pii", lambda spark, docs, folder: failing(docs))
+        patched.setattr(corpus_pipeline, "STAGES", [*corpus_pipeline.STAGES[:2], broken])
+        corpus_pipeline.run_into(spark, data, output)
+    finished = data_files(output)
+    assert {path.parent.name for path in finished} == {"quality_rules", "near_dedup"}
+
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda _: spark)
+    corpus_pipeline.main(["--data", data, "--output", output])
+    assert "near_dedup: 31 rows\npii: 31 rows\nmixing" in capsys.readouterr().out
+    assert finished.items() < data_files(output).items()
+
+    documents(spark, CLEAN).write.parquet(f"{other}/documents.parquet")
+    with pytest.raises(ValueError, match="not made from"):
+        corpus_pipeline.run_into(spark, other, output)
