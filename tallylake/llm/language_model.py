@@ -5,9 +5,10 @@
 Tokens are a text's words, with A to Z in lower case, and then one end token. Both factors are smoothed
 by adding a half to every count, and each class keeps room for one unknown word.
 
-The most frequent words are clustered one by one. All others, unseen ones included, are pooled by their
-endings, and the pools are clustered like words. Every word has its own emission count: those of frequent
-words are broadcast, and the rest of the vocabulary, however large, is joined.
+Every word that occurs a few times is clustered by its own contexts, however many such words there are.
+Rarer words say too little about theirs. They and unseen ones are pooled by their endings, and the pools
+are clustered like words. Every word has its own emission count. The counts and classes of frequent words
+are broadcast, and the rest of the vocabulary, however large, is joined.
 """
 
 import json
@@ -19,10 +20,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallylake.llm.arrays import offsets_of, sums
-from tallylake.llm.batches import MEGABYTE, Batches, in_portions, list_column
+from tallylake.llm.arrays import offsets_of, owners, sums
+from tallylake.llm.batches import MEGABYTE, Batches, binary_column, flat_bytes, flat_lists, in_portions, list_column
 from tallylake.llm.steps import Steps, ids_and_readable_texts, lasting
-from tallylake.llm.word_classes import BOUNDARY, Clustering, cluster_words
+from tallylake.llm.word_classes import BOUNDARY, WORD_TYPE, cluster_words, count_bigrams
 from tallylake.llm.words import Words, hash_each, split_words
 from tallylake.storage.folders import read_text, write_text
 
@@ -35,6 +36,7 @@ BROADCAST_WORDS = 2**18
 BROADCAST_WORD_BYTES = 64
 
 _PORTION_BYTES = 8 * MEGABYTE
+_NUMBERED_TOGETHER = 512
 _BY_FALLING_COUNT = [("n", "descending"), ("word", "ascending")]
 
 
@@ -42,17 +44,18 @@ _BY_FALLING_COUNT = [("n", "descending"), ("word", "ascending")]
 class ClassModel:
     """A trained model. Its vocabulary lies in the shared folder, so `save` one that is to outlive that."""
 
-    vocabulary: DataFrame  # every `word` with its count `n`
+    vocabulary: DataFrame  # every `word` with its count `n` and its `class`
     frequent: pa.Table  # its top rows
-    n_clustered: int  # how many of those are clustered one by one
+    n_clustered: int  # how many words are clustered one by one
     n_texts: int
-    clustering: Clustering
+    pool_classes: np.ndarray  # the class of each pool of endings
+    transitions: np.ndarray  # how often each class follows each other
     class_words: np.ndarray  # the number of distinct words in each class
 
     @property
     def n_tokens(self) -> int:
         """The number of training tokens."""
-        return int(self.clustering.transitions.sum())
+        return int(self.transitions.sum())
 
     @property
     def n_distinct(self) -> int:
@@ -61,7 +64,7 @@ class ClassModel:
 
     def step_scores(self) -> np.ndarray:
         """For each pair of classes, the log10 probability of a token per unit of its smoothed count."""
-        counts = self.clustering.transitions
+        counts = self.transitions
         transitions = (counts + SMOOTHING) / (counts + SMOOTHING).sum(axis=1, keepdims=True)
         return np.log10(transitions / (counts.sum(axis=0) + SMOOTHING * (self.class_words + 1)))
 
@@ -70,7 +73,7 @@ class ClassModel:
         spark = self.vocabulary.sparkSession
         self.vocabulary.write.parquet(f"{folder}/vocabulary")
         spark.createDataFrame(self.frequent).write.parquet(f"{folder}/frequent")
-        tables = {**self.clustering._asdict(), "class_words": self.class_words}
+        tables = {"pool_classes": self.pool_classes, "transitions": self.transitions, "class_words": self.class_words}
         stored = {"n_clustered": self.n_clustered, "n_texts": self.n_texts}
         stored |= {name: table.tolist() for name, table in tables.items()}
         write_text(spark, f"{folder}/classes.json", json.dumps(stored))
@@ -84,7 +87,8 @@ class ClassModel:
             spark.read.parquet(f"{folder}/frequent").toArrow().sort_by(_BY_FALLING_COUNT),
             stored["n_clustered"],
             stored["n_texts"],
-            Clustering(np.array(stored["classes"]), np.array(stored["transitions"])),
+            np.array(stored["pool_classes"]),
+            np.array(stored["transitions"]),
             np.array(stored["class_words"]),
         )
 
@@ -92,38 +96,41 @@ class ClassModel:
 def train_class_model(
     docs: DataFrame,
     n_classes: int = 64,
-    clustered_words: int = 4_096,
+    min_count: int = 5,
     max_passes: int = 5,
     broadcast_words: int = BROADCAST_WORDS,
 ) -> ClassModel:
     """Count the words and word pairs of all texts, and assign classes by exchange clustering.
 
     A null or blank text is just an end token, long texts count whole, and repeated rows count again.
-    Words that tie at the limit of `clustered_words` are all pooled. Without rows, the model is only its
+    Only words that occur fewer than `min_count` times are pooled. Without rows, the model is only its
     smoothing. `broadcast_words` has no effect on the scores.
     """
     if n_classes < 2:
         raise ValueError("there must be a class for words besides that of the end token")
-    texts = ids_and_readable_texts(docs).select("text")
-    counted = Steps(docs.sparkSession).save(
-        texts.mapInArrow(_count_words, "word string, pool int, n long")
-        .groupBy("word", "pool")
-        .agg(F.sum("n").alias("n"))
-    )
-    vocabulary = counted.rows.select("word", "n")
-    frequent = _most_frequent(vocabulary, max(broadcast_words, clustered_words))
-    counts = np.append(frequent["n"].to_numpy(), 0)
-    n_clustered = np.count_nonzero(counts > counts[min(clustered_words, len(frequent))])
-    clustered = pa.array(frequent["word"][:n_clustered].to_pylist(), pa.string())
-    n_units = 1 + len(clustered) + ENDING_POOLS
-    clustering = cluster_words(_count_pairs(texts, clustered), n_units, n_classes, max_passes)
-
-    pools = counted.rows.groupBy("pool").count().toArrow()
-    pooled = np.bincount(pools["pool"].to_numpy(), pools["count"].to_numpy(), ENDING_POOLS)
-    pooled = pooled - np.bincount(_pools(clustered), minlength=ENDING_POOLS)
-    class_words = np.bincount(clustering.classes[1:], np.append(np.ones(len(clustered)), pooled), n_classes)
-    n_texts = int(clustering.transitions[BOUNDARY].sum())
-    return ClassModel(vocabulary, frequent, len(clustered), n_texts, clustering, class_words)
+    spark, texts = docs.sparkSession, ids_and_readable_texts(docs)
+    with Steps(spark) as steps:
+        counts = texts.select("text").mapInArrow(_count_words, "word string, pool int, n long")
+        is_clustered = F.col("n") >= min_count
+        counted = steps.save(counts.groupBy("word", "pool").agg(F.sum("n").alias("n")), own=F.count_if(is_clustered))
+        n_clustered = counted.measures["own"]
+        clustered = steps.save(_numbered(counted.rows.where(is_clustered), n_clustered), last=F.max("unit"))
+        n_units = 1 + (clustered.measures["last"] or ENDING_POOLS)
+        with Steps(spark) as counting:
+            tiles = steps.save(count_bigrams(_save_units(counting, texts, clustered.rows, broadcast_words), n_units))
+        seeds = [row.unit for row in clustered.rows.orderBy(F.desc("n"), "word").select("unit").take(n_classes - 2)]
+        classes, transitions = cluster_words(steps, tiles.rows, n_units, seeds, n_classes, max_passes)
+
+        classes = classes.withColumnRenamed("word", "unit")
+        of_pools = classes.where(F.col("unit").between(1, ENDING_POOLS)).selectExpr("unit - 1 AS pool", "class")
+        pooled = counted.rows.where(~is_clustered).join(F.broadcast(of_pools), "pool").drop("pool")
+        vocabulary = lasting(clustered.rows.join(classes, "unit").drop("unit").unionByName(pooled))
+        pool_classes = of_pools.toArrow().sort_by("pool")["class"].to_numpy()
+
+    sizes = vocabulary.groupBy("class").count().toArrow()
+    class_words = np.bincount(sizes["class"].to_numpy(), sizes["count"].to_numpy(), n_classes)
+    frequent, n_texts = _most_frequent(vocabulary, broadcast_words), int(transitions[BOUNDARY].sum())
+    return ClassModel(vocabulary, frequent, n_clustered, n_texts, pool_classes, transitions, class_words)
 
 
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -136,22 +143,28 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     A null or blank text is scored as its end token. Repeated rows get equal scores, null ids are passed
     on, other columns are ignored, and an empty table gives an empty result.
     """
-    partial = lasting(_score_frequent(docs, model).withColumn("row", F.monotonically_increasing_id()))
-    # So far every other word was scored as unknown, which the vocabulary now corrects.
-    corrections = (
-        partial.select("row", F.explode("other_words").alias("word"))
-        .join(model.vocabulary, "word")
-        .groupBy("row")
-        .agg(F.count("*").alias("found"), F.sum(F.log10(F.col("n") / SMOOTHING + 1)).alias("gain"))
-    )
-    counts_score = F.col("counts_score") + F.zeroifnull("gain")
+    class_type, step_scores, n_texts = np.min_scalar_type(len(model.transitions)), model.step_scores(), model.n_texts
     unigram_total = model.n_tokens + SMOOTHING * (model.n_distinct + 1)
-    scored = partial.join(corrections, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_known") + F.zeroifnull("found")).alias("n_known"),
-        (counts_score - F.col("n_tokens") * float(np.log10(unigram_total))).alias("base_score"),
-        (counts_score + F.col("steps_score")).alias("score"),
+
+    def score(batches: Batches) -> Batches:
+        for batch in in_portions(batches, "labels"):
+            classes, offsets = _labels(batch, class_type)
+            path, n_tokens = np.insert(classes, offsets, BOUNDARY), np.diff(offsets) + 1
+            counts_score = batch["counts_score"].to_numpy() + np.log10(n_texts + SMOOTHING)
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"],
+                    "n_tokens": n_tokens,
+                    "n_known": batch["n_known"].to_numpy() + bool(n_texts),
+                    "base_score": counts_score - n_tokens * np.log10(unigram_total),
+                    "score": counts_score + sums(step_scores[path[:-1], path[1:]], offsets_of(n_tokens)),
+                }
+            )
+
+    texts, pool_classes = ids_and_readable_texts(docs), model.pool_classes.astype(class_type)
+    partial = lasting(_label_frequent(texts, model.frequent, "class", pool_classes))
+    scored = _join_others(partial, model.vocabulary, "class").mapInArrow(
+        score, "doc_id long, n_tokens long, n_known long, base_score double, score double"
     )
     return scored.withColumn("perplexity", F.pow(F.lit(10), -F.col("score") / F.col("n_tokens")))
 
@@ -178,60 +191,89 @@ def _places(words: pa.Array, among: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.index_in(words, among).fill_null(len(among)).to_numpy()
 
 
-def _unit_sequence(tokens: Words, clustered: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The word or pool that each token is clustered as, with a boundary before and after every text."""
-    places = _places(tokens.vocabulary, clustered)
-    units = 1 + places + (places == len(clustered)) * _pools(tokens.vocabulary)
-    return np.insert(units[tokens.codes], tokens.offsets, BOUNDARY)
-
-
 def _count_words(batches: Batches) -> Batches:
     for batch in in_portions(batches, "text", _PORTION_BYTES):
         words, codes, _ = _tokens(batch)
         yield pa.record_batch({"word": words, "pool": _pools(words), "n": np.bincount(codes)})
 
 
-def _count_pairs(texts: DataFrame, clustered: pa.Array) -> DataFrame:
-    def count(batches: Batches) -> Batches:
-        for batch in in_portions(batches, "text", _PORTION_BYTES):
-            units = _unit_sequence(_tokens(batch), clustered).astype(np.int64)
-            pairs, counts = np.unique(units[:-1] << 32 | units[1:], return_counts=True)
-            left, right = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
-            yield pa.record_batch({"left": left, "right": right, "n": counts})
+def _numbered(words: DataFrame, n_words: int) -> DataFrame:
+    """Give each word a `unit` of its own, after those of the boundary and the pools. Some numbers stay unused."""
+    n_groups = 1 + n_words // _NUMBERED_TOGETHER
+    group = F.pmod(F.xxhash64("word"), F.lit(n_groups))
+    place = F.row_number().over(Window.partitionBy(group).orderBy(F.desc("n"), "word")).cast("long") - 1
+    return words.select("word", "n", (1 + ENDING_POOLS + place * n_groups + group).alias("unit"))
 
-    pairs = texts.mapInArrow(count, "left int, right int, n long")
-    return pairs.groupBy("left", "right").agg(F.sum("n").alias("n"))
 
+def _save_units(steps: Steps, texts: DataFrame, clustered: DataFrame, broadcast_words: int) -> DataFrame:
+    """The `words` of each text as the units that they are clustered as: their own, or else their pool's."""
 
-def _score_frequent(docs: DataFrame, model: ClassModel) -> DataFrame:
-    """All of each text's score that can be known without the vocabulary, and the words that need it."""
-    shared = docs.sparkSession.sparkContext.broadcast(model.frequent)
-    classes, step_scores = model.clustering.classes, model.step_scores()
-    n_clustered, n_texts = model.n_clustered, model.n_texts
+    def complete(batches: Batches) -> Batches:
+        for batch in batches:
+            yield pa.record_batch({"words": binary_column(*_labels(batch, WORD_TYPE))})
 
-    def score(batches: Batches) -> Batches:
-        words, counts = shared.value["word"], np.append(shared.value["n"].to_numpy(), 0)
+    frequent, pool_units = _most_frequent(clustered, broadcast_words), np.arange(1, 1 + ENDING_POOLS, dtype=WORD_TYPE)
+    with Steps(texts.sparkSession) as labelling:
+        partial = labelling.save(_label_frequent(texts, frequent, "unit", pool_units)).rows
+        labelled = _join_others(partial, clustered, "unit").select("labels", "found")
+        return steps.save(labelled.mapInArrow(complete, "words binary")).rows
+
+
+def _label_frequent(texts: DataFrame, frequent: pa.Table, label: str, of_pools: np.ndarray) -> DataFrame:
+    """Each text's `labels`, taking all but the frequent words as unknown, and those other words. To be saved."""
+    shared = texts.sparkSession.sparkContext.broadcast(frequent)
+
+    def look_up(batches: Batches) -> Batches:
+        words = shared.value["word"]
+        counts, labels = (np.append(shared.value[name].to_numpy(), 0) for name in ("n", label))
         for batch in in_portions(batches, "text", _PORTION_BYTES):
-            tokens = _tokens(batch)
-            entry_counts = counts[_places(tokens.vocabulary, words)]
-            is_other = (entry_counts == 0)[tokens.codes]
-            n_words, n_other = np.diff(tokens.offsets), sums(is_other, tokens.offsets)
-            others = tokens.vocabulary.take(tokens.codes[is_other])
-            counts_score = sums(np.log10(entry_counts + SMOOTHING)[tokens.codes], tokens.offsets)
-            path = classes[_unit_sequence(tokens, words[:n_clustered])]
+            entries, codes, offsets = _tokens(batch)
+            places = _places(entries, words)
+            is_frequent = places < len(words)
+            own = np.where(is_frequent, labels[places], of_pools[_pools(entries)]).astype(of_pools.dtype)
+            is_other = ~is_frequent[codes]
+            others, n_other = np.flatnonzero(is_other), sums(is_other, offsets)
+            positions = (others - np.repeat(offsets[:-1], n_other)).astype(np.int32)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
-                    "n_tokens": n_words + 1,
-                    "n_known": n_words - n_other + bool(n_texts),
-                    "counts_score": counts_score + np.log10(n_texts + SMOOTHING),
-                    "steps_score": sums(step_scores[path[:-1], path[1:]], offsets_of(n_words + 1)),
-                    "other_words": list_column(others, offsets_of(n_other)),
+                    "n_known": np.diff(offsets) - n_other,
+                    "counts_score": sums(np.log10(counts[places] + SMOOTHING)[codes], offsets),
+                    "labels": binary_column(own[codes], offsets),
+                    "position": list_column(positions, offsets_of(n_other)),
+                    "word": list_column(entries.take(codes[others]), offsets_of(n_other)),
                 }
             )
 
-    return ids_and_readable_texts(docs).mapInArrow(
-        score,
-        "doc_id long, n_tokens long, n_known long, counts_score double, steps_score double, "
-        "other_words array<string>",
+    columns = "doc_id long, n_known long, counts_score double, labels binary, position array<int>, word array<string>"
+    return texts.mapInArrow(look_up, columns).withColumn("row", F.monotonically_increasing_id())
+
+
+def _join_others(partial: DataFrame, vocabulary: DataFrame, label: str) -> DataFrame:
+    """Correct each text's counts by the other words that the vocabulary has, and list their labels as `found`."""
+    corrections = (
+        partial.select("row", F.inline(F.arrays_zip("position", "word")))
+        .join(vocabulary, "word")
+        .groupBy("row")
+        .agg(
+            F.collect_list(F.struct("position", label)).alias("found"),
+            F.sum(F.log10(F.col("n") / SMOOTHING + 1)).alias("gain"),
+        )
     )
+    return partial.join(corrections, "row", "left").select(
+        "doc_id",
+        (F.col("n_known") + F.zeroifnull(F.array_size("found"))).alias("n_known"),
+        (F.col("counts_score") + F.zeroifnull("gain")).alias("counts_score"),
+        "labels",
+        "found",
+    )
+
+
+def _labels(batch: pa.RecordBatch, label_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The label of every word, with those that were `found` in their places, and the offsets of the texts."""
+    data, offsets = flat_bytes(batch["labels"])
+    labels, offsets = data.view(label_type).copy(), offsets // label_type.itemsize
+    found, found_offsets = flat_lists(batch["found"])
+    positions, own = (field.to_numpy() for field in found.flatten())
+    labels[offsets[owners(found_offsets)] + positions] = own
+    return labels, offsets

@@ -2,11 +2,14 @@
 
 A word is taken out of its class and put into the one that raises the likelihood most (Martin, Liermann
 and Ney, 1998). Blocks of words do so in parallel, each against its own copy of the class counts, which
-are recounted after every pass (Uszkoreit and Brants, 2008). The word bigrams stay in Spark; only one
-class per word and the counts of class pairs are collected.
+are recounted after every pass (Uszkoreit and Brants, 2008).
+
+Words are dealt in turn into shards, and the bigrams between two shards are packed into one row, a tile.
+Each pass joins the tiles to the classes of the neighbours' shard. Bigrams and classes both stay in Spark;
+only the counts of class pairs are collected.
 """
 
-from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -14,21 +17,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.llm.batches import Batches
+from tallylake.llm.arrays import run_starts
+from tallylake.llm.batches import MEGABYTE, Batches, flat_bytes, in_portions, list_column
 from tallylake.llm.steps import Steps, dealt_in_turn
 
 # Word 0 stands for the boundary between texts, and has class 0 to itself.
 BOUNDARY = 0
 WORDS_PER_BLOCK = 32
+WORDS_PER_SHARD = 8_192
+WORD_TYPE = np.dtype("<u4")
+
+# A neighbour comes after a word, comes before it, or is the word itself.
+_AFTER, _BEFORE, _ITSELF, _SIDES = range(4)
+_PORTION_BYTES = 8 * MEGABYTE
+_TALLY = "keys binary, n binary"
 
 # The counts of the classes after and before each word: an array of words by 2 by classes.
 Contexts = np.ndarray
 
 
 class Clustering(NamedTuple):
-    """A class for each word, and how often each class follows each other."""
+    """The `class` of each `word`, and how often each class follows each other."""
 
-    classes: np.ndarray
+    classes: DataFrame
     transitions: np.ndarray
 
     def fit(self) -> float:
@@ -36,105 +47,228 @@ class Clustering(NamedTuple):
         return float(_x_log_x(self.transitions).sum() - 2 * _x_log_x(self.transitions.sum(axis=1)).sum())
 
 
-def cluster_words(bigrams: DataFrame, n_words: int, n_classes: int, max_passes: int) -> Clustering:
-    """Cluster words from the counts `n` of pairs `left` and `right`, until a pass gains nothing.
+def count_bigrams(texts: DataFrame, n_words: int) -> DataFrame:
+    """The tiles of texts whose `words` are numbers of `WORD_TYPE`, from 1 to below `n_words`.
 
-    Words are numbered from 1, the most frequent first, and every text begins and ends with `BOUNDARY`.
-    At the start, the most frequent words have a class each and all others share the last.
+    A bigram is summed in the lot given by the sum of its two shards. A lot so holds whole tiles, and the
+    bigrams of a very common word are spread over all lots.
     """
-    with Steps(bigrams.sparkSession) as steps:
-        blocks = steps.save(_neighbours_by_block(bigrams, -(-n_words // WORDS_PER_BLOCK))).rows
-        best = _count_transitions(blocks, np.minimum(np.arange(n_words), n_classes - 1), n_classes)
-        for _ in range(max_passes):
-            tried = _count_transitions(blocks, _exchange_in_blocks(blocks, best), n_classes)
-            if tried.fit() <= best.fit():
+    n_shards, size = _shards(n_words)
+
+    def count(batches: Batches) -> Batches:
+        for batch in in_portions(batches, "words", _PORTION_BYTES):
+            data, offsets = flat_bytes(batch["words"])
+            words = np.insert(data.view(WORD_TYPE).astype(np.int64), offsets // WORD_TYPE.itemsize, BOUNDARY)
+            left, right = words[:-1], words[1:]
+            keys = ((left + right) % n_shards * n_words + left) * size + right // n_shards
+            lots, packed = _Tally(*np.unique(keys, return_counts=True)).split(n_words * size)
+            yield pa.record_batch({"lot": lots, **packed})
+
+    def tile(lot: pa.Table) -> pa.Table:
+        keys, n = _Tally.total(lot)
+        left, place = np.divmod(keys, size)
+        right = place * n_shards + (lot["lot"][0].as_py() - left) % n_shards
+        differ = left != right
+
+        def entries(word: np.ndarray, side: np.ndarray | int, neighbour: np.ndarray) -> np.ndarray:
+            tiles = word % n_shards * n_shards + neighbour % n_shards
+            return ((tiles * size + word // n_shards) * _SIDES + side) * size + neighbour // n_shards
+
+        keys = np.append(entries(left, np.where(differ, _AFTER, _ITSELF), right), entries(right, _BEFORE, left)[differ])
+        tiles, packed = _Tally.of(keys, np.append(n, n[differ])).split(size * _SIDES * size)
+        return pa.table({"shard": tiles // n_shards, "neighbours": tiles % n_shards, **packed})
+
+    lots = dealt_in_turn(texts.mapInArrow(count, f"lot long, {_TALLY}"), "lot")
+    return lots.applyInArrow(tile, f"shard long, neighbours long, {_TALLY}")
+
+
+def cluster_words(
+    steps: Steps, tiles: DataFrame, n_words: int, seeds: list[int], n_classes: int, max_passes: int
+) -> Clustering:
+    """Cluster the words of `count_bigrams` until a pass gains nothing. The classes are saved in `steps`.
+
+    At the start, the `seeds` have a class each and all other words share the last.
+    """
+    n_shards, size = _shards(n_words)
+
+    def start(batches: Batches) -> Batches:
+        for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
+            classes = np.full(size, n_classes - 1, np.int32)
+            for own, word in enumerate([BOUNDARY, *seeds][: n_classes - 1]):
+                if word % n_shards == shard:
+                    classes[word // n_shards] = own
+            yield pa.record_batch({"shard": [shard], "classes": _one_list(classes)})
+
+    shards, best = steps.spark.range(n_shards).mapInArrow(start, "shard long, classes array<int>"), None
+    for passes in range(max_passes + 1):
+        classes = shards.selectExpr("shard", "posexplode(classes) AS (place, class)")
+        classes = classes.selectExpr(f"bigint(place) * {n_shards} + shard AS word", "class")
+        with Steps(steps.spark) as of_pass:
+            contexts = of_pass.save(_count_contexts(tiles, shards, size, n_classes)).rows
+            tried = Clustering(classes, _sum_transitions(contexts, n_classes))
+            if best and tried.fit() <= best.fit():
                 break
             best = tried
+            if passes < max_passes:
+                shards = steps.save(_exchange_in_shards(contexts, best.transitions)).rows
     return best
 
 
 def exchange(contexts: Contexts, loops: np.ndarray, classes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The best class for each word in turn, given the moves before it. Ties go to the lower class.
+    """The best class for each word, given the moves before it in its block. Ties go to the lower class.
 
-    `loops` says how often a word follows itself, which `contexts` leaves out, and `counts` are the
-    transitions between classes.
+    The words are dealt in turn into blocks, which advance together. `loops` says how often a word follows
+    itself, which `contexts` leaves out, and `counts` are the transitions between classes.
     """
-    counts, chosen = counts.astype(float), classes.copy()
-
-    def shift(word: int, sign: int) -> None:
-        counts[chosen[word], :] += sign * contexts[word, 0]
-        counts[:, chosen[word]] += sign * contexts[word, 1]
-        counts[chosen[word], chosen[word]] += sign * loops[word]
-
-    for word, (after, before) in enumerate(contexts):
-        shift(word, -1)
-        present, own, sizes = _x_log_x(counts), counts.diagonal(), counts.sum(axis=1) + before
-        gains = (_x_log_x(counts + after) - present).sum(axis=1)
-        gains += (_x_log_x(counts + before[:, None]) - present).sum(axis=0)
-        # A class's transitions to itself gain from both sides at once.
-        gains += _x_log_x(own + after + before + loops[word]) + _x_log_x(own)
-        gains -= _x_log_x(own + after) + _x_log_x(own + before)
-        gains -= 2 * (_x_log_x(sizes + after.sum() + loops[word]) - _x_log_x(sizes))
-        gains[BOUNDARY] = -np.inf
-        chosen[word] = gains.argmax()
-        shift(word, 1)
+    n_blocks = max(1, -(-len(classes) // WORDS_PER_BLOCK))
+    counts, chosen = np.tile(counts.astype(float), (n_blocks, 1, 1)), classes.copy()
+    sizes = counts.sum(axis=2)
+    for first in range(0, len(classes), n_blocks):
+        turn = slice(first, first + n_blocks)
+        chosen[turn] = _move(contexts[turn], loops[turn], classes[turn], counts, sizes)
+    return chosen
+
+
+def _move(
+    contexts: Contexts, loops: np.ndarray, classes: np.ndarray, counts: np.ndarray, sizes: np.ndarray
+) -> np.ndarray:
+    """Move one word of each block, and update that block's `counts` and the `sizes` of its classes."""
+    blocks, after, before = np.arange(len(classes)), contexts[:, 0], contexts[:, 1]
+    counts, sizes, n = counts[: len(blocks)], sizes[: len(blocks)], after.sum(axis=1) + loops
+
+    def shift(own: np.ndarray, sign: int) -> None:
+        counts[blocks, own, :] += sign * after
+        counts[blocks, :, own] += sign * before
+        counts[blocks, own, own] += sign * loops
+        sizes[blocks, own] += sign * n
+
+    shift(classes, -1)
+    # A class's transitions to itself gain from both sides at once.
+    own = counts.diagonal(axis1=1, axis2=2).copy()
+    gains = _x_log_x(own + after + before + loops[:, None]) + _x_log_x(own)
+    gains -= _x_log_x(own + after) + _x_log_x(own + before)
+    gains -= 2 * (_x_log_x(sizes + n[:, None]) - _x_log_x(sizes))
+    # Only the classes that a word meets add to its gains, and most words meet few.
+    for met, cells in ((after, counts.transpose(0, 2, 1)), (before, counts)):
+        words, others = np.nonzero(met)
+        present, starts = cells[words, others], np.flatnonzero(run_starts(words))
+        added = _x_log_x(present + met[words, others, None]) - _x_log_x(present)
+        gains[words[starts]] += np.add.reduceat(added, starts)
+    gains[:, BOUNDARY] = -np.inf
+    chosen = gains.argmax(axis=1)
+    shift(chosen, 1)
     return chosen
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
-    return counts * np.log(np.maximum(counts, 1))
+    logs = np.maximum(counts, 1.0)
+    return np.multiply(counts, np.log(logs, out=logs), out=logs)
 
 
-def _neighbours_by_block(bigrams: DataFrame, n_blocks: int) -> DataFrame:
-    """One row per block of words, so that a pass needs no shuffle and no partitioning affects it."""
+def _shards(n_words: int) -> tuple[int, int]:
+    """The number of shards, and of places in each."""
+    n_shards = -(-n_words // WORDS_PER_SHARD)
+    return n_shards, -(-n_words // n_shards)
 
-    def pack(entries: pa.Table) -> pa.Table:
-        lists = {name: entries[name].combine_chunks() for name in ("word", "side", "neighbour", "n")}
-        return pa.table({name: pa.ListArray.from_arrays([0, len(entries)], lists[name]) for name in lists})
 
-    both_ways = bigrams.selectExpr("stack(2, left, 0, right, right, 1, left) AS (word, side, neighbour)", "n")
-    blocks = dealt_in_turn(both_ways.withColumn("block", F.col("word") % n_blocks), "block")
-    return blocks.applyInArrow(pack, "word array<int>, side array<int>, neighbour array<int>, n array<long>")
+class _Tally(NamedTuple):
+    """Distinct integer keys in ascending order, and their counts. A row stores them as two binary values."""
 
+    keys: np.ndarray
+    n: np.ndarray
 
-def _block_contexts(
-    batches: Batches, classes: np.ndarray, n_classes: int
-) -> Iterator[tuple[np.ndarray, Contexts, np.ndarray]]:
-    """The words, contexts and loops of each block."""
-    for batch in batches:
-        for block in zip(*batch.columns):
-            word, side, neighbour, n = (entries.values.to_numpy() for entries in block)
-            is_present = np.bincount(word) > 0
-            words, place = np.flatnonzero(is_present), (np.cumsum(is_present) - 1)[word]
-            cells, is_loop = (2 * place + side) * n_classes + classes[neighbour], word == neighbour
-            contexts = np.bincount(cells, n * ~is_loop, 2 * len(words) * n_classes)
-            yield words, contexts.reshape(-1, 2, n_classes), np.bincount(place, n * is_loop) / 2
+    @classmethod
+    def of(cls, keys: np.ndarray, n: np.ndarray) -> "_Tally":
+        order = np.argsort(keys)
+        starts = np.flatnonzero(run_starts(keys := keys[order]))
+        return cls(keys[starts], np.add.reduceat(n[order], starts))
 
+    @classmethod
+    def read(cls, gaps: pa.BinaryScalar, n: pa.BinaryScalar) -> "_Tally":
+        return cls(_unpack(gaps).cumsum(), _unpack(n))
+
+    @classmethod
+    def total(cls, rows: pa.Table) -> "_Tally":
+        return cls.of(*map(np.concatenate, zip(*map(cls.read, rows["keys"], rows["n"]))))
+
+    def split(self, span: int) -> tuple[np.ndarray, dict[str, pa.Array]]:
+        """The distinct quotients of the keys by `span`, and for each a row with the remainders."""
+        groups, keys = np.divmod(self.keys, span)
+        starts = np.flatnonzero(run_starts(groups))
+        parts = [_Tally(keys[start:end], self.n[start:end]) for start, end in pairwise([*starts, len(keys)])]
+        return groups[starts], _columns(parts)
+
+    def contexts(self, n_words: int, n_classes: int) -> tuple[Contexts, np.ndarray]:
+        """The contexts and loops of a shard, if the keys stand for word, side and class."""
+        cells = np.bincount(self.keys, self.n, n_words * _SIDES * n_classes).reshape(n_words, _SIDES, n_classes)
+        return cells[:, :_ITSELF], cells[:, _ITSELF].sum(axis=1)
+
+
+def _columns(tallies: list[_Tally]) -> dict[str, pa.Array]:
+    gaps = [_pack(np.append(keys[:1], keys[1:] - keys[:-1])) for keys, _ in tallies]
+    return {"keys": pa.array(gaps, pa.binary()), "n": pa.array([_pack(n) for _, n in tallies], pa.binary())}
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """The values in the narrowest unsigned type that holds them, and then its width."""
+    width = np.min_scalar_type(values.max(initial=0)).itemsize
+    return values.astype(f"<u{width}").tobytes() + bytes([width])
+
+
+def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
+    """What `_pack` was given. Null holds no values."""
+    data = packed.as_py() or bytes([1])
+    return np.frombuffer(data[:-1], f"<u{data[-1]}").astype(np.int64)
+
+
+def _one_list(values: np.ndarray) -> pa.Array:
+    return list_column(values.ravel(), np.array([0, values.size]))
+
+
+def _count_contexts(tiles: DataFrame, shards: DataFrame, size: int, n_classes: int) -> DataFrame:
+    """One row per shard: its `classes`, the tally of its contexts, and its share of the `transitions`."""
+
+    def classify(batches: Batches) -> Batches:
+        for batch in batches:
+            tallies = []
+            for gaps, counts, classes in zip(batch["keys"], batch["n"], batch["classes"]):
+                keys, n = _Tally.read(gaps, counts)
+                sides, neighbours = np.divmod(keys, size)
+                tallies.append(_Tally.of(sides * n_classes + _unpack(classes)[neighbours], n))
+            yield pa.record_batch({"shard": batch["shard"], **_columns(tallies)})
+
+    def narrow(batches: Batches) -> Batches:
+        for batch in batches:
+            packed = [_pack(classes.values.to_numpy()) for classes in batch["classes"]]
+            yield pa.record_batch({"neighbours": batch["shard"], "classes": pa.array(packed, pa.binary())})
+
+    def gather(rows: pa.Table) -> pa.Table:
+        classes, tally = rows["classes"].drop_null()[0].values.to_numpy(), _Tally.total(rows)
+        contexts, loops = tally.contexts(size, n_classes)
+        counts = np.diag(np.bincount(classes, loops, n_classes))
+        np.add.at(counts, classes, contexts[:, _AFTER])
+        lists = {"classes": _one_list(classes), "transitions": _one_list(counts.astype(np.int64))}
+        return pa.table({"shard": [rows["shard"][0].as_py()], **lists, **_columns([tally])})
+
+    joined = tiles.join(shards.mapInArrow(narrow, "neighbours long, classes binary").hint("shuffle_hash"), "neighbours")
+    parts = joined.mapInArrow(classify, f"shard long, {_TALLY}").unionByName(shards, allowMissingColumns=True)
+    return dealt_in_turn(parts, "shard").applyInArrow(
+        gather, f"shard long, classes array<int>, transitions array<long>, {_TALLY}"
+    )
 
-def _count_transitions(blocks: DataFrame, classes: np.ndarray, n_classes: int) -> Clustering:
-    def count(batches: Batches) -> Batches:
-        counts = np.zeros((n_classes, n_classes))
-        for words, contexts, loops in _block_contexts(batches, classes, n_classes):
-            np.add.at(counts, classes[words], contexts[:, 0])
-            np.add.at(counts, (classes[words], classes[words]), loops)
-        cells = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": cells, "n": counts.flat[cells].astype(np.int64)})
 
-    totals = blocks.mapInArrow(count, "cell long, n long").groupBy("cell").sum("n").toArrow()
-    transitions = np.zeros((n_classes, n_classes), np.int64)
-    transitions.flat[totals[0].to_numpy()] = totals[1].to_numpy()
-    return Clustering(classes, transitions)
+def _sum_transitions(contexts: DataFrame, n_classes: int) -> np.ndarray:
+    totals = contexts.selectExpr("posexplode(transitions) AS (cell, n)").groupBy("cell").sum("n").toArrow()
+    return totals.sort_by("cell")[1].to_numpy().reshape(n_classes, n_classes)
 
 
-def _exchange_in_blocks(blocks: DataFrame, current: Clustering) -> np.ndarray:
+def _exchange_in_shards(shards: DataFrame, transitions: np.ndarray) -> DataFrame:
     def move(batches: Batches) -> Batches:
-        for words, contexts, loops in _block_contexts(batches, current.classes, len(current.transitions)):
-            movable = words != BOUNDARY
-            words = words[movable]
-            chosen = exchange(contexts[movable], loops[movable], current.classes[words], current.transitions)
-            yield pa.record_batch({"word": words, "class": chosen})
-
-    moves = blocks.mapInArrow(move, "word long, class long").toArrow()
-    classes = current.classes.copy()
-    classes[moves["word"].to_numpy()] = moves["class"].to_numpy()
-    return classes
+        for shard, classes, gaps, n in (row for batch in batches for row in zip(*batch.columns)):
+            classes = classes.values.to_numpy()
+            contexts, loops = _Tally.read(gaps, n).contexts(len(classes), len(transitions))
+            contexts[classes == BOUNDARY] = loops[classes == BOUNDARY] = 0
+            chosen = np.where(contexts.any(axis=(1, 2)), exchange(contexts, loops, classes, transitions), classes)
+            yield pa.record_batch({"shard": [shard.as_py()], "classes": _one_list(chosen)})
+
+    return shards.select("shard", "classes", "keys", "n").mapInArrow(move, "shard long, classes array<int>")

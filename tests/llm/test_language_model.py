@@ -26,13 +26,12 @@ def unigram_figures(text, counts):
 
 
 def class_finder(model):
-    clustered = {word: place for place, word in enumerate(model.frequent["word"].to_pylist()[: model.n_clustered])}
+    classes = dict(rows_of(model.vocabulary, "word", "class"))
 
     def class_of(token):
         if token is END:
             return 0
-        pool = len(clustered) + xxhash.xxh3_64_intdigest(token[-3:].encode()) % ENDING_POOLS
-        return model.clustering.classes[1 + clustered.get(token, pool)]
+        return classes.get(token, model.pool_classes[xxhash.xxh3_64_intdigest(token[-3:].encode()) % ENDING_POOLS])
 
     return class_of
 
@@ -52,7 +51,7 @@ def test_the_query_counts_exactly_and_beats_unigrams_on_held_out_texts(spark, me
 
 def test_odd_rows_are_scored_by_the_class_formula_whatever_is_broadcast(spark):
     rows, n_classes = odd_rows(), 6
-    model = train_class_model(documents(spark, rows[3:]), n_classes, clustered_words=20, broadcast_words=30)
+    model = train_class_model(documents(spark, rows[3:]), n_classes, broadcast_words=30)
     class_of = class_finder(model)
     counts = Counter(token for _, text in rows[3:] for token in tokens_of(text))
     paths = [[0, *map(class_of, tokens_of(text))] for _, text in rows[3:]]
@@ -83,6 +82,22 @@ def test_exchange_clustering_separates_the_parts_of_speech(spark):
     assert sorted(sorted({class_of(word) for word in part}) for part in parts) == [[1, 2], [3], [4]]
 
 
+def test_every_word_that_occurs_five_times_is_placed_by_its_own_contexts(spark):
+    # The words fill more than one shard and all end alike, so only their contexts tell the two kinds apart.
+    nouns, verbs = ([f"{kind}{number}ing" for number in range(5_000)] for kind in "nv")
+    texts = [f"the {noun} ends" for noun in nouns] + [f"keep {verb} now" for verb in verbs]
+    model = train_class_model(documents(spark, list(enumerate(texts * 5))), 10, broadcast_words=10)
+    assert model.n_clustered == 10_004
+    class_of = class_finder(model)
+    assert set(map(class_of, nouns)).isdisjoint(map(class_of, verbs))
+
+    path = [0, *(class_of(token) for text in texts * 5 for token in tokens_of(text))]
+    assert {pair: n for pair, n in np.ndenumerate(model.transitions) if n} == Counter(zip(path, path[1:]))
+    asked = documents(spark, [(1, "the n7ing ends"), (2, "the v7ing ends")])
+    scores = dict(rows_of(score_texts(asked, model), "doc_id", "score"))
+    assert scores[1] > scores[2] + 3
+
+
 def test_a_word_moves_to_the_class_that_fits_best():
     draw = np.random.default_rng(4)
     text = np.concatenate([[0], draw.integers(0, 9, 300), [0]])
@@ -112,7 +127,7 @@ def test_a_model_without_training_texts_knows_nothing(spark):
 
 @pytest.mark.parametrize("rows", [odd_rows(), []])
 def test_a_saved_model_scores_as_the_trained_one_does(spark, tmp_path, rows):
-    model = train_class_model(documents(spark, rows), 6, clustered_words=20, max_passes=1, broadcast_words=30)
+    model = train_class_model(documents(spark, rows), 6, max_passes=1, broadcast_words=30)
     model.save(str(tmp_path / "model"))
     loaded, docs = ClassModel.load(spark, str(tmp_path / "model")), documents(spark, odd_rows()[:6])
     expected = [pytest.approx(row) for row in rows_of(score_texts(docs, model), "*")]
