@@ -7,35 +7,48 @@ the shards' lists. Memory per step is fixed by the shard and block sizes.
 """
 
 from collections.abc import Iterator
-from math import ceil
+from itertools import product
+from math import ceil, inf, sqrt
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.llm import arrays
 from tallylake.llm.batches import flat_lists
 
-# Two vectors whose squared lengths are below this have an inner product that fits a long.
-_MAX_SQUARED_LENGTH = 9.2e18
+# Two vectors whose lengths multiply to less than this have an inner product that fits a long.
+_MAX_LENGTH_PRODUCT = 9.2e18
+_LONG = np.iinfo(np.int64)
+# A score beyond a long is ranked by its `overflow`: so many bytes, which hold any sum of products of doubles.
+# They sort after `_FITS` for a positive score, and before it for a negative one.
+_OVERFLOW_BYTES, _FITS = 264, b"\x80"
 # So many score arrays are filled together, and stay in the processor's cache.
 _QUERIES_AT_ONCE = 32
 
-_HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
+_HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64(), "overflow": pa.binary()})
 
 
 def quantize(embeddings: DataFrame, scale: int = 64, column: str = "embedding") -> DataFrame:
-    """`vec_id` and integer `weights`, the floor of each component times `scale`.
+    """`vec_id` and whole-number `weights`, the floor of each component times `scale`.
 
-    Left out are rows without an id, null vectors, vectors with a null or non-finite component, and those
-    so large that their scores would not fit a long.
+    Left out are only rows without an id, null vectors, and vectors with a null or non-finite component.
+    The weights are doubles, which hold the floor of any double exactly. A finite component that scales to
+    more than a double holds is an error.
     """
-    scaled = F.transform(column, lambda component: component.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, component: total + component * component)
-    usable = embeddings.where(F.col("vec_id").isNotNull() & (squared_length < _MAX_SQUARED_LENGTH))
-    weights = F.transform(scaled, lambda component: F.floor(component))
+
+    def is_finite(value: Column) -> Column:
+        return F.abs(value.cast("double")) < inf
+
+    def weight(component: Column) -> Column:
+        scaled = component.cast("double") * scale
+        whole = F.when(is_finite(scaled), scaled).otherwise(F.raise_error("a component is too large to scale"))
+        return F.when(F.abs(scaled) < 2**52, F.floor(scaled).cast("double")).otherwise(whole)
+
+    usable = embeddings.where(F.col("vec_id").isNotNull() & F.forall(column, is_finite))
+    weights = F.transform(column, weight)
     return usable.select(F.col("vec_id").cast("long"), weights.alias("weights"))
 
 
@@ -48,6 +61,9 @@ def top_inner_products(
     row with its own id. A shorter or empty vector counts as padded with zeros. Repeated vectors are
     separate candidates, and queries with one id share one list. Other columns are ignored, and an empty
     side gives no rows. The average sizes `shard_rows` and `block_rows` have no effect on the result.
+
+    Ranks are exact for vectors of any length. A pair whose inner product does not fit a long keeps its
+    true rank, and its `score` is null.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -65,14 +81,15 @@ def top_inner_products(
         return placed.repartition(tasks, "shard", "block").groupBy("shard", "block")
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_search_shard(block, shard.sort_by("vec_id"), k), _HITS)
+        parts = product(_by_length(block), _by_length(shard.sort_by("vec_id")))
+        return pa.Table.from_batches((hits for part in parts for hits in _search_shard(*part, k)), _HITS)
 
     hits = (
         dealt(queries, "block", blocks, "shard", shards)
         .cogroup(dealt(vectors, "shard", shards, "block", blocks))
-        .applyInArrow(search, "query_id long, vec_id long, score long")
+        .applyInArrow(search, "query_id long, vec_id long, score long, overflow binary")
     )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("overflow"), F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
@@ -91,14 +108,19 @@ class _Sparse(NamedTuple):
         rows = arrays.owners(offsets)[filled]
         return cls(rows, filled - offsets[rows], weights[filled])
 
+    def lengths(self, n_vectors: int = 0) -> np.ndarray:
+        with np.errstate(over="ignore"):
+            return np.sqrt(np.bincount(self.rows, self.weights.astype(float) ** 2, n_vectors))
+
     def longest(self) -> float:
-        return float(np.sqrt(np.bincount(self.rows, self.weights.astype(float) ** 2).max(initial=1)))
+        return float(self.lengths().max(initial=1))
 
     def by_term(self, score_type: type) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Each term with the rows that hold it and their weights."""
         order = np.argsort(self.terms, kind="stable")
+        weights = np.frompyfunc(int, 1, 1)(self.weights) if score_type is object else self.weights.astype(score_type)
         for entries in np.split(order, np.flatnonzero(arrays.run_starts(self.terms[order])))[1:]:
-            yield int(self.terms[entries[0]]), self.rows[entries], self.weights[entries].astype(score_type)
+            yield int(self.terms[entries[0]]), self.rows[entries], weights[entries]
 
 
 class _Postings:
@@ -115,13 +137,20 @@ class _Postings:
         scores[cells] += query_weights[:, None] * self.weights
 
 
+def _by_length(vectors: pa.Table) -> list[pa.Table]:
+    """The short vectors apart from the very long ones, so that only pairs with the latter can need slow integers."""
+    if not len(vectors):
+        return []
+    is_short = _Sparse.of(vectors).lengths(len(vectors)) < sqrt(_MAX_LENGTH_PRODUCT)
+    return [vectors.filter(part) for part in (is_short, ~is_short) if part.any()]
+
+
 def _search_shard(block: pa.Table, shard: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
-    if not len(shard):
-        return
     ids, vectors = shard["vec_id"].to_numpy(), _Sparse.of(shard)
     # No partial sum exceeds the product of the two lengths, and narrow integers are added faster.
     bound = vectors.longest() * _Sparse.of(block).longest()
-    score_type = next((kind for kind in (np.int16, np.int32) if bound < np.iinfo(kind).max), np.int64)
+    wide_type = np.int64 if bound < _MAX_LENGTH_PRODUCT else object
+    score_type = next((kind for kind in (np.int16, np.int32) if bound < np.iinfo(kind).max), wide_type)
     index = {term: _Postings(rows, weights, len(ids)) for term, rows, weights in vectors.by_term(score_type)}
 
     for first in range(0, len(block), _QUERIES_AT_ONCE):
@@ -132,12 +161,21 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int) -> Iterator[pa.Recor
                 index[term].scatter(scores, holders, weights)
         query_ids = queries["vec_id"].to_numpy()
         asked, found = _select(scores, query_ids[:, None] != ids, k)
-        yield pa.record_batch([query_ids[asked], ids[found], scores[asked, found].astype(np.int64)], _HITS)
+        yield pa.record_batch([query_ids[asked], ids[found], *_score_columns(scores[asked, found])], _HITS)
+
+
+def _score_columns(scores: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """The scores as longs, null where they do not fit, and their `overflow`."""
+    beyond = (scores < _LONG.min) | (scores > _LONG.max)
+    overflow, middle = [_FITS] * len(scores), 1 << (8 * _OVERFLOW_BYTES - 1)
+    for place in np.flatnonzero(beyond):
+        overflow[place] = (middle + scores[place]).to_bytes(_OVERFLOW_BYTES, "big")
+    return pa.array(np.where(beyond, 0, scores).astype(np.int64), mask=beyond), pa.array(overflow, pa.binary())
 
 
 def _select(scores: np.ndarray, allowed: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The cells of each row's `k` highest allowed scores, the leftmost among equals."""
-    scores = np.where(allowed, scores, np.iinfo(scores.dtype).min)
+    scores = np.where(allowed, scores, -inf if scores.dtype == object else np.iinfo(scores.dtype).min)
     cut = max(scores.shape[1] - k, 0)
     rows, columns = np.nonzero((scores >= np.partition(scores, cut)[:, cut, None]) & allowed)
     best = np.lexsort((-scores[rows, columns], rows))[arrays.ranks_in_runs(rows) < k]

@@ -17,7 +17,7 @@ def brute_force(rows, every, k):
         if query_id % every == 0:
             scores = [(-sum(map(int.__mul__, query, own)), vec_id) for vec_id, own in vectors if vec_id != query_id]
             for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1):
-                yield query_id, rank, vec_id, -score
+                yield query_id, rank, vec_id, -score if -(2**63) <= -score < 2**63 else None
 
 
 def search(spark, rows, every, k, **sizes):
@@ -41,11 +41,24 @@ def test_sparse_tied_and_large_vectors_in_many_shards_equal_brute_force(spark, d
 
 
 def test_unusable_vectors_take_no_part_and_short_ones_are_padded(spark):
-    usable = [(0, [0.5, -0.5]), (1, [0.5]), (2, []), (3, [-0.001, 0.3, 0.9]), (3, [-0.001, 0.3, 0.9])]
-    unusable = [(4, None), (6, [0.1, None]), (8, [math.nan]), (10, [-math.inf]), (12, [1e30]), (None, [0.5])]
+    usable = [(0, [0.5, -0.5]), (1, [0.5]), (2, []), (3, [-0.001, 0.3, 0.9]), (3, [-0.001, 0.3, 0.9]), (12, [1e30])]
+    unusable = [(4, None), (6, [0.1, None]), (8, [math.nan]), (10, [-math.inf]), (None, [0.5])]
     assert search(spark, usable + unusable, 2, 20) == in_order(brute_force(usable, 2, 20))
 
 
+def test_a_very_long_vector_is_found_and_finds_others(spark):
+    rows = [(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [1e8, 0.0])]
+    assert search(spark, rows, 2, 1) == [(0, 1, 2, 4096 * 10**8), (2, 1, 0, 4096 * 10**8)]
+
+
+@pytest.mark.parametrize("k", [3, 70])
+def test_scores_beyond_a_long_are_null_and_keep_their_true_rank(spark, k):
+    draw = random.Random(5)
+    rows = [(n, [draw.uniform(-1, 1) * [1, 1e7, 1e8, 1e30, 1e300][n % 5] for _ in range(3)]) for n in range(60)]
+    rows += [(60, [1e30, 1e30, 1.0]), (61, [1e30, -1e30, 1.0]), (62, [1 / 64]), (63, [2.0**57]), (65, [-(2.0**57)])]
+    assert search(spark, rows, 2, k, shard_rows=25, block_rows=20) == in_order(brute_force(rows, 2, k))
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])], [(1, [1.0])]])
 def test_without_queries_or_candidates_there_are_no_rows(spark, rows):
     assert search(spark, rows, 2, 5) == []
