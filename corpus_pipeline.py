@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from tallylake.llm.mixing import mix_sources
 from tallylake.llm.near_dedup import drop_near_duplicates
+from tallylake.llm.packing import pack_documents
 from tallylake.llm.pii import redact_personal_data
 from tallylake.llm.quality import keep_good
-from tallylake.llm.queries import MIX, packing_manifest, read_documents
+from tallylake.llm.queries import END_ID, MIX, PACKING_TOKENIZER, read_documents
 from tallylake.llm.steps import Steps, freeing_shuffles
+from tallylake.llm.tokenizer_files import tokenizer_path
 from tallylake.session import build_session
 from tallylake.storage import folders
 from tallylake.storage.serving import publishing
@@ -51,8 +53,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row, repeats included, in sequences. A null text is just the end id."""
-    return packing_manifest(docs)
+    """Place the tokens of every row, repeats included, in sequences. A null text is just the end id.
+
+    Each piece keeps its token `ids`, which `assemble_sequences` reads, beside their checksum `ids_crc32`.
+    """
+    return pack_documents(docs, tokenizer_path(PACKING_TOKENIZER), END_ID).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

@@ -1,9 +1,15 @@
+import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from tallylake.llm.packing import assemble_sequences
+from tallylake.llm.queries import END_ID, PACKING_TOKENIZER
+from tallylake.llm.tokenizer_files import share_definition, tokenizer_path
 from tests.llm.corpora import documents, edited, odd_rows, prose, rows_of, words_of
 from tests.support.probes import data_files, failing
 
@@ -47,6 +53,18 @@ def test_a_stage_takes_odd_rows_and_no_rows(spark, name, distinct_ids):
     assert stage(spark, documents(spark, []), "").collect() == []
 
 
+def test_the_stored_pieces_alone_give_the_tokens_of_the_training_sequences(spark, tmp_path):
+    corpus_pipeline.pack(spark, documents(spark, CLEAN), "").write.parquet(str(tmp_path / "pieces"))
+    pieces = spark.read.parquet(str(tmp_path / "pieces"))
+    sequences, tokens = dict(rows_of(assemble_sequences(pieces), "sequence_id", "ids")), {}
+    for piece in pieces.orderBy("start").collect():
+        ids = np.frombuffer(sequences[piece.sequence_id], "<u4")[piece.offset : piece.offset + piece.length]
+        assert zlib.crc32(ids.tobytes()) == piece.ids_crc32
+        tokens.setdefault(piece.doc_id, []).extend(ids.tolist())
+    tokenizer = Tokenizer.from_str(share_definition(spark, tokenizer_path(PACKING_TOKENIZER)).value)
+    assert tokens == {row[0]: [*tokenizer.encode(row[1], add_special_tokens=False).ids, END_ID] for row in CLEAN}
+
+
 def test_a_failed_run_goes_on_after_its_last_whole_stage(spark, tmp_path, monkeypatch, capsys):
     data, other, output = (str(tmp_path / name) for name in ("data", "other", "output"))
     documents(spark, CLEAN + PLANTED).write.parquet(f"{data}/documents.parquet")
