@@ -34,6 +34,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have a join shuffle this side, however small Spark takes it to be.
+
+    Spark sizes a few columns of a wide table by their share of its compressed files. Millions of keys
+    then pass for a few megabytes, and their hash table would be built in one JVM's memory.
+    """
+    return rows.hint("merge")
+
+
 def look_up(rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """Join many rows to a side that was just aggregated by the join key.
 
@@ -150,7 +159,7 @@ class KeySet:
         return self._row_count * len(self._types) * _BYTES_PER_VALUE
 
     def _join_side(self) -> DataFrame:
-        return F.broadcast(self.values) if self.is_small() else self.values.distinct()
+        return F.broadcast(self.values) if self.is_small() else never_broadcast(self.values.distinct())
 
     def _in_range(self, rows: DataFrame) -> DataFrame:
         if self.is_empty():

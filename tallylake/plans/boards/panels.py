@@ -1,6 +1,7 @@
 """The panels of both dashboards as SQL over the published tables.
 
 `{transactions}` and `{accounts}` stand for those tables, and `:start` and `:end` for the time range.
+The joins ask for a shuffle, as Spark takes a few columns of very many accounts to be small enough to broadcast.
 """
 
 _IN_RANGE = "txn_date BETWEEN date(:start) AND date(:end) AND created_at BETWEEN :start AND :end"
@@ -21,10 +22,13 @@ PANELS = {
                {_MEAN_SCORE} AS avg_risk_score
         FROM {{transactions}} WHERE {_IN_RANGE} GROUP BY ALL ORDER BY minute_start""",
     "fraud_high_risk_list": f"""
-        SELECT transaction_id, account_id, full_name, txn_type, amount, merchant, status, risk_score,
-               location_city, is_international, device_type, created_at
-        FROM {{transactions}} JOIN (SELECT account_id, full_name FROM {{accounts}}) USING (account_id)
-        WHERE {_IN_RANGE} AND risk_score >= :high_score ORDER BY risk_score DESC, transaction_id LIMIT 50""",
+        SELECT /*+ MERGE(holders) */ transaction_id, account_id, full_name, txn_type, amount, merchant, status,
+               risk_score, location_city, is_international, device_type, created_at
+        FROM (
+            SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY risk_score DESC, transaction_id) AS place
+            FROM {{transactions}} WHERE {_IN_RANGE} AND risk_score >= :high_score
+        ) JOIN (SELECT account_id, full_name FROM {{accounts}}) AS holders USING (account_id)
+        WHERE place <= 50 ORDER BY risk_score DESC, transaction_id LIMIT 50""",
     "health_totals": """
         SELECT count_if(created_at > :end - INTERVAL 60 SECONDS) AS events_last_60s,
                coalesce(bigint(round(CAST(:end - max(created_at) AS decimal(18, 6)))), 0) AS lag_seconds,
@@ -43,11 +47,12 @@ PANELS = {
               FROM {{transactions}} WHERE {_IN_RANGE})
         GROUP BY ALL""",
     "health_top_accounts": f"""
-        SELECT account_id, full_name, account_type, status, total_txns, avg_risk_score, flagged_txns, total_volume
+        SELECT /*+ MERGE(activity) */ account_id, full_name, account_type, status, total_txns, avg_risk_score,
+               flagged_txns, total_volume
         FROM {{accounts}} JOIN (
             SELECT account_id, count(*) AS total_txns, {_MEAN_SCORE} AS avg_risk_score, {_FLAGGED} AS flagged_txns,
                    sum(amount) AS total_volume
             FROM {{transactions}} WHERE {_IN_RANGE} GROUP BY account_id
-        ) USING (account_id)
+        ) AS activity USING (account_id)
         ORDER BY avg_risk_score DESC NULLS LAST, account_id LIMIT 10""",
 }

@@ -35,13 +35,10 @@ def refresh_dashboards(
 ) -> None:
     """Publish the tables of `CONTROLS` under the target, and each panel's result under `panels/`.
 
-    The gold tables are aggregated from the very version of silver that is published, so the five agree
+    Silver is read once and the gold tables are aggregated from that published copy, so the five agree
     while streams keep writing. All appear together, and a failed refresh leaves the last one in place.
     """
     spark, current = lake.spark, lake.table(CURRENT).read()
-    tables = {"transactions": as_source_rows(current), "accounts": accounts}
-    for gold in GOLD_TABLES:
-        tables[gold.spec.name.removeprefix("gold/")] = gold.build(contributions(current)).select(*gold.spec.columns)
     parameters = {"start": moment(start), "end": moment(end), "high_score": THRESHOLDS.high_score}
     parameters |= {"orange_from": ORANGE_FROM, "red_from": RED_FROM}
 
@@ -49,7 +46,8 @@ def refresh_dashboards(
         side_by_side(spark, [partial(rows.write.parquet, f"{folder}/{name}") for name, rows in results.items()])
 
     with publishing(spark, target) as staged:
-        write(tables, staged)
+        write({"transactions": as_source_rows(current), "accounts": accounts}, staged)
+        write(_gold_tables(spark.read.parquet(f"{staged}/transactions")), staged)
         published = _read_tables(spark, staged)
         write({name: spark.sql(text, parameters, **published) for name, text in panels.items()}, f"{staged}/panels")
 
@@ -68,5 +66,10 @@ def published_totals(spark: SparkSession, target: str) -> DataFrame:
     )
 
 
+def _gold_tables(transactions: DataFrame) -> dict[str, DataFrame]:
+    live = contributions(transactions.withColumnRenamed("created_at", "txn_timestamp"))
+    return {gold.spec.name.removeprefix("gold/"): gold.build(live).select(*gold.spec.columns) for gold in GOLD_TABLES}
+
+
 def _read_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {name: spark.read.parquet(f"{folder}/{name}") for name in CONTROLS}

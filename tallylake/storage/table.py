@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake.operators.frames import Transform, empty_frame, named, unchanged
-from tallylake.operators.joins import KeySet
+from tallylake.operators.joins import KeySet, never_broadcast
 from tallylake.operators.precedence import Precedence
 from tallylake.schemas import Columns, ddl, pick
 from tallylake.sources.files import stream_parquet
@@ -192,7 +192,7 @@ class Table:
         are tracked, it reads only keys and ranks from the table.
         """
         taken_back = F.when(F.col(SIGN) == LIVE, F.struct(*self._columns, F.lit(REPLACED).alias(SIGN)))
-        old = stored.select(*self.spec.keys, *named(_rank=precedence.rank(), _replaced=taken_back))
+        old = never_broadcast(stored.select(*self.spec.keys, *named(_rank=precedence.rank(), _replaced=taken_back)))
         better = incoming.join(old, list(self.spec.keys), "left").where(precedence.outranks(F.col("_rank")))
         if not self.spec.tracks_changes:
             return better.select(*incoming.columns)

@@ -67,3 +67,10 @@ def test_each_keys_first_rows_are_picked_before_the_shuffle(spark):
     first = first_per_key(rows, "key", [F.desc("id")], 2)
     assert "Partial" in plan_of(first)
     assert sorted(row.id for row in first.collect()) == [97, 98, 99]
+
+
+def test_keys_over_the_limit_are_not_broadcast_however_small_their_files_are(configured, tmp_path):
+    session = configured({BROADCAST_BYTES_SETTING: 10})
+    frame(session, COLUMNS, ROWS).write.parquet(str(tmp_path / "keys"))
+    keys, rows = KeySet(session.read.parquet(str(tmp_path / "keys"))), frame(session, COLUMNS, ROWS)
+    assert "Broadcast" not in plan_of(keys.keep(rows)) + plan_of(keys.drop(rows))

@@ -5,10 +5,12 @@ from tallylake.plans.boards import fraud, health
 from tallylake.plans.boards.panels import PANELS
 from tallylake.plans.boards.publication import published_totals, refresh_dashboards
 from tallylake.plans.boards.ranges import TimeRange
-from tallylake.plans.silver.tables import CURRENT, as_source_rows, merge_current
+from tallylake.plans.silver.tables import CURRENT, as_source_rows, current_state, merge_current
 from tallylake.settings import TIMELINE
 from tallylake.sources.extracts import Extracts
 from tests.support.compare import assert_same_rows, tuples
+from tests.support.probes import plan_of
+from tests.support.rows import NOON, account, change, frame
 
 
 def test_the_sql_panels_equal_the_panel_functions_and_outlive_a_failed_refresh(spark, lake, small_dir):
@@ -35,3 +37,11 @@ def test_the_sql_panels_equal_the_panel_functions_and_outlive_a_failed_refresh(s
     }
     for name in PANELS:
         assert_same_rows(pq.read_table(f"{target}/panels/{name}"), expected[name].toArrow())
+
+
+@pytest.mark.parametrize("panel", PANELS)
+def test_no_panel_broadcasts_a_table_on_the_strength_of_an_estimate(spark, panel):
+    transactions = as_source_rows(current_state(frame(spark, "txn_changes", [change(1, "c", 1)])))
+    tables = {"transactions": transactions, "accounts": frame(spark, "bank_accounts", [account(1)])}
+    parameters = {"start": NOON, "end": NOON, "high_score": 0, "orange_from": 1, "red_from": 2}
+    assert "Broadcast" not in plan_of(spark.sql(PANELS[panel], parameters, **tables))
