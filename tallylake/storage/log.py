@@ -17,6 +17,9 @@ from tallylake.storage import folders
 
 OFFSETS_FOLDER = "_offsets"
 
+# Up to so many new rows of one partition are gathered into one file.
+GATHERED_ROWS = 100_000
+
 _OffsetRanges = dict[tuple, tuple[int, int]]
 
 
@@ -54,10 +57,18 @@ class MessageLog:
         folders.make_folder(self.spark, self.path)
         return stream_parquet(self.spark, self.path, self.spec.columns)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows that came from no message and have no position, in files of even size."""
+    def append(self, rows: DataFrame, are_few: bool = False) -> None:
+        """Add rows, whatever their position. Saying that they `are_few` spares counting them.
+
+        The rows of a small partition are gathered into one file. Those of a large one are written by the tasks
+        that hold them: most of a backlog has the same date, and gathering would send it all to one task.
+        """
         partition_by = self.spec.partition_by
-        writer = rows.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by)
+        is_large = None if are_few else self._in_large_partition(rows)
+        placed = (rows if is_large is None else rows.where(~is_large)).hint("rebalance", *partition_by)
+        if is_large is not None:
+            placed = rows.where(is_large).unionByName(placed)
+        writer = placed.write.mode("append").partitionBy(*partition_by)
         # Hadoop stages files by attempt number, and would publish a crashed write's files with these.
         writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).parquet(self.path)
 
@@ -68,10 +79,11 @@ class MessageLog:
         that only moves forward, which is the normal case, does not read the log at all, not even after a
         restart. Any other reads the offsets in just the ranges that it overlaps.
         """
-        offered = self._offset_ranges(rows)
+        offered, row_count = self._extent(rows)
+        are_few = row_count <= GATHERED_ROWS
         if not offered:
             if not folders.list_names(self.spark, self.path):
-                self.append(rows)
+                self.append(rows, are_few)
             return
         number, highest = self._highest_offsets()
         overlaps = [
@@ -85,7 +97,15 @@ class MessageLog:
             rows = rows.join(seen, position, "left_anti").select(*rows.columns)
         raised = {lane: max(high, highest.get(lane, high)) for lane, (_, high) in offered.items()}
         self._note_offsets(number + 1, highest | raised)
-        self.append(rows)
+        self.append(rows, are_few)
+
+    def _in_large_partition(self, rows: DataFrame) -> Column | None:
+        """Whether a row's partition gets too many of these rows to gather them; None if no partition does."""
+        if not self.spec.partition_by:
+            return None
+        partition = F.xxhash64(*self.spec.partition_by)
+        large = rows.groupBy(partition).count().where(F.col("count") > GATHERED_ROWS).collect()
+        return partition.isin([row[0] for row in large]) if large else None
 
     def _in_lane(self, lane: tuple) -> Column:
         return reduce(and_, [F.col(name) == value for name, value in zip(self._lane, lane, strict=True)])
@@ -98,7 +118,7 @@ class MessageLog:
             with suppress(json.JSONDecodeError):
                 noted = json.loads(folders.read_text(self.spark, f"{folder}/{number}"))
                 return number, {tuple(lane): high for *lane, high in noted}
-        stored = self._offset_ranges(self.read()) if folders.list_names(self.spark, self.path) else {}
+        stored = self._extent(self.read())[0] if folders.list_names(self.spark, self.path) else {}
         return number, {lane: high for lane, (_, high) in stored.items()}
 
     def _note_offsets(self, number: int, highest: dict[tuple, int]) -> None:
@@ -108,10 +128,11 @@ class MessageLog:
             folders.remove_own(self.spark, self._own_offsets_file)
         self._own_offsets_file = path
 
-    def _offset_ranges(self, rows: DataFrame) -> _OffsetRanges:
-        """Lowest and highest offset per broker partition: one small row each, whatever the data size."""
-        ranges = rows.groupBy(*self._lane).agg(F.min("msg_offset"), F.max("msg_offset"))
-        return {tuple(lane): (low, high) for *lane, low, high in ranges.collect() if low is not None}
+    def _extent(self, rows: DataFrame) -> tuple[_OffsetRanges, int]:
+        """Lowest and highest offset per broker partition, and the number of rows: from one small row each."""
+        lanes = rows.groupBy(*self._lane).agg(F.min("msg_offset"), F.max("msg_offset"), F.count("*")).collect()
+        ranges = {tuple(lane): (low, high) for *lane, low, high, _ in lanes if low is not None}
+        return ranges, sum(count for *_, count in lanes)
 
 
 def _any_of(conditions: list[Column]) -> Column:

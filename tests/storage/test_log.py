@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 from tallylake.schemas import POSITION_COLUMNS
 from tallylake.storage.log import OFFSETS_FOLDER, LogSpec
 from tests.support.compare import tuples
+from tests.support.probes import data_files
 from tests.support.rows import arrow_table, frame
 
 MESSAGES = LogSpec("messages", {"topic": "string", **POSITION_COLUMNS})
@@ -50,3 +51,11 @@ def test_what_a_crashed_write_left_is_not_published(lake):
     pq.write_table(arrow_table(MESSAGES.columns, [("a", 0, 1)]), staged / "part-crashed.parquet")
     offer(log, ("a", 0, 1))
     assert tuples(log.read()) == [("a", 0, 1)]
+
+
+def test_a_large_date_is_written_by_many_tasks_and_each_small_one_as_one_file(lake):
+    log = lake.log(LogSpec("dated", {**POSITION_COLUMNS, "day": "date"}, ("day",)))
+    day = "CASE WHEN id % 300 > 1 THEN DATE '2025-03-05' WHEN id % 300 = 1 THEN DATE '2025-03-06' END AS day"
+    offsets = lake.spark.range(0, 120_000, numPartitions=4)
+    log.append_new(offsets.selectExpr("0 AS msg_partition", "id AS msg_offset", day))
+    assert sorted(pq.read_metadata(path).num_rows for path in data_files(log.path)) == [400] * 2 + [29_800] * 4
