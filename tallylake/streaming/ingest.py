@@ -24,6 +24,11 @@ from tallylake.streaming.jobs import DEFAULT_INTERVAL, StreamJob, per_batch, sta
 
 INGEST_INTERVAL = timedelta(seconds=10)
 
+_PARSING_SETTINGS = {
+    # A task holds and rereads its parsed messages, which take about fifteen times their stored size.
+    "spark.sql.files.maxPartitionBytes": "16m",
+}
+
 UNDECLARED_FIELDS = TableSpec(
     "reports/undeclared_fields",
     {
@@ -60,7 +65,7 @@ def ingest_job(
             ]
             side_by_side(lake.spark, [partial(log.append_new, rows) for log, rows in routes])
 
-    return per_batch("ingest", lake, messages, route, interval)
+    return replace(per_batch("ingest", lake, messages, route, interval), default_settings=_PARSING_SETTINGS)
 
 
 def routing_report(lake: Lake, tables: Sequence[CapturedTable] = CAPTURED_TABLES) -> DataFrame:

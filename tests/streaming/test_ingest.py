@@ -1,8 +1,13 @@
 """The broken messages here are made up for the tests."""
 
+import pytest
+
+from tallylake.operators import cdc
 from tallylake.plans.bronze.landing import bronze_log, import_changes
 from tallylake.plans.evolution.added_columns import read_widened
 from tallylake.schemas import ACCOUNTS, TRANSACTIONS, WIDENED_TRANSACTIONS, AddedColumn
+from tallylake.sources.extracts import Extracts
+from tallylake.storage.lake import Lake
 from tallylake.streaming import ingest
 from tests.support.compare import tuples
 from tests.support.probes import data_files, lose_last_commit, partitions
@@ -74,3 +79,21 @@ def test_field_counts_carry_over_a_crash(bank, lake):
 
     report = lake.table(ingest.UNDECLARED_FIELDS).read()
     assert tuples(report, "field_name", "message_count", "filled_count") == [("geo", 1, 1), ("note", 2, 1)]
+
+
+@pytest.mark.parametrize(("chosen", "used"), [(None, "16m"), ("64m", "64m")])
+def test_messages_are_parsed_in_small_splits_unless_the_session_chose_a_size(
+    configured, bank, lake, monkeypatch, chosen, used
+):
+    setting, classify, seen = "spark.sql.files.maxPartitionBytes", cdc.classify, []
+    session = configured({setting: chosen} if chosen else {})
+
+    def watched(batch, tables):
+        seen.append(batch.sparkSession.conf.get(setting))
+        return classify(batch, tables)
+
+    monkeypatch.setattr(cdc, "classify", watched)
+    send(bank, about(1))
+    messages = Extracts(session, bank.folder).stream("change_messages")
+    ingest.ingest_job(messages, Lake(session, lake.root), [TRANSACTIONS]).catch_up()
+    assert (seen, session.conf.get(setting, None)) == ([used], chosen)
