@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from functools import cached_property
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake.storage.scratch import Scratch
@@ -18,6 +18,7 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024**2
 # Session setting: about so many rows of a busy key are joined in one task.
 LOT_ROWS_SETTING = "spark.tallylake.lotRows"
 DEFAULT_LOT_ROWS = 1_000_000
+_COUNTED_HASHES = 2**14
 
 # What a value takes in a join's hash table, apart from any text in it.
 _BYTES_PER_VALUE = 48
@@ -62,6 +63,16 @@ def first_per_key(rows: DataFrame, key: str, order: Sequence[Column], count: int
     return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
 
 
+def has_busy_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a key may have too many rows for one task. Keys that share a short hash are counted together."""
+    counts = rows.groupBy(F.pmod(F.xxhash64(*keys), F.lit(_COUNTED_HASHES))).count()
+    return not counts.where(F.col("count") > _lot_rows(rows.sparkSession)).isEmpty()
+
+
+def _lot_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(LOT_ROWS_SETTING, str(DEFAULT_LOT_ROWS)))
+
+
 class BusyKeys:
     """The values of an id column that have too many rows for one task, and a join that spreads them.
 
@@ -71,7 +82,7 @@ class BusyKeys:
 
     def __init__(self, rows: DataFrame, key: str, lot_rows: int | None = None) -> None:
         spark = rows.sparkSession
-        lot_rows = lot_rows or int(spark.conf.get(LOT_ROWS_SETTING, str(DEFAULT_LOT_ROWS)))
+        lot_rows = lot_rows or _lot_rows(spark)
         width = int(spark.conf.get("spark.sql.shuffle.partitions"))
         counts = rows.groupBy(key).agg(F.ceil(F.count("*") / lot_rows).alias("_lots")).where("_lots > 1")
         busiest = counts.orderBy(F.desc("_lots")).limit(width)

@@ -2,6 +2,8 @@
 
 Repairs are ordinary changes, dated at the export and appended to bronze. History therefore stays, an
 older change that is replayed cannot undo them, and a newer one still wins.
+
+Every transaction is compared by a digest of its row. Whole rows are shuffled only where those differ.
 """
 
 from datetime import datetime
@@ -13,11 +15,11 @@ from pyspark.sql import functions as F
 from tallylake.functions.times import epoch_millis, moment, now
 from tallylake.operators.cdc import in_source_types
 from tallylake.operators.frames import named
-from tallylake.operators.joins import look_up
+from tallylake.operators.joins import KeySet, look_up, never_broadcast
 from tallylake.operators.parallel import side_by_side
 from tallylake.plans.bronze.changes import is_delete, latest_changes
 from tallylake.plans.bronze.landing import bronze_log, with_event_date
-from tallylake.plans.bronze.snapshot import as_change_records, snapshot_table
+from tallylake.plans.bronze.snapshot import as_change_records, captured_columns, keyed_rows, snapshot_table
 from tallylake.plans.gold.tables import GoldLayer
 from tallylake.plans.silver.tables import merge_both
 from tallylake.schemas import TRANSACTION_COLUMNS, TRANSACTIONS
@@ -44,15 +46,17 @@ def resync(export: DataFrame, lake: Lake, exported_at: datetime) -> DataFrame:
     Stop the lake's streams first. A run that was interrupted can be started again.
     """
     with Scratch(lake.spark) as scratch:
-        exported = scratch.save(_with_image(as_change_records(export, TRANSACTIONS, exported_at))).rows
-        repairs = scratch.save(_differences(exported, _history(lake), exported_at)).rows
+        export = scratch.save(_with_digest(keyed_rows(export, TRANSACTIONS))).rows
+        exported, history = _rows_apart(export, _history(lake), exported_at, scratch)
+        repairs = scratch.save(_differences(exported, history, exported_at)).rows
         is_conflict = F.col("repair") == "conflict"
-        set_aside = exported.join(repairs.where(is_conflict), _KEY, "left_semi")
+        set_aside = exported.join(never_broadcast(repairs.where(is_conflict)), _KEY, "left_semi")
         lake.table(CONFLICTS).replace(set_aside.select("image.*"))
         lake.log(bronze_log(TRANSACTIONS)).append(_as_changes(repairs.where(~is_conflict), exported_at))
 
         apply_to_layers(_history(lake).where(_is_repair(exported_at)), lake)
-        if not _differences(exported, _history(lake), exported_at).where(~is_conflict).isEmpty():
+        exported, history = _rows_apart(export, _history(lake), exported_at, scratch)
+        if not _differences(exported, history, exported_at).where(~is_conflict).isEmpty():
             raise StillApart(f"{lake.root} still differs from the export of {exported_at}")
         afterwards = F.when(is_conflict, F.col("held")).otherwise(F.col("image"))
         return lake.store(REPAIRS, repairs.select(_KEY, "repair", *[afterwards[n].alias(n) for n in _REPORTED]))
@@ -72,6 +76,37 @@ def _is_repair(exported_at: datetime) -> Column:
     return (F.col("__source_ts_ms") == epoch_millis(moment(exported_at))) & F.isnull("msg_offset")
 
 
+def _is_newer(exported_at: datetime) -> Column:
+    return (F.col("__source_ts_ms") >= epoch_millis(moment(exported_at))) & ~_is_repair(exported_at)
+
+
+def _digest() -> Column:
+    """128 bits of the SHA-256 of a row in source types. Lengths keep null, empty and neighbouring values apart."""
+    texts = [F.col(name).cast("string") for name in TRANSACTION_COLUMNS]
+    lengths = [F.ifnull(F.octet_length(text), F.lit(-1)).cast("string") for text in texts]
+    return F.unhex(F.substring(F.sha2(F.concat_ws(",", *lengths, *texts), 256), 1, 32))
+
+
+def _with_digest(export: DataFrame) -> DataFrame:
+    """Add the `digest` that each exported row would have in the lake."""
+    captured = export.withColumn("row", F.struct(*export.columns)).withColumns(captured_columns(TRANSACTIONS))
+    return in_source_types(captured, TRANSACTIONS).select("row.*", _digest().alias("digest"))
+
+
+def _rows_apart(
+    export: DataFrame, history: DataFrame, exported_at: datetime, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The exported rows and the newest change of each transaction on which the two sides do not agree."""
+    digested = in_source_types(history, TRANSACTIONS).withColumn("held", F.when(~is_delete(), _digest()))
+    latest = latest_changes(digested).select(_KEY, "held", _is_newer(exported_at).alias("is_newer"))
+    per_key = export.groupBy(_KEY).agg(*named(least=F.min("digest"), greatest=F.max("digest")))
+    is_settled = F.expr("is_newer IS TRUE OR (held <=> least AND held <=> greatest)")
+    unequal = latest.join(per_key, _KEY, "full").where(~is_settled)
+    _, apart = KeySet.save(scratch, unequal.select(_KEY), [_KEY])
+    exported = _with_image(as_change_records(apart.keep(export), TRANSACTIONS, exported_at))
+    return scratch.save(exported).rows, scratch.save(latest_changes(apart.keep(history))).rows
+
+
 def _with_image(changes: DataFrame) -> DataFrame:
     """Add the row as it is `captured`, and as the `image` in source types by which rows compare."""
     row = F.struct(*TRANSACTION_COLUMNS)
@@ -80,12 +115,11 @@ def _with_image(changes: DataFrame) -> DataFrame:
 
 def _differences(exported: DataFrame, history: DataFrame, exported_at: datetime) -> DataFrame:
     """The `repair` of each transaction that needs one, with the row that is `held` and an exported one."""
-    is_newer = (F.col("__source_ts_ms") >= epoch_millis(moment(exported_at))) & ~_is_repair(exported_at)
     latest = _with_image(latest_changes(history)).select(
-        _KEY, *named(held=F.when(~is_delete(), F.col("image")), is_newer=is_newer)
+        _KEY, *named(held=F.when(~is_delete(), F.col("image")), is_newer=_is_newer(exported_at))
     )
     summaries = ["count(*) AS versions", "any(image <=> held) AS agrees", "first((image, captured)) AS one"]
-    per_key = look_up(exported, latest, _KEY).groupBy(_KEY).agg(*map(F.expr, summaries))
+    per_key = look_up(never_broadcast(exported), latest, _KEY).groupBy(_KEY).agg(*map(F.expr, summaries))
     repair = """CASE WHEN is_newer OR agrees THEN NULL
                      WHEN versions IS NULL THEN IF(held IS NULL, NULL, 'delete')
                      WHEN versions > 1 THEN 'conflict'

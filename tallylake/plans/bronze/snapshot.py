@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.times import epoch_millis, format_instant, moment, now
@@ -20,23 +20,31 @@ def snapshot_table(table: CapturedTable) -> TableSpec:
     return TableSpec(f"bronze/{table.name}_snapshot", columns, partition_by=("event_date",))
 
 
-def as_change_records(rows: DataFrame, table: CapturedTable, taken_at: datetime) -> DataFrame:
-    """Each distinct row that has a key as a snapshot read, typed as the capture connector would type it."""
-    image = {
+def keyed_rows(rows: DataFrame, table: CapturedTable) -> DataFrame:
+    """The source rows that have a key, in the table's declared columns."""
+    return require_columns(rows, table.columns, f"the source of {table.name}").where(F.col(table.key).isNotNull())
+
+
+def captured_columns(table: CapturedTable) -> dict[str, Column]:
+    """The table's columns, typed as the capture connector would type them."""
+    return {
         name: format_instant(F.col(name)) if sql_type == TIME else F.col(name).cast(captured_type(sql_type))
         for name, sql_type in table.columns.items()
     }
+
+
+def as_change_records(rows: DataFrame, table: CapturedTable, taken_at: datetime) -> DataFrame:
+    """Each distinct row that has a key as a snapshot read, typed as the capture connector would type it."""
     no_position = {name: F.lit(None).cast(sql_type) for name, sql_type in POSITION_COLUMNS.items()}
     change = named(
-        **image,
+        **captured_columns(table),
         __op=F.lit("r"),
         __source_ts_ms=epoch_millis(moment(taken_at)),
         **no_position,
         ingested_at=now(),
         event_date=F.col(table.dated_by).cast("date"),
     )
-    declared = require_columns(rows, table.columns, f"the source of {table.name}")
-    return declared.where(F.col(table.key).isNotNull()).distinct().select(*change)
+    return keyed_rows(rows, table).distinct().select(*change)
 
 
 def load_snapshot(

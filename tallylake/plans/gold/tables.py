@@ -73,6 +73,7 @@ def merge_contributions(bronze: DataFrame, table: Table, limits: Thresholds = TH
         LATEST_CHANGE,
         lambda newest: _with_terms(enrich(newest, limits)),
         deleted=is_gone() | (F.col("amount") <= 0),
+        is_stored=True,
     )
 
 
@@ -244,7 +245,7 @@ class GoldLayer:
 
     def _merge_records(self, records: DataFrame) -> None:
         is_left_out = F.col(IS_REMOVED) | (F.col("amount") <= 0)
-        self._contributions.merge(records, LATEST_CHANGE, _with_terms, deleted=is_left_out)
+        self._contributions.merge(records, LATEST_CHANGE, _with_terms, deleted=is_left_out, is_stored=True)
 
     def _refresh(self) -> None:
         side_by_side(self._spark, [partial(gold.refresh, table, self._contributions) for gold, table in self._tables])

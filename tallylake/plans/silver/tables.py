@@ -97,7 +97,8 @@ def as_source_rows(silver: DataFrame) -> DataFrame:
 
 def merge_current(bronze: DataFrame, silver: Table, limits: Thresholds = THRESHOLDS) -> None:
     """Apply bronze changes to a stored current state, creating it if need be. Stale changes do nothing."""
-    silver.merge(valid_changes(bronze), LATEST_CHANGE, partial(enrich, limits=limits), deleted=is_gone())
+    enriched = partial(enrich, limits=limits)
+    silver.merge(valid_changes(bronze), LATEST_CHANGE, enriched, deleted=is_gone(), is_stored=True)
 
 
 def merge_change_log(bronze: DataFrame, silver: Table, limits: Thresholds = THRESHOLDS) -> None:
@@ -106,7 +107,8 @@ def merge_change_log(bronze: DataFrame, silver: Table, limits: Thresholds = THRE
     A replay is recognised however late it comes, because the table itself is the record of what was seen.
     """
     is_left_out = is_delete() | (F.col("amount") <= 0)
-    silver.merge(valid_changes(bronze), FIRST_DELIVERY, partial(enrich, limits=limits), deleted=is_left_out)
+    enriched = partial(enrich, limits=limits)
+    silver.merge(valid_changes(bronze), FIRST_DELIVERY, enriched, deleted=is_left_out, is_stored=True)
 
 
 def merge_both(bronze: DataFrame, lake: Lake, limits: Thresholds = THRESHOLDS) -> None:

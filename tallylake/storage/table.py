@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake.operators.frames import Transform, empty_frame, named, unchanged
-from tallylake.operators.joins import KeySet, never_broadcast
+from tallylake.operators.joins import KeySet, has_busy_key, never_broadcast
 from tallylake.operators.precedence import Precedence
 from tallylake.schemas import Columns, ddl, pick
 from tallylake.sources.files import stream_parquet
@@ -147,17 +147,23 @@ class Table:
         precedence: Precedence,
         finish: Transform = unchanged,
         deleted: Column | None = None,
+        is_stored: bool = False,
     ) -> None:
         """Insert, update or delete wherever a key's best change outranks its stored row.
 
         `finish` gives the best changes the table's columns. One that then meets `deleted` leaves a
         tombstone with nothing but its key and rank, so that a stale replay cannot bring the key back.
         Merging is idempotent, and the order of merges does not affect the outcome. Keys must not be null.
+
+        `is_stored` says that the changes are cheap to read again. They then fill an empty table in a single
+        shuffle, by ranges of keys, unless a busy key's changes have to be thinned out first.
         """
-        best = finish(precedence.winners(changes))
+        is_first = not any(epoch.row_count for epoch in self.epochs.current())
+        in_ranges = is_first and is_stored and not has_busy_key(changes, self.spec.keys)
+        best = finish(precedence.winners(changes.repartitionByRange(*self.spec.keys) if in_ranges else changes))
         incoming = self._signed(best, LIVE) if deleted is None else self._marked(best, precedence, deleted)
-        if not any(epoch.row_count for epoch in self.epochs.current()):
-            self._write(incoming, Kind.FULL)
+        if is_first:
+            self._add(incoming, Epoch(self.version() + 1, Kind.FULL, 0), in_ranges)
             return
         keys = KeySet(changes.select(*self.spec.keys))
         if not keys.is_empty():
@@ -242,12 +248,12 @@ class Table:
     def _write(self, rows: DataFrame, kind: Kind, source_version: int = 0) -> None:
         self._add(rows, Epoch(self.version() + 1, kind, source_version))
 
-    def _add(self, rows: DataFrame, epoch: Epoch) -> None:
+    def _add(self, rows: DataFrame, epoch: Epoch, in_ranges: bool = False) -> None:
         partition_by = self.spec.partition_by
         order = [*partition_by, *self.spec.keys]
         if self.spec.keys and epoch.kind is not Kind.PATCH:
             # Each file gets a range of keys of its own, by which a later merge skips it.
-            rows = rows.orderBy(*order)
+            rows = rows.sortWithinPartitions(*order) if in_ranges else rows.orderBy(*order)
         elif order:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
             rows = (rows.hint("rebalance", *partition_by) if partition_by else rows).sortWithinPartitions(*order)

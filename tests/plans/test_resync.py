@@ -1,4 +1,7 @@
-from tallylake.plans.audit.resync import CONFLICTS, apply_to_layers, resync
+import pytest
+
+from tallylake.plans.audit import resync as resync_module
+from tallylake.plans.audit.resync import CONFLICTS, StillApart, apply_to_layers, resync
 from tallylake.plans.bronze.landing import bronze_log, import_changes
 from tallylake.plans.gold.tables import VOLUME_BY_MINUTE
 from tallylake.plans.silver.tables import CURRENT
@@ -26,3 +29,33 @@ def test_repairs_reach_every_layer_and_outlast_a_rerun_and_a_replay(spark, lake)
     assert current == [(1, 10), (2, 20), (4, 10), (5, 10), (6, 60)]
     assert tuples(lake.table(VOLUME_BY_MINUTE.spec).read(), "total_volume") == [(110,)]
     assert tuples(lake.table(CONFLICTS).read(), "transaction_id", "amount") == [(4, 41), (4, 42)]
+
+
+def test_only_transactions_that_differ_are_compared_as_whole_rows(spark, lake, monkeypatch):
+    differences, compared = resync_module._differences, []
+
+    def watched(exported, history, exported_at):
+        compared.append({key for rows in (exported, history) for (key,) in tuples(rows, "transaction_id")})
+        return differences(exported, history, exported_at)
+
+    def shop(merchant, category):
+        return {"merchant": merchant, "merchant_category": category, "is_international": False}
+
+    monkeypatch.setattr(resync_module, "_differences", watched)
+    held = {1: shop("a", "b"), 2: shop("a,b", "c"), 3: shop("a", None), 4: shop("a", "")}
+    exported = {1: shop("a", "b"), 2: shop("a", "b,c"), 3: shop(None, "a"), 4: shop("a", None)}
+    changes = frame(spark, "txn_changes", [change(key, "c", 1, **fields) for key, fields in held.items()])
+    import_changes(changes, lake.log(bronze_log(TRANSACTIONS)))
+    export = frame(spark, "bank_transactions", [transaction(key, **fields) for key, fields in exported.items()])
+
+    repairs = tuples(resync(export, lake, later(days=1)), "transaction_id", "repair")
+    assert (repairs, compared) == ([(2, "update"), (3, "update"), (4, "update")], [{2, 3, 4}, set()])
+
+
+def test_the_verification_covers_transactions_that_needed_no_repair(spark, lake, monkeypatch):
+    def interfere(*_):
+        import_changes(frame(spark, "txn_changes", [change(9, "c", 1)]), lake.log(bronze_log(TRANSACTIONS)))
+
+    monkeypatch.setattr(resync_module, "apply_to_layers", interfere)
+    with pytest.raises(StillApart):
+        resync(frame(spark, "bank_transactions", [transaction(1)]), lake, later(days=1))

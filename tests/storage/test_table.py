@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tallylake.operators.joins import LOT_ROWS_SETTING
 from tallylake.operators.precedence import Precedence
 from tallylake.storage import epochs
 from tallylake.storage import table as table_module
@@ -11,7 +12,7 @@ from tallylake.storage.epochs import Kind, MissingTable
 from tallylake.storage.lake import open_table
 from tallylake.storage.table import SIGN, Table, TableSpec
 from tests.support.compare import tuples
-from tests.support.probes import data_files, failing, partitions
+from tests.support.probes import data_files, failing, partitions, plan_of
 from tests.support.rows import frame
 
 COLUMNS = {"id": "bigint", "version": "bigint", "shelf": "string"}
@@ -149,3 +150,19 @@ def test_a_partitioned_table_is_read_with_its_types_without_its_spec(lake, chang
 def test_an_unreadable_location_is_named(lake):
     with pytest.raises(MissingTable, match="cannot read a table at .*/nowhere"):
         open_table(lake.spark, lake.path("nowhere"))
+
+
+@pytest.mark.parametrize(("lot_rows", "shuffles"), [(100, 1), (2, 2)])
+def test_a_first_load_is_shuffled_once_unless_a_key_is_busy(configured, tmp_path, monkeypatch, lot_rows, shuffles):
+    items = Table(configured({LOT_ROWS_SETTING: lot_rows}), str(tmp_path), ITEMS)
+    write_measured, plans = epochs.write_measured, []
+
+    def watched(rows, *arguments):
+        plans.append(plan_of(rows))
+        return write_measured(rows, *arguments)
+
+    monkeypatch.setattr(epochs, "write_measured", watched)
+    changes = frame(items.spark, COLUMNS, [(1, 1, "a"), (1, 3, "c"), (1, 2, "b"), (2, 1, "a")])
+    items.merge(changes, NEWEST, is_stored=True)
+    assert tuples(items.read()) == [(1, 3, "c"), (2, 1, "a")]
+    assert [plan.count(") Exchange") for plan in plans] == [shuffles]
