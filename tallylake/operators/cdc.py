@@ -81,6 +81,11 @@ def of_tables(messages: DataFrame, tables: Sequence[CapturedTable]) -> DataFrame
     return messages.where(F.col("topic").isin([table.topic for table in tables]))
 
 
+def bound_for(classified: DataFrame, table: CapturedTable) -> DataFrame:
+    """The classified messages that are usable changes of one table."""
+    return classified.where((F.col("destination") == BRONZE) & (F.col("topic") == table.topic))
+
+
 def decode(classified: DataFrame, table: CapturedTable) -> DataFrame:
     """One table's usable changes as typed columns, with their operation, source time and position.
 
@@ -96,7 +101,7 @@ def decode(classified: DataFrame, table: CapturedTable) -> DataFrame:
     added = {column.name: added_value(fields, column) for column in table.added_columns}
     defaulted = [F.when(takes_default(fields, column), column.name) for column in table.added_columns]
     return (
-        classified.where((F.col("destination") == BRONZE) & (F.col("topic") == table.topic))
+        bound_for(classified, table)
         .select(
             computed_once(**original, **added, __op=F.col("op"), __source_ts_ms=F.col("source_ts_ms")),
             "msg_partition",

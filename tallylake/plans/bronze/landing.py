@@ -1,10 +1,12 @@
 """Where classified messages are stored: a bronze log per table, the quarantine, and a list of the rest."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.functions.json_values import typed_value
 from tallylake.functions.times import now, parse_instant
 from tallylake.operators import cdc
 from tallylake.schemas import MESSAGE_COLUMNS, TRANSACTIONS, CapturedTable, pick
@@ -40,6 +42,13 @@ def bronze_rows(classified: DataFrame, table: CapturedTable) -> DataFrame:
     return rows.select(*bronze_log(table).columns)
 
 
+def append_to_bronze(classified: DataFrame, table: CapturedTable, log: MessageLog) -> None:
+    """Add one table's usable messages to its log. Only new ones are decoded, and only when they are written."""
+    text = typed_value(F.col("fields")[table.dated_by], "string") if table.dated_by else F.lit("")
+    dated = cdc.bound_for(classified, table).withColumn("event_date", parse_instant(text).cast("date"))
+    log.append_new(dated, partial(bronze_rows, table=table))
+
+
 def quarantined_rows(classified: DataFrame) -> DataFrame:
     """The messages that cannot be applied, with their whole text so that they can be repaired."""
     return classified.where(F.col("destination") == cdc.QUARANTINE).select(*QUARANTINE_LOG.columns)

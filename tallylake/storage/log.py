@@ -10,7 +10,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.operators.frames import empty_frame
+from tallylake.operators.frames import Transform, empty_frame, unchanged
+from tallylake.operators.joins import never_broadcast
 from tallylake.schemas import Columns, ddl
 from tallylake.sources.files import stream_parquet
 from tallylake.storage import folders
@@ -57,7 +58,7 @@ class MessageLog:
         folders.make_folder(self.spark, self.path)
         return stream_parquet(self.spark, self.path, self.spec.columns)
 
-    def append(self, rows: DataFrame, are_few: bool = False) -> None:
+    def append(self, rows: DataFrame, are_few: bool = False, finish: Transform = unchanged) -> None:
         """Add rows, whatever their position. Saying that they `are_few` spares counting them.
 
         The rows of a small partition are gathered into one file. Those of a large one are written by the tasks
@@ -65,39 +66,43 @@ class MessageLog:
         """
         partition_by = self.spec.partition_by
         is_large = None if are_few else self._in_large_partition(rows)
-        placed = (rows if is_large is None else rows.where(~is_large)).hint("rebalance", *partition_by)
+        placed = finish(rows if is_large is None else rows.where(~is_large)).hint("rebalance", *partition_by)
         if is_large is not None:
-            placed = rows.where(is_large).unionByName(placed)
+            placed = finish(rows.where(is_large)).unionByName(placed)
         writer = placed.write.mode("append").partitionBy(*partition_by)
         # Hadoop stages files by attempt number, and would publish a crashed write's files with these.
         writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).parquet(self.path)
 
-    def append_new(self, rows: DataFrame) -> None:
+    def append_new(self, rows: DataFrame, finish: Transform = unchanged) -> None:
         """Add the rows at positions that the log lacks.
 
         Before every append, the highest offset of each broker partition is noted beside the log. A batch
         that only moves forward, which is the normal case, does not read the log at all, not even after a
-        restart. Any other reads the offsets in just the ranges that it overlaps.
+        restart. Any other reads the offsets in just the ranges that it overlaps, and shuffles only its
+        rows in those ranges.
+
+        The rows need only their position and partition columns. `finish` gives the new ones the log's columns.
         """
         offered, row_count = self._extent(rows)
         are_few = row_count <= GATHERED_ROWS
         if not offered:
             if not folders.list_names(self.spark, self.path):
-                self.append(rows, are_few)
+                self.append(rows, are_few, finish)
             return
         number, highest = self._highest_offsets()
         overlaps = [
-            self._in_lane(lane) & F.col("msg_offset").between(low, high)
+            self._in_lane(lane) & F.col("msg_offset").between(low, min(high, highest[lane]))
             for lane, (low, high) in offered.items()
             if lane in highest and low <= highest[lane]
         ]
         if overlaps:
-            position = [*self._lane, "msg_offset"]
-            seen = self.read().where(_any_of(overlaps)).select(*position).distinct()
-            rows = rows.join(seen, position, "left_anti").select(*rows.columns)
+            position, may_be_stored = [*self._lane, "msg_offset"], _any_of(overlaps)
+            seen = never_broadcast(self.read().where(may_be_stored).select(*position).distinct())
+            unseen = rows.where(may_be_stored).join(seen, position, "left_anti")
+            rows = rows.where(~may_be_stored.eqNullSafe(True)).unionByName(unseen)
         raised = {lane: max(high, highest.get(lane, high)) for lane, (_, high) in offered.items()}
         self._note_offsets(number + 1, highest | raised)
-        self.append(rows, are_few)
+        self.append(rows, are_few, finish)
 
     def _in_large_partition(self, rows: DataFrame) -> Column | None:
         """Whether a row's partition gets too many of these rows to gather them; None if no partition does."""

@@ -51,19 +51,17 @@ def ingest_job(
 ) -> StreamJob:
     """Route every message to the bronze log of its table, the quarantine or the list of skipped ones.
 
-    `tables` is the allow-list. A batch is parsed once, however many logs it feeds.
+    `tables` is the allow-list. A batch is parsed and decoded once, however many logs it feeds.
     """
     bronze = [(table, lake.log(landing.bronze_log(table))) for table in tables]
     quarantine, skipped = lake.log(landing.QUARANTINE_LOG), lake.log(landing.SKIPPED_LOG)
 
     def route(batch: DataFrame) -> None:
         with cached(cdc.classify(batch, tables)) as classified:
-            routes = [
-                *[(log, landing.bronze_rows(classified, table)) for table, log in bronze],
-                (quarantine, landing.quarantined_rows(classified)),
-                (skipped, landing.skipped_rows(classified)),
-            ]
-            side_by_side(lake.spark, [partial(log.append_new, rows) for log, rows in routes])
+            appends = [partial(landing.append_to_bronze, classified, table, log) for table, log in bronze]
+            appends.append(partial(quarantine.append_new, landing.quarantined_rows(classified)))
+            appends.append(partial(skipped.append_new, landing.skipped_rows(classified)))
+            side_by_side(lake.spark, appends)
 
     return replace(per_batch("ingest", lake, messages, route, interval), default_settings=_PARSING_SETTINGS)
 

@@ -59,3 +59,16 @@ def test_a_large_date_is_written_by_many_tasks_and_each_small_one_as_one_file(la
     offsets = lake.spark.range(0, 120_000, numPartitions=4)
     log.append_new(offsets.selectExpr("0 AS msg_partition", "id AS msg_offset", day))
     assert sorted(pq.read_metadata(path).num_rows for path in data_files(log.path)) == [400] * 2 + [29_800] * 4
+
+
+def test_only_rows_at_new_positions_are_finished(lake):
+    log, finished = lake.log(MESSAGES), []
+
+    def finish(rows):
+        finished.append(tuples(rows, "msg_offset"))
+        return rows
+
+    offer(log, ("a", 0, 1), ("a", 0, 3))
+    log.append_new(frame(lake.spark, MESSAGES.columns, [("a", 0, offset) for offset in (1, 2, 3, 4, None)]), finish)
+    assert finished == [[(2,), (4,), (None,)]]
+    assert tuples(log.read(), "msg_offset") == [(1,), (2,), (3,), (4,), (None,)]
