@@ -13,6 +13,7 @@ are broadcast, and the rest of the vocabulary, however large, is joined.
 
 import json
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -187,8 +188,12 @@ def _pools(words: pa.Array) -> np.ndarray:
     return (hash_each(endings.dictionary) % ENDING_POOLS).astype(np.int32)[endings.indices.to_numpy()]
 
 
-def _places(words: pa.Array, among: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.index_in(words, among).fill_null(len(among)).to_numpy()
+def _encoded(words: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+
+
+def _places(words: pa.Array, among: dict[bytes, int]) -> np.ndarray:
+    return np.fromiter(map(among.get, _encoded(words), repeat(len(among))), np.int32, len(words))
 
 
 def _count_words(batches: Batches) -> Batches:
@@ -224,7 +229,8 @@ def _label_frequent(texts: DataFrame, frequent: pa.Table, label: str, of_pools:
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def look_up(batches: Batches) -> Batches:
-        words = shared.value["word"]
+        # Indexed once per task. Arrow's own lookup would index all frequent words anew for every batch.
+        words = {word: place for place, word in enumerate(_encoded(shared.value["word"]))}
         counts, labels = (np.append(shared.value[name].to_numpy(), 0) for name in ("n", label))
         for batch in in_portions(batches, "text", _PORTION_BYTES):
             entries, codes, offsets = _tokens(batch)

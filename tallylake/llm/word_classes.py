@@ -31,6 +31,8 @@ WORD_TYPE = np.dtype("<u4")
 _AFTER, _BEFORE, _ITSELF, _SIDES = range(4)
 _PORTION_BYTES = 8 * MEGABYTE
 _TALLY = "keys binary, n binary"
+# The class counts of so many blocks stay in a processor's cache.
+_BLOCKS_AT_ONCE = 32
 
 # The counts of the classes after and before each word: an array of words by 2 by classes.
 Contexts = np.ndarray
@@ -60,19 +62,19 @@ def count_bigrams(texts: DataFrame, n_words: int) -> DataFrame:
             data, offsets = flat_bytes(batch["words"])
             words = np.insert(data.view(WORD_TYPE).astype(np.int64), offsets // WORD_TYPE.itemsize, BOUNDARY)
             left, right = words[:-1], words[1:]
-            keys = ((left + right) % n_shards * n_words + left) * size + right // n_shards
+            keys = (_divide(left + right, n_shards)[1] * n_words + left) * size + right // n_shards
             lots, packed = _Tally(*np.unique(keys, return_counts=True)).split(n_words * size)
             yield pa.record_batch({"lot": lots, **packed})
 
     def tile(lot: pa.Table) -> pa.Table:
         keys, n = _Tally.total(lot)
-        left, place = np.divmod(keys, size)
-        right = place * n_shards + (lot["lot"][0].as_py() - left) % n_shards
+        left, place = _divide(keys, size)
+        right = place * n_shards + _divide(lot["lot"][0].as_py() - left, n_shards)[1]
         differ = left != right
 
         def entries(word: np.ndarray, side: np.ndarray | int, neighbour: np.ndarray) -> np.ndarray:
-            tiles = word % n_shards * n_shards + neighbour % n_shards
-            return ((tiles * size + word // n_shards) * _SIDES + side) * size + neighbour // n_shards
+            (own_place, shard), (other_place, other_shard) = _divide(word, n_shards), _divide(neighbour, n_shards)
+            return (((shard * n_shards + other_shard) * size + own_place) * _SIDES + side) * size + other_place
 
         keys = np.append(entries(left, np.where(differ, _AFTER, _ITSELF), right), entries(right, _BEFORE, left)[differ])
         tiles, packed = _Tally.of(keys, np.append(n, n[differ])).split(size * _SIDES * size)
@@ -117,15 +119,17 @@ def cluster_words(
 def exchange(contexts: Contexts, loops: np.ndarray, classes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The best class for each word, given the moves before it in its block. Ties go to the lower class.
 
-    The words are dealt in turn into blocks, which advance together. `loops` says how often a word follows
-    itself, which `contexts` leaves out, and `counts` are the transitions between classes.
+    The words are dealt in turn into blocks, and several blocks advance together. `loops` says how often a word
+    follows itself, which `contexts` leaves out, and `counts` are the transitions between classes.
     """
     n_blocks = max(1, -(-len(classes) // WORDS_PER_BLOCK))
-    counts, chosen = np.tile(counts.astype(float), (n_blocks, 1, 1)), classes.copy()
-    sizes = counts.sum(axis=2)
-    for first in range(0, len(classes), n_blocks):
-        turn = slice(first, first + n_blocks)
-        chosen[turn] = _move(contexts[turn], loops[turn], classes[turn], counts, sizes)
+    chosen = classes.copy()
+    for block in range(0, n_blocks, _BLOCKS_AT_ONCE):
+        copies = np.tile(counts.astype(float), (min(_BLOCKS_AT_ONCE, n_blocks - block), 1, 1))
+        sizes = copies.sum(axis=2)
+        for first in range(block, len(classes), n_blocks):
+            turn = slice(first, first + len(copies))
+            chosen[turn] = _move(contexts[turn], loops[turn], classes[turn], copies, sizes)
     return chosen
 
 
@@ -152,7 +156,8 @@ def _move(
     for met, cells in ((after, counts.transpose(0, 2, 1)), (before, counts)):
         words, others = np.nonzero(met)
         present, starts = cells[words, others], np.flatnonzero(run_starts(words))
-        added = _x_log_x(present + met[words, others, None]) - _x_log_x(present)
+        added = _x_log_x(present + met[words, others, None])
+        added -= _x_log_x(present)
         gains[words[starts]] += np.add.reduceat(added, starts)
     gains[:, BOUNDARY] = -np.inf
     chosen = gains.argmax(axis=1)
@@ -165,6 +170,12 @@ def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return np.multiply(counts, np.log(logs, out=logs), out=logs)
 
 
+def _divide(values: np.ndarray, divisor: int) -> tuple[np.ndarray, np.ndarray]:
+    """What `np.divmod` gives, several times faster, as numpy vectorises only the quotient."""
+    quotients = values // divisor
+    return quotients, values - quotients * divisor
+
+
 def _shards(n_words: int) -> tuple[int, int]:
     """The number of shards, and of places in each."""
     n_shards = -(-n_words // WORDS_PER_SHARD)
@@ -179,9 +190,18 @@ class _Tally(NamedTuple):
 
     @classmethod
     def of(cls, keys: np.ndarray, n: np.ndarray) -> "_Tally":
-        order = np.argsort(keys)
-        starts = np.flatnonzero(run_starts(keys := keys[order]))
-        return cls(keys[starts], np.add.reduceat(n[order], starts))
+        count_bits = int(n.max(initial=0)).bit_length()
+        if int(keys.max(initial=0)).bit_length() + count_bits < 64:
+            # Sorting numbers is much faster than finding their order, so each count rides in its key's low bits.
+            both = np.sort(keys << count_bits | n)
+            keys, n = both >> count_bits, both & (2**count_bits - 1)
+        else:
+            order = np.argsort(keys)
+            keys, n = keys[order], n[order]
+        ends = np.flatnonzero(run_starts(keys[::-1])[::-1])
+        totals = n.cumsum()[ends]
+        totals[1:] -= totals[:-1].copy()
+        return cls(keys[ends], totals)
 
     @classmethod
     def read(cls, gaps: pa.BinaryScalar, n: pa.BinaryScalar) -> "_Tally":
@@ -193,7 +213,7 @@ class _Tally(NamedTuple):
 
     def split(self, span: int) -> tuple[np.ndarray, dict[str, pa.Array]]:
         """The distinct quotients of the keys by `span`, and for each a row with the remainders."""
-        groups, keys = np.divmod(self.keys, span)
+        groups, keys = _divide(self.keys, span)
         starts = np.flatnonzero(run_starts(groups))
         parts = [_Tally(keys[start:end], self.n[start:end]) for start, end in pairwise([*starts, len(keys)])]
         return groups[starts], _columns(parts)
@@ -203,6 +223,12 @@ class _Tally(NamedTuple):
         cells = np.bincount(self.keys, self.n, n_words * _SIDES * n_classes).reshape(n_words, _SIDES, n_classes)
         return cells[:, :_ITSELF], cells[:, _ITSELF].sum(axis=1)
 
+    def transitions(self, classes: np.ndarray, n_classes: int) -> np.ndarray:
+        """For the same keys, how often each class follows the words of each class in the shard."""
+        sides, met = _divide(self.keys, n_classes)
+        words, side = _divide(sides, _SIDES)
+        return np.bincount(classes[words] * n_classes + met, self.n * (side != _BEFORE), n_classes**2).astype(np.int64)
+
 
 def _columns(tallies: list[_Tally]) -> dict[str, pa.Array]:
     gaps = [_pack(np.append(keys[:1], keys[1:] - keys[:-1])) for keys, _ in tallies]
@@ -233,7 +259,7 @@ def _count_contexts(tiles: DataFrame, shards: DataFrame, size: int, n_classes: i
             tallies = []
             for gaps, counts, classes in zip(batch["keys"], batch["n"], batch["classes"]):
                 keys, n = _Tally.read(gaps, counts)
-                sides, neighbours = np.divmod(keys, size)
+                sides, neighbours = _divide(keys, size)
                 tallies.append(_Tally.of(sides * n_classes + _unpack(classes)[neighbours], n))
             yield pa.record_batch({"shard": batch["shard"], **_columns(tallies)})
 
@@ -244,10 +270,7 @@ def _count_contexts(tiles: DataFrame, shards: DataFrame, size: int, n_classes: i
 
     def gather(rows: pa.Table) -> pa.Table:
         classes, tally = rows["classes"].drop_null()[0].values.to_numpy(), _Tally.total(rows)
-        contexts, loops = tally.contexts(size, n_classes)
-        counts = np.diag(np.bincount(classes, loops, n_classes))
-        np.add.at(counts, classes, contexts[:, _AFTER])
-        lists = {"classes": _one_list(classes), "transitions": _one_list(counts.astype(np.int64))}
+        lists = {"classes": _one_list(classes), "transitions": _one_list(tally.transitions(classes, n_classes))}
         return pa.table({"shard": [rows["shard"][0].as_py()], **lists, **_columns([tally])})
 
     joined = tiles.join(shards.mapInArrow(narrow, "neighbours long, classes binary").hint("shuffle_hash"), "neighbours")

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 from math import log10
@@ -9,7 +10,7 @@ import xxhash
 
 from tallylake.llm.language_model import ENDING_POOLS, ClassModel, score_texts, train_class_model
 from tallylake.llm.queries import language_model_scores
-from tallylake.llm.word_classes import Clustering, exchange
+from tallylake.llm.word_classes import Clustering, _Tally, exchange
 from tests.llm.corpora import documents, lower_words_of, odd_rows, rows_of, sample_rows
 
 END = None
@@ -132,3 +133,23 @@ def test_a_saved_model_scores_as_the_trained_one_does(spark, tmp_path, rows):
     loaded, docs = ClassModel.load(spark, str(tmp_path / "model")), documents(spark, odd_rows()[:6])
     expected = [pytest.approx(row) for row in rows_of(score_texts(docs, model), "*")]
     assert rows_of(score_texts(docs, loaded), "*") == expected
+
+
+@pytest.mark.parametrize("keys", [[], [5, 0, 5], [2**59, 3, 2**59], [2**60, 3, 2**60], [2**63 - 1, 0, 0]])
+def test_counts_add_up_per_key_however_large_the_keys_are(keys):
+    tally = _Tally.of(np.array(keys, np.int64), np.full(len(keys), 7))
+    assert list(zip(*tally)) == sorted(Counter(keys * 7).items())
+
+
+def test_blocks_advance_in_little_memory_and_choose_as_if_all_moved_at_once(monkeypatch):
+    draw = np.random.default_rng(5)
+    contexts, loops = draw.poisson(0.1, (8_000, 2, 64)).astype(float), draw.poisson(0.1, 8_000)
+    shard = contexts, loops, draw.integers(1, 64, 8_000), draw.integers(1_000, 9_000, (64, 64))
+    tracemalloc.start()
+    chosen = exchange(*shard)
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak_bytes < 4 * 2**20
+
+    monkeypatch.setattr("tallylake.llm.word_classes._BLOCKS_AT_ONCE", 8_000)
+    assert chosen.tolist() == exchange(*shard).tolist()
