@@ -41,7 +41,7 @@ def test_the_sql_panels_equal_the_panel_functions_and_outlive_a_failed_refresh(s
 
 @pytest.mark.parametrize("panel", PANELS)
 def test_no_panel_broadcasts_a_table_on_the_strength_of_an_estimate(spark, panel):
-    transactions = as_source_rows(current_state(frame(spark, "txn_changes", [change(1, "c", 1)])))
+    transactions = as_source_rows(current_state(frame(spark, "txn_changes", [change(1, "c", 1)])).drop("created_at"))
     tables = {"transactions": transactions, "accounts": frame(spark, "bank_accounts", [account(1)])}
     parameters = {"start": NOON, "end": NOON, "high_score": 0, "orange_from": 1, "red_from": 2}
     assert "Broadcast" not in plan_of(spark.sql(PANELS[panel], parameters, **tables))
