backfill_to_live_run: start the live streams after the backfill

Symptom: The first live batches of silver and gold read and shuffled the whole backfill again without changing a row, and one run at ten times sf0.1 was stopped for driver memory.
Evidence: Both streams began with empty checkpoints. Silver's read 1,579,902 bronze rows twice for 279,255 new ones; gold's read 1,000,844 silver records four times for 182,914 new ones and broadcast all their keys.
Fix: layers.backfill runs the same batch steps and then commits each stream's checkpoint past the files that were there when the step began. Later files, and the backlog of a failed backfill, are still streamed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2348 -> 2089 s, shuffle 5.32 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 44.39 -> 29.70 GB, longest task 44 -> 46 s, peak JVM execution memory of a task 738 -> 436 MB; at 6 GB of input CPU 15550 -> 11916 s, shuffle 31.49 -> 21.77 GB, spill 11.07 -> 8.89 GB, read 149.15 -> 90.04 GB, longest task 161 -> 149 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 2442 -> 2334 s, shuffle 5.29 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 44.34 -> 29.67 GB, longest task 43 -> 48 s, peak JVM execution memory of a task 738 -> 436 MB.

@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 from datetime import timedelta
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -106,6 +107,18 @@ def per_batch(
     return StreamJob(name, lake, writer, interval)
 
 
+def in_place_of_backlog(name: str, lake: Lake, stream: DataFrame, backfill: Callable[[], None]) -> None:
+    """Run a backfill that reads the stream's whole source, so that the job of that name can start after it.
+
+    The stream notes what has arrived before the backfill starts, reads none of it, and commits when the
+    backfill is done. Later arrivals are left to the job, and so is the backlog if the backfill fails.
+    """
+    backfill_once = cache(backfill)
+    per_batch(name, lake, stream, lambda _: backfill_once(), DEFAULT_INTERVAL).catch_up()
+    # Without a backlog there was no batch to run it.
+    backfill_once()
+
+
 def state_width(spark: SparkSession) -> dict[str, str]:
     """For a stateful job on one machine, the setting for one state store per core.
 

@@ -13,11 +13,14 @@ from tallylake.schemas import TRANSACTIONS, CapturedTable
 from tallylake.settings import THRESHOLDS, Thresholds
 from tallylake.storage.lake import Lake
 from tallylake.streaming.ingest import INGEST_INTERVAL, ingest_job
-from tallylake.streaming.jobs import StreamJob, per_batch
+from tallylake.streaming.jobs import StreamJob, in_place_of_backlog, per_batch
 
 SILVER_INTERVAL = timedelta(seconds=15)
 GOLD_INTERVAL = timedelta(seconds=30)
 
+_CURRENT_STATE_JOB = "silver_current"
+_GOLD_FROM_SILVER_JOB = "gold_from_silver"
+
 
 def bronze_stream(lake: Lake) -> DataFrame:
     """The lake's own bronze transaction log as a stream. It need not have any rows yet."""
@@ -42,7 +45,7 @@ def current_state_job(
     silver = lake.table(CURRENT)
     silver.create_if_missing()
     return per_batch(
-        "silver_current", lake, bronze, lambda batch: merge_current(batch, silver, limits), interval
+        _CURRENT_STATE_JOB, lake, bronze, lambda batch: merge_current(batch, silver, limits), interval
     )
 
 
@@ -60,7 +63,17 @@ def gold_from_silver_job(lake: Lake, interval: timedelta = GOLD_INTERVAL) -> Str
     """Like `gold_job`, but following what is written to the silver current state, removals included."""
     gold = GoldLayer(lake)
     gold.create_if_missing()
-    return per_batch("gold_from_silver", lake, lake.table(CURRENT).stream(), gold.follow, interval)
+    return per_batch(_GOLD_FROM_SILVER_JOB, lake, lake.table(CURRENT).stream(), gold.follow, interval)
+
+
+def backfill(lake: Lake) -> None:
+    """Build the current state and gold from bronze in batch. `live_jobs` then reads only what is written later.
+
+    Stop the lake's silver and gold streams first.
+    """
+    bronze, silver = lake.log(bronze_log(TRANSACTIONS)), lake.table(CURRENT)
+    in_place_of_backlog(_CURRENT_STATE_JOB, lake, bronze.stream(), lambda: merge_current(bronze.read(), silver))
+    in_place_of_backlog(_GOLD_FROM_SILVER_JOB, lake, silver.stream(), lambda: GoldLayer(lake).rebuild(silver))
 
 
 def live_jobs(messages: DataFrame, lake: Lake, tables: Sequence[CapturedTable] = (TRANSACTIONS,)) -> list[StreamJob]:

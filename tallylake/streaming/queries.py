@@ -11,9 +11,8 @@ from tallylake.plans.bronze.changes import CHANGE_IDENTITY
 from tallylake.plans.bronze.landing import bronze_log, import_changes
 from tallylake.plans.evolution.added_columns import column_fit, read_widened
 from tallylake.plans.gold.reports import gold_listing
-from tallylake.plans.gold.tables import GoldLayer
 from tallylake.plans.investigation.patterns import BURST_COUNT
-from tallylake.plans.silver.tables import CHANGE_LOG, CURRENT, LINEAGE_COLUMNS, merge_current
+from tallylake.plans.silver.tables import CHANGE_LOG, CURRENT, LINEAGE_COLUMNS
 from tallylake.schemas import (
     ACCOUNTS,
     CAPTURED_TABLES,
@@ -175,10 +174,9 @@ def gold_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_to_live_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold tables of a lake that was backfilled in batch and then ran all its layers as streams."""
     bank, lake = Extracts(spark, data_dir), Lake.fresh(spark)
-    bronze, silver = lake.log(bronze_log(TRANSACTIONS)), lake.table(CURRENT)
+    bronze = lake.log(bronze_log(TRANSACTIONS))
     import_changes(bank.changes(), bronze)
-    merge_current(bronze.read(), silver)
-    GoldLayer(lake).rebuild(silver)
+    layers.backfill(lake)
     jobs.run(layers.live_jobs(bank.stream("change_messages"), lake), once=True)
     return gold_listing(lake)
 

@@ -4,14 +4,19 @@ from contextlib import ExitStack
 from datetime import date, timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from tallylake.plans.bronze.landing import bronze_log, import_changes
 from tallylake.plans.gold.reports import gold_listing
-from tallylake.plans.gold.tables import GOLD_TABLES
+from tallylake.plans.gold.tables import CONTRIBUTIONS, GOLD_TABLES
 from tallylake.plans.silver.tables import CHANGE_LOG, CURRENT, merge_change_log, merge_current
-from tallylake.storage.lake import open_table
-from tallylake.streaming import jobs, layers, recovery
+from tallylake.schemas import TRANSACTIONS
+from tallylake.sources.files import BATCH_BYTES_SETTING
+from tallylake.storage.lake import Lake, open_table
+from tallylake.storage.table import Table
+from tallylake.streaming import jobs, layers, queries, recovery
 from tests.support.compare import tuples
-from tests.support.probes import lose_last_commit
+from tests.support.probes import failing, lose_last_commit
 from tests.support.rows import change, deliver, flat, frame, message
 
 
@@ -79,3 +84,59 @@ def test_gold_misses_no_change_of_silver_when_it_falls_behind_the_stored_patches
         shutil.rmtree(folder)
     job.catch_up()
     assert tuples(gold_listing(lake).where("account_id IS NOT NULL"), "account_id", "txn_count") == [(1, 4)]
+
+
+def add_to_bronze(lake, *changes):
+    import_changes(frame(lake.spark, "txn_changes", changes), lake.log(bronze_log(TRANSACTIONS)))
+
+
+def account_counts(listing):
+    return tuples(listing.where("gold_table = 'account_risk_profile'"), "account_id", "txn_count")
+
+
+def test_the_live_streams_merge_only_what_came_after_the_backfill(bank, monkeypatch):
+    merge, merged = Table.merge, []
+
+    def watched(table, changes, *arguments, **options):
+        merged.append((table.spec.name, {key for (key,) in tuples(changes, "transaction_id")}))
+        merge(table, changes, *arguments, **options)
+
+    monkeypatch.setattr(Table, "merge", watched)
+    twice, odd = change(1, "c", 1), [change(None, "c", 1), change(3, "c", 1, account_id=None), change(4, "d", 5)]
+    deliver(bank.folder, "txn_changes", [twice, twice, change(2, "c", 1), *odd])
+    stale = {"transaction_id": 4, "account_id": 1, "amount": 5, "created_at": "2025-03-05T12:00:00Z"}
+    deliver(bank.folder, "change_messages", [message(flat({"transaction_id": 2}, "d", 2)), message(flat(stale))])
+
+    assert account_counts(queries.backfill_to_live_run(bank.spark, bank.folder)) == [(1, 1), (None, 1)]
+    silver, gold = CURRENT.name, CONTRIBUTIONS.name
+    assert merged == [(silver, {1, 2, 3, 4}), (gold, {1, 2, 3, 4}), (silver, {2, 4}), (gold, {2})]
+
+
+def test_a_change_that_arrives_during_the_backfill_is_left_to_the_streams(configured, bank, lake, monkeypatch):
+    def overtaken(bronze, silver):
+        merge_current(bronze, silver)
+        add_to_bronze(lake, change(3, "c", 1))
+
+    for key in (1, 2):
+        add_to_bronze(lake, change(key, "c", 1))
+    with monkeypatch.context() as patched:
+        patched.setattr(layers, "merge_current", overtaken)
+        layers.backfill(Lake(configured({BATCH_BYTES_SETTING: 1}), lake.root))
+    assert account_counts(gold_listing(lake)) == [(1, 2)]
+    jobs.run(layers.live_jobs(bank.stream("change_messages"), lake), once=True)
+    assert account_counts(gold_listing(lake)) == [(1, 3)]
+
+
+def test_a_failed_backfill_leaves_the_backlog_to_the_streams(bank, lake, monkeypatch):
+    add_to_bronze(lake, change(1, "c", 1))
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="made to fail"):
+        patched.setattr(layers, "merge_current", lambda bronze, silver: merge_current(failing(bronze), silver))
+        layers.backfill(lake)
+    jobs.run(layers.live_jobs(bank.stream("change_messages"), lake), once=True)
+    assert account_counts(gold_listing(lake)) == [(1, 1)]
+
+
+def test_a_backfill_of_an_empty_lake_creates_its_tables(lake):
+    layers.backfill(lake)
+    for spec in (CURRENT, *[gold.spec for gold in GOLD_TABLES]):
+        assert open_table(lake.spark, lake.path(spec.name)).isEmpty()
