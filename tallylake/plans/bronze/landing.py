cdc_route_tables: measure a batch once for all its logs

Symptom: Ingestion scanned each parsed batch 13 times, and every further captured table added more scans before anything was written.
Evidence: Each of the five logs ran its own job for offset ranges, and a large one ran another that took every message's date out of the parsed fields again. The messages and the written tables were already read only once.
Fix: One aggregation gives the offset ranges and large dates of all logs, from a date column that is held with the batch in place of four unused ones. Any other append by position also takes both from one pass.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1266 -> 1260 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 69.63 -> 40.52 GB, longest task 50 -> 53 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 5267 -> 5106 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.28 GB, read 178.02 -> 104.69 GB, longest task 128 -> 130 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1370 -> 1320 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 69.63 -> 40.91 GB, longest task 49 -> 45 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -1,5 +1,6 @@
 """Where classified messages are stored: a bronze log per table, the quarantine, and a list of the rest."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
 
@@ -10,7 +11,7 @@ from tallylake.functions.json_values import typed_value
 from tallylake.functions.times import now, parse_instant
 from tallylake.operators import cdc
 from tallylake.schemas import MESSAGE_COLUMNS, TRANSACTIONS, CapturedTable, pick
-from tallylake.storage.log import LogSpec, MessageLog
+from tallylake.storage.log import Extent, LogSpec, MessageLog, measure_extents
 
 _DELIVERY = pick(MESSAGE_COLUMNS, "topic", "msg_partition", "msg_offset", "msg_time")
 
@@ -42,11 +43,30 @@ def bronze_rows(classified: DataFrame, table: CapturedTable) -> DataFrame:
     return rows.select(*bronze_log(table).columns)
 
 
-def append_to_bronze(classified: DataFrame, table: CapturedTable, log: MessageLog) -> None:
+def dated_messages(classified: DataFrame, tables: Sequence[CapturedTable]) -> DataFrame:
+    """What the logs need of classified messages, and the `event_date` of each one that is bound for bronze."""
+    dated_by = F.coalesce(*[F.when(F.col("topic") == table.topic, table.dated_by) for table in tables])
+    text = typed_value(F.col("fields")[dated_by.cast("string")], "string")
+    return (
+        classified.withColumn("event_time", F.when(F.col("destination") == cdc.BRONZE, text))
+        .withColumn("event_date", parse_instant(F.col("event_time")).cast("date"))
+        .drop("event_time", "is_wrapped", "source_table", "source_db", "row_key")
+    )
+
+
+def log_extents(dated: DataFrame) -> defaultdict[str, Extent]:
+    """The extent of each log's share of dated messages: a bronze log's under its topic, another under its name."""
+    share = (
+        F.when(F.col("destination") == cdc.BRONZE, F.col("topic"))
+        .when(F.col("destination") == cdc.QUARANTINE, QUARANTINE_LOG.name)
+        .otherwise(SKIPPED_LOG.name)
+    )
+    return measure_extents(dated, share, ("topic", "msg_partition"), ("event_date",))
+
+
+def append_to_bronze(dated: DataFrame, table: CapturedTable, log: MessageLog, extent: Extent | None = None) -> None:
     """Add one table's usable messages to its log. Only new ones are decoded, and only when they are written."""
-    text = typed_value(F.col("fields")[table.dated_by], "string") if table.dated_by else F.lit("")
-    dated = cdc.bound_for(classified, table).withColumn("event_date", parse_instant(text).cast("date"))
-    log.append_new(dated, partial(bronze_rows, table=table))
+    log.append_new(cdc.bound_for(dated, table), partial(bronze_rows, table=table), extent)
 
 
 def quarantined_rows(classified: DataFrame) -> DataFrame:

@@ -2,15 +2,17 @@
 
 import json
 import secrets
+from collections import defaultdict
+from collections.abc import Sequence
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.operators.frames import Transform, empty_frame, unchanged
+from tallylake.operators.frames import Transform, empty_frame, named, unchanged
 from tallylake.operators.joins import never_broadcast
 from tallylake.schemas import Columns, ddl
 from tallylake.sources.files import stream_parquet
@@ -18,7 +20,7 @@ from tallylake.storage import folders
 
 OFFSETS_FOLDER = "_offsets"
 
-# Up to so many new rows of one partition are gathered into one file.
+# Up to so many offered rows of one partition are gathered into one file.
 GATHERED_ROWS = 100_000
 
 _OffsetRanges = dict[tuple, tuple[int, int]]
@@ -33,6 +35,37 @@ class LogSpec:
     partition_by: tuple[str, ...] = ()
 
 
+@dataclass(frozen=True)
+class Extent:
+    """What a log has to know about the rows that it is offered.
+
+    `lanes` has each broker partition with its `low` and `high` offset. `large_partitions` has the hash of each
+    partition of the log that is offered too many rows to gather them.
+    """
+
+    lanes: list[Row] = field(default_factory=list)
+    large_partitions: list[int] = field(default_factory=list)
+
+
+def measure_extents(
+    rows: DataFrame, share: Column, lane: Sequence[str], partition_by: Sequence[str]
+) -> defaultdict[str, Extent]:
+    """The extent of the rows of each value of `share`, all from one pass. A value without rows has an empty one."""
+    partition = F.xxhash64(*partition_by) if partition_by else F.lit(0)
+    positions = rows.select(*lane, "msg_offset", *named(share=share, partition=partition))
+    groups = positions.groupingSets([["share", *lane], ["share", "partition"]], "share", *lane, "partition").agg(
+        *named(low=F.min("msg_offset"), high=F.max("msg_offset"), row_count=F.count("*")),
+        (F.grouping("partition") == 1).alias("is_lane"),
+    )
+    extents = defaultdict(Extent)
+    for group in groups.where(F.col("is_lane") | (F.col("row_count") > GATHERED_ROWS)).collect():
+        if not group.is_lane:
+            extents[group.share].large_partitions.append(group.partition)
+        elif group.low is not None:
+            extents[group.share].lanes.append(group)
+    return extents
+
+
 class MessageLog:
     """A plain Parquet folder whose rows are identified by their message's position.
 
@@ -58,14 +91,14 @@ class MessageLog:
         folders.make_folder(self.spark, self.path)
         return stream_parquet(self.spark, self.path, self.spec.columns)
 
-    def append(self, rows: DataFrame, are_few: bool = False, finish: Transform = unchanged) -> None:
-        """Add rows, whatever their position. Saying that they `are_few` spares counting them.
+    def append(self, rows: DataFrame, finish: Transform = unchanged, extent: Extent | None = None) -> None:
+        """Add rows, whatever their position. Giving their `extent` spares counting them.
 
         The rows of a small partition are gathered into one file. Those of a large one are written by the tasks
         that hold them: most of a backlog has the same date, and gathering would send it all to one task.
         """
         partition_by = self.spec.partition_by
-        is_large = None if are_few else self._in_large_partition(rows)
+        is_large = self._in_large_partition(rows, extent)
         placed = finish(rows if is_large is None else rows.where(~is_large)).hint("rebalance", *partition_by)
         if is_large is not None:
             placed = finish(rows.where(is_large)).unionByName(placed)
@@ -73,7 +106,7 @@ class MessageLog:
         # Hadoop stages files by attempt number, and would publish a crashed write's files with these.
         writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).parquet(self.path)
 
-    def append_new(self, rows: DataFrame, finish: Transform = unchanged) -> None:
+    def append_new(self, rows: DataFrame, finish: Transform = unchanged, extent: Extent | None = None) -> None:
         """Add the rows at positions that the log lacks.
 
         Before every append, the highest offset of each broker partition is noted beside the log. A batch
@@ -82,12 +115,13 @@ class MessageLog:
         rows in those ranges.
 
         The rows need only their position and partition columns. `finish` gives the new ones the log's columns.
+        They are measured in one pass, unless their `extent` is given.
         """
-        offered, row_count = self._extent(rows)
-        are_few = row_count <= GATHERED_ROWS
+        extent = extent or self._extent(rows)
+        offered = self._offset_ranges(extent)
         if not offered:
             if not folders.list_names(self.spark, self.path):
-                self.append(rows, are_few, finish)
+                self.append(rows, finish, extent)
             return
         number, highest = self._highest_offsets()
         overlaps = [
@@ -102,15 +136,18 @@ class MessageLog:
             rows = rows.where(~may_be_stored.eqNullSafe(True)).unionByName(unseen)
         raised = {lane: max(high, highest.get(lane, high)) for lane, (_, high) in offered.items()}
         self._note_offsets(number + 1, highest | raised)
-        self.append(rows, are_few, finish)
+        self.append(rows, finish, extent)
 
-    def _in_large_partition(self, rows: DataFrame) -> Column | None:
+    def _in_large_partition(self, rows: DataFrame, extent: Extent | None) -> Column | None:
         """Whether a row's partition gets too many of these rows to gather them; None if no partition does."""
         if not self.spec.partition_by:
             return None
         partition = F.xxhash64(*self.spec.partition_by)
-        large = rows.groupBy(partition).count().where(F.col("count") > GATHERED_ROWS).collect()
-        return partition.isin([row[0] for row in large]) if large else None
+        if extent:
+            large = extent.large_partitions
+        else:
+            large = [row[0] for row in rows.groupBy(partition).count().where(F.col("count") > GATHERED_ROWS).collect()]
+        return partition.isin(large) if large else None
 
     def _in_lane(self, lane: tuple) -> Column:
         return reduce(and_, [F.col(name) == value for name, value in zip(self._lane, lane, strict=True)])
@@ -123,8 +160,8 @@ class MessageLog:
             with suppress(json.JSONDecodeError):
                 noted = json.loads(folders.read_text(self.spark, f"{folder}/{number}"))
                 return number, {tuple(lane): high for *lane, high in noted}
-        stored = self._extent(self.read())[0] if folders.list_names(self.spark, self.path) else {}
-        return number, {lane: high for lane, (_, high) in stored.items()}
+        stored = self._extent(self.read()) if folders.list_names(self.spark, self.path) else Extent()
+        return number, {lane: high for lane, (_, high) in self._offset_ranges(stored).items()}
 
     def _note_offsets(self, number: int, highest: dict[tuple, int]) -> None:
         path = f"{self.path}/{OFFSETS_FOLDER}/{number}"
@@ -133,11 +170,11 @@ class MessageLog:
             folders.remove_own(self.spark, self._own_offsets_file)
         self._own_offsets_file = path
 
-    def _extent(self, rows: DataFrame) -> tuple[_OffsetRanges, int]:
-        """Lowest and highest offset per broker partition, and the number of rows: from one small row each."""
-        lanes = rows.groupBy(*self._lane).agg(F.min("msg_offset"), F.max("msg_offset"), F.count("*")).collect()
-        ranges = {tuple(lane): (low, high) for *lane, low, high, _ in lanes if low is not None}
-        return ranges, sum(count for *_, count in lanes)
+    def _extent(self, rows: DataFrame) -> Extent:
+        return measure_extents(rows, F.lit(""), self._lane, self.spec.partition_by)[""]
+
+    def _offset_ranges(self, extent: Extent) -> _OffsetRanges:
+        return {tuple(lane[name] for name in self._lane): (lane.low, lane.high) for lane in extent.lanes}
 
 
 def _any_of(conditions: list[Column]) -> Column:

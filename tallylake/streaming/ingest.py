@@ -51,16 +51,19 @@ def ingest_job(
 ) -> StreamJob:
     """Route every message to the bronze log of its table, the quarantine or the list of skipped ones.
 
-    `tables` is the allow-list. A batch is parsed and decoded once, however many logs it feeds.
+    `tables` is the allow-list. A batch is parsed, measured and decoded once, however many logs it feeds.
     """
     bronze = [(table, lake.log(landing.bronze_log(table))) for table in tables]
     quarantine, skipped = lake.log(landing.QUARANTINE_LOG), lake.log(landing.SKIPPED_LOG)
 
     def route(batch: DataFrame) -> None:
-        with cached(cdc.classify(batch, tables)) as classified:
-            appends = [partial(landing.append_to_bronze, classified, table, log) for table, log in bronze]
-            appends.append(partial(quarantine.append_new, landing.quarantined_rows(classified)))
-            appends.append(partial(skipped.append_new, landing.skipped_rows(classified)))
+        with cached(landing.dated_messages(cdc.classify(batch, tables), tables)) as dated:
+            extents = landing.log_extents(dated)
+            appends = [
+                partial(landing.append_to_bronze, dated, table, log, extents[table.topic]) for table, log in bronze
+            ]
+            for log, rows in ((quarantine, landing.quarantined_rows(dated)), (skipped, landing.skipped_rows(dated))):
+                appends.append(partial(log.append_new, rows, extent=extents[log.spec.name]))
             side_by_side(lake.spark, appends)
 
     return replace(per_batch("ingest", lake, messages, route, interval), default_settings=_PARSING_SETTINGS)

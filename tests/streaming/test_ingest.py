@@ -97,3 +97,40 @@ def test_messages_are_parsed_in_small_splits_unless_the_session_chose_a_size(
     messages = Extracts(session, bank.folder).stream("change_messages")
     ingest.ingest_job(messages, Lake(session, lake.root), [TRANSACTIONS]).catch_up()
     assert (seen, session.conf.get(setting, None)) == ([used], chosen)
+
+
+def test_a_batch_is_measured_once_for_all_its_logs(bank, lake, monkeypatch):
+    frames, measured = type(bank.messages()), []
+    collect = frames.collect
+
+    def watched(rows):
+        measured.append(rows)
+        return collect(rows)
+
+    undated = message(flat({"account_id": 1, "updated_at": None}), topic=ACCOUNTS.topic)
+    unusable = [about(None), message("{cut", topic=ACCOUNTS.topic), message(None), message("{}", topic=None)]
+    send(bank, about(1), about(1), about(2, created_at=5), undated, *unusable)
+    with monkeypatch.context() as patched:
+        patched.setattr(frames, "collect", watched)
+        ingest.ingest_job(bank.stream("change_messages"), lake).catch_up()
+
+    assert tuples(ingest.routing_report(lake), "destination", "topic", "message_count", "key_count") == [
+        ("bronze_accounts", ACCOUNTS.topic, 1, 1),
+        ("bronze_transactions", TRANSACTIONS.topic, 3, 2),
+        ("quarantine", ACCOUNTS.topic, 1, 0),
+        ("quarantine", TRANSACTIONS.topic, 1, 0),
+        ("quarantine", None, 1, 0),
+        ("tombstone", TRANSACTIONS.topic, 1, 0),
+    ]
+    assert len(measured) == 1
+
+
+def test_a_date_that_is_large_in_one_log_is_still_gathered_in_another(bank, lake, monkeypatch):
+    monkeypatch.setattr("tallylake.storage.log.GATHERED_ROWS", 10)
+    for _ in range(2):
+        image = {"account_id": 1, "updated_at": "2025-03-06T00:30:00Z"}
+        send(bank, *map(about, range(10)), *[message(flat(image), topic=ACCOUNTS.topic) for _ in range(5)])
+    ingest.ingest_job(bank.stream("change_messages"), lake).catch_up()
+
+    assert len(data_files(lake.path(bronze_log(TRANSACTIONS).name))) > 1
+    assert len(data_files(lake.path(bronze_log(ACCOUNTS).name))) == 1
