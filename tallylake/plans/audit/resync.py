lake_resync_run: stop rereading all of bronze after the repairs

Symptom: After appending 14,114 repairs, a resync digested, shuffled and fetched from the whole of bronze and the export a second time.
Evidence: The verification read 5.1 million rows and shuffled 65 MB of digests although only the repairs' files were new. The three merges also opened every bronze file twelve times to find the same repairs.
Fix: The repairs are fetched once for all merges. The verification reads back bronze's new files and compares again the transactions that differed; if a file went or any unlisted id gained a change, it compares everything as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3363 -> 2700 s, shuffle 6.59 -> 5.92 GB, spill 0.00 -> 0.00 GB, read 48.55 -> 33.76 GB, longest task 42 -> 35 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 20167 -> 15754 s, shuffle 38.85 -> 34.82 GB, spill 10.32 -> 9.94 GB, read 158.83 -> 114.38 GB, longest task 181 -> 137 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 4652 -> 4404 s, shuffle 18.15 -> 17.85 GB, spill 0.00 -> 0.00 GB, read 51.83 -> 38.15 GB, longest task 38 -> 41 s, peak JVM execution memory of a task 495 -> 495 MB.

@@ -4,17 +4,20 @@ Repairs are ordinary changes, dated at the export and appended to bronze. Histor
 older change that is replayed cannot undo them, and a newer one still wins.
 
 Every transaction is compared by a digest of its row. Whole rows are shuffled only where those differ.
+Bronze files never change, so a transaction that agreed with the export still does unless a file with one of
+its changes came or went. The verification builds on that, and otherwise compares everything again.
 """
 
 from datetime import datetime
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.times import epoch_millis, moment, now
 from tallylake.operators.cdc import in_source_types
-from tallylake.operators.frames import named
+from tallylake.operators.frames import empty_frame, named, stack
 from tallylake.operators.joins import KeySet, look_up, never_broadcast
 from tallylake.operators.parallel import side_by_side
 from tallylake.plans.bronze.changes import is_delete, latest_changes
@@ -22,7 +25,7 @@ from tallylake.plans.bronze.landing import bronze_log, with_event_date
 from tallylake.plans.bronze.snapshot import as_change_records, captured_columns, keyed_rows, snapshot_table
 from tallylake.plans.gold.tables import GoldLayer
 from tallylake.plans.silver.tables import merge_both
-from tallylake.schemas import TRANSACTION_COLUMNS, TRANSACTIONS
+from tallylake.schemas import TRANSACTION_COLUMNS, TRANSACTIONS, ddl
 from tallylake.storage.lake import Lake
 from tallylake.storage.scratch import Scratch
 from tallylake.storage.table import TableSpec
@@ -47,15 +50,24 @@ def resync(export: DataFrame, lake: Lake, exported_at: datetime) -> DataFrame:
     """
     with Scratch(lake.spark) as scratch:
         export = scratch.save(_with_digest(keyed_rows(export, TRANSACTIONS))).rows
-        exported, history = _rows_apart(export, _history(lake), exported_at, scratch)
+        before = _history(lake)
+        compared_files = set(before.inputFiles())
+        exported, history = _rows_apart(export, before, exported_at, scratch)
         repairs = scratch.save(_differences(exported, history, exported_at)).rows
         is_conflict = F.col("repair") == "conflict"
         set_aside = exported.join(never_broadcast(repairs.where(is_conflict)), _KEY, "left_semi")
         lake.table(CONFLICTS).replace(set_aside.select("image.*"))
         lake.log(bronze_log(TRANSACTIONS)).append(_as_changes(repairs.where(~is_conflict), exported_at))
 
-        apply_to_layers(_history(lake).where(_is_repair(exported_at)), lake)
-        exported, history = _rows_apart(export, _history(lake), exported_at, scratch)
+        apply_to_layers(scratch.save(_history(lake).where(_is_repair(exported_at))).rows, lake)
+        after = _history(lake)
+        appended = _appended_repairs(after, compared_files, repairs)
+        if appended is None:
+            exported, history = _rows_apart(export, after, exported_at, scratch)
+        else:
+            repaired = stack([history, appended])
+            apart = _ids_apart(exported.withColumn("digest", _digest()), repaired, exported_at, scratch)
+            exported, history = apart.keep(exported), apart.keep(repaired)
         if not _differences(exported, history, exported_at).where(~is_conflict).isEmpty():
             raise StillApart(f"{lake.root} still differs from the export of {exported_at}")
         afterwards = F.when(is_conflict, F.col("held")).otherwise(F.col("image"))
@@ -72,6 +84,18 @@ def _history(lake: Lake) -> DataFrame:
     return lake.log(bronze_log(TRANSACTIONS)).read().select(*snapshot.columns).union(snapshot)
 
 
+def _appended_repairs(history: DataFrame, compared_files: set[str], repairs: DataFrame) -> DataFrame | None:
+    """The changes in the history's new files; None if it lost a file or gained a change of an unlisted id."""
+    spark, columns, files = history.sparkSession, TRANSACTIONS.change_columns, set(history.inputFiles())
+    if compared_files - files:
+        return None
+    new_files = [unquote(url) for url in sorted(files - compared_files)]
+    if not new_files:
+        return empty_frame(spark, columns)
+    appended = spark.read.schema(ddl(columns)).parquet(*new_files)
+    return appended if appended.join(never_broadcast(repairs), _KEY, "left_anti").isEmpty() else None
+
+
 def _is_repair(exported_at: datetime) -> Column:
     return (F.col("__source_ts_ms") == epoch_millis(moment(exported_at))) & F.isnull("msg_offset")
 
@@ -93,16 +117,22 @@ def _with_digest(export: DataFrame) -> DataFrame:
     return in_source_types(captured, TRANSACTIONS).select("row.*", _digest().alias("digest"))
 
 
-def _rows_apart(
-    export: DataFrame, history: DataFrame, exported_at: datetime, scratch: Scratch
-) -> tuple[DataFrame, DataFrame]:
-    """The exported rows and the newest change of each transaction on which the two sides do not agree."""
+def _ids_apart(export: DataFrame, history: DataFrame, exported_at: datetime, scratch: Scratch) -> KeySet:
+    """The transactions on whose digest the two sides do not agree."""
     digested = in_source_types(history, TRANSACTIONS).withColumn("held", F.when(~is_delete(), _digest()))
     latest = latest_changes(digested).select(_KEY, "held", _is_newer(exported_at).alias("is_newer"))
     per_key = export.groupBy(_KEY).agg(*named(least=F.min("digest"), greatest=F.max("digest")))
     is_settled = F.expr("is_newer IS TRUE OR (held <=> least AND held <=> greatest)")
     unequal = latest.join(per_key, _KEY, "full").where(~is_settled)
     _, apart = KeySet.save(scratch, unequal.select(_KEY), [_KEY])
+    return apart
+
+
+def _rows_apart(
+    export: DataFrame, history: DataFrame, exported_at: datetime, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The exported rows and the newest change of each transaction on which the two sides do not agree."""
+    apart = _ids_apart(export, history, exported_at, scratch)
     exported = _with_image(as_change_records(apart.keep(export), TRANSACTIONS, exported_at))
     return scratch.save(exported).rows, scratch.save(latest_changes(apart.keep(history))).rows
 

@@ -2,11 +2,15 @@ import pytest
 
 from tallylake.plans.audit import resync as resync_module
 from tallylake.plans.audit.resync import CONFLICTS, StillApart, apply_to_layers, resync
+from tallylake.plans.bronze.changes import latest_changes
 from tallylake.plans.bronze.landing import bronze_log, import_changes
 from tallylake.plans.gold.tables import VOLUME_BY_MINUTE
 from tallylake.plans.silver.tables import CURRENT
 from tallylake.schemas import TRANSACTIONS
+from tallylake.storage.lake import Lake
+from tallylake.storage.log import MessageLog
 from tests.support.compare import tuples
+from tests.support.probes import data_files
 from tests.support.rows import change, frame, later, millis, transaction
 
 
@@ -59,3 +63,47 @@ def test_the_verification_covers_transactions_that_needed_no_repair(spark, lake,
     monkeypatch.setattr(resync_module, "apply_to_layers", interfere)
     with pytest.raises(StillApart):
         resync(frame(spark, "bank_transactions", [transaction(1)]), lake, later(days=1))
+
+
+def hold(lake, *changes):
+    import_changes(frame(lake.spark, "txn_changes", changes), lake.log(bronze_log(TRANSACTIONS)))
+
+
+def as_exported(key, **fields):
+    return change(key, "c", 1, **{"merchant": "Shop", "is_international": False} | fields)
+
+
+def test_a_transaction_that_agreed_and_did_not_change_is_resolved_once(spark, tmp_path, monkeypatch):
+    lake, resolved = Lake(spark, str(tmp_path / "a 100% lake")), []
+
+    def watched(history):
+        resolved.extend({key for (key,) in tuples(history, "transaction_id")})
+        return latest_changes(history)
+
+    monkeypatch.setattr(resync_module, "latest_changes", watched)
+    twice, undated = as_exported(1), transaction(2, created_at=None, merchant=None)
+    hold(lake, twice, twice, as_exported(2), as_exported(3), as_exported(None))
+    rivals = [transaction(3, amount=None), transaction(3, amount="30.00")]
+    export = frame(spark, "bank_transactions", [transaction(1), transaction(None), undated, undated, *rivals, *rivals])
+
+    repairs = tuples(resync(export, lake, later(days=1)), "transaction_id", "repair")
+    assert repairs == [(2, "update"), (3, "conflict")]
+    assert tuples(lake.table(CONFLICTS).read(), "transaction_id", "amount") == [(3, 30), (3, None)]
+    assert resolved.count(1) == 1
+
+
+def test_the_verification_notices_repairs_that_were_not_stored(spark, lake, monkeypatch):
+    hold(lake, as_exported(1, amount=11.0))
+    monkeypatch.setattr(MessageLog, "append", lambda *_: None)
+    with pytest.raises(StillApart):
+        resync(frame(spark, "bank_transactions", [transaction(1)]), lake, later(days=1))
+
+
+@pytest.mark.parametrize("mishap", ["deleted", "file lost"])
+def test_the_verification_notices_that_an_agreeing_transaction_went(spark, lake, monkeypatch, mishap):
+    hold(lake, as_exported(1))
+    (stored,) = data_files(lake.root)
+    mishaps = {"deleted": lambda *_: hold(lake, change(1, "d", 2)), "file lost": lambda *_: stored.unlink()}
+    monkeypatch.setattr(resync_module, "apply_to_layers", mishaps[mishap])
+    with pytest.raises(StillApart):
+        resync(frame(spark, "bank_transactions", [transaction(1), transaction(2)]), lake, later(days=1))
